@@ -9,6 +9,7 @@ from tempest.functions.text import double_text, split_keep_leading, utf16_length
 from tempest.operators.latest import compact_topic
 from tempest.sources.lines import bad_lines, good_lines, parse_reading_lines
 from tempest.sources.tables import read_table
+from tempest.plans.common import duckdb_double_text, duckdb_jvm_split, duckdb_parsed_lines
 
 
 def _lines(spark, base_dir):
@@ -54,7 +55,7 @@ def ingest_quality_by_file(spark: SparkSession, base_dir: str) -> DataFrame:
         F.min("line_offset").alias("first_offset"), F.max("line_offset").alias("last_offset"))
 
 
-CSV_TABLE_COUNT_AVG_SQL = """
+CSV_TABLE_COUNT_AVG_SPARK_SQL = """
 SELECT id, count(*) AS lines,
        count(CASE WHEN NOT isnan(temperature) THEN 1 END) AS cnt,
        avg(CASE WHEN NOT isnan(temperature) THEN temperature END) AS avg_temp
@@ -70,7 +71,7 @@ def csv_table_group_count_avg(spark: SparkSession, base_dir: str, view: str = "s
     the named view gives the same rows.
     """
     register_csv_table(spark, base_dir, view)
-    return spark.sql(CSV_TABLE_COUNT_AVG_SQL.format(view=view))
+    return spark.sql(CSV_TABLE_COUNT_AVG_SPARK_SQL.format(view=view))
 
 
 def register_csv_table(spark: SparkSession, base_dir: str, view: str = "sensor_csv") -> None:
@@ -130,3 +131,56 @@ def kafka_csv_relay(spark: SparkSession, base_dir: str, sensor: str = "sensor_6"
 
 def compacted_topic_latest(spark: SparkSession, base_dir: str, topic: str = "sensor") -> DataFrame:
     return compact_topic(_messages(spark, base_dir), topic)
+
+
+# -- Reference SQL (DuckDB, views named after the tables) --------------------------
+
+
+_UTF16_LEN = "CAST(length({s}) + length(regexp_replace({s}, '[^\\x{{10000}}-\\x{{10FFFF}}]', '', 'g')) AS INTEGER)"
+
+LINE_LENGTHS_SQL = f"SELECT line_offset, {_UTF16_LEN.format(s='value')} AS length FROM sensor_lines"
+
+LINE_FIELDS_SQL = f"""WITH t AS (SELECT line_offset, {duckdb_jvm_split('value', ',')} AS fs FROM sensor_lines)
+SELECT line_offset, CAST(unnest(range(len(fs))) AS INTEGER) AS position, unnest(fs) AS field
+FROM t WHERE len(fs) > 0"""
+
+LINES_WITH_PREFIX_SQL = "SELECT line_offset, value FROM sensor_lines WHERE starts_with(value, 'sensor_1')"
+
+INGEST_SENSOR_FILE_SQL = f"""WITH {duckdb_parsed_lines('sensor_lines')}
+SELECT line_offset AS seq, id, timestamp, temperature FROM good"""
+
+INGEST_QUALITY_BY_FILE_SQL = f"""WITH {duckdb_parsed_lines('sensor_lines')}
+SELECT file_name, count(*) AS lines, count(*) FILTER (WHERE reason IS NULL) AS good,
+       count(*) FILTER (WHERE reason = 'empty') AS empty,
+       count(*) FILTER (WHERE reason IS NOT NULL AND reason <> 'empty') AS bad,
+       min(line_offset) AS first_offset, max(line_offset) AS last_offset
+FROM parsed GROUP BY file_name"""
+
+CSV_TABLE_GROUP_COUNT_AVG_SQL = f"""WITH {duckdb_parsed_lines('sensor_lines')}
+SELECT id, count(*) AS lines, count(*) FILTER (WHERE NOT isnan(temperature)) AS cnt,
+       avg(temperature) FILTER (WHERE NOT isnan(temperature)) AS avg_temp
+FROM good GROUP BY id"""
+
+CSV_FILE_SINK_SQL = f"""WITH {duckdb_parsed_lines('sensor_lines')}
+SELECT line_offset AS seq, id, temperature FROM good WHERE id = 'sensor_6'"""
+
+KAFKA_RECORD_RELAY_SQL = f"""WITH {duckdb_parsed_lines('sensor_lines')}
+SELECT line_offset AS seq, 'SensorReading{{id=''' || id || ''', timestamp=' || CAST(timestamp AS VARCHAR)
+       || ', temperature=' || {duckdb_double_text('temperature')} || '}}' AS value FROM good"""
+
+_MESSAGES = ("(SELECT kafka_partition, kafka_offset, kafka_ts, decode(value) AS value FROM sensor_messages "
+             "WHERE topic = 'sensor' AND value IS NOT NULL) AS m")
+
+INGEST_KAFKA_READINGS_SQL = f"""WITH {duckdb_parsed_lines(_MESSAGES)}
+SELECT kafka_partition, kafka_offset, kafka_ts, id, timestamp, temperature FROM good"""
+
+KAFKA_CSV_RELAY_SQL = f"""WITH {duckdb_parsed_lines(_MESSAGES)}
+SELECT kafka_partition, kafka_offset, id || ',' || {duckdb_double_text('temperature')} AS value
+FROM good WHERE id = 'sensor_6'"""
+
+COMPACTED_TOPIC_LATEST_SQL = """WITH w AS (
+  SELECT kafka_partition, key, arg_max(value, kafka_offset) AS value, max(kafka_offset) AS kafka_offset,
+         arg_max(kafka_ts, kafka_offset) AS kafka_ts, arg_max(value IS NULL, kafka_offset) AS deleted
+  FROM sensor_messages WHERE topic = 'sensor' AND key IS NOT NULL GROUP BY kafka_partition, key
+)
+SELECT kafka_partition, decode(key) AS key, decode(value) AS value, kafka_offset, kafka_ts FROM w WHERE NOT deleted"""

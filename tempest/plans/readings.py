@@ -9,7 +9,7 @@ from tempest.functions.hashing import jvm_string_hash
 from tempest.functions.text import double_text, split_keep_leading, utf16_length
 from tempest.operators import alerts, latest, lateness, partitioning, rolling, routing, summaries, topk, windows
 from tempest.operators.clean import dedup_seq, plausible_clock
-from tempest.plans.common import clean, kept, raw_readings, seq_chunking, ts_chunking
+from tempest.plans.common import CLASSIFIED_CTE, CLEAN_READINGS_CTE, KEPT_READINGS_CTE, clean, duckdb_double_text, duckdb_jvm_split, kept, raw_readings, seq_chunking, ts_chunking
 from tempest.sources.tables import read_table
 
 # -- aggregates ---------------------------------------------------------------
@@ -118,7 +118,7 @@ def table_select_where(spark: SparkSession, base_dir: str, sensor: str = "sensor
     return routing.select_sensor(clean(spark, base_dir), sensor)
 
 
-SELECT_WHERE_SQL = "SELECT seq, id, temperature FROM {view} WHERE id = '{sensor}'"
+SELECT_WHERE_SPARK_SQL = "SELECT seq, id, temperature FROM {view} WHERE id = '{sensor}'"
 
 
 def sql_select_where(spark: SparkSession, base_dir: str, sensor: str = "sensor_6",
@@ -126,7 +126,7 @@ def sql_select_where(spark: SparkSession, base_dir: str, sensor: str = "sensor_6
     """SQL over a named view of clean readings ``(seq, id, timestamp, temperature)``."""
     clean(spark, base_dir).select("seq", F.col("sensor_id").alias("id"), F.col("ts").alias("timestamp"),
                                   "temperature").createOrReplaceTempView(view)
-    return spark.sql(SELECT_WHERE_SQL.format(view=view, sensor=sensor.replace("'", "''")))
+    return spark.sql(SELECT_WHERE_SPARK_SQL.format(view=view, sensor=sensor.replace("'", "''")))
 
 
 def time_attributes(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -350,3 +350,290 @@ def daily_fleet_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     jumps = rolling.jump_alerts(clean(spark, base_dir), 10.0, ch).join(k.select("seq", "ts"), "seq")
     classified = lateness.classify(k, 15, 2, 60, ch)
     return summaries.daily_fleet_summary(k, jumps, classified)
+
+
+# -- Reference SQL (DuckDB, views named after the tables) --------------------------
+
+
+GROUP_COUNT_AVG_SQL = f"""WITH {CLEAN_READINGS_CTE}
+SELECT sensor_id, count(*) AS cnt, avg(temperature) AS avg_temp FROM clean GROUP BY sensor_id"""
+
+UDAF_AVG_SQL = f"""WITH {CLEAN_READINGS_CTE}
+SELECT sensor_id, sum(temperature) / count(*) AS avg_temp FROM clean GROUP BY sensor_id"""
+
+RESUME_FROM_CHECKPOINT_SQL = GROUP_COUNT_AVG_SQL
+
+_W = "OVER (PARTITION BY sensor_id ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"
+
+ROLLING_MAX_BY_SQL = f"""WITH {CLEAN_READINGS_CTE},
+r AS (SELECT seq, sensor_id, max({{'t': temperature, 'ns': -seq, 'ts': ts}}) {_W} AS b FROM clean)
+SELECT seq, sensor_id, -b.ns AS max_seq, b.ts AS max_ts, b.t AS max_temperature FROM r"""
+
+ROLLING_MAX_SQL = f"""WITH {CLEAN_READINGS_CTE}
+SELECT seq, sensor_id, first_value(ts) {_W} AS ts, max(temperature) {_W} AS temperature FROM clean"""
+
+ROLLING_REDUCE_MAX_SQL = f"""WITH {CLEAN_READINGS_CTE}
+SELECT seq, sensor_id, ts, max(temperature) {_W} AS temperature FROM clean"""
+
+ROLLING_REDUCE_MIN_SQL = f"""WITH {CLEAN_READINGS_CTE}
+SELECT seq, sensor_id, ts, min(temperature) {_W} AS temperature FROM clean"""
+
+KEYED_RUNNING_COUNT_SQL = f"""WITH {CLEAN_READINGS_CTE}
+SELECT seq, sensor_id, count(*) {_W} AS count FROM clean"""
+
+KEYED_RUNNING_SUM_SQL = f"""WITH {CLEAN_READINGS_CTE}
+SELECT seq, sensor_id, first_value(ts) {_W} AS ts, sum(temperature) {_W} AS temperature_sum FROM clean"""
+
+SHARD_RUNNING_COUNT_SQL = f"""WITH {CLEAN_READINGS_CTE},
+s AS (SELECT seq, CAST(((seq % 4) + 4) % 4 AS INTEGER) AS shard FROM clean)
+SELECT seq, shard, count(*) OVER (PARTITION BY shard ORDER BY seq) AS count FROM s"""
+
+RETRACT_CHANGELOG_SQL = f"""WITH {CLEAN_READINGS_CTE},
+r AS (SELECT seq, sensor_id, temperature, count(*) {_W} AS n, sum(temperature) {_W} AS s FROM clean)
+SELECT seq, true AS is_add, sensor_id, n AS cnt, s / n AS avg_temp FROM r
+UNION ALL
+SELECT seq, false, sensor_id, n - 1, (s - temperature) / (n - 1) FROM r WHERE n > 1"""
+
+KEYED_HISTORY_SQL = f"""WITH {CLEAN_READINGS_CTE}
+SELECT sensor_id, count(*) AS n, list(temperature ORDER BY seq) AS history FROM clean GROUP BY sensor_id"""
+
+KEYED_MAP_SQL = """WITH r AS (
+  SELECT DISTINCT ON (seq) * FROM sensor_readings
+  WHERE ts IS NOT NULL
+    AND CAST(ts AS HUGEINT) * 1000000 >= epoch_us(arrival_ts) - 2592000000000
+    AND CAST(ts AS HUGEINT) * 1000000 <= epoch_us(arrival_ts) + 3600000000
+), l AS (
+  SELECT sensor_id, CAST(to_timestamp(ts) AS DATE) AS day, arg_max(temperature, seq) AS temperature,
+         max(seq) AS seq, arg_max(temperature IS NULL, seq) AS deleted
+  FROM r GROUP BY ALL
+)
+SELECT sensor_id, day, temperature, seq FROM l WHERE NOT deleted"""
+
+_TOPK = """WITH {cte},
+d AS (SELECT DISTINCT sensor_id, temperature AS temp FROM clean),
+r AS (SELECT sensor_id, temp, row_number() OVER (PARTITION BY sensor_id ORDER BY temp DESC) AS rank FROM d)
+SELECT sensor_id, CAST(rank AS INTEGER) AS rank, temp FROM r WHERE rank <= {k}"""
+TOP2_DISTINCT_SQL = _TOPK.format(cte=CLEAN_READINGS_CTE, k=2)
+TABLE_AGGREGATE_TOPK_SQL = TOP2_DISTINCT_SQL
+
+PROJECT_TUPLE_SQL = f"WITH {CLEAN_READINGS_CTE} SELECT seq, sensor_id AS id, temperature FROM clean"
+RENAME_FIELDS_SQL = f"WITH {CLEAN_READINGS_CTE} SELECT seq, sensor_id AS id, ts, temperature AS temp FROM clean"
+APPEND_STREAM_SQL = (f"WITH {CLEAN_READINGS_CTE} SELECT seq, sensor_id, temperature FROM clean "
+                     "WHERE sensor_id = 'sensor_1'")
+TABLE_SELECT_WHERE_SQL = (f"WITH {CLEAN_READINGS_CTE} SELECT seq, sensor_id AS id, temperature FROM clean "
+                          "WHERE sensor_id = 'sensor_1'")
+SQL_SELECT_WHERE_SQL = (f"WITH {CLEAN_READINGS_CTE} SELECT seq, sensor_id AS id, temperature FROM clean "
+                        "WHERE sensor_id = 'sensor_6'")
+TIME_ATTRIBUTES_SQL = (f"WITH {KEPT_READINGS_CTE} SELECT seq, sensor_id, temperature, to_timestamp(ts) AS rt, "
+                       "arrival_ts AS pt FROM kept")
+
+_HIGH = "(temperature > 30 AND NOT isnan(temperature))"
+SPLIT_HIGH_LOW_SQL = (f"WITH {CLEAN_READINGS_CTE} SELECT seq, sensor_id, ts, temperature, "
+                      f"CASE WHEN {_HIGH} THEN 'high' ELSE 'low' END AS tag FROM clean")
+CONNECT_WARNINGS_SQL = (f"WITH {CLEAN_READINGS_CTE} SELECT seq, sensor_id, CASE WHEN {_HIGH} THEN temperature END "
+                        f"AS temperature, CASE WHEN {_HIGH} THEN 'high temp warning' ELSE 'normal' END AS status "
+                        "FROM clean")
+UNION_ALL_STREAMS_SQL = f"""WITH {CLEAN_READINGS_CTE}
+SELECT seq, sensor_id, ts, temperature, 'high' AS source FROM clean WHERE {_HIGH}
+UNION ALL SELECT seq, sensor_id, ts, temperature, 'low' FROM clean WHERE NOT {_HIGH}
+UNION ALL SELECT seq, sensor_id, ts, temperature, 'all' FROM clean"""
+SIDE_OUTPUT_LOW_SQL = (f"WITH {CLEAN_READINGS_CTE} SELECT seq, sensor_id, ts, temperature, "
+                       f"CASE WHEN {_HIGH} THEN 'main' ELSE 'low-temp' END AS output FROM clean")
+
+# UTF-16 length: code points plus one per code point outside the basic plane.
+_UTF16_LEN = "CAST(length({s}) + length(regexp_replace({s}, '[^\\x{{10000}}-\\x{{10FFFF}}]', '', 'g')) AS INTEGER)"
+KEYED_PROCESS_SQL = (f"WITH {CLEAN_READINGS_CTE} SELECT seq, sensor_id, "
+                     f"{_UTF16_LEN.format(s='sensor_id')} AS id_length FROM clean")
+
+# JVM string hash over UTF-16 units (ids are in the basic plane), times 23.
+UDF_HASH_SQL = f"""WITH {CLEAN_READINGS_CTE},
+h AS (SELECT seq, sensor_id AS id, ts,
+        list_reduce([CAST(0 AS HUGEINT)] || list_transform(string_split(sensor_id, ''), lambda c: CAST(unicode(c) AS HUGEINT)),
+                    lambda acc, u: (31 * acc + u) % 4294967296) AS h31
+      FROM clean),
+p AS (SELECT seq, id, ts, (h31 * 23) % 4294967296 AS p FROM h)
+SELECT seq, id, ts, CAST(CASE WHEN p >= 2147483648 THEN p - 4294967296 ELSE p END AS INTEGER) AS hash FROM p"""
+
+UDTF_SPLIT_SQL = f"""WITH {CLEAN_READINGS_CTE},
+t AS (SELECT seq, sensor_id AS id, ts, {duckdb_jvm_split('sensor_id', '_')} AS toks FROM clean),
+u AS (SELECT seq, id, ts, unnest(range(len(toks))) AS i, unnest(toks) AS word FROM t WHERE len(toks) > 0)
+SELECT seq, id, ts, CAST(i AS INTEGER) AS position, word, {_UTF16_LEN.format(s='word')} AS length FROM u"""
+
+GATHER_RESULT_SQL = f"""WITH {CLEAN_READINGS_CTE}
+SELECT sensor_id, max(seq) AS seq, arg_max(ts, seq) AS ts, arg_max(temperature, seq) AS temperature
+FROM clean GROUP BY sensor_id"""
+
+LATEST_TEMP_HASH_SQL = f"""WITH {CLEAN_READINGS_CTE},
+l AS (SELECT sensor_id, arg_max(temperature, seq) AS t FROM clean GROUP BY sensor_id)
+SELECT sensor_id AS field, {duckdb_double_text('t')} AS value FROM l"""
+
+READING_DOCUMENTS_SQL = f"""WITH {CLEAN_READINGS_CTE}
+SELECT seq, sensor_id || ':' || CAST(seq AS VARCHAR) AS doc_id, sensor_id AS id,
+       {duckdb_double_text('temperature')} AS temp, CAST(ts AS VARCHAR) AS ts FROM clean"""
+
+JDBC_UPSERT_LATEST_TEMP_SQL = f"""WITH {CLEAN_READINGS_CTE},
+l AS (SELECT sensor_id AS id, arg_max(temperature, seq) AS new_temp FROM clean GROUP BY sensor_id)
+SELECT coalesce(c.id, l.id) AS id, CASE WHEN l.id IS NOT NULL THEN l.new_temp ELSE c.temp END AS temp
+FROM sensor_temp c FULL OUTER JOIN l ON c.id = l.id"""
+STREAM_LATEST_UPSERT_SQL = JDBC_UPSERT_LATEST_TEMP_SQL
+
+SILENT_SENSORS_SQL = f"""WITH {CLEAN_READINGS_CTE},
+n AS (SELECT sensor_id AS id, count(*) AS n FROM clean GROUP BY sensor_id)
+SELECT id, 'silent' AS status, CAST(0 AS BIGINT) AS readings FROM sensor_temp WHERE id NOT IN (SELECT id FROM n)
+UNION ALL
+SELECT id, 'unknown', n FROM n WHERE id NOT IN (SELECT id FROM sensor_temp)"""
+
+JUMP_ALERTS_SQL = f"""WITH {CLEAN_READINGS_CTE},
+l AS (SELECT seq, sensor_id, lag(temperature) OVER (PARTITION BY sensor_id ORDER BY seq) AS prev_temp,
+             temperature AS temp FROM clean)
+SELECT seq, sensor_id, prev_temp, temp FROM l WHERE prev_temp IS NOT NULL AND abs(temp - prev_temp) >= 10"""
+
+# The rising-temperature timer as a step-by-step walk over each sensor's readings.
+RISING_ALERTS_CTE = CLEAN_READINGS_CTE + """,
+r AS (SELECT sensor_id, row_number() OVER (PARTITION BY sensor_id ORDER BY seq) AS rn,
+             temperature AS v, epoch_us(arrival_ts) AS t FROM clean),
+walk AS (
+  SELECT sensor_id, CAST(0 AS BIGINT) AS rn, 4.9e-324::DOUBLE AS last, CAST(NULL AS BIGINT) AS deadline,
+         CAST(NULL AS BIGINT) AS fired
+  FROM (SELECT DISTINCT sensor_id FROM r)
+  UNION ALL
+  SELECT r.sensor_id, r.rn, r.v,
+         CASE WHEN r.v < w.last THEN NULL
+              WHEN r.v > w.last AND (w.deadline IS NULL OR w.deadline <= r.t) THEN r.t + 10000000
+              WHEN w.deadline <= r.t THEN NULL
+              ELSE w.deadline END,
+         CASE WHEN w.deadline <= r.t THEN w.deadline END
+  FROM walk w JOIN r ON r.sensor_id = w.sensor_id AND r.rn = w.rn + 1
+),
+horizon AS (SELECT max(epoch_us(arrival_ts)) AS h FROM clean),
+ends AS (SELECT w.sensor_id, w.deadline AS d
+         FROM walk w JOIN (SELECT sensor_id, max(rn) AS rn FROM walk GROUP BY sensor_id) m USING (sensor_id, rn)),
+rising AS (
+  SELECT sensor_id, fired AS alert_us FROM walk WHERE fired IS NOT NULL
+  UNION ALL
+  SELECT sensor_id, d FROM ends, horizon WHERE d IS NOT NULL AND d <= h
+)"""
+RISING_ALERTS_SQL = ("WITH RECURSIVE " + RISING_ALERTS_CTE +
+                     "\nSELECT sensor_id, make_timestamptz(alert_us) AS alert_ts, 10 AS interval_s FROM rising")
+
+EVENT_TIME_FOLLOWUPS_SQL = f"WITH {KEPT_READINGS_CTE} SELECT DISTINCT sensor_id, ts + 10 AS fire_ts FROM kept"
+
+_PT = "epoch_us(arrival_ts) - (epoch_us(arrival_ts) % 15000000)"
+TUMBLE_COUNT_SQL = f"""WITH {CLEAN_READINGS_CTE},
+w AS (SELECT sensor_id, {_PT} AS s FROM clean)
+SELECT sensor_id, make_timestamptz(s) AS window_start, make_timestamptz(s + 15000000) AS window_end,
+       count(*) AS cnt FROM w GROUP BY sensor_id, s"""
+TUMBLE_APPLY_SQL = f"""WITH {CLEAN_READINGS_CTE},
+w AS (SELECT sensor_id, {_PT} AS s FROM clean)
+SELECT sensor_id, CAST((s + 15000000) // 1000 AS BIGINT) AS window_end_ms, count(*) AS cnt FROM w GROUP BY ALL"""
+TUMBLE_SUM_SQL = f"""WITH {CLEAN_READINGS_CTE},
+w AS (SELECT *, {_PT} AS s FROM clean)
+SELECT sensor_id, make_timestamptz(s + 15000000) AS window_end, min(seq) AS seq, arg_min(ts, seq) AS ts,
+       sum(temperature) AS temperature FROM w GROUP BY sensor_id, s"""
+MERGEABLE_AVG_SQL = f"""WITH {CLEAN_READINGS_CTE},
+w AS (SELECT *, {_PT} AS s FROM clean)
+SELECT sensor_id, make_timestamptz(s + 15000000) AS window_end, count(*) AS cnt, sum(temperature) AS temp_sum,
+       sum(temperature) / count(*) AS avg_temp FROM w GROUP BY sensor_id, s"""
+
+TUMBLE_COUNT_AVG_SQL = f"""WITH {KEPT_READINGS_CTE}
+SELECT sensor_id, to_timestamp(ts - (((ts % 10) + 10) % 10) + 10) AS window_end, count(*) AS cnt,
+       avg(temperature) AS avg_temp FROM kept GROUP BY ALL"""
+
+SLIDING_WINDOW_AVG_SQL = f"""WITH {KEPT_READINGS_CTE},
+b AS (SELECT *, ts - (((ts % 900) + 900) % 900) AS last_start FROM kept),
+w AS (SELECT sensor_id, temperature, last_start - 900 * unnest(range(4)) AS ws FROM b)
+SELECT sensor_id, to_timestamp(ws) AS window_start, to_timestamp(ws + 3600) AS window_end, count(*) AS cnt,
+       avg(temperature) AS avg_temp FROM w GROUP BY sensor_id, ws"""
+
+HOURLY_SENSOR_STATS_SQL = f"""WITH {KEPT_READINGS_CTE}
+SELECT sensor_id, to_timestamp(ts - (((ts % 3600) + 3600) % 3600)) AS hour_start, count(*) AS cnt,
+       min(temperature) AS min_temp, max(temperature) AS max_temp, avg(temperature) AS avg_temp
+FROM kept GROUP BY ALL"""
+
+SESSION_COUNT_SQL = f"""WITH {KEPT_READINGS_CTE},
+g AS (SELECT sensor_id, ts, CASE WHEN ts - lag(ts) OVER (PARTITION BY sensor_id ORDER BY ts, seq) <= 60
+                                 THEN 0 ELSE 1 END AS st, seq FROM kept),
+s AS (SELECT *, sum(st) OVER (PARTITION BY sensor_id ORDER BY ts, seq) AS sid FROM g)
+SELECT sensor_id, to_timestamp(min(ts)) AS session_start, to_timestamp(max(ts) + 60) AS session_end,
+       count(*) AS cnt FROM s GROUP BY sensor_id, sid"""
+
+COUNT_WINDOW_AVG_SQL = f"""WITH {CLEAN_READINGS_CTE},
+w AS (SELECT sensor_id, seq, row_number() OVER (PARTITION BY sensor_id ORDER BY seq) AS num,
+             count(*) OVER (PARTITION BY sensor_id ORDER BY seq ROWS BETWEEN 9 PRECEDING AND CURRENT ROW) AS n,
+             avg(temperature) OVER (PARTITION BY sensor_id ORDER BY seq ROWS BETWEEN 9 PRECEDING AND CURRENT ROW)
+               AS avg_temp FROM clean)
+SELECT sensor_id, seq, CAST(n AS INTEGER) AS n, avg_temp FROM w WHERE num % 2 = 0"""
+
+OVER_ROWS_AVG_SQL = f"""WITH {KEPT_READINGS_CTE}
+SELECT seq, sensor_id, to_timestamp(ts) AS rt,
+       count(*) OVER (PARTITION BY sensor_id ORDER BY ts, seq ROWS BETWEEN 2 PRECEDING AND CURRENT ROW) AS cnt,
+       avg(temperature) OVER (PARTITION BY sensor_id ORDER BY ts, seq ROWS BETWEEN 2 PRECEDING AND CURRENT ROW)
+         AS avg_temp
+FROM kept"""
+
+READINGS_PER_MINUTE_SQL = """WITH s AS (
+  SELECT epoch_us(arrival_ts) - (epoch_us(arrival_ts) % 60000000) AS m, seq, count(*) AS copies,
+         any_value(sensor_id) AS sensor_id
+  FROM sensor_readings GROUP BY ALL
+)
+SELECT make_timestamptz(m) AS minute_start, count(*) AS rows, count(DISTINCT sensor_id) AS sensors,
+       count(*) FILTER (WHERE copies > 1) AS replays FROM s GROUP BY m"""
+
+WATERMARK_BOUNDED_SQL = f"""WITH {KEPT_READINGS_CTE},
+w AS (SELECT seq, sensor_id, ts,
+             max(ts) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - 2 AS watermark FROM kept)
+SELECT seq, sensor_id, ts, watermark, coalesce(ts < watermark, false) AS behind FROM w"""
+
+WATERMARK_ASCENDING_SQL = f"""WITH {KEPT_READINGS_CTE},
+w AS (SELECT seq, sensor_id, ts,
+             max(ts) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS watermark FROM kept)
+SELECT seq, sensor_id, ts, watermark, coalesce(ts < watermark, false) AS out_of_order FROM w"""
+
+ALLOWED_LATENESS_SQL = f"WITH {CLASSIFIED_CTE} SELECT seq, sensor_id, window_end, class FROM classified"
+
+LATE_ROWS_SQL = (f"WITH {CLASSIFIED_CTE} SELECT seq, sensor_id, ts, temperature, window_end FROM classified "
+                 "WHERE class = 'late'")
+
+EVENT_TIME_MIN_BY_SQL = f"""WITH {CLASSIFIED_CTE}
+SELECT sensor_id, window_end, arg_min(seq, (temperature, seq)) AS seq, arg_min(ts, (temperature, seq)) AS ts,
+       min(temperature) AS temperature
+FROM classified WHERE class <> 'late' GROUP BY sensor_id, window_end"""
+
+LATE_DATA_REPORT_SQL = f"""WITH {CLASSIFIED_CTE}
+SELECT sensor_id, CAST(to_timestamp(ts) AS DATE) AS day,
+       count(*) FILTER (WHERE class = 'on_time') AS on_time, count(*) FILTER (WHERE class = 'refire') AS refire,
+       count(*) FILTER (WHERE class = 'late') AS late,
+       max(epoch_us(arrival_ts) // 1000000 - ts) AS max_delay_s
+FROM classified GROUP BY ALL"""
+
+STREAM_TUMBLE_WATERMARKED_SQL = f"""WITH {KEPT_READINGS_CTE},
+m AS (SELECT *, max(ts) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - 2 AS wm,
+             ts - (((ts % 10) + 10) % 10) + 10 AS end_s FROM kept)
+SELECT sensor_id, to_timestamp(end_s) AS window_end, count(*) AS cnt, avg(temperature) AS avg_temp
+FROM m WHERE wm IS NULL OR wm < end_s GROUP BY ALL"""
+
+DAILY_FLEET_SUMMARY_SQL = f"""WITH {CLASSIFIED_CTE},
+j AS (SELECT seq, abs(temperature - lag(temperature) OVER (PARTITION BY sensor_id ORDER BY seq)) >= 10 AS jump
+      FROM clean),
+d AS (SELECT CAST(to_timestamp(c.ts) AS DATE) AS day, c.*, coalesce(j.jump, false) AS jump
+      FROM classified c JOIN j USING (seq))
+SELECT day, count(*) AS readings, count(DISTINCT sensor_id) AS sensors, min(temperature) AS min_temp,
+       max(temperature) AS max_temp, avg(temperature) AS avg_temp, count(*) FILTER (WHERE jump) AS jumps,
+       count(*) FILTER (WHERE class = 'late') AS late
+FROM d GROUP BY day"""
+
+SENSOR_ALERT_SUMMARY_SQL = "WITH RECURSIVE " + RISING_ALERTS_CTE + """,
+kept AS (
+  SELECT * FROM clean
+  WHERE CAST(ts AS HUGEINT) * 1000000 >= epoch_us(arrival_ts) - 2592000000000
+    AND CAST(ts AS HUGEINT) * 1000000 <= epoch_us(arrival_ts) + 3600000000
+),
+j AS (SELECT seq, sensor_id, ts,
+             abs(temperature - lag(temperature) OVER (PARTITION BY sensor_id ORDER BY seq)) >= 10 AS jump
+      FROM clean),
+jd AS (SELECT j.sensor_id, CAST(to_timestamp(j.ts) AS DATE) AS day, count(*) AS jumps
+       FROM j JOIN kept USING (seq) WHERE jump GROUP BY ALL),
+rd AS (SELECT sensor_id, CAST(make_timestamptz(alert_us) AS DATE) AS day, count(*) AS rises FROM rising GROUP BY ALL)
+SELECT coalesce(jd.sensor_id, rd.sensor_id) AS sensor_id, coalesce(jd.day, rd.day) AS day,
+       coalesce(jumps, 0) AS jumps, coalesce(rises, 0) AS rises
+FROM jd FULL OUTER JOIN rd ON jd.sensor_id = rd.sensor_id AND jd.day = rd.day"""

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tempest.operators import words
-from tempest.plans.common import lines_chunking
+from tempest.plans.common import duckdb_jvm_split, lines_chunking
 from tempest.sources.tables import read_table
 
 
@@ -28,3 +28,20 @@ def top_words(spark: SparkSession, base_dir: str, k: int = 20) -> DataFrame:
 
 def approx_top_words(spark: SparkSession, base_dir: str, support: float = 0.003) -> DataFrame:
     return words.frequent_words(_text(spark, base_dir), support)
+
+
+# -- Reference SQL (DuckDB, views named after the tables) --------------------------
+
+
+_TOKENS = f"""t AS (SELECT line_id, {duckdb_jvm_split('value', ' ')} AS toks FROM text_lines),
+tok AS (SELECT line_id, unnest(range(len(toks))) AS position, unnest(toks) AS word FROM t WHERE len(toks) > 0)"""
+
+BATCH_WORD_COUNT_SQL = f"WITH {_TOKENS} SELECT word, count(*) AS count FROM tok GROUP BY word"
+
+STREAM_WORD_COUNT_SQL = f"""WITH {_TOKENS}
+SELECT line_id, CAST(position AS INTEGER) AS position, word,
+       count(*) OVER (PARTITION BY word ORDER BY line_id, position) AS count FROM tok"""
+
+TOP_WORDS_SQL = f"""WITH {_TOKENS}, c AS (SELECT word, count(*) AS count FROM tok GROUP BY word)
+SELECT CAST(row_number() OVER (ORDER BY count DESC, word) AS INTEGER) AS rank, word, count
+FROM c ORDER BY count DESC, word LIMIT 20"""

@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 
 from tempest.functions.text import strip_bom_cr
 
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
-DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
-SPECIAL_PATTERN = r"^(?i)[+-]?(nan|infinity)$"
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
+DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
+SPECIAL_PATTERN = r"^(?i)[+-]?(nan|infinity)\z"
 
 # Reasons a line is set aside, in the order they are checked.
 REASON_EMPTY = "empty"
