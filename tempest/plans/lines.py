@@ -13,7 +13,7 @@ from tempest.plans.common import duckdb_double_text, duckdb_jvm_split, duckdb_pa
 
 
 def _lines(spark, base_dir):
-    return read_table(spark, base_dir, "sensor_lines")
+    return read_table(spark, base_dir, "sensor_lines", spread=True)
 
 
 def line_lengths(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -105,7 +105,7 @@ def kafka_record_relay(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _messages(spark, base_dir):
-    return read_table(spark, base_dir, "sensor_messages")
+    return read_table(spark, base_dir, "sensor_messages", spread=True)
 
 
 def parsed_messages(spark: SparkSession, base_dir: str, topic: str = "sensor") -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tempest.functions.hashing import jvm_string_hash
 from tempest.functions.text import double_text, split_keep_leading, utf16_length
 from tempest.operators import alerts, latest, lateness, partitioning, rolling, routing, summaries, topk, windows
-from tempest.operators.clean import dedup_seq, plausible_clock
+from tempest.operators.clean import dedup_seq, plausible_clock, valid_reading
 from tempest.plans.common import CLASSIFIED_CTE, CLEAN_READINGS_CTE, KEPT_READINGS_CTE, clean, duckdb_double_text, duckdb_jvm_split, kept, raw_readings, seq_chunking, ts_chunking
 from tempest.sources.tables import read_table
 
@@ -97,6 +97,21 @@ def approx_distinct_sensors_daily(spark: SparkSession, base_dir: str) -> DataFra
     return summaries.approx_distinct_daily(kept(spark, base_dir))
 
 
+def dedup_replayed_readings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The clean reading table downstream jobs use: one row per seq, all columns unchanged.
+
+    :func:`tempest.sinks.files.write_dedup_tables` writes it together with the
+    quarantine of rows without event time or temperature.
+    """
+    return clean(spark, base_dir).select("seq", "sensor_id", "ts", "temperature", "arrival_ts")
+
+
+def quarantined_readings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Readings set aside: null ts, or null or NaN temperature (each delivery once)."""
+    from_raw = raw_readings(spark, base_dir)
+    return dedup_seq(from_raw.filter(~valid_reading()))
+
+
 # -- projections and routing ---------------------------------------------------
 
 
@@ -355,6 +370,8 @@ def daily_fleet_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 # -- Reference SQL (DuckDB, views named after the tables) --------------------------
 
 
+DEDUP_REPLAYED_READINGS_SQL = f"""WITH {CLEAN_READINGS_CTE} SELECT * FROM clean"""
+
 GROUP_COUNT_AVG_SQL = f"""WITH {CLEAN_READINGS_CTE}
 SELECT sensor_id, count(*) AS cnt, avg(temperature) AS avg_temp FROM clean GROUP BY sensor_id"""
 

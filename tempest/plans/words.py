@@ -10,7 +10,7 @@ from tempest.sources.tables import read_table
 
 
 def _text(spark, base_dir):
-    return read_table(spark, base_dir, "text_lines")
+    return read_table(spark, base_dir, "text_lines", spread=True)
 
 
 def batch_word_count(spark: SparkSession, base_dir: str) -> DataFrame:

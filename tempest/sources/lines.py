@@ -32,27 +32,36 @@ def parse_reading_lines(df: DataFrame, value_col: str = "value") -> DataFrame:
     """Add ``id``, ``timestamp``, ``temperature`` and ``reason`` to each line.
 
     ``reason`` is null for a good line; for a bad one the typed columns are null.
+    Each step is its own projection: the optimizer does not inline a non-trivial
+    expression into several uses, so the line is split and trimmed once.
     """
-    body = strip_bom_cr(F.col(value_col))
-    fields = F.split(body, ",", -1)
-    f_id = F.trim(F.get(fields, 0))
-    f_ts = F.trim(F.get(fields, 1))
-    f_temp = F.trim(F.get(fields, 2))
-    ts_val = F.when(f_ts.rlike(INTEGER_PATTERN), f_ts.try_cast("bigint"))
-    temp_val = F.when(f_temp.rlike(DECIMAL_PATTERN), f_temp.try_cast("double")).when(
-        f_temp.rlike(SPECIAL_PATTERN), _special_value(f_temp))
-    reason = (F.when(body == "", F.lit(REASON_EMPTY))
-              .when(F.size(fields) < 3, F.lit(REASON_FIELDS))
-              .when(f_id == "", F.lit(REASON_ID))
-              .when(ts_val.isNull(), F.lit(REASON_TIME))
-              .when(temp_val.isNull(), F.lit(REASON_TEMPERATURE)))
-    good = reason.isNull()
-    return df.withColumns({
-        "id": F.when(good, f_id),
-        "timestamp": F.when(good, ts_val),
-        "temperature": F.when(good, temp_val),
-        "reason": reason,
+    keep = df.columns
+    staged = df.withColumn("__body", strip_bom_cr(F.col(value_col)))
+    staged = staged.withColumn("__fields", F.split(F.col("__body"), ",", -1))
+    staged = staged.withColumns({
+        "__n": F.size("__fields"),
+        "__id": F.trim(F.get(F.col("__fields"), 0)),
+        "__ts": F.trim(F.get(F.col("__fields"), 1)),
+        "__temp": F.trim(F.get(F.col("__fields"), 2)),
     })
+    t = F.col("__temp")
+    staged = staged.withColumns({
+        "__ts_val": F.when(F.col("__ts").rlike(INTEGER_PATTERN), F.col("__ts").try_cast("bigint")),
+        "__temp_val": F.when(t.rlike(DECIMAL_PATTERN), t.try_cast("double"))
+                       .when(t.rlike(SPECIAL_PATTERN), _special_value(t)),
+    })
+    reason = (F.when(F.col("__body") == "", F.lit(REASON_EMPTY))
+              .when(F.col("__n") < 3, F.lit(REASON_FIELDS))
+              .when(F.col("__id") == "", F.lit(REASON_ID))
+              .when(F.col("__ts_val").isNull(), F.lit(REASON_TIME))
+              .when(F.col("__temp_val").isNull(), F.lit(REASON_TEMPERATURE)))
+    staged = staged.withColumn("reason", reason)
+    good = F.col("reason").isNull()
+    return staged.select(*keep,
+                         F.when(good, F.col("__id")).alias("id"),
+                         F.when(good, F.col("__ts_val")).alias("timestamp"),
+                         F.when(good, F.col("__temp_val")).alias("temperature"),
+                         "reason")
 
 
 def _special_value(text: Column) -> Column:
@@ -63,10 +72,23 @@ def _special_value(text: Column) -> Column:
 
 
 def good_lines(parsed: DataFrame) -> DataFrame:
-    """Lines that parsed into a reading."""
-    return parsed.filter(F.col("reason").isNull())
+    """Lines that parsed into a reading.
+
+    Each line yields zero or one readings through ``inline`` - a flat-map - so the
+    optimizer parses every line once instead of pushing the whole parse into a
+    scan-side filter and evaluating it again for each output column.
+    """
+    return _select_by_reason(parsed, good=True)
 
 
 def bad_lines(parsed: DataFrame) -> DataFrame:
     """Lines set aside, with their reason."""
-    return parsed.filter(F.col("reason").isNotNull())
+    return _select_by_reason(parsed, good=False)
+
+
+def _select_by_reason(parsed: DataFrame, good: bool) -> DataFrame:
+    typed = ["id", "timestamp", "temperature", "reason"]
+    rest = [c for c in parsed.columns if c not in typed]
+    item = F.struct(*[F.col(c) for c in typed])
+    keep = F.col("reason").isNull() if good else F.col("reason").isNotNull()
+    return parsed.select(*rest, F.inline(F.when(keep, F.array(item))))
