@@ -23,8 +23,12 @@ def valid_reading(ts: str = "ts", temperature: str = "temperature") -> Column:
 
 
 def dedup_seq(df: DataFrame, seq: str = "seq") -> DataFrame:
-    """One row per ``seq``; replayed deliveries are identical copies."""
-    return df.dropDuplicates([seq])
+    """One row per ``seq``; replayed deliveries are identical copies.
+
+    Hash-partitions on ``seq`` first: with about 1% copies a map-side combine
+    saves nothing, and the dedup then runs in the shuffle's reduce tasks.
+    """
+    return df.repartition(seq).dropDuplicates([seq])
 
 
 def clean_readings(df: DataFrame, seq: str = "seq") -> DataFrame:

@@ -249,7 +249,15 @@ def jump_alerts(spark: SparkSession, base_dir: str, threshold: float = 10.0) ->
 
 
 def rising_alerts(spark: SparkSession, base_dir: str, interval_s: int = 10) -> DataFrame:
-    return alerts.rising_alerts(clean(spark, base_dir), interval_s, chunking=seq_chunking(spark, base_dir))
+    return alerts.rising_alerts(clean(spark, base_dir), interval_s, _clock_horizon(spark, base_dir),
+                                seq_chunking(spark, base_dir))
+
+
+def _clock_horizon(spark: SparkSession, base_dir: str) -> int | None:
+    """Largest arrival time (epoch microseconds) of valid readings; copies do not change a maximum,
+    so this is a narrow scan without the dedup shuffle."""
+    raw = raw_readings(spark, base_dir)
+    return raw.filter(valid_reading()).agg(F.max(F.unix_micros("arrival_ts"))).first()[0]
 
 
 def event_time_followups(spark: SparkSession, base_dir: str, delay_s: int = 10,
@@ -263,7 +271,7 @@ def sensor_alert_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     jumps = rolling.jump_alerts(c, 10.0, ch)
     kept_seq = c.filter(plausible_clock()).select("seq", "ts")
     jumps = jumps.join(kept_seq, "seq")
-    rises = alerts.rising_alerts(c, 10, chunking=ch)
+    rises = alerts.rising_alerts(c, 10, _clock_horizon(spark, base_dir), ch)
     return summaries.alert_summary(jumps, rises)
 
 
