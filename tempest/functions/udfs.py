@@ -11,6 +11,7 @@ from __future__ import annotations
 import pandas as pd
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf, udtf
 
 # The 31-based JVM string hash over UTF-16 code units, folded in 64 bits.
@@ -52,18 +53,18 @@ def register_sql_functions(spark: SparkSession) -> None:
     spark.sql(SPLIT_WORDS_SQL)
 
 
-@pandas_udf("double")
-def mean_udaf(values: pd.Series) -> float:
-    """Mean from a (sum, count) accumulator, as a grouped-aggregate pandas UDF.
-
-    Batch only; Spark's native ``avg`` is the same fold and also runs on streams.
-    """
+def _mean(values: pd.Series) -> float:
+    """Mean from a (sum, count) accumulator."""
     total, count = float(values.sum()), int(values.count())
     return total / count if count else None
 
 
-@udtf(returnType="position int, word string, length int")
-class SplitWords:
+def mean_udaf():
+    """The mean as a grouped-aggregate pandas UDF (batch only; native ``avg`` also streams)."""
+    return pandas_udf(_mean, T.DoubleType())
+
+
+class _SplitWords:
     """Python table function: one row per JVM-split token and its UTF-16 length."""
 
     def eval(self, text: str, sep: str):
@@ -76,10 +77,16 @@ class SplitWords:
             yield i, word, len(word.encode("utf-16-be")) // 2
 
 
+def split_words_udtf():
+    return udtf(_SplitWords, returnType=T.StructType([
+        T.StructField("position", T.IntegerType()), T.StructField("word", T.StringType()),
+        T.StructField("length", T.IntegerType())]))
+
+
 def register_python_functions(spark: SparkSession) -> None:
     """Register the Python routes: ``mean_udaf`` (aggregate) and ``split_words`` (table function)."""
-    spark.udf.register("mean_udaf", mean_udaf)
-    spark.udtf.register("split_words", SplitWords)
+    spark.udf.register("mean_udaf", mean_udaf())
+    spark.udtf.register("split_words", split_words_udtf())
 
 
 def call(name: str, *cols):

@@ -1,4 +1,5 @@
-"""Every query with reference SQL returns exactly what that SQL states, at sf0.01."""
+"""Every query with reference SQL returns exactly what that SQL states, at sf0.01 and
+on the small tables with nulls, repeated rows and repeated keys."""
 
 import os
 
@@ -19,9 +20,12 @@ def _pairs():
     return out
 
 
-@pytest.fixture(scope="module")
-def sf_dir(data_dir):
-    return os.path.join(data_dir, "sf0.01")
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def sf_dir(request, data_dir):
+    path = os.path.join(data_dir, request.param)
+    if not os.path.isdir(path):
+        pytest.skip(f"{request.param} tables are not present")
+    return path
 
 
 @pytest.fixture(scope="module")
