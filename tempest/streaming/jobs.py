@@ -19,6 +19,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 
 from tempest.functions.text import split_keep_leading
 from tempest.operators.clean import plausible_clock, valid_reading
+from tempest.operators.latest import upsert_current
 from tempest.operators.routing import above
 from tempest.sources.lines import good_lines, parse_reading_lines
 from tempest.sources.tables import READINGS_SCHEMA, TEXT_LINES_SCHEMA
@@ -185,3 +186,45 @@ def side_output_job(spark, source, output, checkpoint, threshold: float = 30.0,
             batch.unpersist()
 
     return _start(tagged, output, checkpoint, writer=write, **kw)
+
+
+# -- current-value table upserts -----------------------------------------------------
+
+
+def latest_upsert_job(spark, source, table_dir, initial_table: DataFrame, checkpoint, **kw) -> StreamingQuery:
+    """Keep a current-value table ``(id, temp)`` up to date from the reading stream.
+
+    Each micro-batch upserts its sensors' latest temperatures into the previous
+    version of the table and writes the result as version ``batch_id``
+    (overwrite), so a batch delivered twice - or replayed after a restart -
+    rewrites the same version from the same inputs. Readers take the highest
+    version (:func:`current_table`). Batches must arrive in seq order.
+    """
+    clean = clean_stream(read_reading_stream(spark, source))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        previous = _version_before(spark, table_dir, batch_id)
+        base = previous if previous is not None else initial_table
+        merged = upsert_current(base, batch)
+        merged.write.mode("overwrite").parquet(os.path.join(table_dir, f"version={batch_id:012d}"))
+
+    return _start(clean, table_dir, checkpoint, writer=write, **kw)
+
+
+def _version_before(spark: SparkSession, table_dir: str, batch_id: int) -> DataFrame | None:
+    try:
+        versions = spark.read.parquet(table_dir)
+    except Exception:
+        return None
+    before = versions.filter(F.col("version") < batch_id)
+    last = before.agg(F.max("version")).first()[0]
+    if last is None:
+        return None
+    return before.filter(F.col("version") == last).select("id", "temp")
+
+
+def current_table(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The latest version of a table written by :func:`latest_upsert_job`."""
+    versions = spark.read.parquet(table_dir)
+    last = versions.agg(F.max("version")).first()[0]
+    return versions.filter(F.col("version") == last).select("id", "temp")
