@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 CLOCK_MAX_LAG_S = 30 * 86400
 CLOCK_MAX_LEAD_S = 3600
@@ -26,9 +27,18 @@ def dedup_seq(df: DataFrame, seq: str = "seq") -> DataFrame:
     """One row per ``seq``; replayed deliveries are identical copies.
 
     Hash-partitions on ``seq`` first: with about 1% copies a map-side combine
-    saves nothing, and the dedup then runs in the shuffle's reduce tasks.
+    saves nothing. Copies are identical, so the non-floating columns serve as
+    hash-aggregate keys and floating columns are taken with ``first`` - grouping
+    keys would normalize ``-0.0`` to ``0.0``, and a ``first`` over strings would
+    force a sort-based aggregate.
     """
-    return df.repartition(seq).dropDuplicates([seq])
+    floating = [f.name for f in df.schema.fields if isinstance(f.dataType, (T.DoubleType, T.FloatType))]
+    keys = [c for c in df.columns if c not in floating]
+    hashed = df.repartition(seq)
+    if not floating:
+        return hashed.distinct()
+    agg = hashed.groupBy(*keys).agg(*[F.first(c).alias(c) for c in floating])
+    return agg.select(*df.columns)
 
 
 def clean_readings(df: DataFrame, seq: str = "seq") -> DataFrame:

@@ -10,7 +10,9 @@ into contiguous chunks of the first order column instead:
 2. a grouped aggregate reduces each ``(key, chunk)`` to one total row;
 3. a window over that small table, partitioned by key and ordered by chunk,
    carries the totals of all earlier chunks;
-4. an equi-join on ``(key, chunk)`` adds the carry to each row.
+4. a sort-merge join on ``(key, chunk)`` adds the carry to each row. The big
+   side is already partitioned and sorted on those columns by step 1, so only
+   the small carry table moves; nothing is broadcast on an estimate.
 
 No task holds more than one chunk of one key, and the carry table has one row
 per non-empty ``(key, chunk)``. When the whole input fits in one chunk, the
@@ -29,6 +31,7 @@ DEFAULT_ROWS_PER_CHUNK = 1_000_000
 CONF_ROWS_PER_CHUNK = "tempest.scan.rowsPerChunk"
 _CHUNK = "__chunk"
 _RN = "__rn"
+_CNT = "__cnt"
 
 UNBOUNDED = Window.unboundedPreceding
 CURRENT = Window.currentRow
@@ -76,6 +79,13 @@ def plan_chunking(df: DataFrame, column: str, rows_per_chunk: int | None = None)
     return Chunking(column, width)
 
 
+def _all_not_null(keys: list[str]) -> Column:
+    cond = F.lit(True)
+    for k in keys:
+        cond = cond & F.col(k).isNotNull()
+    return cond
+
+
 def _as_cols(order: Iterable[Column | str]) -> list[Column]:
     return [F.col(o) if isinstance(o, str) else o for o in order]
 
@@ -96,22 +106,6 @@ def _frame_expr(kind: str, value: Column, window, frame) -> Column:
     raise ValueError(f"unknown running aggregate {kind!r}")
 
 
-def _total_expr(kind: str, value: Column, order_struct: Column) -> Column:
-    if kind == "sum":
-        return F.sum(value)
-    if kind == "count":
-        return F.count(F.lit(1))
-    if kind == "max":
-        return F.max(value)
-    if kind == "min":
-        return F.min(value)
-    if kind == "first":
-        return F.min_by(value, order_struct)
-    if kind == "prev":
-        return F.max_by(value, order_struct)
-    raise ValueError(kind)
-
-
 def _carry_expr(kind: str, total: Column, window, frame) -> Column:
     if kind in ("sum", "count"):
         return F.sum(total).over(frame)
@@ -153,7 +147,8 @@ def running(df: DataFrame, keys: list[str], order: list[Column | str],
     before it when ``inclusive`` is false), ``first`` (value at the key's first
     row) and ``prev`` (value at the key's previous row). ``order`` must be
     unique within a key; its first column must be the chunking column.
-    Values must be non-null.
+    Keys and values must be non-null (every row's chunk has a carry row, so the
+    carry join is an inner join, which lets both branches share one shuffle).
     """
     order_cols = _as_cols(order)
     specs = {name: (kind, F.col(v) if isinstance(v, str) else v) for name, (kind, v) in aggs.items()}
@@ -166,31 +161,41 @@ def running(df: DataFrame, keys: list[str], order: list[Column | str],
             name: _frame_expr(kind, v, w, first_frame if kind == "first" else frame)
             for name, (kind, v) in specs.items()})
 
+    # Stating non-null keys and chunk up front gives both branches the same
+    # filters, so the optimizer plans one shuffle for the two of them.
     d = df.withColumn(_CHUNK, chunking.bucket())
+    d = d.filter(F.col(_CHUNK).isNotNull() & _all_not_null(keys))
     wc = Window.partitionBy(*keys, _CHUNK).orderBy(*order_cols)
+    upto = wc.rowsBetween(UNBOUNDED, CURRENT)
     fc = wc.rowsBetween(UNBOUNDED, end)
-    first_fc = wc.rowsBetween(UNBOUNDED, CURRENT)
-    within = {f"__w_{name}": _frame_expr(kind, v, wc, first_fc if kind == "first" else fc)
-              for name, (kind, v) in specs.items()}
-    within[_RN] = F.row_number().over(wc)
-    d = d.withColumns(within)
-
-    order_struct = F.struct(*order_cols)
-    totals = (df.withColumn(_CHUNK, chunking.bucket())
-              .groupBy(*keys, _CHUNK)
-              .agg(*[_total_expr(kind, v, order_struct).alias(f"__t_{name}")
-                     for name, (kind, v) in specs.items()]))
+    cols = {_RN: F.row_number().over(wc),
+            _CNT: F.count(F.lit(1)).over(wc.rowsBetween(UNBOUNDED, Window.unboundedFollowing))}
+    for name, (kind, v) in specs.items():
+        # Inclusive value at each row; at a chunk's last row it is the chunk total.
+        cols[f"__i_{name}"] = v if kind == "prev" else _frame_expr(kind, v, wc, upto)
+        if kind == "prev":
+            cols[f"__w_{name}"] = F.lag(v).over(wc)
+        elif inclusive or kind == "first":
+            cols[f"__w_{name}"] = F.col(f"__i_{name}")
+        else:
+            cols[f"__w_{name}"] = _frame_expr(kind, v, wc, fc)
+    d = d.withColumns(cols)
+
+    # Chunk totals from each chunk's last row: this branch reads the same
+    # shuffle as the scan above, so the input is scanned and deduplicated once.
+    totals = d.filter(F.col(_RN) == F.col(_CNT)).select(
+        *keys, _CHUNK, *[F.col(f"__i_{name}").alias(f"__t_{name}") for name in specs])
     wk = Window.partitionBy(*keys).orderBy(_CHUNK)
     fk = wk.rowsBetween(UNBOUNDED, -1)
     carry = totals.select(*keys, _CHUNK, *[
         _carry_expr(kind, F.col(f"__t_{name}"), wk, fk).alias(f"__c_{name}")
         for name, (kind, _) in specs.items()])
 
-    joined = d.join(carry, on=[*keys, _CHUNK], how="left")
+    joined = d.join(carry.hint("merge"), on=[*keys, _CHUNK], how="inner")
     out = joined.withColumns({
         name: _combine(kind, F.col(f"__w_{name}"), F.col(f"__c_{name}"), F.col(_RN))
         for name, (kind, _) in specs.items()})
-    drop = [_CHUNK, _RN, *[f"__w_{n}" for n in specs], *[f"__c_{n}" for n in specs]]
+    drop = [_CHUNK, _RN, _CNT, *[f"__{p}_{n}" for n in specs for p in ("w", "i", "c")]]
     return out.drop(*drop)
 
 
@@ -231,7 +236,7 @@ def trailing(df: DataFrame, keys: list[str], order: list[Column | str], value: C
         F.flatten(F.collect_list(F.transform("__tail", lambda s: s["__v"])).over(wk)).alias("__all"))
     carry = carry.select(*keys, _CHUNK, F.slice("__all", F.greatest(F.size("__all") - k + 1, F.lit(1)),
                                                  k).alias("__carry"))
-    joined = d.join(carry, on=[*keys, _CHUNK], how="left")
+    joined = d.join(carry.hint("merge"), on=[*keys, _CHUNK], how="inner")
     # Row r of a chunk (1-based) with r <= k still needs k - r + 1 carried values.
     need = F.greatest(F.lit(k) - F.col(_RN) + 1, F.lit(0))
     take = F.least(need, F.coalesce(F.size("__carry"), F.lit(0)))

@@ -13,14 +13,26 @@ def raw_readings(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "sensor_readings")
 
 
-def clean(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Clean readings: valid values, each delivery once."""
-    return clean_mod.clean_readings(raw_readings(spark, base_dir))
+def clean(spark: SparkSession, base_dir: str, *columns: str) -> DataFrame:
+    """Clean readings: valid values, each delivery once.
 
+    With ``columns`` only those (and ``seq``) are kept before deduplicating, so
+    the scan reads no other column; copies are identical, so this dedups the same.
+    """
+    raw = raw_readings(spark, base_dir).filter(clean_mod.valid_reading())
+    return clean_mod.dedup_seq(_project(raw, columns))
 
-def kept(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Clean readings with a plausible sensor clock."""
-    return clean_mod.kept_readings(raw_readings(spark, base_dir))
+
+def kept(spark: SparkSession, base_dir: str, *columns: str) -> DataFrame:
+    """Clean readings with a plausible sensor clock (optionally only ``columns``)."""
+    raw = raw_readings(spark, base_dir).filter(clean_mod.valid_reading() & clean_mod.plausible_clock())
+    return clean_mod.dedup_seq(_project(raw, columns))
+
+
+def _project(df: DataFrame, columns) -> DataFrame:
+    if not columns:
+        return df
+    return df.select(*dict.fromkeys(["seq", *columns]))
 
 
 def seq_chunking(spark: SparkSession, base_dir: str) -> Chunking:

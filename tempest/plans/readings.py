@@ -17,47 +17,47 @@ from tempest.sources.tables import read_table
 
 def group_count_avg(spark: SparkSession, base_dir: str) -> DataFrame:
     """Count and mean temperature per sensor."""
-    return clean(spark, base_dir).groupBy("sensor_id").agg(
+    return clean(spark, base_dir, "sensor_id", "temperature").groupBy("sensor_id").agg(
         F.count(F.lit(1)).alias("cnt"), F.avg("temperature").alias("avg_temp"))
 
 
 def udaf_avg(spark: SparkSession, base_dir: str) -> DataFrame:
     """Mean per sensor from a (sum, count) accumulator - Spark's ``avg`` is that fold,
     merged map-side; :func:`tempest.functions.udfs.mean_udaf` is the user-function form."""
-    return clean(spark, base_dir).groupBy("sensor_id").agg(
+    return clean(spark, base_dir, "sensor_id", "temperature").groupBy("sensor_id").agg(
         (F.sum("temperature") / F.count(F.lit(1))).alias("avg_temp"))
 
 
 def rolling_max_by(spark: SparkSession, base_dir: str) -> DataFrame:
-    return rolling.rolling_max_by(clean(spark, base_dir), seq_chunking(spark, base_dir))
+    return rolling.rolling_max_by(clean(spark, base_dir, "sensor_id", "ts", "temperature"), seq_chunking(spark, base_dir))
 
 
 def rolling_max(spark: SparkSession, base_dir: str) -> DataFrame:
-    return rolling.rolling_max(clean(spark, base_dir), seq_chunking(spark, base_dir))
+    return rolling.rolling_max(clean(spark, base_dir, "sensor_id", "ts", "temperature"), seq_chunking(spark, base_dir))
 
 
 def rolling_reduce_max(spark: SparkSession, base_dir: str) -> DataFrame:
-    return rolling.rolling_reduce(clean(spark, base_dir), "max", seq_chunking(spark, base_dir))
+    return rolling.rolling_reduce(clean(spark, base_dir, "sensor_id", "ts", "temperature"), "max", seq_chunking(spark, base_dir))
 
 
 def rolling_reduce_min(spark: SparkSession, base_dir: str) -> DataFrame:
-    return rolling.rolling_reduce(clean(spark, base_dir), "min", seq_chunking(spark, base_dir))
+    return rolling.rolling_reduce(clean(spark, base_dir, "sensor_id", "ts", "temperature"), "min", seq_chunking(spark, base_dir))
 
 
 def keyed_running_count(spark: SparkSession, base_dir: str) -> DataFrame:
-    return rolling.keyed_running_count(clean(spark, base_dir), seq_chunking(spark, base_dir))
+    return rolling.keyed_running_count(clean(spark, base_dir, "sensor_id"), seq_chunking(spark, base_dir))
 
 
 def keyed_running_sum(spark: SparkSession, base_dir: str) -> DataFrame:
-    return rolling.keyed_running_sum(clean(spark, base_dir), seq_chunking(spark, base_dir))
+    return rolling.keyed_running_sum(clean(spark, base_dir, "sensor_id", "ts", "temperature"), seq_chunking(spark, base_dir))
 
 
 def shard_running_count(spark: SparkSession, base_dir: str, shards: int = 4) -> DataFrame:
-    return rolling.shard_running_count(clean(spark, base_dir), shards, seq_chunking(spark, base_dir))
+    return rolling.shard_running_count(clean(spark, base_dir, "seq"), shards, seq_chunking(spark, base_dir))
 
 
 def retract_changelog(spark: SparkSession, base_dir: str) -> DataFrame:
-    return rolling.retract_changelog(clean(spark, base_dir), seq_chunking(spark, base_dir))
+    return rolling.retract_changelog(clean(spark, base_dir, "sensor_id", "temperature"), seq_chunking(spark, base_dir))
 
 
 def keyed_history(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -65,7 +65,7 @@ def keyed_history(spark: SparkSession, base_dir: str) -> DataFrame:
 
     Lists are combined map-side per input partition and sorted by seq once merged.
     """
-    agg = clean(spark, base_dir).groupBy("sensor_id").agg(
+    agg = clean(spark, base_dir, "sensor_id", "temperature").groupBy("sensor_id").agg(
         F.sort_array(F.collect_list(F.struct("seq", "temperature"))).alias("h"))
     return agg.select("sensor_id", F.size("h").cast("bigint").alias("n"),
                       F.transform("h", lambda s: s["temperature"]).alias("history"))
@@ -82,19 +82,19 @@ def keyed_map(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def top2_distinct(spark: SparkSession, base_dir: str) -> DataFrame:
-    return topk.top_k_distinct(clean(spark, base_dir), 2)
+    return topk.top_k_distinct(clean(spark, base_dir, "sensor_id", "temperature"), 2)
 
 
 def table_aggregate_topk(spark: SparkSession, base_dir: str, k: int = 2) -> DataFrame:
-    return topk.top_k_distinct(clean(spark, base_dir), k)
+    return topk.top_k_distinct(clean(spark, base_dir, "sensor_id", "temperature"), k)
 
 
 def approx_temperature_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
-    return summaries.approx_quantiles(clean(spark, base_dir))
+    return summaries.approx_quantiles(clean(spark, base_dir, "sensor_id", "temperature"))
 
 
 def approx_distinct_sensors_daily(spark: SparkSession, base_dir: str) -> DataFrame:
-    return summaries.approx_distinct_daily(kept(spark, base_dir))
+    return summaries.approx_distinct_daily(kept(spark, base_dir, "sensor_id", "ts"))
 
 
 def dedup_replayed_readings(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -116,21 +116,21 @@ def quarantined_readings(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def project_tuple(spark: SparkSession, base_dir: str) -> DataFrame:
-    return routing.project_tuple(clean(spark, base_dir))
+    return routing.project_tuple(clean(spark, base_dir, "sensor_id", "temperature"))
 
 
 def rename_fields(spark: SparkSession, base_dir: str) -> DataFrame:
-    return routing.rename_fields(clean(spark, base_dir))
+    return routing.rename_fields(clean(spark, base_dir, "sensor_id", "ts", "temperature"))
 
 
 def append_stream(spark: SparkSession, base_dir: str, sensor: str = "sensor_1") -> DataFrame:
     """Insert-only selection of one sensor; the same plan runs in append mode on a stream."""
-    return clean(spark, base_dir).filter(F.col("sensor_id") == F.lit(sensor)).select(
+    return clean(spark, base_dir, "sensor_id", "temperature").filter(F.col("sensor_id") == F.lit(sensor)).select(
         "seq", "sensor_id", "temperature")
 
 
 def table_select_where(spark: SparkSession, base_dir: str, sensor: str = "sensor_1") -> DataFrame:
-    return routing.select_sensor(clean(spark, base_dir), sensor)
+    return routing.select_sensor(clean(spark, base_dir, "sensor_id", "temperature"), sensor)
 
 
 SELECT_WHERE_SPARK_SQL = "SELECT seq, id, temperature FROM {view} WHERE id = '{sensor}'"
@@ -139,30 +139,30 @@ SELECT_WHERE_SPARK_SQL = "SELECT seq, id, temperature FROM {view} WHERE id = '{s
 def sql_select_where(spark: SparkSession, base_dir: str, sensor: str = "sensor_6",
                      view: str = "readings_view") -> DataFrame:
     """SQL over a named view of clean readings ``(seq, id, timestamp, temperature)``."""
-    clean(spark, base_dir).select("seq", F.col("sensor_id").alias("id"), F.col("ts").alias("timestamp"),
+    clean(spark, base_dir, "sensor_id", "ts", "temperature").select("seq", F.col("sensor_id").alias("id"), F.col("ts").alias("timestamp"),
                                   "temperature").createOrReplaceTempView(view)
     return spark.sql(SELECT_WHERE_SPARK_SQL.format(view=view, sensor=sensor.replace("'", "''")))
 
 
 def time_attributes(spark: SparkSession, base_dir: str) -> DataFrame:
-    return routing.time_attributes(kept(spark, base_dir))
+    return routing.time_attributes(kept(spark, base_dir, "sensor_id", "temperature", "ts", "arrival_ts"))
 
 
 def split_high_low(spark: SparkSession, base_dir: str, threshold: float = 30.0,
                    tags=("high", "low")) -> DataFrame:
-    return routing.split_select(clean(spark, base_dir), threshold, tags)
+    return routing.split_select(clean(spark, base_dir, "sensor_id", "ts", "temperature"), threshold, tags)
 
 
 def connect_warnings(spark: SparkSession, base_dir: str, threshold: float = 30.0) -> DataFrame:
-    return routing.connect_warnings(clean(spark, base_dir), threshold)
+    return routing.connect_warnings(clean(spark, base_dir, "sensor_id", "temperature"), threshold)
 
 
 def union_all_streams(spark: SparkSession, base_dir: str, threshold: float = 30.0) -> DataFrame:
-    return routing.union_all_tagged(clean(spark, base_dir), threshold)
+    return routing.union_all_tagged(clean(spark, base_dir, "sensor_id", "ts", "temperature"), threshold)
 
 
 def side_output_low(spark: SparkSession, base_dir: str, threshold: float = 30.0) -> DataFrame:
-    return routing.side_output(clean(spark, base_dir), threshold)
+    return routing.side_output(clean(spark, base_dir, "sensor_id", "ts", "temperature"), threshold)
 
 
 def keyed_process(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -171,18 +171,18 @@ def keyed_process(spark: SparkSession, base_dir: str) -> DataFrame:
     Its one-second timer is registered and deleted in the same call, so it
     never fires; :mod:`tempest.streaming.processors` runs it with real timers.
     """
-    return routing.id_lengths(clean(spark, base_dir))
+    return routing.id_lengths(clean(spark, base_dir, "sensor_id"))
 
 
 def udf_hash(spark: SparkSession, base_dir: str, factor: int = 23) -> DataFrame:
     """Key fingerprint column: JVM string hash of the id times ``factor``, 32-bit."""
-    return clean(spark, base_dir).select("seq", F.col("sensor_id").alias("id"), "ts",
+    return clean(spark, base_dir, "sensor_id", "ts").select("seq", F.col("sensor_id").alias("id"), "ts",
                                          jvm_string_hash("sensor_id", factor).alias("hash"))
 
 
 def udtf_split(spark: SparkSession, base_dir: str, sep: str = "_") -> DataFrame:
     """Lateral join of each reading with the tokens of its id and their lengths."""
-    d = clean(spark, base_dir).select("seq", F.col("sensor_id").alias("id"), "ts",
+    d = clean(spark, base_dir, "sensor_id", "ts").select("seq", F.col("sensor_id").alias("id"), "ts",
                                       F.posexplode(split_keep_leading("sensor_id", sep)).alias("position", "word"))
     return d.select("seq", "id", "ts", F.col("position").cast("int"), "word",
                     utf16_length("word").alias("length"))
@@ -201,7 +201,7 @@ def repartition_even(spark: SparkSession, base_dir: str, n: int = 8) -> DataFram
 
 
 def gather_result(spark: SparkSession, base_dir: str) -> DataFrame:
-    return partitioning.gather(latest.latest_per_sensor(clean(spark, base_dir)))
+    return partitioning.gather(latest.latest_per_sensor(clean(spark, base_dir, "sensor_id", "ts", "temperature")))
 
 
 # -- sinks' payloads -----------------------------------------------------------
@@ -209,13 +209,13 @@ def gather_result(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def latest_temp_hash(spark: SparkSession, base_dir: str) -> DataFrame:
     """Fields of the ``sensor_temp`` hash: latest temperature per sensor as text."""
-    return latest.latest_per_sensor(clean(spark, base_dir)).select(
+    return latest.latest_per_sensor(clean(spark, base_dir, "sensor_id", "ts", "temperature")).select(
         F.col("sensor_id").alias("field"), double_text("temperature").alias("value"))
 
 
 def reading_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """All-text documents, one per reading, with ids derived from (sensor, seq) for idempotent retries."""
-    return clean(spark, base_dir).select(
+    return clean(spark, base_dir, "sensor_id", "ts", "temperature").select(
         "seq", F.concat_ws(":", "sensor_id", F.col("seq").cast("string")).alias("doc_id"),
         F.col("sensor_id").alias("id"), double_text("temperature").alias("temp"),
         F.col("ts").cast("string").alias("ts"))
@@ -223,7 +223,7 @@ def reading_documents(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def jdbc_upsert_latest_temp(spark: SparkSession, base_dir: str) -> DataFrame:
     current = read_table(spark, base_dir, "sensor_temp")
-    return latest.upsert_current(current, clean(spark, base_dir))
+    return latest.upsert_current(current, clean(spark, base_dir, "sensor_id", "ts", "temperature"))
 
 
 def stream_latest_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -233,7 +233,7 @@ def stream_latest_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def silent_sensors(spark: SparkSession, base_dir: str) -> DataFrame:
     current = read_table(spark, base_dir, "sensor_temp")
-    return latest.silent_and_unknown(current, clean(spark, base_dir))
+    return latest.silent_and_unknown(current, clean(spark, base_dir, "sensor_id"))
 
 
 def resume_from_checkpoint(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -245,11 +245,11 @@ def resume_from_checkpoint(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def jump_alerts(spark: SparkSession, base_dir: str, threshold: float = 10.0) -> DataFrame:
-    return rolling.jump_alerts(clean(spark, base_dir), threshold, seq_chunking(spark, base_dir))
+    return rolling.jump_alerts(clean(spark, base_dir, "sensor_id", "temperature"), threshold, seq_chunking(spark, base_dir))
 
 
 def rising_alerts(spark: SparkSession, base_dir: str, interval_s: int = 10) -> DataFrame:
-    return alerts.rising_alerts(clean(spark, base_dir), interval_s, _clock_horizon(spark, base_dir),
+    return alerts.rising_alerts(clean(spark, base_dir, "sensor_id", "temperature", "arrival_ts"), interval_s, _clock_horizon(spark, base_dir),
                                 seq_chunking(spark, base_dir))
 
 
@@ -262,7 +262,7 @@ def _clock_horizon(spark: SparkSession, base_dir: str) -> int | None:
 
 def event_time_followups(spark: SparkSession, base_dir: str, delay_s: int = 10,
                          horizon_s: int | None = None) -> DataFrame:
-    return alerts.event_time_followups(kept(spark, base_dir), delay_s, horizon_s)
+    return alerts.event_time_followups(kept(spark, base_dir, "sensor_id", "ts"), delay_s, horizon_s)
 
 
 def sensor_alert_summary(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -279,44 +279,44 @@ def sensor_alert_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def tumble_count(spark: SparkSession, base_dir: str, size_s: int = 15) -> DataFrame:
-    return windows.tumble_count(clean(spark, base_dir), "arrival_ts", size_s)
+    return windows.tumble_count(clean(spark, base_dir, "sensor_id", "arrival_ts"), "arrival_ts", size_s)
 
 
 def tumble_apply(spark: SparkSession, base_dir: str, size_s: int = 15) -> DataFrame:
-    return windows.tumble_apply(clean(spark, base_dir), "arrival_ts", size_s)
+    return windows.tumble_apply(clean(spark, base_dir, "sensor_id", "arrival_ts"), "arrival_ts", size_s)
 
 
 def tumble_sum(spark: SparkSession, base_dir: str, size_s: int = 15) -> DataFrame:
-    return windows.tumble_sum(clean(spark, base_dir), "arrival_ts", size_s)
+    return windows.tumble_sum(clean(spark, base_dir, "sensor_id", "ts", "temperature", "arrival_ts"), "arrival_ts", size_s)
 
 
 def mergeable_avg(spark: SparkSession, base_dir: str, size_s: int = 15, shards: int = 0) -> DataFrame:
-    return windows.mergeable_avg(clean(spark, base_dir), "arrival_ts", size_s, shards)
+    return windows.mergeable_avg(clean(spark, base_dir, "sensor_id", "temperature", "arrival_ts"), "arrival_ts", size_s, shards)
 
 
 def tumble_count_avg(spark: SparkSession, base_dir: str, size_s: int = 10) -> DataFrame:
-    return windows.tumble_count_avg(kept(spark, base_dir), size_s)
+    return windows.tumble_count_avg(kept(spark, base_dir, "sensor_id", "ts", "temperature"), size_s)
 
 
 def sliding_window_avg(spark: SparkSession, base_dir: str, size: str = "1 hour",
                        slide: str = "15 minutes") -> DataFrame:
-    return windows.sliding_window_avg(kept(spark, base_dir), size, slide)
+    return windows.sliding_window_avg(kept(spark, base_dir, "sensor_id", "ts", "temperature"), size, slide)
 
 
 def hourly_sensor_stats(spark: SparkSession, base_dir: str) -> DataFrame:
-    return windows.hourly_stats(kept(spark, base_dir))
+    return windows.hourly_stats(kept(spark, base_dir, "sensor_id", "ts", "temperature"))
 
 
 def session_count(spark: SparkSession, base_dir: str, gap_s: int = 60) -> DataFrame:
-    return windows.session_count(kept(spark, base_dir), gap_s, ts_chunking(spark, base_dir))
+    return windows.session_count(kept(spark, base_dir, "sensor_id", "ts"), gap_s, ts_chunking(spark, base_dir))
 
 
 def count_window_avg(spark: SparkSession, base_dir: str, size: int = 10, slide: int = 2) -> DataFrame:
-    return windows.count_window_avg(clean(spark, base_dir), size, slide, seq_chunking(spark, base_dir))
+    return windows.count_window_avg(clean(spark, base_dir, "sensor_id", "temperature"), size, slide, seq_chunking(spark, base_dir))
 
 
 def over_rows_avg(spark: SparkSession, base_dir: str, preceding: int = 2) -> DataFrame:
-    return windows.over_rows_avg(kept(spark, base_dir), preceding, ts_chunking(spark, base_dir))
+    return windows.over_rows_avg(kept(spark, base_dir, "sensor_id", "ts", "temperature"), preceding, ts_chunking(spark, base_dir))
 
 
 def readings_per_minute(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -331,11 +331,13 @@ def _classified(spark, base_dir, size_s=15, delay_s=2, lateness_s=60):
 
 
 def watermark_bounded(spark: SparkSession, base_dir: str, delay_s: int = 2) -> DataFrame:
-    return lateness.disorder_audit(kept(spark, base_dir), delay_s, seq_chunking(spark, base_dir), "behind")
+    return lateness.disorder_audit(kept(spark, base_dir, "sensor_id", "ts"), delay_s, seq_chunking(spark, base_dir),
+                                   "behind")
 
 
 def watermark_ascending(spark: SparkSession, base_dir: str) -> DataFrame:
-    return lateness.disorder_audit(kept(spark, base_dir), 0, seq_chunking(spark, base_dir), "out_of_order")
+    return lateness.disorder_audit(kept(spark, base_dir, "sensor_id", "ts"), 0, seq_chunking(spark, base_dir),
+                                   "out_of_order")
 
 
 def allowed_lateness(spark: SparkSession, base_dir: str, size_s: int = 15, delay_s: int = 2,
@@ -361,16 +363,18 @@ def stream_tumble_watermarked(spark: SparkSession, base_dir: str, size_s: int =
     """What the watermarked append-mode window stream emits over the whole input:
     count and mean per sensor and window over readings that arrived before their
     window closed (watermark below the window end)."""
-    c = lateness.classify(kept(spark, base_dir), size_s, delay_s, 0, seq_chunking(spark, base_dir))
+    c = lateness.classify(kept(spark, base_dir, "sensor_id", "ts", "temperature"), size_s, delay_s, 0,
+                          seq_chunking(spark, base_dir))
     return (c.filter(F.col("class") == lateness.ON_TIME)
             .groupBy("sensor_id", "window_end")
             .agg(F.count(F.lit(1)).alias("cnt"), F.avg("temperature").alias("avg_temp")))
 
 
 def daily_fleet_summary(spark: SparkSession, base_dir: str) -> DataFrame:
-    k = kept(spark, base_dir)
+    k = kept(spark, base_dir, "sensor_id", "ts", "temperature")
     ch = seq_chunking(spark, base_dir)
-    jumps = rolling.jump_alerts(clean(spark, base_dir), 10.0, ch).join(k.select("seq", "ts"), "seq")
+    jumps = rolling.jump_alerts(clean(spark, base_dir, "sensor_id", "temperature"), 10.0, ch).join(
+        k.select("seq", "ts"), "seq")
     classified = lateness.classify(k, 15, 2, 60, ch)
     return summaries.daily_fleet_summary(k, jumps, classified)
 
