@@ -61,20 +61,23 @@ def rows_per_chunk_setting(spark) -> int:
     return int(spark.conf.get(CONF_ROWS_PER_CHUNK, str(DEFAULT_ROWS_PER_CHUNK)))
 
 
-def plan_chunking(df: DataFrame, column: str, rows_per_chunk: int | None = None) -> Chunking:
+def plan_chunking(df: DataFrame, column: str, rows_per_chunk: int | None = None,
+                  min_chunks: int = 1) -> Chunking:
     """Choose a chunk width so that a chunk holds about ``rows_per_chunk`` rows.
 
     Runs one small aggregate (count, min, max of ``column``); pass the cheapest
     frame that bounds the data, typically the raw scan before deduplication.
+    ``min_chunks`` asks for at least that many chunks - for a scan with no key,
+    where a single chunk would be a single task.
     """
     if rows_per_chunk is None:
         rows_per_chunk = rows_per_chunk_setting(df.sparkSession)
     row = df.agg(F.count(F.col(column)).alias("n"), F.min(column).alias("lo"),
                  F.max(column).alias("hi")).first()
     n, lo, hi = row["n"], row["lo"], row["hi"]
-    if not n or n <= rows_per_chunk:
+    chunks = max(-(-n // rows_per_chunk) if n else 1, min_chunks)
+    if not n or chunks <= 1:
         return Chunking(column, None)
-    chunks = -(-n // rows_per_chunk)
     width = max(1, -(-(int(hi) - int(lo) + 1) // chunks))
     return Chunking(column, width)
 

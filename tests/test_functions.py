@@ -2,7 +2,7 @@
 
 import pytest
 
-from tempest.functions.hashing import jvm_string_hash
+from tempest.functions.hashing import jvm_string_hash, jvm_string_hash_fold
 from tempest.functions.text import double_text, split_keep_leading, utf16_length
 from tempest.functions.udfs import register_python_functions, register_sql_functions
 from tempest.sources.lines import bad_lines, good_lines, parse_reading_lines
@@ -37,8 +37,9 @@ def test_string_hash_native_and_sql_agree(spark, factor):
     register_sql_functions(spark)
     df.createOrReplaceTempView("ids")
     native = [r[0] for r in df.select(jvm_string_hash("id", factor)).collect()]
+    fold = [r[0] for r in df.select(jvm_string_hash_fold("id", factor)).collect()]
     sql = [r[0] for r in spark.sql(f"SELECT hash_code(id, {factor}) FROM ids").collect()]
-    assert native == sql == [jvm_hash(i, factor) for i in ids]
+    assert native == fold == sql == [jvm_hash(i, factor) for i in ids]
     if factor == 23:
         assert native[:4] == [-1036124876, -1036124761, -1036124738, -2055098980]
 
