@@ -53,7 +53,10 @@ def run_fold(df: DataFrame, keys: list[str], fold: Fold, timeout: str = GroupSta
             out, new = fold.on_timeout(key, current, state.getCurrentWatermarkMs())
         else:
             rows = pd.concat(list(pdfs), ignore_index=True).sort_values(fold.order, kind="stable")
-            out, new = fold.step(key, rows, current)
+            if getattr(fold, "needs_watermark", False):
+                out, new = fold.step(key, rows, current, state.getCurrentWatermarkMs())
+            else:
+                out, new = fold.step(key, rows, current)
         state.update(new)
         if timeout == GroupStateTimeout.EventTimeTimeout:
             deadline_ms = fold.timeout_ms(new)
@@ -204,3 +207,52 @@ class RisingAlerts(Fold):
             return pd.DataFrame({"sensor_id": [], "alert_us": np.array([], dtype="int64")}), state
         return pd.DataFrame({"sensor_id": [key[0]], "alert_us": np.array([deadline], dtype="int64")}), (last, -1)
 
+
+
+@dataclass
+class WindowMinWithLateOutput(Fold):
+    """Coldest reading per sensor and event-time window, with late rows diverted.
+
+    ``wm`` is the stream's watermark (largest event time of earlier batches
+    minus the delay). A row is late when its window ended at least
+    ``lateness_s`` before ``wm``; it is emitted with ``kind = 'late'``. Other
+    rows update their window, and every changed window is emitted with
+    ``kind = 'window'`` (the latest emission per window is its value). Windows
+    whose lateness has passed are dropped from state, so state holds only the
+    windows that can still change.
+    """
+
+    size_s: int = 15
+    lateness_s: int = 60
+    needs_watermark = True
+
+    def __post_init__(self):
+        self.state_schema = "ends array<long>, seqs array<long>, tss array<long>, temps array<double>"
+        self.output_schema = ("kind string, sensor_id string, window_end_s long, seq long, ts long, "
+                              "temperature double")
+
+    def initial(self):
+        return ([], [], [], [])
+
+    def step(self, key, rows, state, watermark_ms=None):
+        wm = None if not watermark_ms else watermark_ms // 1000
+        windows = {e: (s, t, v) for e, s, t, v in zip(*[list(x or []) for x in state])}
+        late_rows, changed = [], set()
+        for seq, ts, temp in zip(rows["seq"].to_numpy(), rows["ts"].to_numpy(), rows["temperature"].to_numpy()):
+            end = int(ts) - int(ts) % self.size_s + self.size_s
+            if wm is not None and wm >= end + self.lateness_s:
+                late_rows.append(("late", key[0], end, int(seq), int(ts), float(temp)))
+                continue
+            best = windows.get(end)
+            if best is None or (temp, seq) < (best[2], best[0]):
+                windows[end] = (int(seq), int(ts), float(temp))
+                changed.add(end)
+        out = late_rows + [("window", key[0], e, *windows[e]) for e in sorted(changed)]
+        if wm is not None:
+            windows = {e: w for e, w in windows.items() if wm < e + self.lateness_s}
+        ends = sorted(windows)
+        new_state = (ends, [windows[e][0] for e in ends], [windows[e][1] for e in ends],
+                     [windows[e][2] for e in ends])
+        cols = ["kind", "sensor_id", "window_end_s", "seq", "ts", "temperature"]
+        return pd.DataFrame(out, columns=cols).astype({"window_end_s": "int64", "seq": "int64", "ts": "int64"}), \
+            new_state

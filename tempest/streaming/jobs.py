@@ -228,3 +228,48 @@ def current_table(spark: SparkSession, table_dir: str) -> DataFrame:
     versions = spark.read.parquet(table_dir)
     last = versions.agg(F.max("version")).first()[0]
     return versions.filter(F.col("version") == last).select("id", "temp")
+
+
+def keyed_process_job(spark, source, output, checkpoint, **kw) -> StreamingQuery:
+    """The keyed process example with real per-key timers (see :mod:`tempest.streaming.processors`)."""
+    from tempest.streaming.processors import keyed_process
+
+    clean = clean_stream(read_reading_stream(spark, source))
+    return _start(keyed_process(clean), output, checkpoint, **kw)
+
+
+def event_time_min_by_job(spark, readings: DataFrame, output, checkpoint, size_s: int = 15, delay_s: int = 2,
+                          lateness_s: int = 60, **kw) -> StreamingQuery:
+    """Coldest reading per sensor and event-time window with allowed lateness and a late side output.
+
+    ``readings`` is a stream of readings (typed files, or parsed lines with an
+    arrival clock). Window updates go to ``output/windows`` (the latest row per
+    window is its value, see :func:`latest_window_rows`); late readings to
+    ``output/late``. Each micro-batch writes both from one pass over its rows.
+    """
+    from tempest.streaming.folds import WindowMinWithLateOutput
+
+    kept = clean_stream(readings).filter(plausible_clock())
+    timed = kept.withColumn("rt", F.timestamp_seconds("ts")).withWatermark("rt", f"{delay_s} seconds")
+    fold = WindowMinWithLateOutput(size_s, lateness_s)
+    out = run_fold(timed.select("seq", "sensor_id", "ts", "temperature", "rt"), ["sensor_id"], fold)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            for kind, folder in (("window", "windows"), ("late", "late")):
+                (batch.filter(F.col("kind") == kind).drop("kind").write.mode("overwrite")
+                 .parquet(os.path.join(output, folder, f"batch={batch_id:012d}")))
+        finally:
+            batch.unpersist()
+
+    return _start(out, output, checkpoint, writer=write, **kw)
+
+
+def latest_window_rows(spark: SparkSession, output: str) -> DataFrame:
+    """Final coldest reading per (sensor, window) from :func:`event_time_min_by_job` output."""
+    rows = spark.read.parquet(os.path.join(output, "windows"))
+    last = F.max_by(F.struct("seq", "ts", "temperature"), F.col("batch"))
+    return (rows.groupBy("sensor_id", "window_end_s").agg(last.alias("r"))
+            .select("sensor_id", F.timestamp_seconds("window_end_s").alias("window_end"), "r.seq", "r.ts",
+                    "r.temperature"))

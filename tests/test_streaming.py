@@ -1,5 +1,6 @@
 """Streaming jobs equal their batch forms, also across a stop and restart from the checkpoint."""
 
+import glob
 import os
 import tempfile
 import time
@@ -136,3 +137,37 @@ def test_watermarked_windows_emit_each_window_once(spark, sf):
     out = jobs.read_batches(spark, os.path.join(base, "out"))
     rows = out.collect()
     assert rows and len({(r["sensor_id"], r["window_end"]) for r in rows}) == len(rows)
+
+
+def test_keyed_process_registers_and_deletes_timers(spark, sf):
+    base = tempfile.mkdtemp(prefix="stream-process-")
+    src = os.path.join(base, "in")
+    _split_into_files(os.path.join(sf, "sensor_readings.parquet"), src, 3, "seq")
+    _run(jobs.keyed_process_job(spark, src, os.path.join(base, "out"), os.path.join(base, "ckpt")))
+    out = jobs.read_batches(spark, os.path.join(base, "out"))
+    assert out.filter("fired_at_ms is not null").count() == 0
+    raw = spark.read.parquet(os.path.join(sf, "sensor_readings.parquet"))
+    from tempest.operators.routing import id_lengths
+    want = _rows(id_lengths(clean_readings(raw)), ["seq", "sensor_id", "id_length"])
+    assert _rows(out, ["seq", "sensor_id", "id_length"]) == want
+
+
+def test_event_time_min_by_stream_diverts_late_rows(spark):
+    from tests.fixtures import readings_df
+    base = tempfile.mkdtemp(prefix="stream-minby-")
+    src = os.path.join(base, "in")
+    # made-up readings, one micro-batch per file: times 1, 17, 2, 77, 3 of one sensor
+    stamp = time.time() - 1000
+    for i, (t, v) in enumerate([(1, 5.0), (17, 4.0), (2, 3.0), (77, 9.0), (3, 1.0)]):
+        df = readings_df(spark, [(i + 1, "s", 1_700_000_000 + t, v)])
+        path = os.path.join(src, f"f{i}")
+        df.coalesce(1).write.parquet(path)
+        for f in glob.glob(os.path.join(path, "*")):
+            os.utime(f, (stamp + i, stamp + i))
+    stream = jobs.read_reading_stream(spark, src + "/*")
+    _run(jobs.event_time_min_by_job(spark, stream, os.path.join(base, "out"), os.path.join(base, "ckpt")))
+    late = jobs.read_batches(spark, os.path.join(base, "out", "late")).collect()
+    assert [r["ts"] - 1_700_000_000 for r in late] == [3]
+    final = [r["temperature"] for r in jobs.latest_window_rows(spark, os.path.join(base, "out")).collect()]
+    # the refiring row at 2 lowers its window to 3.0; the late row at 3 (1.0) does not count
+    assert sorted(final) == [3.0, 4.0, 9.0]
