@@ -273,3 +273,66 @@ def latest_window_rows(spark: SparkSession, output: str) -> DataFrame:
     return (rows.groupBy("sensor_id", "window_end_s").agg(last.alias("r"))
             .select("sensor_id", F.timestamp_seconds("window_end_s").alias("window_end"), "r.seq", "r.ts",
                     "r.temperature"))
+
+
+# -- broker frames -------------------------------------------------------------------
+
+
+def read_frame_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = 1) -> DataFrame:
+    """Broker frames stored as parquet files, as a stream with the broker reader's columns.
+
+    A live topic comes from :func:`tempest.sinks.transports.read_topic`; both give
+    ``topic, kafka_partition, kafka_offset, kafka_ts, key, value``.
+    """
+    from tempest.sources.tables import MESSAGES_SCHEMA
+
+    reader = spark.readStream.schema(MESSAGES_SCHEMA)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return reader.parquet(path)
+
+
+def parse_frames(frames: DataFrame, topic: str = "sensor") -> DataFrame:
+    """Frames of ``topic`` with a value, decoded as UTF-8 and parsed as reading lines."""
+    live = frames.filter((F.col("topic") == F.lit(topic)) & F.col("value").isNotNull())
+    return parse_reading_lines(live.withColumn("text", F.col("value").cast("string")), "text")
+
+
+def ingest_frames_job(spark, frames: DataFrame, output, checkpoint, topic: str = "sensor", **kw) -> StreamingQuery:
+    """Typed readings with their broker position to ``output/readings``; unparsable values,
+    with position and reason, to ``output/quarantine``.
+
+    The checkpoint records the consumed offsets of every partition, so a restart
+    continues after the last committed batch; a replayed batch overwrites its
+    own folders, so no message is lost or written twice.
+    """
+    parsed = parse_frames(frames, topic).select(
+        "kafka_partition", "kafka_offset", "kafka_ts", "id", "timestamp", "temperature", "text", "reason")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            (batch.filter(F.col("reason").isNull()).drop("text", "reason").write.mode("overwrite")
+             .parquet(os.path.join(output, "readings", f"batch={batch_id:012d}")))
+            (batch.filter(F.col("reason").isNotNull()).select("kafka_partition", "kafka_offset", "kafka_ts",
+                                                               F.col("text").alias("value"), "reason")
+             .write.mode("overwrite").parquet(os.path.join(output, "quarantine", f"batch={batch_id:012d}")))
+        finally:
+            batch.unpersist()
+
+    return _start(parsed, output, checkpoint, writer=write, **kw)
+
+
+def relay_job(spark, frames: DataFrame, checkpoint, publish_batch, sensor: str = "sensor_6",
+              topic: str = "sensor", **kw) -> StreamingQuery:
+    """Publish ``id,temperature`` of one sensor's good messages, without a key.
+
+    ``publish_batch(df, batch_id)`` receives each micro-batch's ``value`` rows,
+    e.g. ``lambda df, _: publish(df, servers, "sink_test")``.
+    """
+    from tempest.functions.text import double_text
+
+    good = parse_frames(frames, topic).filter(F.col("reason").isNull() & (F.col("id") == F.lit(sensor)))
+    values = good.select("kafka_partition", "kafka_offset",
+                         F.concat_ws(",", F.col("id"), double_text("temperature")).alias("value"))
+    return _start(values, "", checkpoint, writer=publish_batch, **kw)

@@ -171,3 +171,34 @@ def test_event_time_min_by_stream_diverts_late_rows(spark):
     final = [r["temperature"] for r in jobs.latest_window_rows(spark, os.path.join(base, "out")).collect()]
     # the refiring row at 2 lowers its window to 3.0; the late row at 3 (1.0) does not count
     assert sorted(final) == [3.0, 4.0, 9.0]
+
+
+def test_frame_ingest_resumes_and_quarantines(spark, sf):
+    from tempest.plans.lines import ingest_kafka_readings, quarantine_messages
+    base = tempfile.mkdtemp(prefix="stream-frames-")
+    src, out, ckpt = (os.path.join(base, x) for x in ("in", "out", "ckpt"))
+    frames = os.path.join(sf, "sensor_messages.parquet")
+    _split_into_files(frames, src, 4, "kafka_ts", last=2)
+    _run(jobs.ingest_frames_job(spark, jobs.read_frame_stream(spark, src), out, ckpt))
+    _split_into_files(frames, src, 4, "kafka_ts", first=2)
+    _run(jobs.ingest_frames_job(spark, jobs.read_frame_stream(spark, src), out, ckpt))
+    cols = ["kafka_partition", "kafka_offset", "id", "timestamp"]
+    got = _rows(jobs.read_batches(spark, os.path.join(out, "readings")), cols)
+    assert got == _rows(ingest_kafka_readings(spark, sf), cols)
+    bad = _rows(jobs.read_batches(spark, os.path.join(out, "quarantine")), ["kafka_partition", "kafka_offset"])
+    assert bad == _rows(quarantine_messages(spark, sf), ["kafka_partition", "kafka_offset"])
+
+
+def test_relay_publishes_one_sensor(spark, sf):
+    from tempest.plans.lines import kafka_csv_relay
+    base = tempfile.mkdtemp(prefix="stream-relay-")
+    src = os.path.join(base, "in")
+    _split_into_files(os.path.join(sf, "sensor_messages.parquet"), src, 2, "kafka_ts")
+    sent = os.path.join(base, "sent")
+
+    def publish_to_folder(df, batch_id):
+        df.write.mode("overwrite").parquet(os.path.join(sent, f"batch={batch_id:012d}"))
+
+    _run(jobs.relay_job(spark, jobs.read_frame_stream(spark, src), os.path.join(base, "ckpt"), publish_to_folder))
+    cols = ["kafka_partition", "kafka_offset", "value"]
+    assert _rows(jobs.read_batches(spark, sent), cols) == _rows(kafka_csv_relay(spark, sf), cols)
