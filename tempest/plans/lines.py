@@ -129,6 +129,30 @@ def kafka_csv_relay(spark: SparkSession, base_dir: str, sensor: str = "sensor_6"
                     F.concat_ws(",", F.col("id"), double_text("temperature")).alias("value"))
 
 
+def topic_offset_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per topic partition: did a consumer see every offset exactly once, and what did it see?
+
+    ``messages``; ``first_offset`` and ``last_offset``; ``missing``, offsets in
+    that range with no message; ``retried``, keyed messages repeating the key
+    and value of an earlier message in the partition (producer retries);
+    ``tombstones`` and ``unkeyed`` messages.
+    """
+    m = _messages(spark, base_dir)
+    per_payload = (m.filter(F.col("key").isNotNull() & F.col("value").isNotNull())
+                   .groupBy("topic", "kafka_partition", "key", "value").agg(F.count(F.lit(1)).alias("n"))
+                   .groupBy("topic", "kafka_partition").agg(F.sum(F.col("n") - 1).alias("retried")))
+    base = m.groupBy("topic", "kafka_partition").agg(
+        F.count(F.lit(1)).alias("messages"), F.min("kafka_offset").alias("first_offset"),
+        F.max("kafka_offset").alias("last_offset"),
+        F.count_distinct("kafka_offset").alias("__distinct"),
+        F.count(F.when(F.col("value").isNull(), 1)).alias("tombstones"),
+        F.count(F.when(F.col("key").isNull(), 1)).alias("unkeyed"))
+    return (base.join(per_payload, ["topic", "kafka_partition"], "left")
+            .select("topic", "kafka_partition", "messages", "first_offset", "last_offset",
+                    (F.col("last_offset") - F.col("first_offset") + 1 - F.col("__distinct")).alias("missing"),
+                    F.coalesce(F.col("retried"), F.lit(0)).alias("retried"), "tombstones", "unkeyed"))
+
+
 def compacted_topic_latest(spark: SparkSession, base_dir: str, topic: str = "sensor") -> DataFrame:
     return compact_topic(_messages(spark, base_dir), topic)
 
@@ -184,3 +208,17 @@ COMPACTED_TOPIC_LATEST_SQL = """WITH w AS (
   FROM sensor_messages WHERE topic = 'sensor' AND key IS NOT NULL GROUP BY kafka_partition, key
 )
 SELECT kafka_partition, decode(key) AS key, decode(value) AS value, kafka_offset, kafka_ts FROM w WHERE NOT deleted"""
+
+TOPIC_OFFSET_AUDIT_SQL = """WITH r AS (
+  SELECT topic, kafka_partition, sum(n - 1) AS retried FROM (
+    SELECT topic, kafka_partition, key, value, count(*) AS n FROM sensor_messages
+    WHERE key IS NOT NULL AND value IS NOT NULL GROUP BY ALL) GROUP BY ALL
+), b AS (
+  SELECT topic, kafka_partition, count(*) AS messages, min(kafka_offset) AS first_offset,
+         max(kafka_offset) AS last_offset, count(DISTINCT kafka_offset) AS d,
+         count(*) FILTER (WHERE value IS NULL) AS tombstones, count(*) FILTER (WHERE key IS NULL) AS unkeyed
+  FROM sensor_messages GROUP BY ALL
+)
+SELECT b.topic, b.kafka_partition, messages, first_offset, last_offset, last_offset - first_offset + 1 - d AS missing,
+       CAST(coalesce(retried, 0) AS BIGINT) AS retried, tombstones, unkeyed
+FROM b LEFT JOIN r USING (topic, kafka_partition)"""

@@ -112,6 +112,26 @@ def quarantined_readings(spark: SparkSession, base_dir: str) -> DataFrame:
     return dedup_seq(from_raw.filter(~valid_reading()))
 
 
+def sensor_clock_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per sensor: how trustworthy its clock is.
+
+    Over clean readings: ``readings``; ``wrong_clock``, those whose event time is
+    more than 30 days before or one hour after arrival; ``ahead``, those stamped
+    after their arrival; and over plausible ones the mean and largest arrival
+    delay in whole seconds. A sensor with many wrong clocks needs its time
+    source fixed before its windows can be trusted.
+    """
+    c = clean(spark, base_dir, "sensor_id", "ts", "arrival_ts")
+    plausible = plausible_clock()
+    delay = F.unix_seconds("arrival_ts") - F.col("ts")
+    return c.groupBy("sensor_id").agg(
+        F.count(F.lit(1)).alias("readings"),
+        F.count(F.when(~plausible, 1)).alias("wrong_clock"),
+        F.count(F.when(F.unix_micros("arrival_ts") / F.lit(1_000_000) < F.col("ts"), 1)).alias("ahead"),
+        F.avg(F.when(plausible, delay)).alias("mean_delay_s"),
+        F.max(F.when(plausible, delay)).alias("max_delay_s"))
+
+
 # -- projections and routing ---------------------------------------------------
 
 
@@ -384,6 +404,15 @@ def daily_fleet_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 
 DEDUP_REPLAYED_READINGS_SQL = f"""WITH {CLEAN_READINGS_CTE} SELECT * FROM clean"""
 
+SENSOR_CLOCK_REPORT_SQL = f"""WITH {CLEAN_READINGS_CTE},
+p AS (SELECT *, CAST(ts AS HUGEINT) * 1000000 >= epoch_us(arrival_ts) - 2592000000000
+              AND CAST(ts AS HUGEINT) * 1000000 <= epoch_us(arrival_ts) + 3600000000 AS ok,
+             epoch_us(arrival_ts) // 1000000 - ts AS delay FROM clean)
+SELECT sensor_id, count(*) AS readings, count(*) FILTER (WHERE NOT ok) AS wrong_clock,
+       count(*) FILTER (WHERE epoch_us(arrival_ts) < CAST(ts AS HUGEINT) * 1000000) AS ahead,
+       avg(delay) FILTER (WHERE ok) AS mean_delay_s, max(delay) FILTER (WHERE ok) AS max_delay_s
+FROM p GROUP BY sensor_id"""
+
 GROUP_COUNT_AVG_SQL = f"""WITH {CLEAN_READINGS_CTE}
 SELECT sensor_id, count(*) AS cnt, avg(temperature) AS avg_temp FROM clean GROUP BY sensor_id"""
 
