@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tempest.functions.hashing import jvm_string_hash
+from tempest.functions.udfs import register_python_functions, register_sql_functions
 from tempest.functions.text import double_text, split_keep_leading, utf16_length
 from tempest.operators import alerts, latest, lateness, partitioning, rolling, routing, summaries, topk, windows
 from tempest.operators.clean import dedup_seq, plausible_clock, valid_reading
@@ -318,6 +319,39 @@ def tumble_count_avg(spark: SparkSession, base_dir: str, size_s: int = 10) -> Da
     return windows.tumble_count_avg(kept(spark, base_dir, "sensor_id", "ts", "temperature"), size_s)
 
 
+def tumble_count_avg_sql(spark: SparkSession, base_dir: str, size_s: int = 10,
+                         view: str = "kept_readings") -> DataFrame:
+    """SQL form of :func:`tumble_count_avg` over a named view of kept readings."""
+    kept(spark, base_dir, "sensor_id", "ts", "temperature").createOrReplaceTempView(view)
+    return spark.sql(windows.TUMBLE_COUNT_AVG_SQL.format(size=int(size_s), view=view))
+
+
+def udaf_avg_sql(spark: SparkSession, base_dir: str, view: str = "clean_readings") -> DataFrame:
+    """SQL form of :func:`udaf_avg` calling the registered pandas aggregate ``mean_udaf``."""
+    register_python_functions(spark)
+    clean(spark, base_dir, "sensor_id", "temperature").createOrReplaceTempView(view)
+    return spark.sql(f"SELECT sensor_id, mean_udaf(temperature) AS avg_temp FROM {view} GROUP BY sensor_id")
+
+
+def udf_hash_sql(spark: SparkSession, base_dir: str, factor: int = 23, view: str = "clean_readings") -> DataFrame:
+    """SQL form of :func:`udf_hash` calling the registered function ``hash_code``."""
+    register_sql_functions(spark)
+    clean(spark, base_dir, "sensor_id", "ts").createOrReplaceTempView(view)
+    return spark.sql(f"SELECT seq, sensor_id AS id, ts, hash_code(sensor_id, {int(factor)}) AS hash FROM {view}")
+
+
+def udtf_split_sql(spark: SparkSession, base_dir: str, sep: str = "_", view: str = "clean_readings") -> DataFrame:
+    """SQL form of :func:`udtf_split`: a lateral view over the registered ``split_tokens``."""
+    register_sql_functions(spark)
+    clean(spark, base_dir, "sensor_id", "ts").createOrReplaceTempView(view)
+    sep_lit = sep.replace("'", "''")
+    return spark.sql(f"""
+        SELECT seq, sensor_id AS id, ts, CAST(position AS INT) AS position, word,
+               CAST(octet_length(encode(word, 'UTF-16BE')) / 2 AS INT) AS length
+        FROM (SELECT *, split_tokens(sensor_id, '{sep_lit}') AS tokens FROM {view})
+        LATERAL VIEW posexplode(tokens) t AS position, word""")
+
+
 def sliding_window_avg(spark: SparkSession, base_dir: str, size: str = "1 hour",
                        slide: str = "15 minutes") -> DataFrame:
     return windows.sliding_window_avg(kept(spark, base_dir, "sensor_id", "ts", "temperature"), size, slide)
