@@ -75,3 +75,21 @@ def test_line_parsing(spark):
     assert good[10] == ("S_2", 5, 25.0)
     assert bad == {1: "too_few_fields", 2: "bad_timestamp", 3: "empty", 5: "empty_id", 8: "bad_timestamp",
                    9: "bad_temperature", 11: "too_few_fields"}
+
+
+def test_text_and_csv_files(spark, tmp_dir):
+    import os
+
+    from tempest.sources.files import literal_table, read_text_lines, register_reading_files
+    path = os.path.join(tmp_dir, "readings")
+    os.makedirs(path)
+    # made-up reading file with one bad line
+    with open(os.path.join(path, "h00.csv"), "w") as f:
+        f.write("sensor_1,1547718199,35.8\nsensor_6,x,15.4\nsensor_7,1547718202,6.7\n")
+    lines = read_text_lines(spark, path).orderBy("line_no").collect()
+    assert [r["line_no"] for r in lines] == [1, 2, 3]
+    table = register_reading_files(spark, path, "sensor_files")
+    assert sorted(r["id"] for r in spark.sql("SELECT id FROM sensor_files").collect()) == ["sensor_1", "sensor_7"]
+    assert table.count() == 2
+    lit = literal_table(spark, [(1, 2, 3, 4)], "value int, b int, c int, d int")
+    assert lit.count() == 1
