@@ -23,6 +23,21 @@ def clean(spark: SparkSession, base_dir: str, *columns: str) -> DataFrame:
     return clean_mod.dedup_seq(_project(raw, columns))
 
 
+def valid(spark: SparkSession, base_dir: str, *columns: str) -> DataFrame:
+    """Valid readings without removing replayed copies.
+
+    For results that identical copies cannot change - distinct values, the
+    latest row by seq, maxima - this saves the deduplication shuffle.
+    """
+    return _project(raw_readings(spark, base_dir).filter(clean_mod.valid_reading()), columns)
+
+
+def valid_kept(spark: SparkSession, base_dir: str, *columns: str) -> DataFrame:
+    """Valid readings with a plausible clock, copies not removed (see :func:`valid`)."""
+    raw = raw_readings(spark, base_dir).filter(clean_mod.valid_reading() & clean_mod.plausible_clock())
+    return _project(raw, columns)
+
+
 def kept(spark: SparkSession, base_dir: str, *columns: str) -> DataFrame:
     """Clean readings with a plausible sensor clock (optionally only ``columns``)."""
     raw = raw_readings(spark, base_dir).filter(clean_mod.valid_reading() & clean_mod.plausible_clock())

@@ -10,7 +10,10 @@ from tempest.functions.udfs import register_python_functions, register_sql_funct
 from tempest.functions.text import double_text, split_keep_leading, utf16_length
 from tempest.operators import alerts, latest, lateness, partitioning, rolling, routing, summaries, topk, windows
 from tempest.operators.clean import dedup_seq, plausible_clock, valid_reading
-from tempest.plans.common import CLASSIFIED_CTE, CLEAN_READINGS_CTE, KEPT_READINGS_CTE, clean, duckdb_double_text, duckdb_jvm_split, kept, raw_readings, seq_chunking, ts_chunking
+from tempest.plans.common import (
+    CLASSIFIED_CTE, CLEAN_READINGS_CTE, KEPT_READINGS_CTE, clean, duckdb_double_text,
+    duckdb_jvm_split, kept, raw_readings, seq_chunking, ts_chunking, valid, valid_kept,
+)
 from tempest.sources.tables import read_table
 
 # -- aggregates ---------------------------------------------------------------
@@ -75,7 +78,8 @@ def keyed_history(spark: SparkSession, base_dir: str) -> DataFrame:
 def keyed_map(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per sensor, a map from event day to latest temperature; a null temperature deletes the day."""
     raw = raw_readings(spark, base_dir)
-    d = dedup_seq(raw.filter(F.col("ts").isNotNull() & plausible_clock()))
+    # Copies are identical, so the latest row per (sensor, day) needs no dedup.
+    d = raw.filter(F.col("ts").isNotNull() & plausible_clock()).select("seq", "sensor_id", "ts", "temperature")
     last = F.max_by(F.struct("temperature", "seq"), F.col("seq"))
     return (d.groupBy("sensor_id", F.to_date(F.timestamp_seconds("ts")).alias("day")).agg(last.alias("r"))
             .filter(F.col("r.temperature").isNotNull())
@@ -83,11 +87,11 @@ def keyed_map(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def top2_distinct(spark: SparkSession, base_dir: str) -> DataFrame:
-    return topk.top_k_distinct(clean(spark, base_dir, "sensor_id", "temperature"), 2)
+    return topk.top_k_distinct(valid(spark, base_dir, "sensor_id", "temperature"), 2)
 
 
 def table_aggregate_topk(spark: SparkSession, base_dir: str, k: int = 2) -> DataFrame:
-    return topk.top_k_distinct(clean(spark, base_dir, "sensor_id", "temperature"), k)
+    return topk.top_k_distinct(valid(spark, base_dir, "sensor_id", "temperature"), k)
 
 
 def approx_temperature_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -222,7 +226,7 @@ def repartition_even(spark: SparkSession, base_dir: str, n: int = 8) -> DataFram
 
 
 def gather_result(spark: SparkSession, base_dir: str) -> DataFrame:
-    return partitioning.gather(latest.latest_per_sensor(clean(spark, base_dir, "sensor_id", "ts", "temperature")))
+    return partitioning.gather(latest.latest_per_sensor(valid(spark, base_dir, "sensor_id", "ts", "temperature")))
 
 
 # -- sinks' payloads -----------------------------------------------------------
@@ -230,7 +234,7 @@ def gather_result(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def latest_temp_hash(spark: SparkSession, base_dir: str) -> DataFrame:
     """Fields of the ``sensor_temp`` hash: latest temperature per sensor as text."""
-    return latest.latest_per_sensor(clean(spark, base_dir, "sensor_id", "ts", "temperature")).select(
+    return latest.latest_per_sensor(valid(spark, base_dir, "sensor_id", "ts", "temperature")).select(
         F.col("sensor_id").alias("field"), double_text("temperature").alias("value"))
 
 
@@ -244,7 +248,7 @@ def reading_documents(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def jdbc_upsert_latest_temp(spark: SparkSession, base_dir: str) -> DataFrame:
     current = read_table(spark, base_dir, "sensor_temp")
-    return latest.upsert_current(current, clean(spark, base_dir, "sensor_id", "ts", "temperature"))
+    return latest.upsert_current(current, valid(spark, base_dir, "sensor_id", "ts", "temperature"))
 
 
 def stream_latest_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -283,7 +287,7 @@ def _clock_horizon(spark: SparkSession, base_dir: str) -> int | None:
 
 def event_time_followups(spark: SparkSession, base_dir: str, delay_s: int = 10,
                          horizon_s: int | None = None) -> DataFrame:
-    return alerts.event_time_followups(kept(spark, base_dir, "sensor_id", "ts"), delay_s, horizon_s)
+    return alerts.event_time_followups(valid_kept(spark, base_dir, "sensor_id", "ts"), delay_s, horizon_s)
 
 
 def sensor_alert_summary(spark: SparkSession, base_dir: str) -> DataFrame:
