@@ -256,3 +256,29 @@ class WindowMinWithLateOutput(Fold):
         cols = ["kind", "sensor_id", "window_end_s", "seq", "ts", "temperature"]
         return pd.DataFrame(out, columns=cols).astype({"window_end_s": "int64", "seq": "int64", "ts": "int64"}), \
             new_state
+
+
+@dataclass
+class RetractChangelog(Fold):
+    """Retraction changelog of the per-sensor (count, mean) table, one reading at a time.
+
+    State is the sensor's running count and sum; each reading emits the
+    retraction of the old row (unless it is the first) and the new row.
+    """
+
+    def __post_init__(self):
+        self.state_schema = "n long, s double"
+        self.output_schema = "seq long, is_add boolean, sensor_id string, cnt long, avg_temp double"
+
+    def initial(self):
+        return (0, 0.0)
+
+    def step(self, key, rows, state):
+        n, total = state
+        out = []
+        for seq, v in zip(rows["seq"].to_numpy(), rows["temperature"].to_numpy(dtype="float64")):
+            if n:
+                out.append((int(seq), False, key[0], n, total / n))
+            n, total = n + 1, total + float(v)
+            out.append((int(seq), True, key[0], n, total / n))
+        return pd.DataFrame(out, columns=["seq", "is_add", "sensor_id", "cnt", "avg_temp"]), (n, total)

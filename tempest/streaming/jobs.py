@@ -336,3 +336,38 @@ def relay_job(spark, frames: DataFrame, checkpoint, publish_batch, sensor: str =
     values = good.select("kafka_partition", "kafka_offset",
                          F.concat_ws(",", F.col("id"), double_text("temperature")).alias("value"))
     return _start(values, "", checkpoint, writer=publish_batch, **kw)
+
+
+def retract_changelog_job(spark, source, output, checkpoint, **kw) -> StreamingQuery:
+    """The per-sensor count-and-mean table as a retraction changelog, continuously."""
+    from tempest.streaming.folds import RetractChangelog
+
+    clean = clean_stream(read_reading_stream(spark, source))
+    return _start(run_fold(clean.select("seq", "sensor_id", "temperature"), ["sensor_id"], RetractChangelog()),
+                  output, checkpoint, **kw)
+
+
+def tumble_agg_job(spark, source, output, checkpoint, how: str = "sum", size_s: int = 15, delay_s: int = 0,
+                   **kw) -> StreamingQuery:
+    """Per sensor and processing-time window, emitted once when the arrival clock passes the window.
+
+    ``how``: ``sum`` (temperature sum with the window's first seq and ts),
+    ``apply`` (window end in milliseconds and row count) or ``avg`` (count,
+    sum and mean from mergeable partial accumulators).
+    """
+    clean = clean_stream(read_reading_stream(spark, source)).withWatermark("arrival_ts", f"{delay_s} seconds")
+    w = F.window("arrival_ts", f"{size_s} seconds").alias("w")
+    if how == "sum":
+        agg = clean.groupBy("sensor_id", w).agg(F.min_by(F.struct("seq", "ts"), F.col("seq")).alias("f"),
+                                                F.sum("temperature").alias("temperature"))
+        out = agg.select("sensor_id", F.col("w.end").alias("window_end"), "f.seq", "f.ts", "temperature")
+    elif how == "apply":
+        agg = clean.groupBy("sensor_id", w).agg(F.count(F.lit(1)).alias("cnt"))
+        out = agg.select("sensor_id", F.unix_millis(F.col("w.end")).alias("window_end_ms"), "cnt")
+    elif how == "avg":
+        agg = clean.groupBy("sensor_id", w).agg(F.count(F.lit(1)).alias("cnt"), F.sum("temperature").alias("temp_sum"))
+        out = agg.select("sensor_id", F.col("w.end").alias("window_end"), "cnt", "temp_sum",
+                         (F.col("temp_sum") / F.col("cnt")).alias("avg_temp"))
+    else:
+        raise ValueError("how must be 'sum', 'apply' or 'avg'")
+    return _start(out, output, checkpoint, **kw)

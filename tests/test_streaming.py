@@ -202,3 +202,35 @@ def test_relay_publishes_one_sensor(spark, sf):
     _run(jobs.relay_job(spark, jobs.read_frame_stream(spark, src), os.path.join(base, "ckpt"), publish_to_folder))
     cols = ["kafka_partition", "kafka_offset", "value"]
     assert _rows(jobs.read_batches(spark, sent), cols) == _rows(kafka_csv_relay(spark, sf), cols)
+
+
+def test_retract_changelog_stream_equals_batch(spark, sf):
+    base = tempfile.mkdtemp(prefix="stream-retract-")
+    src = os.path.join(base, "in")
+    _split_into_files(os.path.join(sf, "sensor_readings.parquet"), src, 4, "seq")
+    _run(jobs.retract_changelog_job(spark, src, os.path.join(base, "out"), os.path.join(base, "ckpt")))
+    got = jobs.read_batches(spark, os.path.join(base, "out")).collect()
+    raw = spark.read.parquet(os.path.join(sf, "sensor_readings.parquet"))
+    want = rolling.retract_changelog(clean_readings(raw)).collect()
+    def key(r):
+        return (r["seq"], r["is_add"])
+    assert sorted((key(r), r["cnt"]) for r in got) == sorted((key(r), r["cnt"]) for r in want)
+    g = {key(r): r["avg_temp"] for r in got}
+    assert all(abs(g[key(r)] - r["avg_temp"]) < 1e-9 for r in want)
+
+
+@pytest.mark.parametrize("how", ["sum", "apply", "avg"])
+def test_processing_time_windows_stream_equal_batch_when_closed(spark, sf, how):
+    base = tempfile.mkdtemp(prefix=f"stream-tumble-{how}-")
+    src = os.path.join(base, "in")
+    _split_into_files(os.path.join(sf, "sensor_readings.parquet"), src, 4, "seq")
+    _run(jobs.tumble_agg_job(spark, src, os.path.join(base, "out"), os.path.join(base, "ckpt"), how=how))
+    got = jobs.read_batches(spark, os.path.join(base, "out"))
+    raw = spark.read.parquet(os.path.join(sf, "sensor_readings.parquet"))
+    clean = clean_readings(raw)
+    batch = {"sum": windows.tumble_sum(clean), "apply": windows.tumble_apply(clean),
+             "avg": windows.mergeable_avg(clean)}[how]
+    cols = [c for c in got.columns if c not in ("temperature", "temp_sum", "avg_temp")]
+    got_rows, want_rows = set(_rows(got, cols)), set(_rows(batch, cols))
+    # windows still open when the input ended are not emitted yet; every emitted one is final
+    assert got_rows and got_rows <= want_rows and len(want_rows - got_rows) <= 1 + len(want_rows) // 20
