@@ -23,6 +23,24 @@ BASE_CONF = {
 }
 
 
+def cluster_conf(total_cores: int, executor_memory_gb: int = 16) -> dict[str, str]:
+    """Settings sized for a cluster with ``total_cores`` task slots.
+
+    Shuffle partitions start at three per core and adaptive execution coalesces
+    them towards 256 MB; scans split files into 256 MB pieces. Skewed join
+    partitions are split at runtime. The values are a starting point: larger
+    executors hold bigger partitions before spilling.
+    """
+    return {
+        "spark.sql.shuffle.partitions": str(max(200, 3 * total_cores)),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+        "spark.sql.files.maxPartitionBytes": "256m",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "512m",
+        "spark.executor.memory": f"{executor_memory_gb}g",
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    }
+
+
 def build_session(master: str | None = None, app_name: str = "tempest",
                   conf: dict[str, str] | None = None) -> SparkSession:
     """Create (or reuse) a session with the library's base settings."""
