@@ -69,3 +69,15 @@ def kept_readings(df: DataFrame, seq: str = "seq") -> DataFrame:
 def event_time(ts: str = "ts") -> Column:
     """Event time in epoch seconds as a timestamp."""
     return F.timestamp_seconds(F.col(ts))
+
+
+def utc_day(seconds: Column | str) -> Column:
+    """UTC calendar day of epoch seconds, by arithmetic - independent of the session time zone."""
+    c = F.col(seconds) if isinstance(seconds, str) else seconds
+    return F.date_from_unix_date(F.floor(c / F.lit(86400)).cast("int"))
+
+
+def utc_day_of(timestamp: Column | str) -> Column:
+    """UTC calendar day of a timestamp, independent of the session time zone."""
+    c = F.col(timestamp) if isinstance(timestamp, str) else timestamp
+    return utc_day(F.unix_seconds(c))

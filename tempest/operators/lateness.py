@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tempest.operators.clean import utc_day
 from tempest.operators.scan import Chunking, running
 
 KEY = "sensor_id"
@@ -65,7 +66,7 @@ def min_by_window(classified: DataFrame) -> DataFrame:
 def late_report(classified: DataFrame) -> DataFrame:
     """Per sensor and event-time day: class counts and the largest arrival delay in seconds."""
     delay = F.unix_seconds("arrival_ts") - F.col("ts")
-    return (classified.groupBy(KEY, F.to_date(F.timestamp_seconds("ts")).alias("day"))
+    return (classified.groupBy(KEY, utc_day("ts").alias("day"))
             .agg(F.count(F.when(F.col("class") == ON_TIME, 1)).alias("on_time"),
                  F.count(F.when(F.col("class") == REFIRE, 1)).alias("refire"),
                  F.count(F.when(F.col("class") == LATE, 1)).alias("late"),

@@ -5,13 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tempest.operators.clean import utc_day, utc_day_of
 from tempest.operators.lateness import LATE
 
 KEY = "sensor_id"
 
 
 def event_day(ts: str = "ts"):
-    return F.to_date(F.timestamp_seconds(F.col(ts)))
+    """UTC day of the event time (epoch seconds)."""
+    return utc_day(ts)
 
 
 def daily_fleet_summary(kept: DataFrame, jumps: DataFrame, classified: DataFrame) -> DataFrame:
@@ -50,7 +52,7 @@ def readings_per_minute(raw: DataFrame) -> DataFrame:
 def alert_summary(jumps: DataFrame, rises: DataFrame) -> DataFrame:
     """Jump and rising alerts per sensor and day; ``jumps`` carries ``ts``, ``rises`` ``alert_ts``."""
     j = jumps.groupBy(KEY, event_day().alias("day")).agg(F.count(F.lit(1)).alias("jumps"))
-    r = rises.groupBy(KEY, F.to_date("alert_ts").alias("day")).agg(F.count(F.lit(1)).alias("rises"))
+    r = rises.groupBy(KEY, utc_day_of("alert_ts").alias("day")).agg(F.count(F.lit(1)).alias("rises"))
     return (j.join(r, [KEY, "day"], "full_outer")
             .select(KEY, "day", F.coalesce("jumps", F.lit(0)).alias("jumps"),
                     F.coalesce("rises", F.lit(0)).alias("rises")))

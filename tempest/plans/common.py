@@ -93,7 +93,7 @@ marks AS (
   FROM kept
 ),
 classified AS (
-  SELECT *, to_timestamp(end_s) AS window_end,
+  SELECT *, (to_timestamp(end_s) AT TIME ZONE 'UTC') AS window_end,
          CASE WHEN wm IS NULL OR wm < end_s THEN 'on_time'
               WHEN wm < end_s + 60 THEN 'refire' ELSE 'late' END AS class
   FROM marks

@@ -218,7 +218,7 @@ _MESSAGES = ("(SELECT kafka_partition, kafka_offset, kafka_ts, decode(value) AS
              "WHERE topic = 'sensor' AND value IS NOT NULL) AS m")
 
 INGEST_KAFKA_READINGS_SQL = f"""WITH {duckdb_parsed_lines(_MESSAGES)}
-SELECT kafka_partition, kafka_offset, kafka_ts, id, timestamp, temperature FROM good"""
+SELECT kafka_partition, kafka_offset, kafka_ts AT TIME ZONE 'UTC' AS kafka_ts, id, timestamp, temperature FROM good"""
 
 KAFKA_CSV_RELAY_SQL = f"""WITH {duckdb_parsed_lines(_MESSAGES)}
 SELECT kafka_partition, kafka_offset, id || ',' || {duckdb_double_text('temperature')} AS value
@@ -229,7 +229,8 @@ COMPACTED_TOPIC_LATEST_SQL = """WITH w AS (
          arg_max(kafka_ts, kafka_offset) AS kafka_ts, arg_max(value IS NULL, kafka_offset) AS deleted
   FROM sensor_messages WHERE topic = 'sensor' AND key IS NOT NULL GROUP BY kafka_partition, key
 )
-SELECT kafka_partition, decode(key) AS key, decode(value) AS value, kafka_offset, kafka_ts FROM w WHERE NOT deleted"""
+SELECT kafka_partition, decode(key) AS key, decode(value) AS value, kafka_offset, kafka_ts AT TIME ZONE 'UTC' AS kafka_ts
+FROM w WHERE NOT deleted"""
 
 TOPIC_OFFSET_AUDIT_SQL = """WITH r AS (
   SELECT topic, kafka_partition, sum(n - 1) AS retried FROM (

@@ -9,7 +9,7 @@ from tempest.functions.hashing import jvm_string_hash
 from tempest.functions.udfs import register_python_functions, register_sql_functions
 from tempest.functions.text import double_text, split_keep_leading, utf16_length
 from tempest.operators import alerts, latest, lateness, partitioning, rolling, routing, summaries, topk, windows
-from tempest.operators.clean import dedup_seq, plausible_clock, valid_reading
+from tempest.operators.clean import dedup_seq, plausible_clock, utc_day, valid_reading
 from tempest.plans.common import (
     CLASSIFIED_CTE, CLEAN_READINGS_CTE, KEPT_READINGS_CTE, clean, duckdb_double_text,
     duckdb_jvm_split, kept, raw_readings, seq_chunking, ts_chunking, valid, valid_kept,
@@ -81,7 +81,7 @@ def keyed_map(spark: SparkSession, base_dir: str) -> DataFrame:
     # Copies are identical, so the latest row per (sensor, day) needs no dedup.
     d = raw.filter(F.col("ts").isNotNull() & plausible_clock()).select("seq", "sensor_id", "ts", "temperature")
     last = F.max_by(F.struct("temperature", "seq"), F.col("seq"))
-    return (d.groupBy("sensor_id", F.to_date(F.timestamp_seconds("ts")).alias("day")).agg(last.alias("r"))
+    return (d.groupBy("sensor_id", utc_day("ts").alias("day")).agg(last.alias("r"))
             .filter(F.col("r.temperature").isNotNull())
             .select("sensor_id", "day", F.col("r.temperature").alias("temperature"), F.col("r.seq").alias("seq")))
 
@@ -440,7 +440,8 @@ def daily_fleet_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 # -- Reference SQL (DuckDB, views named after the tables) --------------------------
 
 
-DEDUP_REPLAYED_READINGS_SQL = f"""WITH {CLEAN_READINGS_CTE} SELECT * FROM clean"""
+DEDUP_REPLAYED_READINGS_SQL = f"""WITH {CLEAN_READINGS_CTE}
+SELECT seq, sensor_id, ts, temperature, arrival_ts AT TIME ZONE 'UTC' AS arrival_ts FROM clean"""
 
 SENSOR_CLOCK_REPORT_SQL = f"""WITH {CLEAN_READINGS_CTE},
 p AS (SELECT *, CAST(ts AS HUGEINT) * 1000000 >= epoch_us(arrival_ts) - 2592000000000
@@ -499,7 +500,7 @@ KEYED_MAP_SQL = """WITH r AS (
     AND CAST(ts AS HUGEINT) * 1000000 >= epoch_us(arrival_ts) - 2592000000000
     AND CAST(ts AS HUGEINT) * 1000000 <= epoch_us(arrival_ts) + 3600000000
 ), l AS (
-  SELECT sensor_id, CAST(to_timestamp(ts) AS DATE) AS day, arg_max(temperature, seq) AS temperature,
+  SELECT sensor_id, CAST((to_timestamp(ts) AT TIME ZONE 'UTC') AS DATE) AS day, arg_max(temperature, seq) AS temperature,
          max(seq) AS seq, arg_max(temperature IS NULL, seq) AS deleted
   FROM r GROUP BY ALL
 )
@@ -520,8 +521,8 @@ TABLE_SELECT_WHERE_SQL = (f"WITH {CLEAN_READINGS_CTE} SELECT seq, sensor_id AS i
                           "WHERE sensor_id = 'sensor_1'")
 SQL_SELECT_WHERE_SQL = (f"WITH {CLEAN_READINGS_CTE} SELECT seq, sensor_id AS id, temperature FROM clean "
                         "WHERE sensor_id = 'sensor_6'")
-TIME_ATTRIBUTES_SQL = (f"WITH {KEPT_READINGS_CTE} SELECT seq, sensor_id, temperature, to_timestamp(ts) AS rt, "
-                       "arrival_ts AS pt FROM kept")
+TIME_ATTRIBUTES_SQL = (f"WITH {KEPT_READINGS_CTE} SELECT seq, sensor_id, temperature, (to_timestamp(ts) AT TIME ZONE 'UTC') AS rt, "
+                       "arrival_ts AT TIME ZONE 'UTC' AS pt FROM kept")
 
 _HIGH = "(temperature > 30 AND NOT isnan(temperature))"
 SPLIT_HIGH_LOW_SQL = (f"WITH {CLEAN_READINGS_CTE} SELECT seq, sensor_id, ts, temperature, "
@@ -610,39 +611,39 @@ rising AS (
   SELECT sensor_id, d FROM ends, horizon WHERE d IS NOT NULL AND d <= h
 )"""
 RISING_ALERTS_SQL = ("WITH RECURSIVE " + RISING_ALERTS_CTE +
-                     "\nSELECT sensor_id, make_timestamptz(alert_us) AS alert_ts, 10 AS interval_s FROM rising")
+                     "\nSELECT sensor_id, make_timestamp(alert_us) AS alert_ts, 10 AS interval_s FROM rising")
 
 EVENT_TIME_FOLLOWUPS_SQL = f"WITH {KEPT_READINGS_CTE} SELECT DISTINCT sensor_id, ts + 10 AS fire_ts FROM kept"
 
 _PT = "epoch_us(arrival_ts) - (epoch_us(arrival_ts) % 15000000)"
 TUMBLE_COUNT_SQL = f"""WITH {CLEAN_READINGS_CTE},
 w AS (SELECT sensor_id, {_PT} AS s FROM clean)
-SELECT sensor_id, make_timestamptz(s) AS window_start, make_timestamptz(s + 15000000) AS window_end,
+SELECT sensor_id, make_timestamp(s) AS window_start, make_timestamp(s + 15000000) AS window_end,
        count(*) AS cnt FROM w GROUP BY sensor_id, s"""
 TUMBLE_APPLY_SQL = f"""WITH {CLEAN_READINGS_CTE},
 w AS (SELECT sensor_id, {_PT} AS s FROM clean)
 SELECT sensor_id, CAST((s + 15000000) // 1000 AS BIGINT) AS window_end_ms, count(*) AS cnt FROM w GROUP BY ALL"""
 TUMBLE_SUM_SQL = f"""WITH {CLEAN_READINGS_CTE},
 w AS (SELECT *, {_PT} AS s FROM clean)
-SELECT sensor_id, make_timestamptz(s + 15000000) AS window_end, min(seq) AS seq, arg_min(ts, seq) AS ts,
+SELECT sensor_id, make_timestamp(s + 15000000) AS window_end, min(seq) AS seq, arg_min(ts, seq) AS ts,
        sum(temperature) AS temperature FROM w GROUP BY sensor_id, s"""
 MERGEABLE_AVG_SQL = f"""WITH {CLEAN_READINGS_CTE},
 w AS (SELECT *, {_PT} AS s FROM clean)
-SELECT sensor_id, make_timestamptz(s + 15000000) AS window_end, count(*) AS cnt, sum(temperature) AS temp_sum,
+SELECT sensor_id, make_timestamp(s + 15000000) AS window_end, count(*) AS cnt, sum(temperature) AS temp_sum,
        sum(temperature) / count(*) AS avg_temp FROM w GROUP BY sensor_id, s"""
 
 TUMBLE_COUNT_AVG_SQL = f"""WITH {KEPT_READINGS_CTE}
-SELECT sensor_id, to_timestamp(ts - (((ts % 10) + 10) % 10) + 10) AS window_end, count(*) AS cnt,
+SELECT sensor_id, (to_timestamp(ts - (((ts % 10) + 10) % 10) + 10) AT TIME ZONE 'UTC') AS window_end, count(*) AS cnt,
        avg(temperature) AS avg_temp FROM kept GROUP BY ALL"""
 
 SLIDING_WINDOW_AVG_SQL = f"""WITH {KEPT_READINGS_CTE},
 b AS (SELECT *, ts - (((ts % 900) + 900) % 900) AS last_start FROM kept),
 w AS (SELECT sensor_id, temperature, last_start - 900 * unnest(range(4)) AS ws FROM b)
-SELECT sensor_id, to_timestamp(ws) AS window_start, to_timestamp(ws + 3600) AS window_end, count(*) AS cnt,
+SELECT sensor_id, (to_timestamp(ws) AT TIME ZONE 'UTC') AS window_start, (to_timestamp(ws + 3600) AT TIME ZONE 'UTC') AS window_end, count(*) AS cnt,
        avg(temperature) AS avg_temp FROM w GROUP BY sensor_id, ws"""
 
 HOURLY_SENSOR_STATS_SQL = f"""WITH {KEPT_READINGS_CTE}
-SELECT sensor_id, to_timestamp(ts - (((ts % 3600) + 3600) % 3600)) AS hour_start, count(*) AS cnt,
+SELECT sensor_id, (to_timestamp(ts - (((ts % 3600) + 3600) % 3600)) AT TIME ZONE 'UTC') AS hour_start, count(*) AS cnt,
        min(temperature) AS min_temp, max(temperature) AS max_temp, avg(temperature) AS avg_temp
 FROM kept GROUP BY ALL"""
 
@@ -650,7 +651,7 @@ SESSION_COUNT_SQL = f"""WITH {KEPT_READINGS_CTE},
 g AS (SELECT sensor_id, ts, CASE WHEN ts - lag(ts) OVER (PARTITION BY sensor_id ORDER BY ts, seq) <= 60
                                  THEN 0 ELSE 1 END AS st, seq FROM kept),
 s AS (SELECT *, sum(st) OVER (PARTITION BY sensor_id ORDER BY ts, seq) AS sid FROM g)
-SELECT sensor_id, to_timestamp(min(ts)) AS session_start, to_timestamp(max(ts) + 60) AS session_end,
+SELECT sensor_id, (to_timestamp(min(ts)) AT TIME ZONE 'UTC') AS session_start, (to_timestamp(max(ts) + 60) AT TIME ZONE 'UTC') AS session_end,
        count(*) AS cnt FROM s GROUP BY sensor_id, sid"""
 
 COUNT_WINDOW_AVG_SQL = f"""WITH {CLEAN_READINGS_CTE},
@@ -661,7 +662,7 @@ w AS (SELECT sensor_id, seq, row_number() OVER (PARTITION BY sensor_id ORDER BY
 SELECT sensor_id, seq, CAST(n AS INTEGER) AS n, avg_temp FROM w WHERE num % 2 = 0"""
 
 OVER_ROWS_AVG_SQL = f"""WITH {KEPT_READINGS_CTE}
-SELECT seq, sensor_id, to_timestamp(ts) AS rt,
+SELECT seq, sensor_id, (to_timestamp(ts) AT TIME ZONE 'UTC') AS rt,
        count(*) OVER (PARTITION BY sensor_id ORDER BY ts, seq ROWS BETWEEN 2 PRECEDING AND CURRENT ROW) AS cnt,
        avg(temperature) OVER (PARTITION BY sensor_id ORDER BY ts, seq ROWS BETWEEN 2 PRECEDING AND CURRENT ROW)
          AS avg_temp
@@ -672,7 +673,7 @@ READINGS_PER_MINUTE_SQL = """WITH s AS (
          any_value(sensor_id) AS sensor_id
   FROM sensor_readings GROUP BY ALL
 )
-SELECT make_timestamptz(m) AS minute_start, count(*) AS rows, count(DISTINCT sensor_id) AS sensors,
+SELECT make_timestamp(m) AS minute_start, count(*) AS rows, count(DISTINCT sensor_id) AS sensors,
        count(*) FILTER (WHERE copies > 1) AS replays FROM s GROUP BY m"""
 
 WATERMARK_BOUNDED_SQL = f"""WITH {KEPT_READINGS_CTE},
@@ -696,7 +697,7 @@ SELECT sensor_id, window_end, arg_min(seq, (temperature, seq)) AS seq, arg_min(t
 FROM classified WHERE class <> 'late' GROUP BY sensor_id, window_end"""
 
 LATE_DATA_REPORT_SQL = f"""WITH {CLASSIFIED_CTE}
-SELECT sensor_id, CAST(to_timestamp(ts) AS DATE) AS day,
+SELECT sensor_id, CAST((to_timestamp(ts) AT TIME ZONE 'UTC') AS DATE) AS day,
        count(*) FILTER (WHERE class = 'on_time') AS on_time, count(*) FILTER (WHERE class = 'refire') AS refire,
        count(*) FILTER (WHERE class = 'late') AS late,
        max(epoch_us(arrival_ts) // 1000000 - ts) AS max_delay_s
@@ -705,13 +706,13 @@ FROM classified GROUP BY ALL"""
 STREAM_TUMBLE_WATERMARKED_SQL = f"""WITH {KEPT_READINGS_CTE},
 m AS (SELECT *, max(ts) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - 2 AS wm,
              ts - (((ts % 10) + 10) % 10) + 10 AS end_s FROM kept)
-SELECT sensor_id, to_timestamp(end_s) AS window_end, count(*) AS cnt, avg(temperature) AS avg_temp
+SELECT sensor_id, (to_timestamp(end_s) AT TIME ZONE 'UTC') AS window_end, count(*) AS cnt, avg(temperature) AS avg_temp
 FROM m WHERE wm IS NULL OR wm < end_s GROUP BY ALL"""
 
 DAILY_FLEET_SUMMARY_SQL = f"""WITH {CLASSIFIED_CTE},
 j AS (SELECT seq, abs(temperature - lag(temperature) OVER (PARTITION BY sensor_id ORDER BY seq)) >= 10 AS jump
       FROM clean),
-d AS (SELECT CAST(to_timestamp(c.ts) AS DATE) AS day, c.*, coalesce(j.jump, false) AS jump
+d AS (SELECT CAST((to_timestamp(c.ts) AT TIME ZONE 'UTC') AS DATE) AS day, c.*, coalesce(j.jump, false) AS jump
       FROM classified c JOIN j USING (seq))
 SELECT day, count(*) AS readings, count(DISTINCT sensor_id) AS sensors, min(temperature) AS min_temp,
        max(temperature) AS max_temp, avg(temperature) AS avg_temp, count(*) FILTER (WHERE jump) AS jumps,
@@ -727,9 +728,9 @@ kept AS (
 j AS (SELECT seq, sensor_id, ts,
              abs(temperature - lag(temperature) OVER (PARTITION BY sensor_id ORDER BY seq)) >= 10 AS jump
       FROM clean),
-jd AS (SELECT j.sensor_id, CAST(to_timestamp(j.ts) AS DATE) AS day, count(*) AS jumps
+jd AS (SELECT j.sensor_id, CAST((to_timestamp(j.ts) AT TIME ZONE 'UTC') AS DATE) AS day, count(*) AS jumps
        FROM j JOIN kept USING (seq) WHERE jump GROUP BY ALL),
-rd AS (SELECT sensor_id, CAST(make_timestamptz(alert_us) AS DATE) AS day, count(*) AS rises FROM rising GROUP BY ALL)
+rd AS (SELECT sensor_id, CAST(make_timestamp(alert_us) AS DATE) AS day, count(*) AS rises FROM rising GROUP BY ALL)
 SELECT coalesce(jd.sensor_id, rd.sensor_id) AS sensor_id, coalesce(jd.day, rd.day) AS day,
        coalesce(jumps, 0) AS jumps, coalesce(rises, 0) AS rises
 FROM jd FULL OUTER JOIN rd ON jd.sensor_id = rd.sensor_id AND jd.day = rd.day"""

@@ -8,7 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tempest.operators.clean import dedup_seq, valid_reading
+from tempest.operators.clean import dedup_seq, utc_day_of, valid_reading
 from tempest.operators.partitioning import gather
 from tempest.sources.lines import parse_reading_lines
 
@@ -25,7 +25,7 @@ def write_single_file(df: DataFrame, path: str, fmt: str = "parquet") -> None:
 
 def write_partitioned_by_day(df: DataFrame, path: str, time_col: str) -> None:
     """Write ``df`` partitioned by the UTC day of ``time_col``."""
-    df.withColumn("day", F.to_date(time_col)).write.mode("overwrite").partitionBy("day").parquet(path)
+    df.withColumn("day", utc_day_of(time_col)).write.mode("overwrite").partitionBy("day").parquet(path)
 
 
 def write_dedup_tables(raw_readings: DataFrame, out_dir: str) -> dict[str, int]:
