@@ -14,9 +14,10 @@ into contiguous chunks of the first order column instead:
    side is already partitioned and sorted on those columns by step 1, so only
    the small carry table moves; nothing is broadcast on an estimate.
 
-No task holds more than one chunk of one key, and the carry table has one row
-per non-empty ``(key, chunk)``. When the whole input fits in one chunk, the
-plain window is used, since no partition can then exceed the chunk size.
+No task holds more than one chunk of one key. Only keys that alone exceed a
+chunk are cut; every other key is one chunk, so the carry table has one row
+per key plus one per chunk of each hot key. When no key exceeds a chunk, the
+plain per-key window is used, since no partition can then exceed the chunk size.
 """
 
 from __future__ import annotations
@@ -41,11 +42,15 @@ CURRENT = Window.currentRow
 class Chunking:
     """How to cut an ordered column into contiguous chunks.
 
-    ``width`` is in units of ``column``; ``None`` means a single chunk.
+    ``width`` is in units of ``column``; ``None`` means a single chunk. With
+    ``hot_keys``, only rows of those keys (values of column ``key``) are cut;
+    every other key keeps one chunk, so sparse keys add one carry row each.
     """
 
     column: str
     width: int | None = None
+    key: str | None = None
+    hot_keys: tuple | None = None
 
     @property
     def single(self) -> bool:
@@ -54,7 +59,10 @@ class Chunking:
     def bucket(self) -> Column:
         # Integer division truncates toward zero, which is monotone, so chunks
         # stay contiguous in the order of ``column``.
-        return F.expr(f"`{self.column}` div {int(self.width)}")
+        cut = F.expr(f"`{self.column}` div {int(self.width)}")
+        if self.hot_keys is None:
+            return cut
+        return F.when(F.col(self.key).isin(list(self.hot_keys)), cut).otherwise(F.lit(0).cast("bigint"))
 
 
 def rows_per_chunk_setting(spark) -> int:
@@ -62,13 +70,18 @@ def rows_per_chunk_setting(spark) -> int:
 
 
 def plan_chunking(df: DataFrame, column: str, rows_per_chunk: int | None = None,
-                  min_chunks: int = 1) -> Chunking:
+                  min_chunks: int = 1, key: str | None = None, max_hot_keys: int = 100_000) -> Chunking:
     """Choose a chunk width so that a chunk holds about ``rows_per_chunk`` rows.
 
     Runs one small aggregate (count, min, max of ``column``); pass the cheapest
     frame that bounds the data, typically the raw scan before deduplication.
     ``min_chunks`` asks for at least that many chunks - for a scan with no key,
     where a single chunk would be a single task.
+
+    With ``key``, a second aggregate finds the keys holding more than
+    ``rows_per_chunk`` rows; there are at most ``n / rows_per_chunk`` of them,
+    so the list is small by construction. Only those keys are cut; when there
+    is none, no key can overflow a task and the plain per-key window is used.
     """
     if rows_per_chunk is None:
         rows_per_chunk = rows_per_chunk_setting(df.sparkSession)
@@ -79,7 +92,15 @@ def plan_chunking(df: DataFrame, column: str, rows_per_chunk: int | None = None,
     if not n or chunks <= 1:
         return Chunking(column, None)
     width = max(1, -(-(int(hi) - int(lo) + 1) // chunks))
-    return Chunking(column, width)
+    if key is None:
+        return Chunking(column, width)
+    hot = [r[0] for r in (df.groupBy(key).count().filter(F.col("count") > rows_per_chunk)
+                          .select(key).limit(max_hot_keys + 1).collect())]
+    if not hot:
+        return Chunking(column, None)
+    if len(hot) > max_hot_keys:
+        return Chunking(column, width)
+    return Chunking(column, width, key, tuple(sorted(hot)))
 
 
 def _all_not_null(keys: list[str]) -> Column:

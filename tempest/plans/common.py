@@ -51,14 +51,20 @@ def _project(df: DataFrame, columns) -> DataFrame:
 
 
 def seq_chunking(spark: SparkSession, base_dir: str) -> Chunking:
-    """Chunks of arrival order, sized from the raw table (one cheap aggregate over ``seq``)."""
+    """Chunks of arrival order for a scan over all readings at once (or over few large keys),
+    sized from the raw table (one cheap aggregate over ``seq``)."""
     return plan_chunking(raw_readings(spark, base_dir).select("seq"), "seq")
 
 
+def sensor_chunking(spark: SparkSession, base_dir: str) -> Chunking:
+    """Chunks of arrival order for per-sensor scans: only sensors that alone exceed a chunk are cut."""
+    return plan_chunking(raw_readings(spark, base_dir).select("seq", "sensor_id"), "seq", key="sensor_id")
+
+
 def ts_chunking(spark: SparkSession, base_dir: str) -> Chunking:
     """Chunks of event time over readings with a plausible clock."""
     raw = raw_readings(spark, base_dir)
-    return plan_chunking(raw.filter(clean_mod.plausible_clock()).select("ts"), "ts")
+    return plan_chunking(raw.filter(clean_mod.plausible_clock()).select("ts", "sensor_id"), "ts", key="sensor_id")
 
 
 def lines_chunking(lines: DataFrame, id_col: str) -> Chunking:

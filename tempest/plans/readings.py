@@ -12,7 +12,8 @@ from tempest.operators import alerts, latest, lateness, partitioning, rolling, r
 from tempest.operators.clean import dedup_seq, plausible_clock, utc_day, valid_reading
 from tempest.plans.common import (
     CLASSIFIED_CTE, CLEAN_READINGS_CTE, KEPT_READINGS_CTE, clean, duckdb_double_text,
-    duckdb_jvm_split, kept, raw_readings, seq_chunking, ts_chunking, valid, valid_kept,
+    duckdb_jvm_split, kept, raw_readings, sensor_chunking, seq_chunking, ts_chunking, valid,
+    valid_kept,
 )
 from tempest.sources.tables import read_table
 
@@ -33,27 +34,32 @@ def udaf_avg(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def rolling_max_by(spark: SparkSession, base_dir: str) -> DataFrame:
-    return rolling.rolling_max_by(clean(spark, base_dir, "sensor_id", "ts", "temperature"), seq_chunking(spark, base_dir))
+    return rolling.rolling_max_by(clean(spark, base_dir, "sensor_id", "ts", "temperature"),
+                                  sensor_chunking(spark, base_dir))
 
 
 def rolling_max(spark: SparkSession, base_dir: str) -> DataFrame:
-    return rolling.rolling_max(clean(spark, base_dir, "sensor_id", "ts", "temperature"), seq_chunking(spark, base_dir))
+    return rolling.rolling_max(clean(spark, base_dir, "sensor_id", "ts", "temperature"),
+                               sensor_chunking(spark, base_dir))
 
 
 def rolling_reduce_max(spark: SparkSession, base_dir: str) -> DataFrame:
-    return rolling.rolling_reduce(clean(spark, base_dir, "sensor_id", "ts", "temperature"), "max", seq_chunking(spark, base_dir))
+    return rolling.rolling_reduce(clean(spark, base_dir, "sensor_id", "ts", "temperature"), "max",
+                                  sensor_chunking(spark, base_dir))
 
 
 def rolling_reduce_min(spark: SparkSession, base_dir: str) -> DataFrame:
-    return rolling.rolling_reduce(clean(spark, base_dir, "sensor_id", "ts", "temperature"), "min", seq_chunking(spark, base_dir))
+    return rolling.rolling_reduce(clean(spark, base_dir, "sensor_id", "ts", "temperature"), "min",
+                                  sensor_chunking(spark, base_dir))
 
 
 def keyed_running_count(spark: SparkSession, base_dir: str) -> DataFrame:
-    return rolling.keyed_running_count(clean(spark, base_dir, "sensor_id"), seq_chunking(spark, base_dir))
+    return rolling.keyed_running_count(clean(spark, base_dir, "sensor_id"), sensor_chunking(spark, base_dir))
 
 
 def keyed_running_sum(spark: SparkSession, base_dir: str) -> DataFrame:
-    return rolling.keyed_running_sum(clean(spark, base_dir, "sensor_id", "ts", "temperature"), seq_chunking(spark, base_dir))
+    return rolling.keyed_running_sum(clean(spark, base_dir, "sensor_id", "ts", "temperature"),
+                                     sensor_chunking(spark, base_dir))
 
 
 def shard_running_count(spark: SparkSession, base_dir: str, shards: int = 4) -> DataFrame:
@@ -61,7 +67,8 @@ def shard_running_count(spark: SparkSession, base_dir: str, shards: int = 4) ->
 
 
 def retract_changelog(spark: SparkSession, base_dir: str) -> DataFrame:
-    return rolling.retract_changelog(clean(spark, base_dir, "sensor_id", "temperature"), seq_chunking(spark, base_dir))
+    return rolling.retract_changelog(clean(spark, base_dir, "sensor_id", "temperature"),
+                                     sensor_chunking(spark, base_dir))
 
 
 def keyed_history(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -164,8 +171,9 @@ SELECT_WHERE_SPARK_SQL = "SELECT seq, id, temperature FROM {view} WHERE id = '{s
 def sql_select_where(spark: SparkSession, base_dir: str, sensor: str = "sensor_6",
                      view: str = "readings_view") -> DataFrame:
     """SQL over a named view of clean readings ``(seq, id, timestamp, temperature)``."""
-    clean(spark, base_dir, "sensor_id", "ts", "temperature").select("seq", F.col("sensor_id").alias("id"), F.col("ts").alias("timestamp"),
-                                  "temperature").createOrReplaceTempView(view)
+    view_rows = clean(spark, base_dir, "sensor_id", "ts", "temperature").select(
+        "seq", F.col("sensor_id").alias("id"), F.col("ts").alias("timestamp"), "temperature")
+    view_rows.createOrReplaceTempView(view)
     return spark.sql(SELECT_WHERE_SPARK_SQL.format(view=view, sensor=sensor.replace("'", "''")))
 
 
@@ -270,12 +278,14 @@ def resume_from_checkpoint(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def jump_alerts(spark: SparkSession, base_dir: str, threshold: float = 10.0) -> DataFrame:
-    return rolling.jump_alerts(clean(spark, base_dir, "sensor_id", "temperature"), threshold, seq_chunking(spark, base_dir))
+    return rolling.jump_alerts(clean(spark, base_dir, "sensor_id", "temperature"), threshold,
+                               sensor_chunking(spark, base_dir))
 
 
 def rising_alerts(spark: SparkSession, base_dir: str, interval_s: int = 10) -> DataFrame:
-    return alerts.rising_alerts(clean(spark, base_dir, "sensor_id", "temperature", "arrival_ts"), interval_s, _clock_horizon(spark, base_dir),
-                                seq_chunking(spark, base_dir))
+    readings = clean(spark, base_dir, "sensor_id", "temperature", "arrival_ts")
+    return alerts.rising_alerts(readings, interval_s, _clock_horizon(spark, base_dir),
+                                sensor_chunking(spark, base_dir))
 
 
 def _clock_horizon(spark: SparkSession, base_dir: str) -> int | None:
@@ -292,7 +302,7 @@ def event_time_followups(spark: SparkSession, base_dir: str, delay_s: int = 10,
 
 def sensor_alert_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     c = clean(spark, base_dir)
-    ch = seq_chunking(spark, base_dir)
+    ch = sensor_chunking(spark, base_dir)
     jumps = rolling.jump_alerts(c, 10.0, ch)
     kept_seq = c.filter(plausible_clock()).select("seq", "ts")
     jumps = jumps.join(kept_seq, "seq")
@@ -312,11 +322,13 @@ def tumble_apply(spark: SparkSession, base_dir: str, size_s: int = 15) -> DataFr
 
 
 def tumble_sum(spark: SparkSession, base_dir: str, size_s: int = 15) -> DataFrame:
-    return windows.tumble_sum(clean(spark, base_dir, "sensor_id", "ts", "temperature", "arrival_ts"), "arrival_ts", size_s)
+    readings = clean(spark, base_dir, "sensor_id", "ts", "temperature", "arrival_ts")
+    return windows.tumble_sum(readings, "arrival_ts", size_s)
 
 
 def mergeable_avg(spark: SparkSession, base_dir: str, size_s: int = 15, shards: int = 0) -> DataFrame:
-    return windows.mergeable_avg(clean(spark, base_dir, "sensor_id", "temperature", "arrival_ts"), "arrival_ts", size_s, shards)
+    readings = clean(spark, base_dir, "sensor_id", "temperature", "arrival_ts")
+    return windows.mergeable_avg(readings, "arrival_ts", size_s, shards)
 
 
 def tumble_count_avg(spark: SparkSession, base_dir: str, size_s: int = 10) -> DataFrame:
@@ -366,15 +378,18 @@ def hourly_sensor_stats(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def session_count(spark: SparkSession, base_dir: str, gap_s: int = 60) -> DataFrame:
-    return windows.session_count(kept(spark, base_dir, "sensor_id", "ts"), gap_s, ts_chunking(spark, base_dir))
+    return windows.session_count(kept(spark, base_dir, "sensor_id", "ts"), gap_s,
+                                 ts_chunking(spark, base_dir))
 
 
 def count_window_avg(spark: SparkSession, base_dir: str, size: int = 10, slide: int = 2) -> DataFrame:
-    return windows.count_window_avg(clean(spark, base_dir, "sensor_id", "temperature"), size, slide, seq_chunking(spark, base_dir))
+    return windows.count_window_avg(clean(spark, base_dir, "sensor_id", "temperature"), size, slide,
+                                    sensor_chunking(spark, base_dir))
 
 
 def over_rows_avg(spark: SparkSession, base_dir: str, preceding: int = 2) -> DataFrame:
-    return windows.over_rows_avg(kept(spark, base_dir, "sensor_id", "ts", "temperature"), preceding, ts_chunking(spark, base_dir))
+    return windows.over_rows_avg(kept(spark, base_dir, "sensor_id", "ts", "temperature"), preceding,
+                                 ts_chunking(spark, base_dir))
 
 
 def readings_per_minute(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -385,11 +400,13 @@ def readings_per_minute(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _classified(spark, base_dir, size_s=15, delay_s=2, lateness_s=60):
-    return lateness.classify(kept(spark, base_dir), size_s, delay_s, lateness_s, seq_chunking(spark, base_dir))
+    return lateness.classify(kept(spark, base_dir), size_s, delay_s, lateness_s,
+                             seq_chunking(spark, base_dir))
 
 
 def watermark_bounded(spark: SparkSession, base_dir: str, delay_s: int = 2) -> DataFrame:
-    return lateness.disorder_audit(kept(spark, base_dir, "sensor_id", "ts"), delay_s, seq_chunking(spark, base_dir),
+    return lateness.disorder_audit(kept(spark, base_dir, "sensor_id", "ts"), delay_s,
+                                   seq_chunking(spark, base_dir),
                                    "behind")
 
 
@@ -430,10 +447,10 @@ def stream_tumble_watermarked(spark: SparkSession, base_dir: str, size_s: int =
 
 def daily_fleet_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     k = kept(spark, base_dir, "sensor_id", "ts", "temperature")
-    ch = seq_chunking(spark, base_dir)
-    jumps = rolling.jump_alerts(clean(spark, base_dir, "sensor_id", "temperature"), 10.0, ch).join(
+    jumps = rolling.jump_alerts(clean(spark, base_dir, "sensor_id", "temperature"), 10.0,
+                                sensor_chunking(spark, base_dir)).join(
         k.select("seq", "ts"), "seq")
-    classified = lateness.classify(k, 15, 2, 60, ch)
+    classified = lateness.classify(k, 15, 2, 60, seq_chunking(spark, base_dir))
     return summaries.daily_fleet_summary(k, jumps, classified)
 
 
