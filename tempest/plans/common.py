@@ -75,8 +75,8 @@ def lines_chunking(lines: DataFrame, id_col: str) -> Chunking:
 
 
 
-# -- DuckDB reference SQL shared by the per-query oracles ----------------------
-# Views carry the table names; each oracle states a query's result directly.
+# -- DuckDB reference SQL shared by the per-query reference statements --------
+# Views carry the table names; each statement gives a query's result directly.
 
 CLEAN_READINGS_CTE = """clean AS (
   SELECT DISTINCT ON (seq) seq, sensor_id, ts, temperature, arrival_ts
