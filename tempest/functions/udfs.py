@@ -92,3 +92,32 @@ def register_python_functions(spark: SparkSession) -> None:
 def call(name: str, *cols):
     """Call a registered function from the DataFrame API."""
     return F.call_function(name, *cols)
+
+
+def table_aggregate(df, keys: list[str], fn, schema, salt_col: str | None = None, shards: int = 0):
+    """Run a user table aggregate ``fn(pandas group) -> pandas rows`` per group of ``keys``.
+
+    With ``shards`` > 1 it runs in two phases: first on sub-groups split by a
+    hash of ``salt_col``, then once more per group over those partial outputs.
+    That is exact for aggregates whose result over a union equals their result
+    over the partial results (top-k, min/max, distinct sets), and it bounds
+    what one task receives for a hot key to ``1/shards`` of the key plus
+    ``shards`` partial outputs.
+    """
+    if shards and shards > 1:
+        salted = df.withColumn("__shard", F.pmod(F.xxhash64(salt_col), F.lit(shards)))
+        partial = salted.groupBy(*keys, "__shard").applyInPandas(
+            lambda pdf: fn(pdf.drop(columns="__shard")), schema)
+        return partial.groupBy(*keys).applyInPandas(fn, schema)
+    return df.groupBy(*keys).applyInPandas(fn, schema)
+
+
+def top_k_distinct_pandas(k: int, value: str = "temperature", key: str = "sensor_id"):
+    """A user table aggregate: the ``k`` highest distinct values of a group with their rank."""
+    def fn(pdf: pd.DataFrame) -> pd.DataFrame:
+        column = value if value in pdf.columns else "temp"
+        vals = sorted(set(pdf[column].tolist()), reverse=True)[:k]
+        sid = pdf[key].iat[0] if len(pdf) else None
+        return pd.DataFrame({key: [sid] * len(vals), "rank": list(range(1, len(vals) + 1)), "temp": vals}).astype(
+            {"rank": "int32"})
+    return fn

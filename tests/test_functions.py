@@ -93,3 +93,14 @@ def test_text_and_csv_files(spark, tmp_dir):
     assert table.count() == 2
     lit = literal_table(spark, [(1, 2, 3, 4)], "value int, b int, c int, d int")
     assert lit.count() == 1
+
+
+@pytest.mark.parametrize("shards", [0, 4])
+def test_user_table_aggregate_matches_native_top_k(spark, shards):
+    from tempest.functions.udfs import table_aggregate, top_k_distinct_pandas
+    from tempest.operators.topk import top_k_distinct
+    from tests.fixtures import readings_df
+    d = readings_df(spark)
+    got = table_aggregate(d.select("seq", "sensor_id", "temperature"), ["sensor_id"], top_k_distinct_pandas(2),
+                          "sensor_id string, rank int, temp double", salt_col="seq", shards=shards)
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, top_k_distinct(d, 2).collect()))
