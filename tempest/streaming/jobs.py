@@ -371,3 +371,11 @@ def tumble_agg_job(spark, source, output, checkpoint, how: str = "sum", size_s:
     else:
         raise ValueError("how must be 'sum', 'apply' or 'avg'")
     return _start(out, output, checkpoint, **kw)
+
+
+def event_time_followups_job(spark, source, output, checkpoint, delay_s: int = 10, **kw) -> StreamingQuery:
+    """One follow-up per sensor and reading time, ``delay_s`` later, fired as the watermark passes it."""
+    from tempest.streaming.processors import event_time_followups
+
+    kept = clean_stream(read_reading_stream(spark, source)).filter(plausible_clock())
+    return _start(event_time_followups(kept, delay_s), output, checkpoint, **kw)

@@ -234,3 +234,19 @@ def test_processing_time_windows_stream_equal_batch_when_closed(spark, sf, how):
     got_rows, want_rows = set(_rows(got, cols)), set(_rows(batch, cols))
     # windows still open when the input ended are not emitted yet; every emitted one is final
     assert got_rows and got_rows <= want_rows and len(want_rows - got_rows) <= 1 + len(want_rows) // 20
+
+
+def test_event_time_followups_fire_with_the_watermark(spark, sf):
+    from tempest.operators.alerts import event_time_followups
+    from tempest.operators.clean import kept_readings
+    base = tempfile.mkdtemp(prefix="stream-follow-")
+    src = os.path.join(base, "in")
+    _split_into_files(os.path.join(sf, "sensor_readings.parquet"), src, 4, "seq")
+    _run(jobs.event_time_followups_job(spark, src, os.path.join(base, "out"), os.path.join(base, "ckpt")))
+    got = _rows(jobs.read_batches(spark, os.path.join(base, "out")), ["sensor_id", "fire_ts"])
+    raw = spark.read.parquet(os.path.join(sf, "sensor_readings.parquet"))
+    want = set(_rows(event_time_followups(kept_readings(raw), 10), ["sensor_id", "fire_ts"]))
+    assert got and len(got) == len(set(got)) and set(got) <= want
+    # all follow-ups due a day before the last one have fired
+    last = max(t for _, t in want)
+    assert {w for w in want if w[1] < last - 86400} <= set(got)
