@@ -1,8 +1,10 @@
 """Run a job from the command line: input folder, output folder and parameters as arguments.
 
     python -m tempest.cli JOB --input DIR --output DIR [--param name=value ...] [--format parquet]
+    python -m tempest.cli JOB --stream --input DIR --output DIR --checkpoint DIR [--continuous]
 
-``--input`` is the folder holding the input tables. Jobs whose results have a
+``--input`` is the folder holding the input tables (batch) or the folder new
+files land in (``--stream``, for the jobs in :mod:`tempest.streaming.jobs`). Jobs whose results have a
 prescribed layout write it (headerless CSV, a single file, day partitions,
 readings plus quarantine); every other job writes its result table in
 ``--format``. No path, host or credential is built in.
@@ -58,6 +60,17 @@ def run(spark, job: str, input_dir: str, output: str, params: dict, fmt: str = "
     return {"output": output}
 
 
+def run_stream(spark, job: str, source: str, output: str, checkpoint: str, params: dict,
+               continuous: bool = False):
+    """Start streaming job ``job`` (``<job>_job`` in :mod:`tempest.streaming.jobs`)."""
+    from tempest.streaming import jobs
+
+    fn = getattr(jobs, f"{job}_job", None)
+    if fn is None:
+        raise SystemExit(f"unknown streaming job {job!r}")
+    return fn(spark, source, output, checkpoint, trigger_once=not continuous, **params)
+
+
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("job")
@@ -66,8 +79,19 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--param", action="append", default=[])
     parser.add_argument("--format", default="parquet")
     parser.add_argument("--master", default=None)
+    parser.add_argument("--stream", action="store_true")
+    parser.add_argument("--checkpoint")
+    parser.add_argument("--continuous", action="store_true")
     args = parser.parse_args(argv)
     spark = build_session(args.master, f"tempest-{args.job}")
+    if args.stream:
+        if not args.checkpoint:
+            raise SystemExit("--stream needs --checkpoint")
+        query = run_stream(spark, args.job, args.input, args.output, args.checkpoint,
+                           dict(_param(p) for p in args.param), args.continuous)
+        query.awaitTermination()
+        print(json.dumps({"output": args.output, "batches": query.lastProgress and query.lastProgress["batchId"]}))
+        return
     report = run(spark, args.job, args.input, os.path.abspath(args.output) if "://" not in args.output
                  else args.output, dict(_param(p) for p in args.param), args.format)
     print(json.dumps(report))
