@@ -104,3 +104,29 @@ def test_user_table_aggregate_matches_native_top_k(spark, shards):
     got = table_aggregate(d.select("seq", "sensor_id", "temperature"), ["sensor_id"], top_k_distinct_pandas(2),
                           "sensor_id string, rank int, temp double", salt_col="seq", shards=shards)
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, top_k_distinct(d, 2).collect()))
+
+
+def test_partition_map_opens_and_closes_one_resource_per_task(spark, tmp_dir):
+    import glob
+    import os
+
+    from tempest.operators.partitioning import partition_tagged_map
+    from tests.fixtures import readings_df
+
+    class Marker:
+        """Stand-in per-task resource: a file created on open and marked on close."""
+
+        def __init__(self, task):
+            self.path = os.path.join(tmp_dir, f"task-{task}-{os.getpid()}-{id(self)}")
+            open(self.path, "w").close()
+
+        def close(self):
+            with open(self.path, "a") as f:
+                f.write("closed")
+
+    df = readings_df(spark).repartition(3)
+    out = partition_tagged_map(df, Marker).collect()
+    assert len(out) == 8
+    markers = glob.glob(os.path.join(tmp_dir, "task-*"))
+    assert len(markers) == df.rdd.getNumPartitions()
+    assert all(open(m).read() == "closed" for m in markers)

@@ -250,3 +250,17 @@ def test_event_time_followups_fire_with_the_watermark(spark, sf):
     # all follow-ups due a day before the last one have fired
     last = max(t for _, t in want)
     assert {w for w in want if w[1] < last - 86400} <= set(got)
+
+
+def test_shard_counts_continue_after_restart(spark, sf):
+    base = tempfile.mkdtemp(prefix="stream-shards-")
+    src, out, ckpt = (os.path.join(base, x) for x in ("in", "out", "ckpt"))
+    readings_file = os.path.join(sf, "sensor_readings.parquet")
+    _split_into_files(readings_file, src, 5, "seq", last=2)
+    _run(jobs.shard_running_count_job(spark, src, out, ckpt))
+    _split_into_files(readings_file, src, 5, "seq", first=2)
+    _run(jobs.shard_running_count_job(spark, src, out, ckpt))
+    raw = spark.read.parquet(readings_file)
+    cols = ["seq", "shard", "count"]
+    assert _rows(jobs.read_batches(spark, out), cols) == _rows(rolling.shard_running_count(clean_readings(raw), 4),
+                                                               cols)
