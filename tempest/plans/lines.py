@@ -19,20 +19,24 @@ def _lines(spark, base_dir):
 
 
 def line_lengths(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each raw line's length in UTF-16 code units."""
     return _lines(spark, base_dir).select("line_offset", utf16_length("value").alias("length"))
 
 
 def line_fields(spark: SparkSession, base_dir: str, sep: str = ",") -> DataFrame:
+    """Each raw line's comma-separated fields, one row per field."""
     return _lines(spark, base_dir).select(
         "line_offset", F.posexplode(split_keep_leading("value", sep)).alias("position", "field")
     ).select("line_offset", F.col("position").cast("int"), "field")
 
 
 def lines_with_prefix(spark: SparkSession, base_dir: str, prefix: str = "sensor_1") -> DataFrame:
+    """Raw lines starting with ``prefix`` exactly (no trimming, case-sensitive)."""
     return _lines(spark, base_dir).filter(F.col("value").startswith(prefix)).select("line_offset", "value")
 
 
 def parsed_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every raw line with its parse: typed fields for good lines, a reason for bad ones."""
     return parse_reading_lines(_lines(spark, base_dir))
 
 
@@ -48,6 +52,7 @@ def quarantine_lines(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def ingest_quality_by_file(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per file: lines read, good, empty and bad, and the offset range, to watch feed quality."""
     p = parsed_lines(spark, base_dir)
     return p.groupBy("file_name").agg(
         F.count(F.lit(1)).alias("lines"),
@@ -131,21 +136,25 @@ def _messages(spark, base_dir):
 
 
 def parsed_messages(spark: SparkSession, base_dir: str, topic: str = "sensor") -> DataFrame:
+    """Messages of one topic with a value, decoded and parsed as reading lines."""
     m = _messages(spark, base_dir).filter((F.col("topic") == F.lit(topic)) & F.col("value").isNotNull())
     return parse_reading_lines(m.withColumn("text", F.col("value").cast("string")), "text")
 
 
 def ingest_kafka_readings(spark: SparkSession, base_dir: str, topic: str = "sensor") -> DataFrame:
+    """Typed readings from the values of one topic, with their broker position."""
     return good_lines(parsed_messages(spark, base_dir, topic)).select(
         "kafka_partition", "kafka_offset", "kafka_ts", "id", "timestamp", "temperature")
 
 
 def quarantine_messages(spark: SparkSession, base_dir: str, topic: str = "sensor") -> DataFrame:
+    """Messages of one topic whose value did not parse, with position and reason."""
     return bad_lines(parsed_messages(spark, base_dir, topic)).select(
         "kafka_partition", "kafka_offset", "kafka_ts", F.col("text").alias("value"), "reason")
 
 
 def kafka_csv_relay(spark: SparkSession, base_dir: str, sensor: str = "sensor_6") -> DataFrame:
+    """``id,temperature`` payloads of one sensor's good messages, for an output topic."""
     r = ingest_kafka_readings(spark, base_dir).filter(F.col("id") == F.lit(sensor))
     return r.select("kafka_partition", "kafka_offset",
                     F.concat_ws(",", F.col("id"), double_text("temperature")).alias("value"))
@@ -176,6 +185,7 @@ def topic_offset_audit(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def compacted_topic_latest(spark: SparkSession, base_dir: str, topic: str = "sensor") -> DataFrame:
+    """The compacted view of a keyed topic: last value per (partition, key), deletes removed."""
     return compact_topic(_messages(spark, base_dir), topic)
 
 

@@ -34,39 +34,47 @@ def udaf_avg(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def rolling_max_by(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per reading, the sensor's hottest reading so far (seq, ts, temperature); ties keep the earlier one."""
     return rolling.rolling_max_by(clean(spark, base_dir, "sensor_id", "ts", "temperature"),
                                   sensor_chunking(spark, base_dir))
 
 
 def rolling_max(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per reading, the sensor's highest temperature so far, with the ts of its first reading."""
     return rolling.rolling_max(clean(spark, base_dir, "sensor_id", "ts", "temperature"),
                                sensor_chunking(spark, base_dir))
 
 
 def rolling_reduce_max(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per reading, this reading's ts with the sensor's highest temperature so far."""
     return rolling.rolling_reduce(clean(spark, base_dir, "sensor_id", "ts", "temperature"), "max",
                                   sensor_chunking(spark, base_dir))
 
 
 def rolling_reduce_min(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per reading, this reading's ts with the sensor's lowest temperature so far."""
     return rolling.rolling_reduce(clean(spark, base_dir, "sensor_id", "ts", "temperature"), "min",
                                   sensor_chunking(spark, base_dir))
 
 
 def keyed_running_count(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per reading, how many readings its sensor has sent so far (1, 2, 3, ...)."""
     return rolling.keyed_running_count(clean(spark, base_dir, "sensor_id"), sensor_chunking(spark, base_dir))
 
 
 def keyed_running_sum(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per reading, the sensor's temperature sum so far, with the ts of its first reading."""
     return rolling.keyed_running_sum(clean(spark, base_dir, "sensor_id", "ts", "temperature"),
                                      sensor_chunking(spark, base_dir))
 
 
 def shard_running_count(spark: SparkSession, base_dir: str, shards: int = 4) -> DataFrame:
+    """Per reading, the running count of its shard (``seq mod shards``), as per-task counters keep."""
     return rolling.shard_running_count(clean(spark, base_dir, "seq"), shards, seq_chunking(spark, base_dir))
 
 
 def retract_changelog(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The per-sensor count-and-mean table as a changelog of retracted and added rows."""
     return rolling.retract_changelog(clean(spark, base_dir, "sensor_id", "temperature"),
                                      sensor_chunking(spark, base_dir))
 
@@ -94,18 +102,22 @@ def keyed_map(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def top2_distinct(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each sensor's two highest distinct temperatures with their rank."""
     return topk.top_k_distinct(valid(spark, base_dir, "sensor_id", "temperature"), 2)
 
 
 def table_aggregate_topk(spark: SparkSession, base_dir: str, k: int = 2) -> DataFrame:
+    """Each sensor's ``k`` highest distinct temperatures with their rank."""
     return topk.top_k_distinct(valid(spark, base_dir, "sensor_id", "temperature"), k)
 
 
 def approx_temperature_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per sensor, exact count and approximate median and 95th percentile."""
     return summaries.approx_quantiles(clean(spark, base_dir, "sensor_id", "temperature"))
 
 
 def approx_distinct_sensors_daily(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per event day, exact readings and an approximate count of reporting sensors."""
     return summaries.approx_distinct_daily(kept(spark, base_dir, "sensor_id", "ts"))
 
 
@@ -148,10 +160,12 @@ def sensor_clock_report(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def project_tuple(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each reading as an ``(id, temperature)`` pair."""
     return routing.project_tuple(clean(spark, base_dir, "sensor_id", "temperature"))
 
 
 def rename_fields(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Readings with renamed fields ``(seq, id, ts, temp)``; the arrival time is not exposed."""
     return routing.rename_fields(clean(spark, base_dir, "sensor_id", "ts", "temperature"))
 
 
@@ -162,6 +176,7 @@ def append_stream(spark: SparkSession, base_dir: str, sensor: str = "sensor_1")
 
 
 def table_select_where(spark: SparkSession, base_dir: str, sensor: str = "sensor_1") -> DataFrame:
+    """``seq, id, temperature`` of one sensor, matched exactly."""
     return routing.select_sensor(clean(spark, base_dir, "sensor_id", "temperature"), sensor)
 
 
@@ -178,23 +193,28 @@ def sql_select_where(spark: SparkSession, base_dir: str, sensor: str = "sensor_6
 
 
 def time_attributes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Kept readings with event time (``rt``) and recorded processing time (``pt``) as timestamps."""
     return routing.time_attributes(kept(spark, base_dir, "sensor_id", "temperature", "ts", "arrival_ts"))
 
 
 def split_high_low(spark: SparkSession, base_dir: str, threshold: float = 30.0,
                    tags=("high", "low")) -> DataFrame:
+    """Readings tagged ``high`` (strictly above the threshold) or ``low``, keeping the selected tags."""
     return routing.split_select(clean(spark, base_dir, "sensor_id", "ts", "temperature"), threshold, tags)
 
 
 def connect_warnings(spark: SparkSession, base_dir: str, threshold: float = 30.0) -> DataFrame:
+    """High readings as warnings with their temperature, low ones as a normal status."""
     return routing.connect_warnings(clean(spark, base_dir, "sensor_id", "temperature"), threshold)
 
 
 def union_all_streams(spark: SparkSession, base_dir: str, threshold: float = 30.0) -> DataFrame:
+    """Every reading twice: under ``all`` and under its high/low tag."""
     return routing.union_all_tagged(clean(spark, base_dir, "sensor_id", "ts", "temperature"), threshold)
 
 
 def side_output_low(spark: SparkSession, base_dir: str, threshold: float = 30.0) -> DataFrame:
+    """Readings tagged for the ``main`` output (above the threshold) or the ``low-temp`` side output."""
     return routing.side_output(clean(spark, base_dir, "sensor_id", "ts", "temperature"), threshold)
 
 
@@ -222,18 +242,22 @@ def udtf_split(spark: SparkSession, base_dir: str, sep: str = "_") -> DataFrame:
 
 
 def partition_tagged_map(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each delivered row with the index of the task that processed it, opening one resource per task."""
     return partitioning.partition_tagged_map(raw_readings(spark, base_dir))
 
 
 def repartition_by_key(spark: SparkSession, base_dir: str, n: int = 8) -> DataFrame:
+    """All rows, hash-partitioned so each sensor's rows share one partition."""
     return partitioning.repartition_by_key(raw_readings(spark, base_dir), n)
 
 
 def repartition_even(spark: SparkSession, base_dir: str, n: int = 8) -> DataFrame:
+    """All rows spread round-robin, balanced whatever the key skew."""
     return partitioning.repartition_even(raw_readings(spark, base_dir), n)
 
 
 def gather_result(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each sensor's latest reading, gathered into one partition for a single writer."""
     return partitioning.gather(latest.latest_per_sensor(valid(spark, base_dir, "sensor_id", "ts", "temperature")))
 
 
@@ -265,6 +289,7 @@ def stream_latest_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def silent_sensors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sensors in the current-value table that sent nothing, and senders missing from it."""
     current = read_table(spark, base_dir, "sensor_temp")
     return latest.silent_and_unknown(current, clean(spark, base_dir, "sensor_id"))
 
@@ -278,11 +303,13 @@ def resume_from_checkpoint(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def jump_alerts(spark: SparkSession, base_dir: str, threshold: float = 10.0) -> DataFrame:
+    """Readings that differ from the sensor's previous one by at least ``threshold``."""
     return rolling.jump_alerts(clean(spark, base_dir, "sensor_id", "temperature"), threshold,
                                sensor_chunking(spark, base_dir))
 
 
 def rising_alerts(spark: SparkSession, base_dir: str, interval_s: int = 10) -> DataFrame:
+    """Alerts of the rising-temperature timer on the recorded arrival clock."""
     readings = clean(spark, base_dir, "sensor_id", "temperature", "arrival_ts")
     return alerts.rising_alerts(readings, interval_s, _clock_horizon(spark, base_dir),
                                 sensor_chunking(spark, base_dir))
@@ -297,10 +324,12 @@ def _clock_horizon(spark: SparkSession, base_dir: str) -> int | None:
 
 def event_time_followups(spark: SparkSession, base_dir: str, delay_s: int = 10,
                          horizon_s: int | None = None) -> DataFrame:
+    """One follow-up ``delay_s`` after each (sensor, reading time), fired by the watermark."""
     return alerts.event_time_followups(valid_kept(spark, base_dir, "sensor_id", "ts"), delay_s, horizon_s)
 
 
 def sensor_alert_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Jump and rising alerts per sensor and day, to rank troublesome sensors."""
     c = clean(spark, base_dir)
     ch = sensor_chunking(spark, base_dir)
     jumps = rolling.jump_alerts(c, 10.0, ch)
@@ -314,24 +343,29 @@ def sensor_alert_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def tumble_count(spark: SparkSession, base_dir: str, size_s: int = 15) -> DataFrame:
+    """Readings per sensor and processing-time tumbling window."""
     return windows.tumble_count(clean(spark, base_dir, "sensor_id", "arrival_ts"), "arrival_ts", size_s)
 
 
 def tumble_apply(spark: SparkSession, base_dir: str, size_s: int = 15) -> DataFrame:
+    """Per sensor and processing-time window: the window end in milliseconds and its row count."""
     return windows.tumble_apply(clean(spark, base_dir, "sensor_id", "arrival_ts"), "arrival_ts", size_s)
 
 
 def tumble_sum(spark: SparkSession, base_dir: str, size_s: int = 15) -> DataFrame:
+    """Temperature sum per sensor and processing-time window, with the window's first seq and ts."""
     readings = clean(spark, base_dir, "sensor_id", "ts", "temperature", "arrival_ts")
     return windows.tumble_sum(readings, "arrival_ts", size_s)
 
 
 def mergeable_avg(spark: SparkSession, base_dir: str, size_s: int = 15, shards: int = 0) -> DataFrame:
+    """Count, sum and mean per sensor and processing-time window from mergeable accumulators."""
     readings = clean(spark, base_dir, "sensor_id", "temperature", "arrival_ts")
     return windows.mergeable_avg(readings, "arrival_ts", size_s, shards)
 
 
 def tumble_count_avg(spark: SparkSession, base_dir: str, size_s: int = 10) -> DataFrame:
+    """Count and mean per sensor and event-time tumbling window."""
     return windows.tumble_count_avg(kept(spark, base_dir, "sensor_id", "ts", "temperature"), size_s)
 
 
@@ -370,29 +404,35 @@ def udtf_split_sql(spark: SparkSession, base_dir: str, sep: str = "_", view: str
 
 def sliding_window_avg(spark: SparkSession, base_dir: str, size: str = "1 hour",
                        slide: str = "15 minutes") -> DataFrame:
+    """Count and mean per sensor and event-time sliding window."""
     return windows.sliding_window_avg(kept(spark, base_dir, "sensor_id", "ts", "temperature"), size, slide)
 
 
 def hourly_sensor_stats(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Count, min, max and mean per sensor and event-time hour."""
     return windows.hourly_stats(kept(spark, base_dir, "sensor_id", "ts", "temperature"))
 
 
 def session_count(spark: SparkSession, base_dir: str, gap_s: int = 60) -> DataFrame:
+    """Readings per burst of activity (event-time sessions split at gaps above ``gap_s``)."""
     return windows.session_count(kept(spark, base_dir, "sensor_id", "ts"), gap_s,
                                  ts_chunking(spark, base_dir))
 
 
 def count_window_avg(spark: SparkSession, base_dir: str, size: int = 10, slide: int = 2) -> DataFrame:
+    """At every ``slide``-th reading of a sensor, the mean of its last ``size`` readings."""
     return windows.count_window_avg(clean(spark, base_dir, "sensor_id", "temperature"), size, slide,
                                     sensor_chunking(spark, base_dir))
 
 
 def over_rows_avg(spark: SparkSession, base_dir: str, preceding: int = 2) -> DataFrame:
+    """Count and mean of each reading and up to ``preceding`` earlier ones, in event-time order."""
     return windows.over_rows_avg(kept(spark, base_dir, "sensor_id", "ts", "temperature"), preceding,
                                  ts_chunking(spark, base_dir))
 
 
 def readings_per_minute(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Ingest throughput: readings, sensors and replayed deliveries per arrival minute."""
     return summaries.readings_per_minute(raw_readings(spark, base_dir))
 
 
@@ -405,32 +445,38 @@ def _classified(spark, base_dir, size_s=15, delay_s=2, lateness_s=60):
 
 
 def watermark_bounded(spark: SparkSession, base_dir: str, delay_s: int = 2) -> DataFrame:
+    """Each kept reading with the watermark it saw (2 s delay) and whether it lies behind it."""
     return lateness.disorder_audit(kept(spark, base_dir, "sensor_id", "ts"), delay_s,
                                    seq_chunking(spark, base_dir),
                                    "behind")
 
 
 def watermark_ascending(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each kept reading with the ascending watermark and whether it breaks the order."""
     return lateness.disorder_audit(kept(spark, base_dir, "sensor_id", "ts"), 0, seq_chunking(spark, base_dir),
                                    "out_of_order")
 
 
 def allowed_lateness(spark: SparkSession, base_dir: str, size_s: int = 15, delay_s: int = 2,
                      lateness_s: int = 60) -> DataFrame:
+    """Each kept reading's window end and lateness class (on time, refire, late)."""
     return _classified(spark, base_dir, size_s, delay_s, lateness_s).select(
         "seq", "sensor_id", "window_end", "class")
 
 
 def late_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Readings whose window had expired when they arrived (the late side output)."""
     return (_classified(spark, base_dir).filter(F.col("class") == lateness.LATE)
             .select("seq", "sensor_id", "ts", "temperature", "window_end"))
 
 
 def event_time_min_by(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Coldest accepted reading per sensor and event-time window; late readings excluded."""
     return lateness.min_by_window(_classified(spark, base_dir))
 
 
 def late_data_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per sensor and event day: on-time, refire and late counts and the largest arrival delay."""
     return lateness.late_report(_classified(spark, base_dir))
 
 
@@ -446,6 +492,7 @@ def stream_tumble_watermarked(spark: SparkSession, base_dir: str, size_s: int =
 
 
 def daily_fleet_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per event day: readings, sensors, temperature range and mean, jump alerts and late readings."""
     k = kept(spark, base_dir, "sensor_id", "ts", "temperature")
     jumps = rolling.jump_alerts(clean(spark, base_dir, "sensor_id", "temperature"), 10.0,
                                 sensor_chunking(spark, base_dir)).join(

@@ -14,19 +14,23 @@ def _text(spark, base_dir):
 
 
 def batch_word_count(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Occurrences of every token across all text lines."""
     return words.word_count(_text(spark, base_dir))
 
 
 def stream_word_count(spark: SparkSession, base_dir: str) -> DataFrame:
+    """At every token occurrence, that word's count so far in reading order."""
     text = _text(spark, base_dir)
     return words.running_word_count(text, lines_chunking(text, "line_id"))
 
 
 def top_words(spark: SparkSession, base_dir: str, k: int = 20) -> DataFrame:
+    """The ``k`` most frequent words with exact counts."""
     return words.top_words(_text(spark, base_dir), k)
 
 
 def approx_top_words(spark: SparkSession, base_dir: str, support: float = 0.003) -> DataFrame:
+    """Frequent words (at least ``support`` of all tokens) with their counts."""
     return words.frequent_words(_text(spark, base_dir), support)
 
 

@@ -80,10 +80,13 @@ def read_table(spark: SparkSession, base_dir: str, name: str, spread: bool = Fal
 
 def spread_small_input(df: DataFrame) -> DataFrame:
     """Round-robin ``df`` over all task slots when its scan has fewer splits than slots."""
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
-        return df.repartition(slots)
-    return df
+    try:
+        slots = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (e.g. Spark Connect) keep the scan as it is.
+        return df
+    return df.repartition(slots) if splits < slots else df
 
 
 def stream_table(spark: SparkSession, path: str, name: str,
