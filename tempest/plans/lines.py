@@ -87,6 +87,7 @@ def register_csv_table(spark: SparkSession, base_dir: str, view: str = "sensor_c
 
 
 def csv_table_group_count_avg_table(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Table-expression form of :func:`csv_table_group_count_avg`: lines, numeric count and mean per id."""
     t = ingest_sensor_file(spark, base_dir)
     num = ~F.isnan("temperature")
     return t.groupBy("id").agg(F.count(F.lit(1)).alias("lines"), F.count(F.when(num, 1)).alias("cnt"),

@@ -279,6 +279,8 @@ def reading_documents(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def jdbc_upsert_latest_temp(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The current-value table after upserting each sensor's latest temperature (see
+    :func:`tempest.sinks.transports.upsert_jdbc` for the database write)."""
     current = read_table(spark, base_dir, "sensor_temp")
     return latest.upsert_current(current, valid(spark, base_dir, "sensor_id", "ts", "temperature"))
 
