@@ -50,13 +50,20 @@ def read_csv_line_stream(spark: SparkSession, path: str, max_files_per_trigger:
     return good_lines(parse_reading_lines(lines)).select("file_name", "id", "timestamp", "temperature")
 
 
+CONF_DEDUP_WITHIN = "tempest.stream.dedupWithin"
+CONF_TRIGGER_INTERVAL = "tempest.stream.triggerInterval"
+
+
 def clean_stream(readings: DataFrame, dedup_within: str | None = None) -> DataFrame:
     """Valid readings, each delivery once.
 
-    Without ``dedup_within`` every seq ever seen is remembered (exact, state
-    grows with the stream). With a delay such as ``"3 days"`` copies are
-    dropped within that much arrival time and the state stays bounded.
+    Without ``dedup_within`` (argument, or the session setting
+    ``tempest.stream.dedupWithin``) every seq ever seen is remembered: exact,
+    but the state grows with the stream. With a delay such as ``"3 days"``
+    copies are dropped within that much arrival time and the state stays bounded.
     """
+    if dedup_within is None:
+        dedup_within = readings.sparkSession.conf.get(CONF_DEDUP_WITHIN, None) or None
     valid = readings.filter(valid_reading())
     if dedup_within:
         return valid.withWatermark("arrival_ts", dedup_within).dropDuplicatesWithinWatermark(["seq"])
@@ -74,10 +81,11 @@ def _start(df: DataFrame, output: str, checkpoint: str, mode: str = "append", tr
     """Start ``df`` with a per-batch folder sink (or ``writer``), checkpointing to ``checkpoint``.
 
     ``trigger_once`` processes what is available and stops; otherwise the job
-    runs every ten seconds until stopped.
+    runs every ``tempest.stream.triggerInterval`` (default ten seconds) until stopped.
     """
     stream = df.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)
-    stream = stream.trigger(availableNow=True) if trigger_once else stream.trigger(processingTime="10 seconds")
+    interval = df.sparkSession.conf.get(CONF_TRIGGER_INTERVAL, "10 seconds")
+    stream = stream.trigger(availableNow=True) if trigger_once else stream.trigger(processingTime=interval)
     return stream.foreachBatch(writer or _batch_folder_writer(output)).start()
 
 

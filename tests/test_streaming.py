@@ -264,3 +264,17 @@ def test_shard_counts_continue_after_restart(spark, sf):
     cols = ["seq", "shard", "count"]
     assert _rows(jobs.read_batches(spark, out), cols) == _rows(rolling.shard_running_count(clean_readings(raw), 4),
                                                                cols)
+
+
+def test_bounded_dedup_setting_keeps_results(spark, sf):
+    base = tempfile.mkdtemp(prefix="stream-bounded-")
+    src, out, ckpt = (os.path.join(base, x) for x in ("in", "out", "ckpt"))
+    _split_into_files(os.path.join(sf, "sensor_readings.parquet"), src, 3, "seq")
+    spark.conf.set(jobs.CONF_DEDUP_WITHIN, "30 days")
+    try:
+        _run(jobs.keyed_running_count_job(spark, src, out, ckpt))
+    finally:
+        spark.conf.unset(jobs.CONF_DEDUP_WITHIN)
+    raw = spark.read.parquet(os.path.join(sf, "sensor_readings.parquet"))
+    cols = ["seq", "sensor_id", "count"]
+    assert _rows(jobs.read_batches(spark, out), cols) == _rows(rolling.keyed_running_count(clean_readings(raw)), cols)
