@@ -246,14 +246,19 @@ def partition_tagged_map(spark: SparkSession, base_dir: str) -> DataFrame:
     return partitioning.partition_tagged_map(raw_readings(spark, base_dir))
 
 
-def repartition_by_key(spark: SparkSession, base_dir: str, n: int = 8) -> DataFrame:
+def repartition_by_key(spark: SparkSession, base_dir: str, n: int | None = None) -> DataFrame:
     """All rows, hash-partitioned so each sensor's rows share one partition."""
-    return partitioning.repartition_by_key(raw_readings(spark, base_dir), n)
+    return partitioning.repartition_by_key(raw_readings(spark, base_dir), n or _shuffle_partitions(spark))
 
 
-def repartition_even(spark: SparkSession, base_dir: str, n: int = 8) -> DataFrame:
+def repartition_even(spark: SparkSession, base_dir: str, n: int | None = None) -> DataFrame:
     """All rows spread round-robin, balanced whatever the key skew."""
-    return partitioning.repartition_even(raw_readings(spark, base_dir), n)
+    return partitioning.repartition_even(raw_readings(spark, base_dir), n or _shuffle_partitions(spark))
+
+
+def _shuffle_partitions(spark: SparkSession) -> int:
+    """Default partition count: the session's shuffle partitions, which scale with the cluster."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def gather_result(spark: SparkSession, base_dir: str) -> DataFrame:
