@@ -194,16 +194,17 @@ def running(df: DataFrame, keys: list[str], order: list[Column | str],
     fc = wc.rowsBetween(UNBOUNDED, end)
     cols = {_RN: F.row_number().over(wc),
             _CNT: F.count(F.lit(1)).over(wc.rowsBetween(UNBOUNDED, Window.unboundedFollowing))}
+    same = {}
     for name, (kind, v) in specs.items():
         # Inclusive value at each row; at a chunk's last row it is the chunk total.
         cols[f"__i_{name}"] = v if kind == "prev" else _frame_expr(kind, v, wc, upto)
         if kind == "prev":
             cols[f"__w_{name}"] = F.lag(v).over(wc)
         elif inclusive or kind == "first":
-            cols[f"__w_{name}"] = F.col(f"__i_{name}")
+            same[f"__w_{name}"] = F.col(f"__i_{name}")
         else:
             cols[f"__w_{name}"] = _frame_expr(kind, v, wc, fc)
-    d = d.withColumns(cols)
+    d = d.withColumns(cols).withColumns(same)
 
     # Chunk totals from each chunk's last row: this branch reads the same
     # shuffle as the scan above, so the input is scanned and deduplicated once.
