@@ -7,6 +7,8 @@ exact, so case and code points matter and nothing is normalised.
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -63,3 +65,34 @@ def frequent_words(lines: DataFrame, support: float = 0.003, sep: str = " ") ->
     threshold = support * token_total(lines, sep=sep)
     return (word_count(lines, sep=sep).filter(F.col("count") >= F.lit(threshold))
             .select("word", F.col("count").alias("est_count")))
+
+
+def _misra_gries(counters: int):
+    """Per task: a mergeable Misra-Gries summary of the words it sees, at most ``counters`` entries."""
+    def summarize(batches):
+        summary: dict[str, int] = {}
+        for batch in batches:
+            for word, n in batch["word"].value_counts(dropna=False).items():
+                summary[word] = summary.get(word, 0) + int(n)
+            if len(summary) > counters:
+                cut = sorted(summary.values(), reverse=True)[counters]
+                summary = {w: c - cut for w, c in summary.items() if c > cut}
+        yield pd.DataFrame({"word": list(summary), "count": np.array(list(summary.values()), dtype="int64")})
+    return summarize
+
+
+def heavy_hitters(lines: DataFrame, counters: int = 1000, support: float = 0.002, sep: str = " ") -> DataFrame:
+    """Frequent words with estimated counts, in memory bounded by ``counters`` per task.
+
+    Tokens are produced natively; each task folds them into a Misra-Gries
+    summary of at most ``counters`` words, and the summaries merge by summing.
+    An estimate undercounts by at most N / (counters + 1) over N tokens, so a
+    word holding ``support`` of the tokens or more is kept whenever ``support``
+    exceeds that error, and each task holds ``counters`` words whatever the
+    vocabulary.
+    """
+    n = token_total(lines, sep=sep)
+    toks = lines.select(F.explode(split_keep_leading("value", sep)).alias("word"))
+    summaries = toks.mapInPandas(_misra_gries(counters), "word string, count long")
+    merged = summaries.groupBy("word").agg(F.sum("count").alias("est_count"))
+    return merged.filter(F.col("est_count") >= F.lit(support * n)).select("word", "est_count")

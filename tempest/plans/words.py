@@ -29,9 +29,10 @@ def top_words(spark: SparkSession, base_dir: str, k: int = 20) -> DataFrame:
     return words.top_words(_text(spark, base_dir), k)
 
 
-def approx_top_words(spark: SparkSession, base_dir: str, support: float = 0.003) -> DataFrame:
-    """Frequent words (at least ``support`` of all tokens) with their counts."""
-    return words.frequent_words(_text(spark, base_dir), support)
+def approx_top_words(spark: SparkSession, base_dir: str, counters: int = 1000, support: float = 0.002) -> DataFrame:
+    """Frequent words with estimated counts from bounded per-task summaries (``counters`` words each);
+    :func:`tempest.operators.words.frequent_words` is the exact form."""
+    return words.heavy_hitters(_text(spark, base_dir), counters, support)
 
 
 # -- Reference SQL (DuckDB, views named after the tables) --------------------------

@@ -94,3 +94,17 @@ def test_repartition_even_balances_despite_skew(spark, sf):
     sizes = Counter(r["partition"] for r in rows)
     if len(rows) >= 1000 * n:
         assert all(0.9 * len(rows) / n <= sizes[p] <= 1.1 * len(rows) / n for p in range(n))
+
+
+@pytest.mark.parametrize("counters", [20, 100])
+def test_heavy_hitter_summaries_stay_within_their_error(spark, sf, counters):
+    from tempest.operators.words import heavy_hitters
+    from tempest.sources.tables import read_table
+    exact = _exact_word_counts(duckdb_over(sf))
+    n = sum(exact.values())
+    support = 2.0 / (counters + 1)
+    got = {r["word"]: r["est_count"] for r in heavy_hitters(read_table(spark, sf, "text_lines").repartition(4),
+                                                            counters, support).collect()}
+    bound = n / (counters + 1)
+    assert all(exact[w] - bound <= c <= exact[w] for w, c in got.items())
+    assert {w for w, c in exact.items() if c >= support * n + bound} <= got.keys()
