@@ -11,9 +11,8 @@ KEY = "sensor_id"
 def latest_per_sensor(readings: DataFrame) -> DataFrame:
     """Each sensor's reading with the largest seq. ``max_by`` aggregates map-side,
     so a hot sensor sends one partial row per input partition."""
-    last = F.max_by(F.struct("seq", "ts", "temperature"), F.col("seq"))
-    return (readings.groupBy(KEY).agg(last.alias("r"))
-            .select(KEY, F.col("r.seq"), F.col("r.ts"), F.col("r.temperature")))
+    return readings.groupBy(KEY).agg(F.max("seq").alias("seq"), F.max_by("ts", "seq").alias("ts"),
+                                     F.max_by("temperature", "seq").alias("temperature"))
 
 
 def upsert_current(current: DataFrame, readings: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tempest.operators.scan import Chunking, running
+from tempest.operators.scan import SUM_BEFORE, Chunking, running
 
 KEY = "sensor_id"
 ORDER = "seq"
@@ -78,9 +78,9 @@ def retract_changelog(readings: DataFrame, chunking: Chunking | None = None) ->
     A sensor's first reading adds its row; every later reading retracts the old
     row and adds the new one. Folding the log gives the grouped count and mean.
     """
-    out = running(readings, [KEY], [ORDER], {"__n": ("count", "seq"), "__s": ("sum", "temperature")},
-                  chunking)
-    out = out.withColumns({"__prev_n": F.col("__n") - 1, "__prev_s": F.col("__s") - F.col("temperature")})
+    out = running(readings, [KEY], [ORDER], {"__n": ("count", "seq"), "__s": ("sum", "temperature"),
+                                             "__prev_s": (SUM_BEFORE, "temperature")}, chunking)
+    out = out.withColumn("__prev_n", F.col("__n") - 1)
     change = F.array(
         F.struct(F.lit(False).alias("is_add"), F.col("__prev_n").alias("cnt"),
                  F.when(F.col("__prev_n") > 0, F.col("__prev_s") / F.col("__prev_n")).alias("avg_temp")),

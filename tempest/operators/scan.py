@@ -34,6 +34,8 @@ _CHUNK = "__chunk"
 _RN = "__rn"
 _CNT = "__cnt"
 
+SUM_BEFORE = "sum_before"
+
 UNBOUNDED = Window.unboundedPreceding
 CURRENT = Window.currentRow
 
@@ -114,6 +116,10 @@ def _as_cols(order: Iterable[Column | str]) -> list[Column]:
     return [F.col(o) if isinstance(o, str) else o for o in order]
 
 
+def _base(kind: str) -> str:
+    return "sum" if kind == SUM_BEFORE else kind
+
+
 def _frame_expr(kind: str, value: Column, window, frame) -> Column:
     if kind == "sum":
         return F.sum(value).over(frame)
@@ -169,9 +175,10 @@ def running(df: DataFrame, keys: list[str], order: list[Column | str],
     ``aggs`` maps an output name to ``(kind, value)`` with kind one of ``sum``,
     ``count``, ``max``, ``min`` (over the key's rows up to this one, or strictly
     before it when ``inclusive`` is false), ``first`` (value at the key's first
-    row) and ``prev`` (value at the key's previous row). ``order`` must be
-    unique within a key; its first column must be the chunking column.
-    Keys and values must be non-null (every row's chunk has a carry row, so the
+    row), ``prev`` (value at the key's previous row) and ``sum_before`` (the very
+    ``sum`` that the previous row was given, to the last bit). ``order`` must be
+    unique within a key and not null; its first column must be the chunking column.
+    Rows with a null key are one group (every row's chunk has a carry row, so the
     carry join is an inner join, which lets both branches share one shuffle).
     """
     order_cols = _as_cols(order)
@@ -181,10 +188,22 @@ def running(df: DataFrame, keys: list[str], order: list[Column | str],
         w = Window.partitionBy(*keys).orderBy(*order_cols)
         frame = w.rowsBetween(UNBOUNDED, end)
         first_frame = w.rowsBetween(UNBOUNDED, CURRENT)
+        earlier = w.rowsBetween(UNBOUNDED, -1)
         return df.withColumns({
-            name: _frame_expr(kind, v, w, first_frame if kind == "first" else frame)
+            name: _frame_expr(_base(kind), v, w, first_frame if kind == "first" else earlier if kind == SUM_BEFORE else frame)
             for name, (kind, v) in specs.items()})
 
+    # Rows without a key are a group of their own; chunks are joined on equal keys,
+    # which null never is.
+    if any(df.schema[k].nullable for k in keys):
+        unkeyed = running(df.filter(~_all_not_null(keys)), keys, order, aggs, None, inclusive)
+        keyed = _chunked(df, keys, order_cols, specs, chunking, inclusive, end)
+        return unkeyed.unionByName(keyed)
+    return _chunked(df, keys, order_cols, specs, chunking, inclusive, end)
+
+
+def _chunked(df: DataFrame, keys: list[str], order_cols: list[Column], specs: dict[str, tuple[str, Column]],
+             chunking: Chunking, inclusive: bool, end: int) -> DataFrame:
     # Stating non-null keys and chunk up front gives both branches the same
     # filters, so the optimizer plans one shuffle for the two of them.
     d = df.withColumn(_CHUNK, chunking.bucket())
@@ -197,9 +216,11 @@ def running(df: DataFrame, keys: list[str], order: list[Column | str],
     same = {}
     for name, (kind, v) in specs.items():
         # Inclusive value at each row; at a chunk's last row it is the chunk total.
-        cols[f"__i_{name}"] = v if kind == "prev" else _frame_expr(kind, v, wc, upto)
+        cols[f"__i_{name}"] = v if kind == "prev" else _frame_expr(_base(kind), v, wc, upto)
         if kind == "prev":
             cols[f"__w_{name}"] = F.lag(v).over(wc)
+        elif kind == SUM_BEFORE:
+            cols[f"__w_{name}"] = F.sum(v).over(wc.rowsBetween(UNBOUNDED, -1))
         elif inclusive or kind == "first":
             same[f"__w_{name}"] = F.col(f"__i_{name}")
         else:
@@ -213,12 +234,12 @@ def running(df: DataFrame, keys: list[str], order: list[Column | str],
     wk = Window.partitionBy(*keys).orderBy(_CHUNK)
     fk = wk.rowsBetween(UNBOUNDED, -1)
     carry = totals.select(*keys, _CHUNK, *[
-        _carry_expr(kind, F.col(f"__t_{name}"), wk, fk).alias(f"__c_{name}")
+        _carry_expr(_base(kind), F.col(f"__t_{name}"), wk, fk).alias(f"__c_{name}")
         for name, (kind, _) in specs.items()])
 
     joined = d.join(carry.hint("merge"), on=[*keys, _CHUNK], how="inner")
     out = joined.withColumns({
-        name: _combine(kind, F.col(f"__w_{name}"), F.col(f"__c_{name}"), F.col(_RN))
+        name: _combine(_base(kind), F.col(f"__w_{name}"), F.col(f"__c_{name}"), F.col(_RN))
         for name, (kind, _) in specs.items()})
     drop = [_CHUNK, _RN, _CNT, *[f"__{p}_{n}" for n in specs for p in ("w", "i", "c")]]
     return out.drop(*drop)
@@ -240,6 +261,14 @@ def trailing(df: DataFrame, keys: list[str], order: list[Column | str], value: C
         return df.withColumns({sum_name: F.sum(v).over(frame),
                                count_name: F.count(F.lit(1)).over(frame)})
 
+    if any(df.schema[key].nullable for key in keys):
+        unkeyed = trailing(df.filter(~_all_not_null(keys)), keys, order, value, preceding, None, sum_name, count_name)
+        return unkeyed.unionByName(_chunked_trailing(df, keys, order_cols, v, k, chunking, sum_name, count_name))
+    return _chunked_trailing(df, keys, order_cols, v, k, chunking, sum_name, count_name)
+
+
+def _chunked_trailing(df: DataFrame, keys: list[str], order_cols: list[Column], v: Column, k: int,
+                      chunking: Chunking, sum_name: str, count_name: str) -> DataFrame:
     d = df.withColumn(_CHUNK, chunking.bucket()).withColumn("__v", v)
     d = d.filter(F.col(_CHUNK).isNotNull() & _all_not_null(keys))
     wc = Window.partitionBy(*keys, _CHUNK).orderBy(*order_cols)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tempest.functions.text import double_text, split_keep_leading, utf16_length
 from tempest.operators.latest import compact_topic
-from tempest.operators.scan import running
+from tempest.operators.scan import SUM_BEFORE, running
 from tempest.plans.common import lines_chunking
 from tempest.sources.lines import bad_lines, good_lines, parse_reading_lines
 from tempest.sources.tables import read_table
@@ -101,13 +101,13 @@ def csv_table_changelog(spark: SparkSession, base_dir: str) -> DataFrame:
     t = ingest_sensor_file(spark, base_dir)
     num = ~F.isnan("temperature")
     t = t.withColumns({"__num": num.cast("long"), "__v": F.when(num, F.col("temperature")).otherwise(F.lit(0.0))})
-    r = running(t, ["id"], ["seq"], {"lines": ("count", "seq"), "cnt": ("sum", "__num"), "__s": ("sum", "__v")},
+    r = running(t, ["id"], ["seq"], {"lines": ("count", "seq"), "cnt": ("sum", "__num"), "__s": ("sum", "__v"), "__before": (SUM_BEFORE, "__v")},
                 lines_chunking(t, "seq"))
     new = F.struct(F.lit(True).alias("is_add"), F.col("lines"), F.col("cnt"),
                    F.when(F.col("cnt") > 0, F.col("__s") / F.col("cnt")).alias("avg_temp"))
     p_cnt = F.col("cnt") - F.col("__num")
     old = F.struct(F.lit(False).alias("is_add"), (F.col("lines") - 1).alias("lines"), p_cnt.alias("cnt"),
-                   F.when(p_cnt > 0, (F.col("__s") - F.col("__v")) / p_cnt).alias("avg_temp"))
+                   F.when(p_cnt > 0, F.col("__before") / p_cnt).alias("avg_temp"))
     change = F.when(F.col("lines") == 1, F.array(new)).otherwise(F.array(old, new))
     return (r.select("seq", "id", F.explode(change).alias("c"))
             .select("seq", "c.is_add", "id", F.col("c.lines").cast("bigint").alias("lines"),

@@ -95,10 +95,9 @@ def keyed_map(spark: SparkSession, base_dir: str) -> DataFrame:
     raw = raw_readings(spark, base_dir)
     # Copies are identical, so the latest row per (sensor, day) needs no dedup.
     d = raw.filter(F.col("ts").isNotNull() & plausible_clock()).select("seq", "sensor_id", "ts", "temperature")
-    last = F.max_by(F.struct("temperature", "seq"), F.col("seq"))
-    return (d.groupBy("sensor_id", utc_day("ts").alias("day")).agg(last.alias("r"))
-            .filter(F.col("r.temperature").isNotNull())
-            .select("sensor_id", "day", F.col("r.temperature").alias("temperature"), F.col("r.seq").alias("seq")))
+    return (d.groupBy("sensor_id", utc_day("ts").alias("day"))
+            .agg(F.max_by("temperature", "seq").alias("temperature"), F.max("seq").alias("seq"))
+            .filter(F.col("temperature").isNotNull()))
 
 
 def top2_distinct(spark: SparkSession, base_dir: str) -> DataFrame:

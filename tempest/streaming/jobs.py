@@ -13,6 +13,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
@@ -222,8 +223,11 @@ def latest_upsert_job(spark, source, table_dir, initial_table: DataFrame, checkp
 def _version_before(spark: SparkSession, table_dir: str, batch_id: int) -> DataFrame | None:
     try:
         versions = spark.read.parquet(table_dir)
-    except Exception:
-        return None
+    except AnalysisException as error:
+        # Only a folder that is missing or still empty means that there is no earlier version.
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
     before = versions.filter(F.col("version") < batch_id)
     last = before.agg(F.max("version")).first()[0]
     if last is None:
