@@ -17,6 +17,7 @@ from functools import lru_cache
 import ahocorasick
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
@@ -181,7 +182,9 @@ def decode_ids(tokens: DataFrame, model_file: str) -> DataFrame:
         for whole in batches:
             for at in range(0, whole.num_rows, 1024):
                 batch = whole.slice(at, 1024)
-                texts = [codec.decode(ids or ()) for ids in batch.column("ids").to_pylist()]
+                ids = batch.column("ids").flatten().to_numpy().tolist()
+                ends = np.cumsum([0, *pc.list_value_length(batch.column("ids")).fill_null(0).to_pylist()]).tolist()
+                texts = [codec.decode(ids[a:b]) for a, b in zip(ends[:-1], ends[1:])]
                 yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("ids"), pa.array(texts, type=pa.string())],
                                                  names=["doc_id", "ids", "decoded"])
 

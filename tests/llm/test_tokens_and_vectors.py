@@ -42,6 +42,8 @@ def test_piece_tables(make_docs, tokenizer_dir):
     path = os.path.join(tokenizer_dir, "piece_bpe_32k.model")
     rows = {r["doc_id"]: r for r in decode_ids(encode_texts(make_docs(HARD), path), path).collect()}
     assert [rows[i]["decoded"] for i in range(4)] == ["", "", " ", "  a  b "]
+    missing = encode_texts(make_docs(HARD), path).selectExpr("doc_id", "if(doc_id = 3, null, ids) as ids")
+    assert [r["decoded"] for r in sorted(decode_ids(missing, path).collect())][2:6] == [" ", "", "\n", " x"]
     assert encode_texts(make_docs(HARD).limit(0), path).count() == 0
 
 
