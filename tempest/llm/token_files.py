@@ -20,7 +20,7 @@ from tempest.llm.durable import fresh_folder
 from tempest.llm.range_coder import decode_blocks, encode_blocks
 
 RUN_IDS = 2_000_000
-REMEMBERED_WORDS = 300_000
+REMEMBERED_CHARACTERS = 8_000_000
 RUN = "part int, before long, doc_ids array<long>, lengths array<long>, blocks array<binary>"
 
 
@@ -32,17 +32,19 @@ class WordTokenizer:
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.known: dict[str, bytes] = {}
+        self.characters = 0
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as unsigned 32-bit integers."""
         words = [t.replace("\n", " ").split(" ") for t in texts]
-        if len(self.known) > REMEMBERED_WORDS:
-            self.known = {}
+        if self.characters > REMEMBERED_CHARACTERS:
+            self.known, self.characters = {}, 0
         known = self.known
-        new = list({w for own in words for w in own if w not in known})
+        new = list(set().union(*words).difference(known))
+        self.characters += sum(map(len, new))
         for word, coded in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
             known[word] = np.array(coded.ids, dtype="<u4").tobytes()
-        return [b"".join([known[w] for w in own]) for own in words]
+        return [b"".join(map(known.__getitem__, own)) for own in words]
 
 
 @lru_cache(maxsize=2)
