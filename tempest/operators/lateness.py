@@ -57,10 +57,11 @@ def disorder_audit(kept: DataFrame, delay_s: int, chunking: Chunking | None = No
 
 def min_by_window(classified: DataFrame) -> DataFrame:
     """Coldest accepted reading per sensor and window; the smaller seq wins a tie."""
-    coldest = F.min_by(F.struct("seq", "ts", "temperature"), F.struct("temperature", "seq"))
-    return (classified.filter(F.col("class") != LATE)
-            .groupBy(KEY, "window_end").agg(coldest.alias("c"))
-            .select(KEY, "window_end", F.col("c.seq"), F.col("c.ts"), F.col("c.temperature")))
+    first = (classified.filter(F.col("class") != LATE).groupBy(KEY, "window_end", "temperature")
+             .agg(F.min_by("ts", "seq").alias("ts"), F.min("seq").alias("seq")))
+    return (first.groupBy(KEY, "window_end")
+            .agg(F.min_by("seq", "temperature").alias("seq"), F.min_by("ts", "temperature").alias("ts"),
+                 F.min("temperature").alias("temperature")))
 
 
 def late_report(classified: DataFrame) -> DataFrame:

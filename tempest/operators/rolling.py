@@ -64,12 +64,17 @@ def shard_running_count(readings: DataFrame, shards: int = 4, chunking: Chunking
     return out.select("seq", "shard", F.col("count").cast("bigint"))
 
 
+def with_jumps(readings: DataFrame, threshold: float = 10.0, chunking: Chunking | None = None) -> DataFrame:
+    """Add ``prev_temp``, the sensor's previous temperature, and ``jump``, whether it differs by at least ``threshold``."""
+    out = running(readings, [KEY], [ORDER], {"prev_temp": ("prev", "temperature")}, chunking)
+    differs = F.abs(F.col("temperature") - F.col("prev_temp")) >= F.lit(threshold)
+    return out.withColumn("jump", F.coalesce(differs, F.lit(False)))
+
+
 def jump_alerts(readings: DataFrame, threshold: float = 10.0, chunking: Chunking | None = None) -> DataFrame:
     """Alert when consecutive readings of a sensor differ by at least ``threshold``."""
-    out = running(readings, [KEY], [ORDER], {"prev_temp": ("prev", "temperature")}, chunking)
-    return (out.filter(F.col("prev_temp").isNotNull()
-                       & (F.abs(F.col("temperature") - F.col("prev_temp")) >= F.lit(threshold)))
-            .select("seq", KEY, "prev_temp", F.col("temperature").alias("temp")))
+    return with_jumps(readings, threshold, chunking).filter("jump").select(
+        "seq", KEY, "prev_temp", F.col("temperature").alias("temp"))
 
 
 def retract_changelog(readings: DataFrame, chunking: Chunking | None = None) -> DataFrame:

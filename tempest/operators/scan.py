@@ -15,9 +15,10 @@ into contiguous chunks of the first order column instead:
    the small carry table moves; nothing is broadcast on an estimate.
 
 No task holds more than one chunk of one key. Only keys that alone exceed a
-chunk are cut; every other key is one chunk, so the carry table has one row
-per key plus one per chunk of each hot key. When no key exceeds a chunk, the
-plain per-key window is used, since no partition can then exceed the chunk size.
+chunk are cut, each by its own row count; every other key is one chunk, so the
+carry table has one row per key plus one per chunk of each hot key. When no key
+exceeds a chunk, the plain per-key window is used, since no partition can then
+exceed the chunk size.
 """
 
 from __future__ import annotations
@@ -27,12 +28,17 @@ from typing import Iterable
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 DEFAULT_ROWS_PER_CHUNK = 1_000_000
 CONF_ROWS_PER_CHUNK = "tempest.scan.rowsPerChunk"
-_CHUNK = "__chunk"
+CHUNK = "__chunk"
 _RN = "__rn"
 _CNT = "__cnt"
+_WIDTH = "__width"
+
+# Chunks a table is cut into at most; larger tables get larger chunks.
+MAX_CHUNKS = 100_000
 
 SUM_BEFORE = "sum_before"
 
@@ -44,27 +50,31 @@ CURRENT = Window.currentRow
 class Chunking:
     """How to cut an ordered column into contiguous chunks.
 
-    ``width`` is in units of ``column``; ``None`` means a single chunk. With
-    ``hot_keys``, only rows of those keys (values of column ``key``) are cut;
-    every other key keeps one chunk, so sparse keys add one carry row each.
+    ``width`` is in units of ``column`` and cuts every key alike. ``hot_keys``
+    holds a ``(key, width)`` pair for each value of column ``key`` to be cut, and
+    leaves every other key whole. With neither, there is a single chunk.
     """
 
     column: str
     width: int | None = None
     key: str | None = None
-    hot_keys: tuple | None = None
+    hot_keys: tuple = ()
 
     @property
     def single(self) -> bool:
-        return self.width is None
+        return self.width is None and not self.hot_keys
 
-    def bucket(self) -> Column:
+    def add_to(self, df: DataFrame) -> DataFrame:
+        """``df`` with the number of each row's chunk."""
         # Integer division truncates toward zero, which is monotone, so chunks
         # stay contiguous in the order of ``column``.
-        cut = F.expr(f"`{self.column}` div {int(self.width)}")
-        if self.hot_keys is None:
-            return cut
-        return F.when(F.col(self.key).isin(list(self.hot_keys)), cut).otherwise(F.lit(0).cast("bigint"))
+        if not self.hot_keys:
+            return df.withColumn(CHUNK, F.expr(f"`{self.column}` div {int(self.width)}"))
+        schema = T.StructType([df.schema[self.key], T.StructField(_WIDTH, T.LongType())])
+        widths = df.sparkSession.createDataFrame(list(self.hot_keys), schema)
+        cut = F.expr(f"`{self.column}` div {_WIDTH}")
+        return (df.join(F.broadcast(widths), self.key, "left")
+                .withColumn(CHUNK, F.when(F.col(_WIDTH).isNull(), F.lit(0).cast("bigint")).otherwise(cut)).drop(_WIDTH))
 
 
 def rows_per_chunk_setting(spark) -> int:
@@ -72,37 +82,34 @@ def rows_per_chunk_setting(spark) -> int:
 
 
 def plan_chunking(df: DataFrame, column: str, rows_per_chunk: int | None = None,
-                  min_chunks: int = 1, key: str | None = None, max_hot_keys: int = 100_000) -> Chunking:
-    """Choose a chunk width so that a chunk holds about ``rows_per_chunk`` rows.
+                  min_chunks: int = 1, key: str | None = None) -> Chunking:
+    """Choose chunk widths so that a chunk holds about ``rows_per_chunk`` rows.
 
     Runs one small aggregate (count, min, max of ``column``); pass the cheapest
     frame that bounds the data, typically the raw scan before deduplication.
     ``min_chunks`` asks for at least that many chunks - for a scan with no key,
     where a single chunk would be a single task.
 
-    With ``key``, a second aggregate finds the keys holding more than
-    ``rows_per_chunk`` rows; there are at most ``n / rows_per_chunk`` of them,
-    so the list is small by construction. Only those keys are cut; when there
-    is none, no key can overflow a task and the plain per-key window is used.
+    With ``key``, a second aggregate finds the keys holding more rows than a
+    chunk. A chunk holds at least 1 in ``MAX_CHUNKS`` of all rows, so there are
+    never more such keys than that, whatever the size of the data.
     """
     if rows_per_chunk is None:
         rows_per_chunk = rows_per_chunk_setting(df.sparkSession)
-    row = df.agg(F.count(F.col(column)).alias("n"), F.min(column).alias("lo"),
-                 F.max(column).alias("hi")).first()
-    n, lo, hi = row["n"], row["lo"], row["hi"]
-    chunks = max(-(-n // rows_per_chunk) if n else 1, min_chunks)
-    if not n or chunks <= 1:
-        return Chunking(column, None)
-    width = max(1, -(-(int(hi) - int(lo) + 1) // chunks))
+    size = [F.count(column).alias("n"), F.min(column).alias("lo"), F.max(column).alias("hi")]
+    whole = df.agg(*size).first()
+    rows_per_chunk = max(rows_per_chunk, -(-whole["n"] // MAX_CHUNKS))
+    if whole["n"] <= rows_per_chunk and min_chunks <= 1 or not whole["n"]:
+        return Chunking(column)
+
+    def width(row) -> int:
+        chunks = max(-(-row["n"] // rows_per_chunk), min_chunks)
+        return -(-(int(row["hi"]) - int(row["lo"]) + 1) // chunks)
+
     if key is None:
-        return Chunking(column, width)
-    hot = [r[0] for r in (df.groupBy(key).count().filter(F.col("count") > rows_per_chunk)
-                          .select(key).limit(max_hot_keys + 1).collect())]
-    if not hot:
-        return Chunking(column, None)
-    if len(hot) > max_hot_keys:
-        return Chunking(column, width)
-    return Chunking(column, width, key, tuple(sorted(hot)))
+        return Chunking(column, width(whole))
+    hot = df.filter(F.col(key).isNotNull()).groupBy(key).agg(*size).filter(F.col("n") > rows_per_chunk).collect()
+    return Chunking(column, None, key, tuple((row[key], width(row)) for row in hot))
 
 
 def _all_not_null(keys: list[str]) -> Column:
@@ -206,9 +213,9 @@ def _chunked(df: DataFrame, keys: list[str], order_cols: list[Column], specs: di
              chunking: Chunking, inclusive: bool, end: int) -> DataFrame:
     # Stating non-null keys and chunk up front gives both branches the same
     # filters, so the optimizer plans one shuffle for the two of them.
-    d = df.withColumn(_CHUNK, chunking.bucket())
-    d = d.filter(F.col(_CHUNK).isNotNull() & _all_not_null(keys))
-    wc = Window.partitionBy(*keys, _CHUNK).orderBy(*order_cols)
+    d = chunking.add_to(df)
+    d = d.filter(F.col(CHUNK).isNotNull() & _all_not_null(keys))
+    wc = Window.partitionBy(*keys, CHUNK).orderBy(*order_cols)
     upto = wc.rowsBetween(UNBOUNDED, CURRENT)
     fc = wc.rowsBetween(UNBOUNDED, end)
     cols = {_RN: F.row_number().over(wc),
@@ -230,25 +237,25 @@ def _chunked(df: DataFrame, keys: list[str], order_cols: list[Column], specs: di
     # Chunk totals from each chunk's last row: this branch reads the same
     # shuffle as the scan above, so the input is scanned and deduplicated once.
     totals = d.filter(F.col(_RN) == F.col(_CNT)).select(
-        *keys, _CHUNK, *[F.col(f"__i_{name}").alias(f"__t_{name}") for name in specs])
-    wk = Window.partitionBy(*keys).orderBy(_CHUNK)
+        *keys, CHUNK, *[F.col(f"__i_{name}").alias(f"__t_{name}") for name in specs])
+    wk = Window.partitionBy(*keys).orderBy(CHUNK)
     fk = wk.rowsBetween(UNBOUNDED, -1)
-    carry = totals.select(*keys, _CHUNK, *[
+    carry = totals.select(*keys, CHUNK, *[
         _carry_expr(_base(kind), F.col(f"__t_{name}"), wk, fk).alias(f"__c_{name}")
         for name, (kind, _) in specs.items()])
 
-    joined = d.join(carry.hint("merge"), on=[*keys, _CHUNK], how="inner")
+    joined = d.join(carry.hint("merge"), on=[*keys, CHUNK], how="inner")
     out = joined.withColumns({
         name: _combine(_base(kind), F.col(f"__w_{name}"), F.col(f"__c_{name}"), F.col(_RN))
         for name, (kind, _) in specs.items()})
-    drop = [_CHUNK, _RN, _CNT, *[f"__{p}_{n}" for n in specs for p in ("w", "i", "c")]]
+    drop = [CHUNK, _RN, _CNT, *[f"__{p}_{n}" for n in specs for p in ("w", "i", "c")]]
     return out.drop(*drop)
 
 
 def trailing(df: DataFrame, keys: list[str], order: list[Column | str], value: Column | str,
              preceding: int, chunking: Chunking | None = None,
-             sum_name: str = "trail_sum", count_name: str = "trail_cnt") -> DataFrame:
-    """Sum and count over each row and up to ``preceding`` rows before it, per key.
+             sum_name: str = "trail_sum", count_name: str = "trail_cnt", number_name: str = "trail_num") -> DataFrame:
+    """Sum and count over each row and up to ``preceding`` rows before it, per key, and the row's number in its key.
 
     The chunked form carries the last ``preceding`` values of earlier chunks
     (at most ``preceding`` per chunk) into the first rows of the next chunk.
@@ -257,41 +264,40 @@ def trailing(df: DataFrame, keys: list[str], order: list[Column | str], value: C
     v = F.col(value) if isinstance(value, str) else value
     k = int(preceding)
     if chunking is None or chunking.single:
-        frame = Window.partitionBy(*keys).orderBy(*order_cols).rowsBetween(-k, CURRENT)
-        return df.withColumns({sum_name: F.sum(v).over(frame),
-                               count_name: F.count(F.lit(1)).over(frame)})
+        w = Window.partitionBy(*keys).orderBy(*order_cols)
+        frame = w.rowsBetween(-k, CURRENT)
+        return df.withColumns({sum_name: F.sum(v).over(frame), count_name: F.count(F.lit(1)).over(frame),
+                               number_name: F.count(F.lit(1)).over(w.rowsBetween(UNBOUNDED, CURRENT))})
 
     if any(df.schema[key].nullable for key in keys):
-        unkeyed = trailing(df.filter(~_all_not_null(keys)), keys, order, value, preceding, None, sum_name, count_name)
-        return unkeyed.unionByName(_chunked_trailing(df, keys, order_cols, v, k, chunking, sum_name, count_name))
-    return _chunked_trailing(df, keys, order_cols, v, k, chunking, sum_name, count_name)
+        unkeyed = trailing(df.filter(~_all_not_null(keys)), keys, order, value, preceding, None, sum_name, count_name, number_name)
+        return unkeyed.unionByName(_chunked_trailing(df, keys, order_cols, v, k, chunking, sum_name, count_name, number_name))
+    return _chunked_trailing(df, keys, order_cols, v, k, chunking, sum_name, count_name, number_name)
 
 
 def _chunked_trailing(df: DataFrame, keys: list[str], order_cols: list[Column], v: Column, k: int,
-                      chunking: Chunking, sum_name: str, count_name: str) -> DataFrame:
-    d = df.withColumn(_CHUNK, chunking.bucket()).withColumn("__v", v)
-    d = d.filter(F.col(_CHUNK).isNotNull() & _all_not_null(keys))
-    wc = Window.partitionBy(*keys, _CHUNK).orderBy(*order_cols)
+                      chunking: Chunking, sum_name: str, count_name: str, number_name: str) -> DataFrame:
+    d = chunking.add_to(df).withColumn("__v", v)
+    d = d.filter(F.col(CHUNK).isNotNull() & _all_not_null(keys))
+    wc = Window.partitionBy(*keys, CHUNK).orderBy(*order_cols)
     d = d.withColumns({
         "__ws": F.sum("__v").over(wc.rowsBetween(-k, CURRENT)),
         "__wn": F.count(F.lit(1)).over(wc.rowsBetween(-k, CURRENT)),
         _RN: F.row_number().over(wc),
         "__cn": F.count(F.lit(1)).over(wc.rowsBetween(UNBOUNDED, Window.unboundedFollowing)),
     })
-    if k == 0:
-        return d.withColumns({sum_name: F.col("__ws"), count_name: F.col("__wn")}).drop(
-            _CHUNK, "__v", "__ws", "__wn", _RN, "__cn")
-    # The last k values of each chunk, in order.
-    tails = (d.filter(F.col(_RN) > F.col("__cn") - k)
-             .groupBy(*keys, _CHUNK)
-             .agg(F.sort_array(F.collect_list(F.struct(F.col(_RN), F.col("__v")))).alias("__tail")))
-    wk = Window.partitionBy(*keys).orderBy(_CHUNK).rowsBetween(-k, -1)
+    # The last k values of each chunk, in order, and its number of rows.
+    tails = (d.filter(F.col(_RN) > F.col("__cn") - max(k, 1))
+             .groupBy(*keys, CHUNK)
+             .agg(F.max("__cn").alias("__rows"), F.sort_array(F.collect_list(F.struct(F.col(_RN), F.col("__v")))).alias("__tail")))
+    earlier = Window.partitionBy(*keys).orderBy(CHUNK)
+    wk = earlier.rowsBetween(-max(k, 1), -1)
     carry = tails.select(
-        *keys, _CHUNK,
+        *keys, CHUNK, F.coalesce(F.sum("__rows").over(earlier.rowsBetween(UNBOUNDED, -1)), F.lit(0)).alias("__before"),
         F.flatten(F.collect_list(F.transform("__tail", lambda s: s["__v"])).over(wk)).alias("__all"))
-    carry = carry.select(*keys, _CHUNK, F.slice("__all", F.greatest(F.size("__all") - k + 1, F.lit(1)),
+    carry = carry.select(*keys, CHUNK, "__before", F.slice("__all", F.greatest(F.size("__all") - k + 1, F.lit(1)),
                                                  k).alias("__carry"))
-    joined = d.join(carry.hint("merge"), on=[*keys, _CHUNK], how="inner")
+    joined = d.join(carry.hint("merge"), on=[*keys, CHUNK], how="inner")
     # Row r of a chunk (1-based) with r <= k still needs k - r + 1 carried values.
     need = F.greatest(F.lit(k) - F.col(_RN) + 1, F.lit(0))
     take = F.least(need, F.coalesce(F.size("__carry"), F.lit(0)))
@@ -301,5 +307,6 @@ def _chunked_trailing(df: DataFrame, keys: list[str], order_cols: list[Column],
     out = joined.withColumns({
         sum_name: F.col("__ws") + add_sum,
         count_name: F.col("__wn") + F.size(picked),
+        number_name: F.col("__before") + F.col(_RN),
     })
-    return out.drop(_CHUNK, "__v", "__ws", "__wn", _RN, "__cn", "__carry")
+    return out.drop(CHUNK, "__v", "__ws", "__wn", _RN, "__cn", "__carry", "__before")

@@ -16,23 +16,16 @@ def event_day(ts: str = "ts"):
     return utc_day(ts)
 
 
-def daily_fleet_summary(kept: DataFrame, jumps: DataFrame, classified: DataFrame) -> DataFrame:
+def daily_fleet_summary(kept: DataFrame) -> DataFrame:
     """Per event-time day: readings, sensors, temperature range and mean, jump alerts and late readings.
 
-    ``jumps`` holds the jump alerts of kept readings with their ``ts``;
-    ``classified`` the lateness class of every kept reading. Each input is
-    reduced to one row per day before the join, so the join is tiny.
+    Each kept reading carries ``jump`` and its lateness ``class``.
     """
-    base = kept.groupBy(event_day().alias("day")).agg(
+    return kept.groupBy(event_day().alias("day")).agg(
         F.count(F.lit(1)).alias("readings"), F.countDistinct(KEY).alias("sensors"),
         F.min("temperature").alias("min_temp"), F.max("temperature").alias("max_temp"),
-        F.avg("temperature").alias("avg_temp"))
-    j = jumps.groupBy(event_day().alias("day")).agg(F.count(F.lit(1)).alias("jumps"))
-    late = (classified.filter(F.col("class") == LATE)
-            .groupBy(event_day().alias("day")).agg(F.count(F.lit(1)).alias("late")))
-    return (base.join(j, "day", "left").join(late, "day", "left")
-            .select("day", "readings", "sensors", "min_temp", "max_temp", "avg_temp",
-                    F.coalesce("jumps", F.lit(0)).alias("jumps"), F.coalesce("late", F.lit(0)).alias("late")))
+        F.avg("temperature").alias("avg_temp"), F.count_if("jump").alias("jumps"),
+        F.count_if(F.col("class") == LATE).alias("late"))
 
 
 def readings_per_minute(raw: DataFrame) -> DataFrame:
@@ -42,8 +35,7 @@ def readings_per_minute(raw: DataFrame) -> DataFrame:
     first aggregation collapses them per (minute, seq).
     """
     minute = F.window("arrival_ts", "1 minute").start.alias("minute_start")
-    per_seq = raw.groupBy(minute, "seq").agg(F.count(F.lit(1)).alias("copies"),
-                                             F.first(KEY).alias(KEY))
+    per_seq = raw.groupBy(minute, "seq", KEY).agg(F.count(F.lit(1)).alias("copies"))
     return per_seq.groupBy("minute_start").agg(
         F.count(F.lit(1)).alias("rows"), F.countDistinct(KEY).alias("sensors"),
         F.count(F.when(F.col("copies") > 1, 1)).alias("replays"))

@@ -11,11 +11,11 @@ from __future__ import annotations
 from typing import Callable
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tempest.operators.scan import Chunking, running, trailing
+from tempest.operators.scan import CHUNK, Chunking, trailing
 
 KEY = "sensor_id"
 
@@ -51,11 +51,9 @@ def tumble_apply(readings: DataFrame, time_col: str = "arrival_ts", size: int |
 
 def tumble_sum(readings: DataFrame, time_col: str = "arrival_ts", size: int | str = 15) -> DataFrame:
     """Temperature sum per window; seq and ts come from the window's first reading."""
-    first = F.min_by(F.struct("seq", "ts"), F.col("seq"))
     return (readings.groupBy(KEY, F.window(time_col, _seconds(size)).alias("w"))
-            .agg(first.alias("f"), F.sum("temperature").alias("temperature"))
-            .select(KEY, F.col("w.end").alias("window_end"), F.col("f.seq").alias("seq"),
-                    F.col("f.ts").alias("ts"), "temperature"))
+            .agg(F.min("seq").alias("seq"), F.min_by("ts", "seq").alias("ts"), F.sum("temperature").alias("temperature"))
+            .select(KEY, F.col("w.end").alias("window_end"), "seq", "ts", "temperature"))
 
 
 def mergeable_avg(readings: DataFrame, time_col: str = "arrival_ts", size: int | str = 15,
@@ -114,18 +112,30 @@ def session_count(kept: DataFrame, gap_s: int = 60, chunking: Chunking | None =
     """Sessions of each sensor's readings in event-time order, split where the gap exceeds ``gap_s``.
 
     Readings exactly one gap apart stay in one session. A session runs from its
-    first ts to its last ts plus the gap. Built as gap detection plus a running
-    count of session starts, both chunked scans over ``(ts, seq)``.
+    first ts to its last ts plus the gap. A sensor cut into chunks gets the sessions
+    of each chunk first. Of those only a chunk's first and last can continue in
+    another chunk, so these alone meet per sensor and are joined where no gap parts them.
     """
-    d = kept.select(KEY, "ts", "seq")
-    d = running(d, [KEY], ["ts", "seq"], {"__prev_ts": ("prev", "ts")}, chunking)
-    d = d.withColumn("__start", (F.col("__prev_ts").isNull()
-                                 | (F.col("ts") - F.col("__prev_ts") > gap_s)).cast("int"))
-    d = running(d, [KEY], ["ts", "seq"], {"__session": ("sum", "__start")}, chunking)
-    return (d.groupBy(KEY, "__session")
-            .agg(F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"), F.count(F.lit(1)).alias("cnt"))
-            .select(KEY, F.timestamp_seconds("first_ts").alias("session_start"),
-                    F.timestamp_seconds(F.col("last_ts") + gap_s).alias("session_end"), "cnt"))
+    d = kept.select(KEY, "ts", F.col("ts").alias("last_ts"), F.lit(1).alias("cnt"))
+    if chunking is None or chunking.single:
+        merged = _merge_sessions(d, [KEY], gap_s)
+    else:
+        parts = _merge_sessions(chunking.add_to(d), [KEY, CHUNK], gap_s)
+        in_chunk = Window.partitionBy(KEY, CHUNK)
+        edge = (F.col("ts") == F.min("ts").over(in_chunk)) | (F.col("ts") == F.max("ts").over(in_chunk))
+        parts = parts.withColumn("__inner", F.when(~edge, F.col(CHUNK)))
+        merged = _merge_sessions(parts, [KEY, "__inner"], gap_s)
+    return merged.select(KEY, F.timestamp_seconds("ts").alias("session_start"),
+                         F.timestamp_seconds(F.col("last_ts") + gap_s).alias("session_end"), "cnt")
+
+
+def _merge_sessions(parts: DataFrame, keys: list[str], gap_s: int) -> DataFrame:
+    """Join pieces ``(ts, last_ts, cnt)`` of the same ``keys`` that lie at most ``gap_s`` apart and don't overlap."""
+    w = Window.partitionBy(*keys).orderBy("ts", "last_ts")
+    d = parts.withColumn("__start", F.coalesce((F.col("ts") - F.lag("last_ts").over(w) > gap_s).cast("int"), F.lit(1)))
+    return (d.withColumn("__session", F.sum("__start").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+            .groupBy(*keys, "__session")
+            .agg(F.min("ts").alias("ts"), F.max("last_ts").alias("last_ts"), F.sum("cnt").alias("cnt")))
 
 
 def count_window_avg(readings: DataFrame, size: int = 10, slide: int = 2,
@@ -135,9 +145,8 @@ def count_window_avg(readings: DataFrame, size: int = 10, slide: int = 2,
     Partial windows fire: the first windows hold fewer than ``size`` rows.
     """
     d = readings.select(KEY, "seq", "temperature")
-    d = running(d, [KEY], ["seq"], {"__num": ("count", "seq")}, chunking)
     d = trailing(d, [KEY], ["seq"], "temperature", size - 1, chunking)
-    return (d.filter(F.col("__num") % slide == 0)
+    return (d.filter(F.col("trail_num") % slide == 0)
             .select(KEY, "seq", F.col("trail_cnt").cast("int").alias("n"),
                     (F.col("trail_sum") / F.col("trail_cnt")).alias("avg_temp")))
 

@@ -179,7 +179,7 @@ def table_select_where(spark: SparkSession, base_dir: str, sensor: str = "sensor
     return routing.select_sensor(clean(spark, base_dir, "sensor_id", "temperature"), sensor)
 
 
-SELECT_WHERE_SPARK_SQL = "SELECT seq, id, temperature FROM {view} WHERE id = '{sensor}'"
+SELECT_WHERE_SPARK_SQL = "SELECT seq, id, temperature FROM {view} WHERE id = :sensor"
 
 
 def sql_select_where(spark: SparkSession, base_dir: str, sensor: str = "sensor_6",
@@ -188,7 +188,7 @@ def sql_select_where(spark: SparkSession, base_dir: str, sensor: str = "sensor_6
     view_rows = clean(spark, base_dir, "sensor_id", "ts", "temperature").select(
         "seq", F.col("sensor_id").alias("id"), F.col("ts").alias("timestamp"), "temperature")
     view_rows.createOrReplaceTempView(view)
-    return spark.sql(SELECT_WHERE_SPARK_SQL.format(view=view, sensor=sensor.replace("'", "''")))
+    return spark.sql(SELECT_WHERE_SPARK_SQL.format(view=view), args={"sensor": sensor})
 
 
 def time_attributes(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -336,13 +336,10 @@ def event_time_followups(spark: SparkSession, base_dir: str, delay_s: int = 10,
 
 def sensor_alert_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Jump and rising alerts per sensor and day, to rank troublesome sensors."""
-    c = clean(spark, base_dir)
     ch = sensor_chunking(spark, base_dir)
-    jumps = rolling.jump_alerts(c, 10.0, ch)
-    kept_seq = c.filter(plausible_clock()).select("seq", "ts")
-    jumps = jumps.join(kept_seq, "seq")
-    rises = alerts.rising_alerts(c, 10, _clock_horizon(spark, base_dir), ch)
-    return summaries.alert_summary(jumps, rises)
+    readings = rolling.with_jumps(clean(spark, base_dir), 10.0, ch)
+    rises = alerts.rising_alerts(readings, 10, _clock_horizon(spark, base_dir), ch)
+    return summaries.alert_summary(readings.filter(F.col("jump") & plausible_clock()), rises)
 
 
 # -- windows -------------------------------------------------------------------
@@ -499,12 +496,9 @@ def stream_tumble_watermarked(spark: SparkSession, base_dir: str, size_s: int =
 
 def daily_fleet_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per event day: readings, sensors, temperature range and mean, jump alerts and late readings."""
-    k = kept(spark, base_dir, "sensor_id", "ts", "temperature")
-    jumps = rolling.jump_alerts(clean(spark, base_dir, "sensor_id", "temperature"), 10.0,
-                                sensor_chunking(spark, base_dir)).join(
-        k.select("seq", "ts"), "seq")
-    classified = lateness.classify(k, 15, 2, 60, seq_chunking(spark, base_dir))
-    return summaries.daily_fleet_summary(k, jumps, classified)
+    readings = rolling.with_jumps(clean(spark, base_dir), 10.0, sensor_chunking(spark, base_dir))
+    return summaries.daily_fleet_summary(
+        lateness.classify(readings.filter(plausible_clock()), 15, 2, 60, seq_chunking(spark, base_dir)))
 
 
 # -- Reference SQL (DuckDB, views named after the tables) --------------------------

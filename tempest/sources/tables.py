@@ -70,23 +70,19 @@ def table_path(base_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, base_dir: str, name: str, spread: bool = False) -> DataFrame:
     """Read one input table with its declared schema.
 
-    With ``spread``, a scan that yields fewer splits than the cluster has task
-    slots (a small table stored as one row group) is spread round-robin before
-    per-row work; a large table already has many splits and is left alone.
+    With ``spread``, a table read in a single split is spread over all task slots
+    before per-row work; any larger table keeps its splits.
     """
     df = spark.read.schema(SCHEMAS[name]).parquet(table_path(base_dir, name))
     return spread_small_input(df) if spread else df
 
 
 def spread_small_input(df: DataFrame) -> DataFrame:
-    """Round-robin ``df`` over all task slots when its scan has fewer splits than slots."""
-    try:
-        slots = df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without RDD access (e.g. Spark Connect) keep the scan as it is.
-        return df
-    return df.repartition(slots) if splits < slots else df
+    """Round-robin ``df`` over all task slots when its scan is one split.
+
+    A split holds at most ``spark.sql.files.maxPartitionBytes``, or one row group, so this never moves more.
+    """
+    return df.repartition(df.sparkSession.sparkContext.defaultParallelism) if df.rdd.getNumPartitions() == 1 else df
 
 
 def stream_table(spark: SparkSession, path: str, name: str,

@@ -75,7 +75,7 @@ def test_rising_alerts_model(spark, sequences, ch, gaps):
             last = v
         if deadline is not None and deadline <= horizon:
             want.add((sid, deadline))
-    out = alerts.rising_alerts(df, 10, horizon * 1_000_000, ch, runs_per_group=2).collect()
+    out = alerts.rising_alerts(df, 10, horizon * 1_000_000, ch).collect()
     assert {(r["sensor_id"], int(r["alert_ts"].timestamp())) for r in out} == want
 
 

@@ -5,7 +5,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from tempest.operators.scan import Chunking, running, trailing
+from tempest.operators.scan import Chunking, plan_chunking, running, trailing
 
 
 def _rows(n=300, keys=4, seed=7):
@@ -66,12 +66,24 @@ def test_trailing_matches_sequential(spark, width, k):
     rows = _rows(250)
     df = spark.createDataFrame(rows, "seq long, k string, v double")
     out = trailing(df, ["k"], ["seq"], "v", k, Chunking("seq", width))
-    got = {r["seq"]: (r["trail_sum"], r["trail_cnt"]) for r in out.collect()}
+    got = {r["seq"]: (r["trail_sum"], r["trail_cnt"], r["trail_num"]) for r in out.collect()}
     hist = {}
     for seq, key, v in sorted(rows):
         h = hist.setdefault(key, [])
         h.append(v)
         win = h[-(k + 1):]
-        s, c = got[seq]
+        s, c, number = got[seq]
+        assert number == len(h)
         assert c == len(win)
         assert s == pytest.approx(sum(win))
+
+
+def test_each_busy_key_is_cut_by_its_own_rows(spark):
+    rows = [(i, "busy") for i in range(1000)] + [(i, "calm") for i in range(0, 100_000, 2000)] + [(5, None)]
+    df = spark.createDataFrame(rows, "seq long, k string")
+    plan = plan_chunking(df, "seq", 100, key="k")
+    assert plan.hot_keys == (("busy", 100),)
+    got = {(r["k"], r["seq"]): r["n"] for r in running(df, ["k"], ["seq"], {"n": ("count", "seq")}, plan).collect()}
+    assert len(got) == len(rows)
+    assert all(got["busy", i] == i + 1 for i in range(1000))
+    assert got["calm", 98_000] == 50 and got[None, 5] == 1
