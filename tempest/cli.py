@@ -4,7 +4,7 @@
     python -m tempest.cli JOB --stream --input DIR --output DIR --checkpoint DIR [--continuous]
 
 ``--input`` is the folder holding the input tables (batch) or the folder new
-files land in (``--stream``, for the jobs in :mod:`tempest.streaming.jobs`). Jobs whose results have a
+files land in (``--stream``, for jobs that have a streaming form). Jobs whose results have a
 prescribed layout write it (headerless CSV, a single file, day partitions,
 readings plus quarantine); every other job writes its result table in
 ``--format``. No path, host or credential is built in.
@@ -16,13 +16,15 @@ import argparse
 import ast
 import json
 import os
+from functools import partial
 
-from tempest.plans import lines, readings, words
+from tempest.plans import lines, readings, sensor_days, words
 from tempest.session import build_session
 from tempest.sinks import files
-from tempest.sources.tables import read_table
+from tempest.sinks.transports import publish
+from tempest.sources.tables import SCHEMAS, read_table
 
-_MODULES = (readings, lines, words)
+_MODULES = (readings, lines, words, sensor_days)
 
 
 def _job(name: str):
@@ -60,15 +62,65 @@ def run(spark, job: str, input_dir: str, output: str, params: dict, fmt: str = "
     return {"output": output}
 
 
-def run_stream(spark, job: str, source: str, output: str, checkpoint: str, params: dict,
-               continuous: bool = False):
-    """Start streaming job ``job`` (``<job>_job`` in :mod:`tempest.streaming.jobs`)."""
+def _stream_jobs() -> dict:
+    """Streaming jobs by the name of the batch job whose result they keep up to date.
+
+    Each takes ``(spark, source, output, checkpoint, **parameters)``; ``source`` is the folder new files land in.
+    """
     from tempest.streaming import jobs
 
-    fn = getattr(jobs, f"{job}_job", None)
-    if fn is None:
-        raise SystemExit(f"unknown streaming job {job!r}")
-    return fn(spark, source, output, checkpoint, trigger_once=not continuous, **params)
+    def event_time_min_by(spark, source, output, checkpoint, **kw):
+        return jobs.event_time_min_by_job(spark, jobs.read_reading_stream(spark, source), output, checkpoint, **kw)
+
+    def ingest_kafka_readings(spark, source, output, checkpoint, **kw):
+        return jobs.ingest_frames_job(spark, jobs.read_frame_stream(spark, source), output, checkpoint, **kw)
+
+    def kafka_csv_relay(spark, source, output, checkpoint, servers=None, target="sink_test", **kw):
+        def publish_batch(batch, batch_id):
+            if servers:
+                publish(batch, servers, target)
+            else:
+                batch.write.mode("overwrite").parquet(os.path.join(output, f"batch={batch_id:012d}"))
+        return jobs.relay_job(spark, jobs.read_frame_stream(spark, source), checkpoint, publish_batch, **kw)
+
+    def stream_latest_upsert(spark, source, output, checkpoint, initial_table=None, **kw):
+        schema = SCHEMAS["sensor_temp"]
+        initial = spark.read.schema(schema).parquet(initial_table) if initial_table else spark.createDataFrame([], schema)
+        return jobs.latest_upsert_job(spark, source, output, initial, checkpoint, **kw)
+
+    return {
+        "count_window_avg": jobs.count_window_avg_job,
+        "dedup_replayed_readings": jobs.dedup_replayed_readings_job,
+        "event_time_followups": jobs.event_time_followups_job,
+        "event_time_min_by": event_time_min_by,
+        "group_count_avg": jobs.group_count_avg_job,
+        "ingest_kafka_readings": ingest_kafka_readings,
+        "jump_alerts": jobs.jump_alerts_job,
+        "kafka_csv_relay": kafka_csv_relay,
+        "keyed_process": jobs.keyed_process_job,
+        "keyed_running_count": jobs.keyed_running_count_job,
+        "mergeable_avg": partial(jobs.tumble_agg_job, how="avg"),
+        "resume_from_checkpoint": jobs.group_count_avg_job,
+        "retract_changelog": jobs.retract_changelog_job,
+        "rising_alerts": jobs.rising_alerts_job,
+        "shard_running_count": jobs.shard_running_count_job,
+        "side_output_low": jobs.side_output_job,
+        "stream_latest_upsert": stream_latest_upsert,
+        "stream_tumble_watermarked": jobs.tumble_watermarked_job,
+        "stream_word_count": jobs.stream_word_count_job,
+        "tumble_apply": partial(jobs.tumble_agg_job, how="apply"),
+        "tumble_count": jobs.tumble_count_job,
+        "tumble_sum": partial(jobs.tumble_agg_job, how="sum"),
+    }
+
+
+def run_stream(spark, job: str, source: str, output: str, checkpoint: str, params: dict,
+               continuous: bool = False):
+    """Start the streaming form of ``job``."""
+    stream_jobs = _stream_jobs()
+    if job not in stream_jobs:
+        raise SystemExit(f"no streaming form of {job!r}; there is one of {', '.join(stream_jobs)}")
+    return stream_jobs[job](spark, source, output, checkpoint, trigger_once=not continuous, **params)
 
 
 def main(argv: list[str] | None = None) -> None:

@@ -28,13 +28,20 @@ from tempest.streaming.folds import CountWindowAvg, JumpAlerts, RisingAlerts, Ru
 
 
 def read_reading_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = 1) -> DataFrame:
-    """Reading files (parquet, fixed schema) as a stream, oldest file first."""
+    """Reading files (parquet, fixed schema) as a stream, oldest file first.
+
+    A deduplicated stream holds several files for each stretch of arrivals, so all new ones are read together.
+    """
     reader = spark.readStream.schema(READINGS_SCHEMA)
-    if max_files_per_trigger:
+    if max_files_per_trigger and not _deduplicated(spark):
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(path)
 
 
+def _deduplicated(spark: SparkSession) -> bool:
+    return spark.conf.get(CONF_DEDUPLICATED, "false").lower() == "true"
+
+
 def read_text_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = 1) -> DataFrame:
     reader = spark.readStream.schema(TEXT_LINES_SCHEMA)
     if max_files_per_trigger:
@@ -51,24 +58,33 @@ def read_csv_line_stream(spark: SparkSession, path: str, max_files_per_trigger:
     return good_lines(parse_reading_lines(lines)).select("file_name", "id", "timestamp", "temperature")
 
 
-CONF_DEDUP_WITHIN = "tempest.stream.dedupWithin"
+CONF_DEDUPLICATED = "tempest.stream.deduplicated"
 CONF_TRIGGER_INTERVAL = "tempest.stream.triggerInterval"
 
 
-def clean_stream(readings: DataFrame, dedup_within: str | None = None) -> DataFrame:
+def clean_stream(readings: DataFrame) -> DataFrame:
     """Valid readings, each delivery once.
 
-    Without ``dedup_within`` (argument, or the session setting
-    ``tempest.stream.dedupWithin``) every seq ever seen is remembered: exact,
-    but the state grows with the stream. With a delay such as ``"3 days"``
-    copies are dropped within that much arrival time and the state stays bounded.
+    Every seq ever seen is remembered: exact, but the state grows with the stream. For a stream without end, run
+    :func:`dedup_replayed_readings_job` once, let the other jobs read its output, and set
+    ``tempest.stream.deduplicated`` to ``true`` for them, so that they keep no such state.
     """
-    if dedup_within is None:
-        dedup_within = readings.sparkSession.conf.get(CONF_DEDUP_WITHIN, None) or None
     valid = readings.filter(valid_reading())
-    if dedup_within:
-        return valid.withWatermark("arrival_ts", dedup_within).dropDuplicatesWithinWatermark(["seq"])
-    return valid.dropDuplicates(["seq"])
+    return valid if _deduplicated(readings.sparkSession) else valid.dropDuplicates(["seq"])
+
+
+def dedup_replayed_readings_job(spark, source, output, checkpoint, within: str = "3 days",
+                                trigger_once: bool = True) -> StreamingQuery:
+    """The clean reading table as a stream other jobs can follow, with bounded state.
+
+    A copy is dropped when it arrives at most ``within`` after its first delivery. The file sink keeps a log of
+    committed files, so readers see each row once even if a batch is replayed after a restart.
+    """
+    valid = read_reading_stream(spark, source).filter(valid_reading())
+    once = valid.withWatermark("arrival_ts", within).dropDuplicatesWithinWatermark(["seq"])
+    writer = once.writeStream.format("parquet").option("path", output).option("checkpointLocation", checkpoint)
+    interval = spark.conf.get(CONF_TRIGGER_INTERVAL, "10 seconds")
+    return (writer.trigger(availableNow=True) if trigger_once else writer.trigger(processingTime=interval)).start()
 
 
 def _batch_folder_writer(output: str, fmt: str = "parquet"):
@@ -370,9 +386,9 @@ def tumble_agg_job(spark, source, output, checkpoint, how: str = "sum", size_s:
     clean = clean_stream(read_reading_stream(spark, source)).withWatermark("arrival_ts", f"{delay_s} seconds")
     w = F.window("arrival_ts", f"{size_s} seconds").alias("w")
     if how == "sum":
-        agg = clean.groupBy("sensor_id", w).agg(F.min_by(F.struct("seq", "ts"), F.col("seq")).alias("f"),
+        agg = clean.groupBy("sensor_id", w).agg(F.min("seq").alias("seq"), F.min_by("ts", "seq").alias("ts"),
                                                 F.sum("temperature").alias("temperature"))
-        out = agg.select("sensor_id", F.col("w.end").alias("window_end"), "f.seq", "f.ts", "temperature")
+        out = agg.select("sensor_id", F.col("w.end").alias("window_end"), "seq", "ts", "temperature")
     elif how == "apply":
         agg = clean.groupBy("sensor_id", w).agg(F.count(F.lit(1)).alias("cnt"))
         out = agg.select("sensor_id", F.unix_millis(F.col("w.end")).alias("window_end_ms"), "cnt")

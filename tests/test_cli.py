@@ -3,7 +3,10 @@
 import glob
 import os
 
+import pytest
+
 from tempest import cli
+from tempest.operators.clean import clean_readings
 
 
 def test_batch_jobs_write_their_layouts(spark, data_dir, tmp_dir):
@@ -20,13 +23,33 @@ def test_batch_jobs_write_their_layouts(spark, data_dir, tmp_dir):
     assert spark.read.parquet(os.path.join(tmp_dir, "jumps")).count() > 0
 
 
-def test_stream_job_from_the_command_line(spark, data_dir, tmp_dir):
-    sf = os.path.join(data_dir, "sf0.001")
-    src = os.path.join(tmp_dir, "in")
-    os.makedirs(src)
-    spark.read.parquet(os.path.join(sf, "sensor_readings.parquet")).write.mode("overwrite").parquet(
-        os.path.join(src, "part"))
-    q = cli.run_stream(spark, "jump_alerts", os.path.join(src, "part"), os.path.join(tmp_dir, "out"),
-                       os.path.join(tmp_dir, "ckpt"), {"threshold": 10.0})
-    q.awaitTermination(300)
-    assert spark.read.parquet(os.path.join(tmp_dir, "out")).count() > 0
+TABLE_OF = {"stream_word_count": "text_lines", "ingest_kafka_readings": "sensor_messages", "kafka_csv_relay": "sensor_messages"}
+
+
+@pytest.mark.parametrize("job", sorted(cli._stream_jobs()))
+def test_every_streaming_job_starts_and_writes(spark, data_dir, tmp_dir, job):
+    source, output = os.path.join(tmp_dir, "in"), os.path.join(tmp_dir, "out")
+    table = os.path.join(data_dir, "sf0.001", f"{TABLE_OF.get(job, 'sensor_readings')}.parquet")
+    spark.read.parquet(table).limit(400).coalesce(1).write.parquet(source)
+    query = cli.run_stream(spark, job, source, output, os.path.join(tmp_dir, "ckpt"), {})
+    query.awaitTermination(300)
+    assert query.exception() is None
+    assert glob.glob(os.path.join(output, "**", "*.parquet"), recursive=True)
+
+
+def test_windows_follow_the_deduplicated_stream(spark, data_dir, tmp_dir):
+    raw = spark.read.parquet(os.path.join(data_dir, "sf0.001", "sensor_readings.parquet")).limit(500)
+    source, once, output = (os.path.join(tmp_dir, name) for name in ("in", "once", "out"))
+    raw.union(raw).coalesce(1).write.parquet(source)
+    cli.run_stream(spark, "dedup_replayed_readings", source, once, os.path.join(tmp_dir, "c1"), {}).awaitTermination(300)
+    assert spark.read.parquet(once).count() == clean_readings(raw).count()
+    spark.conf.set("tempest.stream.deduplicated", "true")
+    try:
+        for job in ("keyed_running_count", "tumble_count", "stream_tumble_watermarked", "rising_alerts", "keyed_process"):
+            query = cli.run_stream(spark, job, once, os.path.join(output, job), os.path.join(tmp_dir, job), {})
+            query.awaitTermination(300)
+            assert query.exception() is None
+    finally:
+        spark.conf.unset("tempest.stream.deduplicated")
+    counts = spark.read.parquet(os.path.join(output, "keyed_running_count"))
+    assert counts.count() == clean_readings(raw).count()

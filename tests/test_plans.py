@@ -64,3 +64,15 @@ def test_chunked_global_watermark_gathers_only_the_chunk_table(spark, sf, small_
     # the only single-partition step is the carry over per-chunk maxima
     singles = [line for line in plan.splitlines() if "SinglePartition" in line]
     assert len(singles) <= 1
+
+
+@pytest.mark.parametrize("query", [readings.gather_result, readings.latest_temp_hash, readings.tumble_sum,
+                                   readings.event_time_min_by, readings.keyed_map, readings.readings_per_minute])
+def test_grouped_jobs_aggregate_by_hash(spark, sf, query):
+    assert "SortAggregate" not in plan_of(query(spark, sf))
+
+
+@pytest.mark.parametrize("query", [readings.daily_fleet_summary, readings.rising_alerts])
+def test_reports_read_one_frame_without_python_or_joins(spark, sf, query):
+    plan = plan_of(query(spark, sf))
+    assert not any(node in plan for node in (*PYTHON_NODES, "Join"))

@@ -266,15 +266,18 @@ def test_shard_counts_continue_after_restart(spark, sf):
                                                                cols)
 
 
-def test_bounded_dedup_setting_keeps_results(spark, sf):
+def test_bounded_dedup_keeps_results_across_a_restart(spark, sf):
     base = tempfile.mkdtemp(prefix="stream-bounded-")
-    src, out, ckpt = (os.path.join(base, x) for x in ("in", "out", "ckpt"))
-    _split_into_files(os.path.join(sf, "sensor_readings.parquet"), src, 3, "seq")
-    spark.conf.set(jobs.CONF_DEDUP_WITHIN, "30 days")
-    try:
-        _run(jobs.keyed_running_count_job(spark, src, out, ckpt))
-    finally:
-        spark.conf.unset(jobs.CONF_DEDUP_WITHIN)
-    raw = spark.read.parquet(os.path.join(sf, "sensor_readings.parquet"))
+    src, once, out = (os.path.join(base, x) for x in ("in", "once", "out"))
+    readings_file = os.path.join(sf, "sensor_readings.parquet")
+    for first, last in ((0, 2), (2, 4)):
+        _split_into_files(readings_file, src, 4, "seq", first, last)
+        _run(jobs.dedup_replayed_readings_job(spark, src, once, os.path.join(base, "c1"), within="30 days"))
+        spark.conf.set(jobs.CONF_DEDUPLICATED, "true")
+        try:
+            _run(jobs.keyed_running_count_job(spark, once, out, os.path.join(base, "c2")))
+        finally:
+            spark.conf.unset(jobs.CONF_DEDUPLICATED)
     cols = ["seq", "sensor_id", "count"]
-    assert _rows(jobs.read_batches(spark, out), cols) == _rows(rolling.keyed_running_count(clean_readings(raw)), cols)
+    want = rolling.keyed_running_count(clean_readings(spark.read.parquet(readings_file)))
+    assert _rows(jobs.read_batches(spark, out), cols) == _rows(want, cols)
