@@ -1,6 +1,7 @@
 """Run a job from the command line: input folder, output folder and parameters as arguments.
 
     python -m tempest.cli JOB --input DIR --output DIR [--param name=value ...] [--format parquet]
+    python -m tempest.cli JOB --input DIR --target STORE.json
     python -m tempest.cli JOB --stream --input DIR --output DIR --checkpoint DIR [--continuous]
 
 ``--input`` is the folder holding the input tables (batch) or the folder new
@@ -20,8 +21,7 @@ from functools import partial
 
 from tempest.plans import lines, readings, sensor_days, words
 from tempest.session import build_session
-from tempest.sinks import files
-from tempest.sinks.transports import publish
+from tempest.sinks import files, transports
 from tempest.sources.tables import SCHEMAS, read_table
 
 _MODULES = (readings, lines, words, sensor_days)
@@ -62,6 +62,29 @@ def run(spark, job: str, input_dir: str, output: str, params: dict, fmt: str = "
     return {"output": output}
 
 
+def send(spark, job: str, input_dir: str, params: dict, target: dict) -> dict:
+    """Run ``job`` and write its rows to the external store it is meant for.
+
+    ``target`` holds ``name`` (of the hash, index, table or topic) and the settings of the store's client: ``host``
+    and ``port`` of a hash store, ``hosts`` of a document index, ``url``, ``user`` and ``password`` of a
+    database, ``servers`` of a message broker.
+    """
+    settings = dict(target)
+    name = settings.pop("name")
+    rows = _job(job)(spark, input_dir, **params)
+    if job == "latest_temp_hash":
+        transports.write_hash(rows, name, transports.redis_hash_client(**settings))
+    elif job == "reading_documents":
+        transports.write_documents(rows.drop("seq"), name, transports.elasticsearch_client(**settings))
+    elif job == "jdbc_upsert_latest_temp":
+        transports.upsert_jdbc(spark, rows, settings.pop("url"), name, "id", settings)
+    elif job in ("kafka_record_relay", "kafka_csv_relay"):
+        transports.publish(rows, settings["servers"], name)
+    else:
+        raise SystemExit(f"{job!r} has no external store; use --output")
+    return {"target": name}
+
+
 def _stream_jobs() -> dict:
     """Streaming jobs by the name of the batch job whose result they keep up to date.
 
@@ -78,7 +101,7 @@ def _stream_jobs() -> dict:
     def kafka_csv_relay(spark, source, output, checkpoint, servers=None, target="sink_test", **kw):
         def publish_batch(batch, batch_id):
             if servers:
-                publish(batch, servers, target)
+                transports.publish(batch, servers, target)
             else:
                 batch.write.mode("overwrite").parquet(os.path.join(output, f"batch={batch_id:012d}"))
         return jobs.relay_job(spark, jobs.read_frame_stream(spark, source), checkpoint, publish_batch, **kw)
@@ -89,7 +112,9 @@ def _stream_jobs() -> dict:
         return jobs.latest_upsert_job(spark, source, output, initial, checkpoint, **kw)
 
     return {
+        "append_stream": jobs.append_stream_job,
         "count_window_avg": jobs.count_window_avg_job,
+        "csv_table_group_count_avg": jobs.csv_table_group_count_avg_job,
         "dedup_replayed_readings": jobs.dedup_replayed_readings_job,
         "event_time_followups": jobs.event_time_followups_job,
         "event_time_min_by": event_time_min_by,
@@ -99,10 +124,15 @@ def _stream_jobs() -> dict:
         "kafka_csv_relay": kafka_csv_relay,
         "keyed_process": jobs.keyed_process_job,
         "keyed_running_count": jobs.keyed_running_count_job,
+        "keyed_running_sum": partial(jobs.running_temperature_job, how="sum"),
         "mergeable_avg": partial(jobs.tumble_agg_job, how="avg"),
         "resume_from_checkpoint": jobs.group_count_avg_job,
         "retract_changelog": jobs.retract_changelog_job,
         "rising_alerts": jobs.rising_alerts_job,
+        "rolling_max": jobs.running_temperature_job,
+        "rolling_max_by": jobs.rolling_max_by_job,
+        "rolling_reduce_max": partial(jobs.running_temperature_job, own_time=True),
+        "rolling_reduce_min": partial(jobs.running_temperature_job, how="min", own_time=True),
         "shard_running_count": jobs.shard_running_count_job,
         "side_output_low": jobs.side_output_job,
         "stream_latest_upsert": stream_latest_upsert,
@@ -127,7 +157,9 @@ def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("job")
     parser.add_argument("--input", required=True)
-    parser.add_argument("--output", required=True)
+    place = parser.add_mutually_exclusive_group(required=True)
+    place.add_argument("--output")
+    place.add_argument("--target", help="JSON file naming an external store and how to reach it")
     parser.add_argument("--param", action="append", default=[])
     parser.add_argument("--format", default="parquet")
     parser.add_argument("--master", default=None)
@@ -137,13 +169,18 @@ def main(argv: list[str] | None = None) -> None:
     args = parser.parse_args(argv)
     spark = build_session(args.master, f"tempest-{args.job}")
     if args.stream:
-        if not args.checkpoint:
-            raise SystemExit("--stream needs --checkpoint")
+        if not args.checkpoint or not args.output:
+            raise SystemExit("--stream needs --checkpoint and --output")
         query = run_stream(spark, args.job, args.input, args.output, args.checkpoint,
                            dict(_param(p) for p in args.param), args.continuous)
         query.awaitTermination()
         print(json.dumps({"output": args.output, "batches": query.lastProgress and query.lastProgress["batchId"]}))
         return
+    if args.target:
+        with open(args.target) as settings:
+            target = json.load(settings)
+        print(json.dumps(send(spark, args.job, args.input, dict(_param(p) for p in args.param), target)))
+        return
     report = run(spark, args.job, args.input, os.path.abspath(args.output) if "://" not in args.output
                  else args.output, dict(_param(p) for p in args.param), args.format)
     print(json.dumps(report))

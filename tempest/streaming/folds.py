@@ -88,6 +88,59 @@ class RunningCount(Fold):
         return out, (int(counts[-1]) if len(counts) else state[0],)
 
 
+@dataclass
+class HottestReading(Fold):
+    """The whole reading with the highest temperature so far; the earlier reading wins a tie."""
+
+    def __post_init__(self):
+        self.state_schema = "seen boolean, seq long, ts long, temperature double"
+        self.output_schema = "seq long, sensor_id string, max_seq long, max_ts long, max_temperature double"
+
+    def initial(self):
+        return (False, 0, 0, 0.0)
+
+    def step(self, key, rows, state):
+        seqs, times, temps = (rows[c].to_numpy() for c in ("seq", "ts", "temperature"))
+        if state[0]:
+            seqs, times, temps = (np.append(old, new) for old, new in zip(state[1:], (seqs, times, temps)))
+        highest = np.maximum.accumulate(temps)
+        rises = np.append(True, temps[1:] > highest[:-1])
+        best = np.maximum.accumulate(np.where(rises, np.arange(len(temps)), 0))
+        last, best = best[-1], best[-len(rows):]
+        out = pd.DataFrame({"seq": rows["seq"].to_numpy(), "sensor_id": key[0], "max_seq": seqs[best],
+                            "max_ts": times[best], "max_temperature": temps[best]})
+        return out, (True, int(seqs[last]), int(times[last]), float(temps[last]))
+
+
+@dataclass
+class RunningTemperature(Fold):
+    """A sensor's highest, lowest or summed temperature so far (``how``: ``max``, ``min`` or ``sum``).
+
+    ``ts`` is that of the sensor's first reading, or the reading's own if ``own_time``.
+    """
+
+    how: str = "max"
+    own_time: bool = False
+
+    def __post_init__(self):
+        value = "temperature_sum" if self.how == "sum" else "temperature"
+        self.state_schema = "seen boolean, ts long, temperature double"
+        self.output_schema = f"seq long, sensor_id string, ts long, {value} double"
+
+    def initial(self):
+        return (False, 0, 0.0)
+
+    def step(self, key, rows, state):
+        seen, first, value = state
+        temps, times = rows["temperature"].to_numpy(), rows["ts"].to_numpy()
+        first = first if seen else int(times[0])
+        fold = {"max": np.maximum, "min": np.minimum, "sum": np.add}[self.how]
+        values = fold.accumulate(np.append(value, temps) if seen else temps)[-len(rows):]
+        out = pd.DataFrame({"seq": rows["seq"].to_numpy(), "sensor_id": key[0], "ts": times if self.own_time else first,
+                            "value": values})
+        return out.set_axis([c.split()[0] for c in self.output_schema.split(", ")], axis=1), (True, first, float(values[-1]))
+
+
 @dataclass
 class JumpAlerts(Fold):
     """``(seq, sensor_id, prev_temp, temp)`` when consecutive readings differ by at least ``threshold``."""

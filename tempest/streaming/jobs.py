@@ -24,7 +24,9 @@ from tempest.operators.latest import upsert_current
 from tempest.operators.routing import above
 from tempest.sources.lines import good_lines, parse_reading_lines
 from tempest.sources.tables import READINGS_SCHEMA, TEXT_LINES_SCHEMA
-from tempest.streaming.folds import CountWindowAvg, JumpAlerts, RisingAlerts, RunningCount, RunningWordCount, run_fold
+from tempest.streaming.folds import (
+    CountWindowAvg, HottestReading, JumpAlerts, RisingAlerts, RunningCount, RunningTemperature, RunningWordCount, run_fold,
+)
 
 
 def read_reading_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = 1) -> DataFrame:
@@ -133,6 +135,25 @@ def shard_running_count_job(spark, source, output, checkpoint, shards: int = 4,
     return _start(run_fold(sharded, ["shard"], RunningCount("shard", "int")), output, checkpoint, **kw)
 
 
+def rolling_max_by_job(spark, source, output, checkpoint, **kw) -> StreamingQuery:
+    """Per reading, the sensor's hottest reading so far."""
+    return _start(run_fold(clean_stream(read_reading_stream(spark, source)), ["sensor_id"], HottestReading()),
+                  output, checkpoint, **kw)
+
+
+def running_temperature_job(spark, source, output, checkpoint, how: str = "max", own_time: bool = False,
+                            **kw) -> StreamingQuery:
+    """Per reading, the sensor's highest, lowest or summed temperature so far."""
+    fold = RunningTemperature(how, own_time)
+    return _start(run_fold(clean_stream(read_reading_stream(spark, source)), ["sensor_id"], fold), output, checkpoint, **kw)
+
+
+def append_stream_job(spark, source, output, checkpoint, sensor: str = "sensor_1", **kw) -> StreamingQuery:
+    """The readings of one sensor, only ever appended."""
+    clean = clean_stream(read_reading_stream(spark, source)).filter(F.col("sensor_id") == F.lit(sensor))
+    return _start(clean.select("seq", "sensor_id", "temperature"), output, checkpoint, **kw)
+
+
 def jump_alerts_job(spark, source, output, checkpoint, threshold: float = 10.0, **kw) -> StreamingQuery:
     clean = clean_stream(read_reading_stream(spark, source))
     return _start(run_fold(clean, ["sensor_id"], JumpAlerts(threshold)), output, checkpoint, **kw)
@@ -172,6 +193,17 @@ def group_count_avg_job(spark, source, output, checkpoint, **kw) -> StreamingQue
     return _start(agg, output, checkpoint, mode="update", **kw)
 
 
+def csv_table_group_count_avg_job(spark, source, output, checkpoint, **kw) -> StreamingQuery:
+    """Lines, numeric count and mean per id from text files of ``id,seconds,temperature`` lines, as an updating table.
+
+    The current table is each id's row from its latest batch (:func:`latest_rows` with ``key="id"``).
+    """
+    number = F.when(~F.isnan("temperature"), F.col("temperature"))
+    agg = read_csv_line_stream(spark, source).groupBy("id").agg(
+        F.count(F.lit(1)).alias("lines"), F.count(number).alias("cnt"), F.avg(number).alias("avg_temp"))
+    return _start(agg, output, checkpoint, mode="update", **kw)
+
+
 def tumble_count_job(spark, source, output, checkpoint, size_s: int = 15, delay_s: int = 0, **kw):
     """Rows per sensor and processing-time window, each window emitted once when the arrival clock passes it."""
     clean = clean_stream(read_reading_stream(spark, source)).withWatermark("arrival_ts", f"{delay_s} seconds")

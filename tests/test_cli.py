@@ -7,6 +7,8 @@ import pytest
 
 from tempest import cli
 from tempest.operators.clean import clean_readings
+from tempest.plans import readings
+from tests.test_sinks import FolderHash, FolderIndex, _read_hash
 
 
 def test_batch_jobs_write_their_layouts(spark, data_dir, tmp_dir):
@@ -30,13 +32,33 @@ TABLE_OF = {"stream_word_count": "text_lines", "ingest_kafka_readings": "sensor_
 def test_every_streaming_job_starts_and_writes(spark, data_dir, tmp_dir, job):
     source, output = os.path.join(tmp_dir, "in"), os.path.join(tmp_dir, "out")
     table = os.path.join(data_dir, "sf0.001", f"{TABLE_OF.get(job, 'sensor_readings')}.parquet")
-    spark.read.parquet(table).limit(400).coalesce(1).write.parquet(source)
+    if job == "csv_table_group_count_avg":
+        lines = os.path.join(data_dir, "sf0.001", "sensor_lines.parquet")
+        spark.read.parquet(lines).select("value").limit(400).coalesce(1).write.text(source)
+    else:
+        spark.read.parquet(table).limit(400).coalesce(1).write.parquet(source)
     query = cli.run_stream(spark, job, source, output, os.path.join(tmp_dir, "ckpt"), {})
     query.awaitTermination(300)
     assert query.exception() is None
     assert glob.glob(os.path.join(output, "**", "*.parquet"), recursive=True)
 
 
+def test_jobs_reach_their_external_stores(spark, data_dir, tmp_dir, monkeypatch):
+    sf = os.path.join(data_dir, "sf0.001")
+    hashes, documents = os.path.join(tmp_dir, "hashes"), os.path.join(tmp_dir, "documents")
+    os.makedirs(hashes)
+    os.makedirs(documents)
+    # Stand-ins for the stores' clients; the host names are made up for the test.
+    monkeypatch.setattr(cli.transports, "redis_hash_client", lambda host: lambda: FolderHash(hashes))
+    monkeypatch.setattr(cli.transports, "elasticsearch_client", lambda hosts: lambda: FolderIndex(documents))
+    cli.send(spark, "latest_temp_hash", sf, {}, {"name": "sensor_temp", "host": "store"})
+    assert _read_hash(hashes) == {r["field"]: r["value"] for r in readings.latest_temp_hash(spark, sf).collect()}
+    cli.send(spark, "reading_documents", sf, {}, {"name": "sensor", "hosts": ["store"]})
+    assert len(os.listdir(documents)) == readings.reading_documents(spark, sf).count()
+    with pytest.raises(SystemExit):
+        cli.send(spark, "jump_alerts", sf, {}, {"name": "sensor"})
+
+
 def test_windows_follow_the_deduplicated_stream(spark, data_dir, tmp_dir):
     raw = spark.read.parquet(os.path.join(data_dir, "sf0.001", "sensor_readings.parquet")).limit(500)
     source, once, output = (os.path.join(tmp_dir, name) for name in ("in", "once", "out"))

@@ -9,9 +9,12 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from tempest import cli
 from tempest.operators import rolling, windows
 from tempest.operators.clean import clean_readings
 from tempest.operators.words import running_word_count
+from tempest.plans import readings
+from tempest.plans.lines import csv_table_group_count_avg
 from tempest.streaming import jobs
 
 
@@ -54,6 +57,35 @@ def test_running_count_resumes_without_loss_or_repeat(spark, sf):
     assert got == want
 
 
+@pytest.mark.parametrize("job", ["rolling_max_by", "rolling_max", "rolling_reduce_max", "rolling_reduce_min",
+                                 "keyed_running_sum", "append_stream"])
+def test_running_temperatures_equal_their_batch_form_after_a_restart(spark, sf, job):
+    base = tempfile.mkdtemp(prefix="stream-running-")
+    src, out, ckpt = (os.path.join(base, x) for x in ("in", "out", "ckpt"))
+    for first, last in ((0, 1), (1, 3)):
+        _split_into_files(os.path.join(sf, "sensor_readings.parquet"), src, 3, "seq", first, last)
+        _run(cli.run_stream(spark, job, src, out, ckpt, {}))
+    want = getattr(readings, job)(spark, sf)
+    got, want = (sorted(tuple(r) for r in rows.select(*want.columns).collect()) for rows in (jobs.read_batches(spark, out), want))
+    assert len(got) == len(want) > 0
+    assert all(g[:-1] == w[:-1] and abs(g[-1] - w[-1]) < 1e-6 for g, w in zip(got, want))
+
+
+def test_text_lines_keep_a_count_and_mean_per_id(spark, sf):
+    base = tempfile.mkdtemp(prefix="stream-lines-")
+    src, out, ckpt = (os.path.join(base, x) for x in ("in", "out", "ckpt"))
+    lines = spark.read.parquet(os.path.join(sf, "sensor_lines.parquet")).select("value")
+    for part in lines.randomSplit([0.5, 0.5], seed=1):
+        part.coalesce(1).write.mode("append").text(src)
+        _run(jobs.csv_table_group_count_avg_job(spark, src, out, ckpt))
+    got = {r["id"]: r for r in jobs.latest_rows(spark, out, "id").collect()}
+    want = csv_table_group_count_avg(spark, sf).collect()
+    assert len(got) == len(want) > 0
+    for r in want:
+        assert (got[r["id"]]["lines"], got[r["id"]]["cnt"]) == (r["lines"], r["cnt"])
+        assert got[r["id"]]["avg_temp"] == pytest.approx(r["avg_temp"])
+
+
 def test_shard_counts_and_count_windows_and_jumps(spark, sf):
     base = tempfile.mkdtemp(prefix="stream-folds-")
     src = os.path.join(base, "in")
