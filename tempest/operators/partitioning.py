@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+import time
 from typing import Callable, Iterator
 
 import numpy as np
@@ -30,6 +32,17 @@ def gather(df: DataFrame) -> DataFrame:
     return df.repartition(1)
 
 
+class TaskTimer:
+    """Logs on the executor when a task starts on its rows and how long it took, to find slow tasks."""
+
+    def __init__(self, task: int):
+        self.task, self.start = task, time.monotonic()
+        logging.getLogger(__name__).info("task %d starts", task)
+
+    def close(self) -> None:
+        logging.getLogger(__name__).info("task %d took %.1f s", self.task, time.monotonic() - self.start)
+
+
 def partition_tagged_map(df: DataFrame, open_resource: Callable[[int], object] | None = None,
                          columns=("seq", "sensor_id")) -> DataFrame:
     """Each row's columns plus ``task``, the index of the task that handled it.

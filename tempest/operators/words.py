@@ -7,14 +7,16 @@ exact, so case and code points matter and nothing is normalised.
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tempest.functions.text import split_keep_leading
 from tempest.operators.scan import Chunking, running
 
+MERGE_GROUPS = 256
+
 
 def tokens(lines: DataFrame, id_col: str = "line_id", value_col: str = "value", sep: str = " ") -> DataFrame:
     """One row per token: line id, 0-based position and word."""
@@ -67,32 +69,22 @@ def frequent_words(lines: DataFrame, support: float = 0.003, sep: str = " ") ->
             .select("word", F.col("count").alias("est_count")))
 
 
-def _misra_gries(counters: int):
-    """Per task: a mergeable Misra-Gries summary of the words it sees, at most ``counters`` entries."""
-    def summarize(batches):
-        summary: dict[str, int] = {}
-        for batch in batches:
-            for word, n in batch["word"].value_counts(dropna=False).items():
-                summary[word] = summary.get(word, 0) + int(n)
-            if len(summary) > counters:
-                cut = sorted(summary.values(), reverse=True)[counters]
-                summary = {w: c - cut for w, c in summary.items() if c > cut}
-        yield pd.DataFrame({"word": list(summary), "count": np.array(list(summary.values()), dtype="int64")})
-    return summarize
-
-
 def heavy_hitters(lines: DataFrame, counters: int = 1000, support: float = 0.002, sep: str = " ") -> DataFrame:
-    """Frequent words with estimated counts, in memory bounded by ``counters`` per task.
-
-    Tokens are produced natively; each task folds them into a Misra-Gries
-    summary of at most ``counters`` words, and the summaries merge by summing.
-    An estimate undercounts by at most N / (counters + 1) over N tokens, so a
-    word holding ``support`` of the tokens or more is kept whenever ``support``
-    exceeds that error, and each task holds ``counters`` words whatever the
-    vocabulary.
+    """Frequent words with estimated counts, in one pass and in bounded memory whatever the vocabulary.
+
+    Each task folds its words into one of Spark's frequent-item sketches. These merge in ``MERGE_GROUPS`` groups
+    and then once more, so no task receives the sketches of all tasks. Over N tokens, an estimate is never too
+    low and at most N / (counters + 1) too high, so every word holding ``support`` of the tokens is kept.
     """
-    n = token_total(lines, sep=sep)
-    toks = lines.select(F.explode(split_keep_leading("value", sep)).alias("word"))
-    summaries = toks.mapInPandas(_misra_gries(counters), "word string, count long")
-    merged = summaries.groupBy("word").agg(F.sum("count").alias("est_count"))
-    return merged.filter(F.col("est_count") >= F.lit(support * n)).select("word", "est_count")
+    kept = 4 * counters
+    most = min(kept, math.ceil(2 / support))
+    words = lines.select(F.explode(split_keep_leading("value", sep)).alias("word"),
+                         F.pmod(F.spark_partition_id(), F.lit(MERGE_GROUPS)).alias("part"))
+    parts = words.groupBy("part").agg(F.expr(f"approx_top_k_accumulate(word, {kept})").alias("sketch"),
+                                      F.count(F.lit(1)).alias("n"))
+    # Grouped by a constant, an empty table gives no sketch instead of a broken one.
+    whole = parts.groupBy(F.lit("all").alias("part")).agg(F.expr(f"approx_top_k_combine(sketch, {kept})").alias("sketch"),
+                                                             F.sum("n").alias("n"))
+    top = whole.select("n", F.inline(F.expr(f"approx_top_k_estimate(sketch, {most})")))
+    return top.filter(F.col("count") >= F.col("n") * support).select(F.col("item").alias("word"),
+                                                                     F.col("count").alias("est_count"))

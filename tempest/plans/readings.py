@@ -240,9 +240,10 @@ def udtf_split(spark: SparkSession, base_dir: str, sep: str = "_") -> DataFrame:
                     utf16_length("word").alias("length"))
 
 
-def partition_tagged_map(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Each delivered row with the index of the task that processed it, opening one resource per task."""
-    return partitioning.partition_tagged_map(raw_readings(spark, base_dir))
+def partition_tagged_map(spark: SparkSession, base_dir: str, open_resource=partitioning.TaskTimer) -> DataFrame:
+    """Each delivered row with the index of the task that processed it, opening one resource per task (a timer
+    that logs, unless another is given)."""
+    return partitioning.partition_tagged_map(raw_readings(spark, base_dir), open_resource)
 
 
 def repartition_by_key(spark: SparkSession, base_dir: str, n: int | None = None) -> DataFrame:

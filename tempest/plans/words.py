@@ -30,7 +30,7 @@ def top_words(spark: SparkSession, base_dir: str, k: int = 20) -> DataFrame:
 
 
 def approx_top_words(spark: SparkSession, base_dir: str, counters: int = 1000, support: float = 0.002) -> DataFrame:
-    """Frequent words with estimated counts from bounded per-task summaries (``counters`` words each);
+    """Frequent words with estimated counts from sketches of bounded size, at most N / ``counters`` too high;
     :func:`tempest.operators.words.frequent_words` is the exact form."""
     return words.heavy_hitters(_text(spark, base_dir), counters, support)
 

@@ -106,5 +106,11 @@ def test_heavy_hitter_summaries_stay_within_their_error(spark, sf, counters):
     got = {r["word"]: r["est_count"] for r in heavy_hitters(read_table(spark, sf, "text_lines").repartition(4),
                                                             counters, support).collect()}
     bound = n / (counters + 1)
-    assert all(exact[w] - bound <= c <= exact[w] for w, c in got.items())
-    assert {w for w, c in exact.items() if c >= support * n + bound} <= got.keys()
+    assert len(exact) > 4 * counters
+    assert all(exact[w] <= c <= exact[w] + bound for w, c in got.items())
+    assert {w for w, c in exact.items() if c >= support * n} <= got.keys()
+
+
+def test_no_lines_have_no_frequent_words(spark):
+    from tempest.operators.words import heavy_hitters
+    assert heavy_hitters(spark.createDataFrame([], "line_id long, value string")).collect() == []

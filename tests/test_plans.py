@@ -29,7 +29,7 @@ def sf(data_dir):
     readings.group_count_avg, readings.jump_alerts, readings.tumble_count_avg, readings.allowed_lateness,
     readings.udf_hash, readings.udtf_split, readings.top2_distinct, readings.session_count,
     readings.count_window_avg, lines.ingest_sensor_file, lines.compacted_topic_latest, words.batch_word_count,
-    words.stream_word_count, readings.daily_fleet_summary,
+    words.stream_word_count, words.approx_top_words, readings.daily_fleet_summary,
 ])
 def test_native_jobs_have_no_python_nodes(spark, sf, query):
     plan = plan_of(query(spark, sf))
