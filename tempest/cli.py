@@ -19,12 +19,12 @@ import json
 import os
 from functools import partial
 
-from tempest.plans import lines, readings, sensor_days, words
+from tempest.plans import lines, live, readings, sensor_days, words
 from tempest.session import build_session
 from tempest.sinks import files, transports
 from tempest.sources.tables import SCHEMAS, read_table
 
-_MODULES = (readings, lines, words, sensor_days)
+_MODULES = (readings, lines, words, sensor_days, live)
 
 
 def _job(name: str):
@@ -90,7 +90,21 @@ def _stream_jobs() -> dict:
 
     Each takes ``(spark, source, output, checkpoint, **parameters)``; ``source`` is the folder new files land in.
     """
-    from tempest.streaming import jobs
+    from tempest.sinks import guarded
+    from tempest.streaming import jobs, serving, sessions
+    from tempest.streaming import live as live_jobs
+
+    def live_serving_stores(spark, source, output, checkpoint, current=None, hash=None, index=None, table=None, **kw):
+        """``hash``, ``index`` and ``table`` name external stores as ``--target`` does; ``current`` is the folder of the current values."""
+        stores = []
+        if hash:
+            stores.append(guarded.hash_store(hash.pop("name"), guarded.redis_newer_client(**hash)))
+        if index:
+            stores.append(guarded.index_store(index.pop("name"), transports.elasticsearch_client(**index)))
+        if table:
+            stores.append(guarded.table_store(spark, table.pop("url"), table.pop("name"), **table))
+        known = spark.read.schema(SCHEMAS["sensor_temp"]).parquet(current) if current else None
+        return serving.serving_stores_job(spark, source, output, checkpoint, known, tuple(stores), **kw)
 
     def event_time_min_by(spark, source, output, checkpoint, **kw):
         return jobs.event_time_min_by_job(spark, jobs.read_reading_stream(spark, source), output, checkpoint, **kw)
@@ -125,7 +139,14 @@ def _stream_jobs() -> dict:
         "keyed_process": jobs.keyed_process_job,
         "keyed_running_count": jobs.keyed_running_count_job,
         "keyed_running_sum": partial(jobs.running_temperature_job, how="sum"),
+        "late_side_output_stream": live_jobs.late_readings_job,
+        "line_stream_running_stats": live_jobs.line_stats_job,
+        "live_activity_sessions": sessions.activity_sessions_job,
+        "live_day_histories": live_jobs.day_histories_job,
+        "live_moving_average": live_jobs.moving_average_job,
+        "live_serving_stores": live_serving_stores,
         "mergeable_avg": partial(jobs.tumble_agg_job, how="avg"),
+        "rescale_shard_counts": live_jobs.shard_counts_job,
         "resume_from_checkpoint": jobs.group_count_avg_job,
         "retract_changelog": jobs.retract_changelog_job,
         "rising_alerts": jobs.rising_alerts_job,
@@ -133,11 +154,13 @@ def _stream_jobs() -> dict:
         "rolling_max_by": jobs.rolling_max_by_job,
         "rolling_reduce_max": partial(jobs.running_temperature_job, own_time=True),
         "rolling_reduce_min": partial(jobs.running_temperature_job, how="min", own_time=True),
+        "sensor_online_status": live_jobs.online_status_job,
         "shard_running_count": jobs.shard_running_count_job,
         "side_output_low": jobs.side_output_job,
         "stream_latest_upsert": stream_latest_upsert,
         "stream_tumble_watermarked": jobs.tumble_watermarked_job,
         "stream_word_count": jobs.stream_word_count_job,
+        "top2_changelog": live_jobs.top_two_job,
         "tumble_apply": partial(jobs.tumble_agg_job, how="apply"),
         "tumble_count": jobs.tumble_count_job,
         "tumble_sum": partial(jobs.tumble_agg_job, how="sum"),

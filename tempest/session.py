@@ -83,3 +83,10 @@ def ensure_checkpoint_dir(spark: SparkSession, default_dir: str) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder below the checkpoint root for one run of one job."""
     return os.path.join(checkpoint_root(spark), f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def run_folder(spark: SparkSession, name: str) -> str:
+    """A fresh folder for one run below the shared checkpoint folder; where none is set, below the warehouse."""
+    warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+    ensure_checkpoint_dir(spark, f"{warehouse}/_checkpoints")
+    return scratch_path(spark, name)

@@ -25,7 +25,8 @@ def test_batch_jobs_write_their_layouts(spark, data_dir, tmp_dir):
     assert spark.read.parquet(os.path.join(tmp_dir, "jumps")).count() > 0
 
 
-TABLE_OF = {"stream_word_count": "text_lines", "ingest_kafka_readings": "sensor_messages", "kafka_csv_relay": "sensor_messages"}
+TABLE_OF = {"stream_word_count": "text_lines", "ingest_kafka_readings": "sensor_messages", "kafka_csv_relay": "sensor_messages",
+            "line_stream_running_stats": "sensor_lines"}
 
 
 @pytest.mark.parametrize("job", sorted(cli._stream_jobs()))
