@@ -44,7 +44,12 @@ class PartVisitor:
         getattr(self, f"visit_{part['kind'] or 'text'}", self.visit_unknown)(part)
 
     def visit_text(self, part: dict) -> None:
-        self.pieces.append(escape(part["text"] or ""))
+        text = escape(part["text"] or "")
+        # A mark may be split between two parts; it is escaped like one within a part.
+        if text.startswith("|") and self.pieces and self.pieces[-1].endswith("<"):
+            text = "\\" + text
+        if text:
+            self.pieces.append(text)
 
     def visit_attachment(self, part: dict) -> None:
         kind = part["kind"]

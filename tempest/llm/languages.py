@@ -226,15 +226,18 @@ def label_languages(docs: DataFrame, model: LanguageModel, penalty: float = SWIT
         "doc_id long, lang_pred string, score double, spans array<struct<lang:string,begin:bigint,end:bigint>>")
 
 
-def keep_known_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """``docs`` without the rows whose text is in no language: null, empty or without letters. Columns stay as they are."""
-    if not model.languages:
+def keep_known_languages(docs: DataFrame, model: LanguageModel, wanted: list[str] | None = None, least: float = 0.3) -> DataFrame:
+    """``docs`` whose main language is one of ``wanted`` (all that the model knows, if None) and has at least the share ``least`` of
+    the text's letters. A text that is null, empty or without letters has no language and goes. Columns stay as they are."""
+    languages = set(model.languages if wanted is None else wanted) & set(model.languages)
+    if not languages:
         return docs.limit(0)
     label = _label(model, SWITCH_PENALTY, False)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            known = [name != "und" for part in label([batch]) for name in part.column("lang_pred").to_pylist()]
+            known = [name in languages and score >= least for part in label([batch])
+                     for name, score in zip(part.column("lang_pred").to_pylist(), part.column("score").to_pylist())]
             yield batch.filter(pa.array(known, type=pa.bool_()))
 
     return docs.mapInArrow(run, docs.schema)

@@ -57,7 +57,7 @@ def _best_of_block(k: int):
     def run(queries: pd.DataFrame, rows: pd.DataFrame) -> pd.DataFrame:
         if not len(queries) or not len(rows):
             return pd.DataFrame({"query_id": [], "vec_id": [], "score": []}).astype("int64")
-        rows = rows.sort_values("vec_id", ascending=False)
+        rows = rows.sort_values("vec_id")
         ids = rows["vec_id"].to_numpy()
         data = np.array(rows["vector"].tolist(), dtype=np.float64)
         parts = []
@@ -67,12 +67,16 @@ def _best_of_block(k: int):
             vectors = np.array(asked["asked"].tolist(), dtype=np.float64)
             exact = np.abs(vectors).sum(axis=1).max() * np.abs(data).max() < 2**53
             scores = (vectors @ data.T if exact else vectors.astype(np.int64) @ data.astype(np.int64).T).astype(np.int64)
-            ranked = scores * len(ids) + np.arange(len(ids))
-            ranked[own[:, None] == ids[None, :]] = np.iinfo(np.int64).min + 1
-            top = np.argpartition(-ranked, min(k, len(ids)) - 1, axis=1)[:, :k] if len(ids) > k else np.tile(np.arange(len(ids)), (len(own), 1))
-            query = np.repeat(own, top.shape[1])
-            part = pd.DataFrame({"query_id": query, "vec_id": ids[top].ravel(), "score": np.take_along_axis(scores, top, axis=1).ravel()})
-            parts.append(part[part["query_id"] != part["vec_id"]])
+            itself = own[:, None] == ids[None, :]
+            scores[itself] = np.iinfo(np.int64).min
+            # All rows that reach the k-th score, then the first k of each query by score and id.
+            least = np.partition(scores, -k, axis=1)[:, -k] if len(ids) > k else np.full(len(own), np.iinfo(np.int64).min)
+            query, row = np.nonzero((scores >= least[:, None]) & ~itself)
+            order = np.lexsort((row, -scores[query, row], query))
+            query, row = query[order], row[order]
+            best = np.arange(len(query)) - np.searchsorted(query, query) < k
+            query, row = query[best], row[best]
+            parts.append(pd.DataFrame({"query_id": own[query], "vec_id": ids[row], "score": scores[query, row]}))
         return pd.concat(parts)
     return run
 

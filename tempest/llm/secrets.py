@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 
 PLACEHOLDER = "[secret]"
 MOST_STRINGS = 64
+SPANS_AT_ONCE = 256
+SPANS = "array<struct<begin:int,rank:int,end:int,kind:string>>"
 
 
 @dataclass(frozen=True)
@@ -40,7 +42,9 @@ KNOWN_FORMATS = (
     Rule("slack", r"xox[abprs]-[A-Za-z0-9-]{10,}"),
     Rule("google", r"AIza[A-Za-z0-9_-]{35}"),
     Rule("jwt", r"eyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}"),
-    Rule("private_key", r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----"),
+    # The whole key up to its end line; of a key cut short, the lines that follow its begin line.
+    Rule("private_key", r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----(?:[^-]*(?:-[^-]+){0,20}-----END [A-Z ]{0,20}PRIVATE KEY-----"
+                        r"|(?:\s+[A-Za-z0-9+/=]{40,}){0,200})"),
 )
 ALL_RULES = BASE_RULES + KNOWN_FORMATS
 
@@ -116,18 +120,18 @@ def postings(docs: DataFrame, pieces: list[str]) -> DataFrame:
     return low.select("doc_id", held.alias("held")).select("doc_id", F.explode_outer("held").alias("piece")).where("piece is not null")
 
 
-def candidates(docs: DataFrame, rules: tuple[Rule, ...]) -> DataFrame:
-    """``doc_id`` with ``kinds``, the rules whose postings all name the document."""
+def candidates(docs: DataFrame, rules: tuple[Rule, ...], name: str = "kinds") -> DataFrame:
+    """``doc_id`` with ``name``, the kinds of the rules whose postings all name the document."""
     spark = docs.sparkSession
     asked = [(rule.kind, f"{rule.kind}{i}", piece, len(pieces)) for rule in rules
              for i, pieces in enumerate(sorted(map(sorted, required_pieces(rule.pattern)))) for piece in pieces]
     if not asked:
-        return docs.select("doc_id", F.array().cast("array<string>").alias("kinds")).limit(0)
+        return docs.select("doc_id", F.array().cast("array<string>").alias(name)).limit(0)
     sets = spark.createDataFrame(asked, "kind string, alternative string, piece string, pieces int")
     index = postings(docs, sorted({piece for _, _, piece, _ in asked}))
     return (index.join(F.broadcast(sets), "piece").groupBy("doc_id", "kind", "alternative", "pieces")
             .agg(F.count("*").alias("n")).where("n >= pieces")
-            .groupBy("doc_id").agg(F.collect_set("kind").alias("kinds")))
+            .groupBy("doc_id").agg(F.collect_set("kind").alias(name)))
 
 
 def _matches(text: Column, rule: Rule) -> tuple[Column, Column, Column]:
@@ -138,10 +142,18 @@ def _matches(text: Column, rule: Rule) -> tuple[Column, Column, Column]:
     return gaps, found, F.transform(value, lambda v: F.char_length(v) >= rule.least)
 
 
+def _once(value: Column, use) -> Column:
+    """``use(value)`` with ``value`` computed a single time, however often it is used."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
 def _spans(text: Column, rule: Rule, rank: int) -> Column:
-    """``rule``'s spans in code points, from the lengths of the gaps and matches before each."""
+    """``rule``'s spans in code points, from the lengths of the gaps and matches before each.
+
+    Adding a span to a list copies the list. So the matches are taken in short runs, each with positions of its own, and
+    the runs are moved to their places afterwards."""
     gaps, found, enough = _matches(text, rule)
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<begin:int,rank:int,end:int,kind:string>>").alias("spans"))
+    start = F.struct(F.lit(0).alias("at"), F.array().cast(SPANS).alias("spans"))
 
     def step(state: Column, part: Column) -> Column:
         begin = state["at"] + part["gap"]
@@ -153,14 +165,27 @@ def _spans(text: Column, rule: Rule, rank: int) -> Column:
     parts = F.transform(F.arrays_zip(gaps.alias("g"), found.alias("f"), enough.alias("e")),
                         lambda x: F.struct(F.char_length(x["g"]).alias("gap"), F.coalesce(F.char_length(x["f"]), F.lit(0)).alias("size"),
                                            F.coalesce(x["e"], F.lit(False)).alias("enough")))
-    return F.aggregate(parts, start, step, lambda s: s["spans"])
+    def runs(parts: Column) -> Column:
+        first = F.sequence(F.lit(1), F.size(parts), F.lit(SPANS_AT_ONCE))
+        return F.transform(first, lambda i: F.aggregate(F.slice(parts, i, F.lit(SPANS_AT_ONCE)), start, step))
+
+    def moved(runs: Column) -> Column:
+        begins = F.aggregate(runs, F.array(F.lit(0)), lambda at, run: F.concat(at, F.array(F.element_at(at, -1) + run["at"])))
+        return F.flatten(F.transform(F.arrays_zip(runs.alias("run"), begins.alias("at")), lambda x: F.transform(
+            F.coalesce(x["run"]["spans"], F.array().cast(SPANS)), lambda s: F.struct(
+                (s["begin"] + x["at"]).alias("begin"), s["rank"].alias("rank"), (s["end"] + x["at"]).alias("end"), s["kind"].alias("kind")))))
+
+    return _once(_once(parts, runs), moved)
 
 
 def _with_candidates(docs: DataFrame, rules: tuple[Rule, ...]) -> tuple[DataFrame, dict[str, Column]]:
     """``docs`` with a condition per rule that says whether its texts are to be checked."""
     indexed = tuple(r for r in rules if frozenset() not in required_pieces(r.pattern))
-    found = candidates(docs, indexed)
-    checks = {r.kind: F.coalesce(F.array_contains("kinds", r.kind), F.lit(False)) if r in indexed else F.lit(True) for r in rules}
+    name = "kinds"
+    while name.lower() in (c.lower() for c in docs.columns):
+        name += "_"
+    found = candidates(docs, indexed, name)
+    checks = {r.kind: F.coalesce(F.array_contains(name, r.kind), F.lit(False)) if r in indexed else F.lit(True) for r in rules}
     return docs.join(found, "doc_id", "left"), checks
 
 
@@ -172,16 +197,18 @@ def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = ALL_RULES) -> DataFr
     repeat; other columns are ignored. Needs a ``doc_id`` that isn't null.
     """
     texts, checks = _with_candidates(docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")), rules)
-    empty = F.array().cast("array<struct<begin:int,rank:int,end:int,kind:string>>")
+    empty = F.array().cast(SPANS)
     found = [F.when(checks[r.kind] & F.rlike("text", F.lit(r.pattern)), _spans(F.col("text"), r, i)).otherwise(empty)
              for i, r in enumerate(rules)]
     return texts.select("doc_id", F.array_sort(F.flatten(F.array(*found))).alias("secrets"))
 
 
 def redact_secrets(docs: DataFrame, rules: tuple[Rule, ...] = ALL_RULES) -> DataFrame:
-    """``docs`` with every secret in ``text`` replaced by a placeholder; all other columns and clean texts stay."""
+    """``docs`` with every secret in ``text`` replaced by a placeholder; all other columns and clean texts stay.
+
+    The last rules come first: their formats are longer, and a part replaced before would hide the rest."""
     texts, checks = _with_candidates(docs, rules)
-    for rule in rules:
+    for rule in reversed(rules):
         gaps, found, enough = _matches(F.col("text"), rule)
         kept = F.transform(F.arrays_zip(gaps.alias("g"), found.alias("f"), enough.alias("e")),
                            lambda x: F.concat(x["g"], F.when(x["e"], PLACEHOLDER).otherwise(F.coalesce(x["f"], F.lit("")))))

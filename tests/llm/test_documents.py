@@ -2,6 +2,7 @@
 
 import random
 import re
+import time
 
 import numpy as np
 from tempest.llm.components import components
@@ -84,6 +85,8 @@ def test_languages_on_held_out_words_and_odd_texts(make_docs):
     assert all(0 <= x["score"] <= 1 for x in got.values())
     kept = keep_known_languages(make_docs(texts), model)
     assert kept.columns == make_docs(texts).columns and kept.count() == len(texts) - 4
+    assert sorted(r["doc_id"] for r in keep_known_languages(make_docs(texts), model, ["bb"], 0.6).collect()) == [1, 3]
+    assert keep_known_languages(make_docs(texts), model, ["unknown"]).count() == 0
     nothing = fit_languages(make_docs(["x"]))
     assert label_languages(make_docs(["x"]), nothing).first()["lang_pred"] == "und"
 
@@ -129,6 +132,28 @@ def test_secrets_match_a_plain_scan(make_docs):
     assert all(untouched[i] == t for i, t in enumerate(texts) if t is None or len(t) < 20)
 
 
+def test_whole_private_keys_go(spark):
+    # Keys made up for the test.
+    body = "\n".join(["QUJD" * 16] * 12)
+    begin, end = "-----BEGIN RSA PRIVATE KEY-----", "-----END RSA PRIVATE KEY-----"
+    texts = [f"a {begin}\n{body}\n{end} b", f"a {begin}\nProc-Type: 4,ENCRYPTED\n\n{body}\n{end}\nb {begin}\n{body}\n{end}",
+             f"a {begin}\n{body}\nwords go on", f"{begin} named only"]
+    docs = spark.createDataFrame([(i, t, "own") for i, t in enumerate(texts)], "doc_id long, text string, kinds string")
+    clean = {r["doc_id"]: (r["text"], r["kinds"]) for r in redact_secrets(docs).collect()}
+    assert clean == {0: ("a [secret] b", "own"), 1: ("a [secret]\nb [secret]", "own"), 2: ("a [secret]\nwords go on", "own"), 3: ("[secret] named only", "own")}
+
+
+def test_cost_follows_the_number_of_matches(make_docs):
+    taken = []
+    for n in (10_000, 10_000, 100_000):
+        docs = make_docs(["token=abcdefgh1 é " * n])
+        begin = time.perf_counter()
+        spans = find_secrets(docs).first()["secrets"]
+        taken.append(time.perf_counter() - begin)
+        assert len(spans) == n and (spans[-1]["begin"], spans[-1]["end"]) == (18 * (n - 1), 18 * (n - 1) + 15)
+    assert taken[2] < 12 * taken[1] + 1
+
+
 def test_required_pieces_hold_for_every_match():
     assert required_pieces("AKIA[A-Z0-9]{12,}") == {frozenset({"aki", "kia"})}
     assert required_pieces("[0-9a-f]{32,}") == {frozenset()}
