@@ -20,13 +20,14 @@ from tempest.llm.secrets import redact_secrets
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Rejects documents whose text is in no language."""
+    """Rejects documents without a main language: no letters, or no language that holds three in ten of them."""
     return keep_known_languages(docs, fit_languages(docs))
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps one document of each group of near-duplicates."""
-    return docs.join(near_duplicates(docs).where("not kept").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    """Keeps one document of each group of near-duplicates, and each row once."""
+    others = near_duplicates(docs).where("not kept").select("doc_id")
+    return docs.join(others, "doc_id", "left_anti").select(*docs.columns).dropDuplicates()
 
 
 def without_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
