@@ -19,12 +19,12 @@ import json
 import os
 from functools import partial
 
-from tempest.plans import lines, live, readings, sensor_days, words
+from tempest.plans import history, lines, live, readings, sensor_days, words
 from tempest.session import build_session
 from tempest.sinks import files, transports
 from tempest.sources.tables import SCHEMAS, read_table
 
-_MODULES = (readings, lines, words, sensor_days, live)
+_MODULES = (readings, lines, words, sensor_days, live, history)
 
 
 def _job(name: str):
@@ -50,7 +50,14 @@ def run(spark, job: str, input_dir: str, output: str, params: dict, fmt: str = "
         return files.ingest_line_files(read_table(spark, input_dir, "sensor_lines"), output)
     if job == "dedup_replayed_readings":
         return files.write_dedup_tables(read_table(spark, input_dir, "sensor_readings"), output)
+    if job == "backfill_corrections":
+        history.write_corrected_hours(spark, input_dir, output)
+        return {"hours": os.path.join(output, "hours")}
     result = _job(job)(spark, input_dir, **params)
+    if job == "unified_reading_history":
+        result.write.mode("overwrite").format(fmt).save(os.path.join(output, "readings"))
+        history.quarantined_values(spark, input_dir).write.mode("overwrite").format(fmt).save(os.path.join(output, "quarantine"))
+        return {"output": output}
     if job == "csv_file_sink":
         files.write_csv(result, output, ["id", "temperature"])
     elif job == "gather_result":

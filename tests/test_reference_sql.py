@@ -5,13 +5,13 @@ import os
 
 import pytest
 
-from tempest.plans import lines, live, readings, sensor_days, words
+from tempest.plans import history, lines, live, readings, sensor_days, words
 from tests.reference import compare, duckdb_over
 
 
 def _pairs():
     out = []
-    for module in (readings, lines, words, sensor_days, live):
+    for module in (readings, lines, words, sensor_days, live, history):
         for attr in sorted(dir(module)):
             if attr.endswith("_SQL") and not attr.endswith("_SPARK_SQL"):
                 fn = getattr(module, attr[:-4].lower(), None)
