@@ -66,7 +66,8 @@ def shard_running_count(readings: DataFrame, shards: int = 4, chunking: Chunking
 
 def with_jumps(readings: DataFrame, threshold: float = 10.0, chunking: Chunking | None = None) -> DataFrame:
     """Add ``prev_temp``, the sensor's previous temperature, and ``jump``, whether it differs by at least ``threshold``."""
-    out = running(readings, [KEY], [ORDER], {"prev_temp": ("prev", "temperature")}, chunking)
+    out = readings if "prev_temp" in readings.columns else running(
+        readings, [KEY], [ORDER], {"prev_temp": ("prev", "temperature")}, chunking)
     differs = F.abs(F.col("temperature") - F.col("prev_temp")) >= F.lit(threshold)
     return out.withColumn("jump", F.coalesce(differs, F.lit(False)))
 

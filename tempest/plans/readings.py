@@ -338,7 +338,7 @@ def event_time_followups(spark: SparkSession, base_dir: str, delay_s: int = 10,
 def sensor_alert_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Jump and rising alerts per sensor and day, to rank troublesome sensors."""
     ch = sensor_chunking(spark, base_dir)
-    readings = rolling.with_jumps(clean(spark, base_dir), 10.0, ch)
+    readings = rolling.with_jumps(alerts.with_runs(clean(spark, base_dir), ch), 10.0)
     rises = alerts.rising_alerts(readings, 10, _clock_horizon(spark, base_dir), ch)
     return summaries.alert_summary(readings.filter(F.col("jump") & plausible_clock()), rises)
 
