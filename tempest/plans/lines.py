@@ -165,7 +165,7 @@ def topic_offset_audit(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per topic partition: did a consumer see every offset exactly once, and what did it see?
 
     ``messages``; ``first_offset`` and ``last_offset``; ``missing``, offsets in
-    that range with no message; ``retried``, keyed messages repeating the key
+    that range with no message; ``repeated``, messages whose offset was already seen; ``retried``, keyed messages repeating the key
     and value of an earlier message in the partition (producer retries);
     ``tombstones`` and ``unkeyed`` messages.
     """
@@ -182,6 +182,7 @@ def topic_offset_audit(spark: SparkSession, base_dir: str) -> DataFrame:
     return (base.join(per_payload, ["topic", "kafka_partition"], "left")
             .select("topic", "kafka_partition", "messages", "first_offset", "last_offset",
                     (F.col("last_offset") - F.col("first_offset") + 1 - F.col("__distinct")).alias("missing"),
+                    (F.col("messages") - F.col("__distinct")).alias("repeated"),
                     F.coalesce(F.col("retried"), F.lit(0)).alias("retried"), "tombstones", "unkeyed"))
 
 
@@ -253,6 +254,6 @@ TOPIC_OFFSET_AUDIT_SQL = """WITH r AS (
          count(*) FILTER (WHERE value IS NULL) AS tombstones, count(*) FILTER (WHERE key IS NULL) AS unkeyed
   FROM sensor_messages GROUP BY ALL
 )
-SELECT b.topic, b.kafka_partition, messages, first_offset, last_offset, last_offset - first_offset + 1 - d AS missing,
+SELECT b.topic, b.kafka_partition, messages, first_offset, last_offset, last_offset - first_offset + 1 - d AS missing, messages - d AS repeated,
        CAST(coalesce(retried, 0) AS BIGINT) AS retried, tombstones, unkeyed
 FROM b LEFT JOIN r USING (topic, kafka_partition)"""

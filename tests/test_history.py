@@ -5,7 +5,7 @@ import os
 from pyspark.sql import functions as F
 
 from tempest import cli
-from tempest.plans import history
+from tempest.plans import history, lines, sensor_days
 
 
 def _forecasts(df):
@@ -43,3 +43,24 @@ def test_merged_history_sets_bad_values_aside(spark, data_dir, tmp_dir):
     values = spark.read.parquet(f"{sf}/sensor_lines.parquet").count() + spark.read.parquet(f"{sf}/sensor_messages.parquet").where(
         "value is not null and topic in ('sensor', 'sensor-backfill')").count()
     assert good + bad.count() == values and bad.where("reason is null or position is null").count() == 0
+
+
+def test_offset_audit_counts_missing_and_repeated_offsets(spark, tmp_dir):
+    sent = [(0, 5, "a", "1"), (0, 6, "a", "1"), (0, 6, "a", "1"), (0, 9, None, "2"), (1, 0, "b", None)]
+    frames = spark.createDataFrame([("sensor", p, o, k, v) for p, o, k, v in sent], "topic string, kafka_partition int, kafka_offset long, key string, value string")
+    frames = frames.select("topic", "kafka_partition", "kafka_offset", F.lit("2025-03-01").cast("timestamp").alias("kafka_ts"),
+                           F.col("key").cast("binary").alias("key"), F.col("value").cast("binary").alias("value"))
+    frames.write.parquet(f"{tmp_dir}/sensor_messages.parquet")
+    got = {r["kafka_partition"]: r for r in lines.topic_offset_audit(spark, tmp_dir).collect()}
+    names = ("messages", "first_offset", "last_offset", "missing", "repeated", "retried", "tombstones", "unkeyed")
+    assert [tuple(got[p][n] for n in names) for p in (0, 1)] == [(4, 5, 9, 2, 1, 2, 0, 1), (1, 0, 0, 0, 0, 0, 1, 0)]
+
+
+def test_current_value_audit_on_written_out_rows(spark, tmp_dir):
+    readings = [(1, "a", 1.0), (2, "a", 2.0), (3, "a", 3.0), (4, "a", 2.5), (5, "b", 7.0), (6, "c", 4.0), (7, "d", -0.0)]
+    table = spark.createDataFrame([(s, k, 1_741_000_000 + s, t) for s, k, t in readings], "seq long, sensor_id string, ts long, temperature double")
+    table.withColumn("arrival_ts", F.timestamp_seconds("ts")).write.parquet(f"{tmp_dir}/sensor_readings.parquet")
+    stored = [("a", 2.0), ("b", 8.0), ("c", None), ("d", 0.0), ("retired", 1.0)]
+    spark.createDataFrame(stored, "id string, temp double").write.parquet(f"{tmp_dir}/sensor_temp.parquet")
+    got = sorted(map(tuple, sensor_days.current_value_audit(spark, tmp_dir).collect()))
+    assert got == [("a", 2.0, 2.5, "stale", 2), ("b", 8.0, 7.0, "foreign", None), ("c", None, 4.0, "foreign", None), ("d", 0.0, 0.0, "current", 0)]
