@@ -1,9 +1,9 @@
 """A range coder for token ids that mixes what three contexts expect.
 
-The last two ids and the last id alone each recall which id followed them before. These two
-guesses get a share of the coding range by how often they were right lately; the rest goes to
-frequencies learned for groups of ids. Blocks start afresh and carry a checksum, so each can be read by
-itself. All blocks of a call step forward together as array operations.
+The last two ids, and the last id alone, each recall which id followed them before. Both guesses get a share of the
+coding range by how often they held lately; the rest goes to the ids by their frequency. Every block starts from the
+same frequencies, learns its own contexts and carries a checksum, so it can be read without the other blocks. All
+blocks of a call step forward together as array operations.
 """
 
 from __future__ import annotations
@@ -13,168 +13,165 @@ import zlib
 
 import numpy as np
 
-BLOCK_IDS = 4096
-GROUPS = 128
-SHARES, FREQUENCIES = 6, 10
+BLOCK_IDS = 2048
+SHARES, FREQUENCIES = 6, 18
 DIGIT = 30
-SLOTS = 4096
-HEADER = struct.Struct("<4sBIII")
-MARK = b"TIDS"
+SLOTS = 2048
+HEADER = struct.Struct("<4sIII")
+MARK = b"TID2"
 _U = np.uint64
 _LOW_DIGIT = _U((1 << DIGIT) - 1)
+# Share of the range, out of 64, for a guess that held 0 to 7 times lately.
+TRUST_TWO = np.array([1, 8, 16, 26, 36, 44, 50, 54])
+TRUST_ONE = np.array([1, 1, 2, 3, 4, 5, 6, 8])
 
 
-class Expectations:
-    """What the next id of each block may be, learned from the ids before it."""
+class Frequencies:
+    """Parts of the range for ids, from their counts; an id that never occurs gets none."""
 
-    def __init__(self, blocks: int, bits: int):
-        self.bits = max(0, bits - 7)
+    def __init__(self, counts: np.ndarray):
+        total = max(1, int(counts.sum()))
+        present = counts > 0
+        self.size = np.where(present, 1 + counts.astype(np.int64) * ((1 << FREQUENCIES) - int(present.sum())) // total, 0)
+        if present.any():
+            self.size[counts.argmax()] += (1 << FREQUENCIES) - self.size.sum()
+        self.start = np.cumsum(self.size) - self.size
+
+    def id_at(self) -> np.ndarray:
+        """The id that owns each point of the range."""
+        return np.repeat(np.arange(len(self.size), dtype=np.int32), self.size)
+
+
+class Contexts:
+    """What followed the last id and the last two ids of each block, and how often that held."""
+
+    def __init__(self, blocks: int):
         self.base = np.arange(blocks) * SLOTS
-        self.row = np.arange(blocks)
-        self.after_one = np.full(blocks * SLOTS, -1, dtype=np.int32)
-        self.after_two = np.full(blocks * SLOTS, -1, dtype=np.int32)
-        self.right_one = np.full(blocks, 400, dtype=np.int32)
-        self.right_two = np.full(blocks, 400, dtype=np.int32)
-        self.counts = np.ones((blocks, GROUPS), dtype=np.int64)
+        self.after_one = np.zeros(blocks * SLOTS, dtype=np.int32)
+        self.after_two = np.zeros(blocks * SLOTS, dtype=np.int32)
+        self.held_one = np.zeros(blocks, dtype=np.int64)
+        self.held_two = np.zeros(blocks, dtype=np.int64)
         self.last = np.zeros(blocks, dtype=np.int64)
-        self.before = np.zeros(blocks, dtype=np.int64)
-        self.step = 0
-        self._learn_frequencies()
-
-    def _learn_frequencies(self) -> None:
-        upto = np.cumsum(self.counts, axis=1)
-        scaled = upto * ((1 << FREQUENCIES) - GROUPS) // upto[:, -1:] + np.arange(1, GROUPS + 1)
-        self.start = np.concatenate([np.zeros((len(scaled), 1), dtype=np.int64), scaled], axis=1)
-        self.size = np.diff(self.start, axis=1)
-        self.group_at = np.repeat(np.tile(np.arange(GROUPS, dtype=np.uint8), len(scaled)), self.size.ravel()).reshape(len(scaled), -1)
+        self.mixed = np.zeros(blocks, dtype=np.int64)
 
     def look(self) -> None:
-        """Set both guesses and their shares of the range, out of 64."""
+        """Set both guesses and where their shares of the range end, out of 64."""
         one = self.last * 0x9E3779B1
-        self.slot_one = self.base + ((one >> 12) & (SLOTS - 1))
-        self.slot_two = self.base + (((one + self.before * 0x85EBCA77) >> 12) & (SLOTS - 1))
-        self.one, self.two = self.after_one[self.slot_one], self.after_two[self.slot_two]
-        self.share_two = np.where(self.two >= 0, 1 + (self.right_two * 29 >> 12), 1)
-        self.share_one = np.where((self.one >= 0) & (self.one != self.two), 1 + (self.right_one * 29 >> 12), 1)
-
-    def learn(self, ids: np.ndarray, missed: np.ndarray) -> None:
-        self.right_two += np.where(self.two >= 0, ((self.two == ids) * 4096 - self.right_two) >> 4, 0)
-        self.right_one += np.where((self.one >= 0) & (self.one != self.two), ((self.one == ids) * 4096 - self.right_one) >> 4, 0)
+        self.slot_one = (one >> 15 & SLOTS - 1) + self.base
+        self.slot_two = (one + self.mixed >> 15 & SLOTS - 1) + self.base
+        self.mixed = one >> 7
+        self.one, self.two = self.after_one.take(self.slot_one), self.after_two.take(self.slot_two)
+        self.end_two = TRUST_TWO.take(self.held_two)
+        self.end_one = self.end_two + TRUST_ONE.take(self.held_one)
+
+    def learn(self, ids: np.ndarray, two: np.ndarray, one: np.ndarray) -> None:
+        """Take in the ids that came; ``two`` and ``one`` say whose guess held."""
+        self.held_two = np.minimum(self.held_two + 1, 7) * two + (self.held_two >> 1) * ~two
+        self.held_one = np.minimum(self.held_one + 1, 7) * one + (self.held_one - (self.held_one > 0)) * ~one
         self.after_one[self.slot_one] = ids
         self.after_two[self.slot_two] = ids
-        self.counts[self.row, ids >> self.bits] += missed * 4
-        self.before, self.last = self.last, ids
-        self.step += 1
-        if self.step % 256 == 0 or self.step in (8, 16, 32, 64, 128):
-            self._learn_frequencies()
-
-
-def _shares(seen: Expectations, two: np.ndarray, one: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Start and size of the part of the range for a right second-order guess, a right first-order one, or neither."""
-    guessed = seen.share_two + seen.share_one
-    start = np.where(two, 0, np.where(one, seen.share_two, guessed))
-    return start.astype(_U), np.where(two, seen.share_two, np.where(one, seen.share_one, (1 << SHARES) - guessed)).astype(_U)
+        self.last = ids
 
 
-def encode_blocks(ids: np.ndarray, bits: int = 16) -> list[bytes]:
-    """``ids`` (below 2**bits, bits at most 20) as blocks of 4,096 ids, the last one shorter."""
+def encode_blocks(ids: np.ndarray, counts: np.ndarray) -> list[bytes]:
+    """``ids`` as blocks of 2,048, the last one shorter. ``counts`` says how often each id occurs, by id;
+    at most 2**18 ids may occur."""
     if not len(ids):
         return []
     steps = min(BLOCK_IDS, len(ids))
     blocks = -(-len(ids) // steps)
-    table = np.zeros(blocks * steps, dtype=np.int64)
+    table = np.full(blocks * steps, ids[-1], dtype=np.int64)
     table[:len(ids)] = ids
     table = np.ascontiguousarray(table.reshape(blocks, steps).T)
-    seen = Expectations(blocks, bits)
+    known, seen = Frequencies(counts), Contexts(blocks)
     low, width = np.zeros(blocks, dtype=_U), np.full(blocks, (1 << 2 * DIGIT) - 1, dtype=_U)
-    digits = np.zeros((blocks, steps + 4), dtype=np.int64)
-    used = np.ones(blocks, dtype=np.int64)
-    total = _U(FREQUENCIES + seen.bits)
+    digits = np.zeros((steps + 4, blocks), dtype=np.int64)
+    used, row = np.ones(blocks, dtype=np.int64), np.arange(blocks)
     for now in table:
         seen.look()
         two = seen.two == now
-        one = ~two & (seen.one == now)
-        missed = ~(two | one)
-        start, size = _shares(seen, two, one)
-        part = width >> _U(SHARES)
-        low += part * start
-        width = part * size
-        group = now >> seen.bits
-        size = seen.size[seen.row, group]
-        start = (seen.start[seen.row, group] << seen.bits) + (now & ((1 << seen.bits) - 1)) * size
-        part = width >> total
-        low += np.where(missed, part * start.astype(_U), _U(0))
-        width = np.where(missed, part * size.astype(_U), width)
+        one = seen.one == now
+        rest = (1 << SHARES) - seen.end_one
+        start = (seen.end_one << FREQUENCIES) + known.start.take(now) * rest
+        size = known.size.take(now) * rest
+        guessed = np.flatnonzero(two | one)
+        if len(guessed):
+            by_two, end_two = two[guessed], seen.end_two[guessed]
+            start[guessed] = np.where(by_two, 0, end_two) << FREQUENCIES
+            size[guessed] = np.where(by_two, end_two, seen.end_one[guessed] - end_two) << FREQUENCIES
+        part = width >> _U(SHARES + FREQUENCIES)
+        low += part * start.view(_U)
+        width = part * size.view(_U)
         full = np.flatnonzero(width <= _LOW_DIGIT)
-        digits[full, used[full]] = low[full] >> _U(DIGIT)
-        used[full] += 1
-        low[full] = (low[full] & _LOW_DIGIT) << _U(DIGIT)
-        width[full] <<= _U(DIGIT)
-        seen.learn(now, missed)
-    digits[seen.row, used] = low >> _U(DIGIT)
-    digits[seen.row, used + 1] = low & _LOW_DIGIT
+        if len(full):
+            above = low[full]
+            digits[used[full], full] = above >> _U(DIGIT)
+            used[full] += 1
+            low[full] = (above & _LOW_DIGIT) << _U(DIGIT)
+            width[full] <<= _U(DIGIT)
+        seen.learn(now, two, one)
+    digits[used, row] = low >> _U(DIGIT)
+    digits[used + 1, row] = low & _LOW_DIGIT
     used += 2
+    digits = np.ascontiguousarray(digits[:used.max()].T)
     while (digits >> DIGIT).any():
         carried = digits >> DIGIT
         digits &= int(_LOW_DIGIT)
         digits[:, :-1] += carried[:, 1:]
     out = []
     for i in range(blocks):
-        own = ids[i * steps:(i + 1) * steps]
         coded = np.packbits(np.unpackbits(digits[i, :used[i]].astype(">u4").view(np.uint8)).reshape(-1, 32)[:, 2:]).tobytes()
-        out.append(HEADER.pack(MARK, bits, steps, len(own), zlib.crc32(coded)) + coded)
+        out.append(HEADER.pack(MARK, steps, min(steps, len(ids) - i * steps), zlib.crc32(coded)) + coded)
     return out
 
 
-def decode_blocks(coded: list[bytes]) -> np.ndarray:
-    """The ids of blocks written by one call of ``encode_blocks``; a damaged block is an error."""
+def decode_blocks(coded: list[bytes], counts: np.ndarray) -> np.ndarray:
+    """The ids of any blocks that one call of ``encode_blocks`` wrote with ``counts``; a damaged block is an error."""
     if not coded:
         return np.empty(0, dtype=np.uint32)
     heads = [HEADER.unpack_from(c) for c in coded]
-    if any(h[0] != MARK or h[4] != zlib.crc32(c[HEADER.size:]) for h, c in zip(heads, coded)):
+    if any(h[0] != MARK or h[3] != zlib.crc32(c[HEADER.size:]) for h, c in zip(heads, coded)):
         raise ValueError("damaged block of token ids")
-    bits, steps = heads[0][1], heads[0][2]
-    blocks = len(coded)
+    steps, blocks = heads[0][1], len(coded)
     streams = []
     for c in coded:
         raw = np.unpackbits(np.frombuffer(c, dtype=np.uint8, offset=HEADER.size))
         whole = raw[:len(raw) // DIGIT * DIGIT].reshape(-1, DIGIT)
         padded = np.zeros((len(whole), 32), dtype=np.uint8)
         padded[:, 2:] = whole
-        streams.append(np.packbits(padded).view(">u4").astype(_U))
-    digits = np.zeros((blocks, max(map(len, streams)) + 2), dtype=_U)
+        streams.append(np.packbits(padded).view(">u4"))
+    digits = np.zeros((max(map(len, streams)) + 2, blocks), dtype=_U)
     for i, s in enumerate(streams):
-        digits[i, :len(s)] = s
-    seen = Expectations(blocks, bits)
-    value = (digits[:, 1] << _U(DIGIT)) | digits[:, 2]
+        digits[:len(s), i] = s
+    known, seen = Frequencies(counts), Contexts(blocks)
+    id_at = known.id_at()
+    value = (digits[1] << _U(DIGIT)) | digits[2]
     width = np.full(blocks, (1 << 2 * DIGIT) - 1, dtype=_U)
     used = np.full(blocks, 3, dtype=np.int64)
     table = np.empty((steps, blocks), dtype=np.uint32)
-    total = _U(FREQUENCIES + seen.bits)
-    highest = (1 << FREQUENCIES + seen.bits) - 1
     for t in range(steps):
         seen.look()
-        part = width >> _U(SHARES)
-        at = np.minimum(value // part, _U((1 << SHARES) - 1)).astype(np.int64)
-        two = at < seen.share_two
-        one = ~two & (at < seen.share_two + seen.share_one)
-        missed = ~(two | one)
-        start, size = _shares(seen, two, one)
-        value -= part * start
-        width = part * size
-        part = width >> total
-        at = np.minimum(value // part, _U(highest)).astype(np.int64)
-        group = seen.group_at[seen.row, at >> seen.bits].astype(np.int64)
-        size = seen.size[seen.row, group]
-        first = seen.start[seen.row, group] << seen.bits
-        rest = (at - first) // size
-        now = np.where(two, seen.two, np.where(one, seen.one, (group << seen.bits) + rest)).astype(np.int64)
-        value -= np.where(missed, part * (first + rest * size).astype(_U), _U(0))
-        width = np.where(missed, part * size.astype(_U), width)
+        part = width >> _U(SHARES + FREQUENCIES)
+        at = np.minimum((value // part).view(np.int64), (1 << SHARES + FREQUENCIES) - 1)
+        rest = (1 << SHARES) - seen.end_one
+        now = id_at.take((at - (seen.end_one << FREQUENCIES)) // rest, mode="clip").astype(np.int64)
+        start = (seen.end_one << FREQUENCIES) + known.start.take(now) * rest
+        size = known.size.take(now) * rest
+        share = at >> FREQUENCIES
+        guessed = np.flatnonzero(share < seen.end_one)
+        if len(guessed):
+            end_two = seen.end_two[guessed]
+            by_two = share[guessed] < end_two
+            now[guessed] = np.where(by_two, seen.two[guessed], seen.one[guessed])
+            start[guessed] = np.where(by_two, 0, end_two) << FREQUENCIES
+            size[guessed] = np.where(by_two, end_two, seen.end_one[guessed] - end_two) << FREQUENCIES
+        value -= part * start.view(_U)
+        width = part * size.view(_U)
         full = np.flatnonzero(width <= _LOW_DIGIT)
-        value[full] = (value[full] << _U(DIGIT)) | digits[full, np.minimum(used[full], digits.shape[1] - 1)]
-        used[full] += 1
-        width[full] <<= _U(DIGIT)
+        if len(full):
+            value[full] = (value[full] << _U(DIGIT)) | digits[np.minimum(used[full], len(digits) - 1), full]
+            used[full] += 1
+            width[full] <<= _U(DIGIT)
         table[t] = now
-        seen.learn(now, missed)
-    return table.T.ravel()[:sum(h[3] for h in heads)]
+        seen.learn(now, seen.two == now, seen.one == now)
+    return np.concatenate([table[:h[2], i] for i, h in enumerate(heads)])

@@ -7,11 +7,13 @@ is a run of whole documents with their lengths and the coded blocks of their ids
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -19,32 +21,77 @@ from pyspark.sql import functions as F
 from tempest.llm.durable import fresh_folder
 from tempest.llm.range_coder import decode_blocks, encode_blocks
 
-RUN_IDS = 2_000_000
-REMEMBERED_CHARACTERS = 8_000_000
-RUN = "part int, before long, doc_ids array<long>, lengths array<long>, blocks array<binary>"
+RUN_IDS = 4_000_000
+REMEMBERED_CHARACTERS = 16_000_000
+RUN = "part int, before long, doc_ids array<long>, lengths array<long>, ids array<int>, counts array<long>, blocks array<binary>"
+RUN_NAMES = [field.split()[0] for field in RUN.split(", ")]
+RUN_TYPES = [pa.int32(), pa.int64(), *[pa.list_(t) for t in (pa.int64(), pa.int64(), pa.int32(), pa.int64(), pa.binary())]]
+PLAIN_WORD = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?]?)")
+WORD_END = "</w>"
 
 
 class WordTokenizer:
-    """Encodes texts word by word and remembers words; exact because no token of the tokenizer spans a space."""
+    """Encodes texts word by word and remembers words; exact because no token of the tokenizer spans a space.
+
+    The tokenizer lowers letters and parts them from punctuation, so a word of Latin letters is encoded
+    once for all its forms: in lower case and without the mark behind it. Such words are encoded many at a time and
+    told apart by the tokens that end a word.
+    """
 
     def __init__(self, tokenizer_file: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        self.known: dict[str, bytes] = {}
+        vocabulary = self.tokenizer.get_vocab()
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
+        self.ends_word[[i for token, i in vocabulary.items() if token.endswith(WORD_END)]] = True
+        self.known: dict[str, bytes] = {"": b""}
         self.characters = 0
 
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """Ids of each text as unsigned 32-bit integers."""
-        words = [t.replace("\n", " ").split(" ") for t in texts]
+    def _remember(self, new: list[str]) -> None:
+        plain, others, marked = [], [], []
+        for word in new:
+            parts = PLAIN_WORD.fullmatch(word)
+            if not parts:
+                others.append(word)
+                continue
+            letters, mark = parts[1].lower(), parts[2]
+            plain.append(letters)
+            if mark:
+                others.append(mark)
+            if letters != word:
+                marked.append((word, letters, mark))
+        plain = sorted(set(plain).difference(self.known))
+        for at in range(0, len(plain), 4096):
+            words = plain[at:at + 4096]
+            lines = [" ".join(words[i:i + 64]) for i in range(0, len(words), 64)]
+            ids = np.concatenate([np.array(line.ids, dtype="<u4") for line in self.tokenizer.encode_batch_fast(lines, add_special_tokens=False)])
+            data, ends = ids.tobytes(), ((np.flatnonzero(self.ends_word[ids]) + 1) * 4).tolist()
+            for word, begin, end in zip(words, [0, *ends[:-1]], ends, strict=True):
+                self.known[word] = data[begin:end]
+        others = sorted(set(others).difference(self.known))
+        for word, coded in zip(others, self.tokenizer.encode_batch_fast(others, add_special_tokens=False)):
+            self.known[word] = np.array(coded.ids, dtype="<u4").tobytes()
+        for word, letters, mark in marked:
+            self.known[word] = self.known[letters] + self.known[mark]
+        self.characters += sum(map(len, plain)) + sum(map(len, new))
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all texts one after another, and where each text ends in them; a null text has none."""
+        split = pc.split_pattern(pc.replace_substring(texts.fill_null(""), "\n", " "), " ")
+        words = split.flatten().dictionary_encode()
+        distinct = words.dictionary.to_pylist()
         if self.characters > REMEMBERED_CHARACTERS:
-            self.known, self.characters = {}, 0
-        known = self.known
-        new = list(set().union(*words).difference(known))
-        self.characters += sum(map(len, new))
-        for word, coded in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            known[word] = np.array(coded.ids, dtype="<u4").tobytes()
-        return [b"".join(map(known.__getitem__, own)) for own in words]
+            self.known, self.characters = {"": b""}, 0
+        self._remember([w for w in distinct if w not in self.known])
+        coded = [self.known[w] for w in distinct]
+        size = np.fromiter(map(len, coded), dtype=np.int64, count=len(coded)) // 4
+        pool = np.frombuffer(b"".join(coded), dtype="<u4")
+        which = words.indices.to_numpy()
+        n = size[which]
+        upto = np.concatenate([[0], np.cumsum(n)])
+        ids = pool[np.repeat((np.cumsum(size) - size)[which] - upto[:-1], n) + np.arange(upto[-1])]
+        return ids, upto[np.cumsum(pc.list_value_length(split).to_numpy())]
 
 
 @lru_cache(maxsize=2)
@@ -61,28 +108,28 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, end_id: int, folder:
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part = TaskContext.get().partitionId()
         tokenizer = _tokenizer(tokenizer_file)
-        end = np.array([end_id], dtype="<u4").tobytes()
-        doc_ids, coded, held, before = [], [], 0, 0
+        doc_ids, lengths, held, count, before = [], [], [], 0, 0
 
         def written() -> pa.RecordBatch:
-            ids = np.frombuffer(b"".join(coded), dtype="<u4")
-            return pa.RecordBatch.from_arrays([
-                pa.array([part], type=pa.int32()), pa.array([before], type=pa.int64()), pa.array([doc_ids], type=pa.list_(pa.int64())),
-                pa.array([[len(c) // 4 for c in coded]], type=pa.list_(pa.int64())),
-                pa.array([encode_blocks(ids)], type=pa.list_(pa.binary()))], names=["part", "before", "doc_ids", "lengths", "blocks"])
+            ids = np.concatenate(held)
+            counts = np.bincount(ids)
+            present = np.flatnonzero(counts)
+            values = [part, before, np.concatenate(doc_ids), np.concatenate(lengths), present, counts[present], encode_blocks(ids, counts)]
+            return pa.RecordBatch.from_arrays([pa.array([v], type=t) for v, t in zip(values, RUN_TYPES)], names=RUN_NAMES)
 
         for whole in batches:
-            for at in range(0, whole.num_rows, 512):
-                batch = whole.slice(at, 512)
-                own = [c + end for c in tokenizer.encode([t or "" for t in batch.column("text").to_pylist()])]
-                doc_ids += batch.column("doc_id").to_pylist()
-                coded += own
-                held += sum(map(len, own)) // 4
-                if held >= RUN_IDS:
+            for at in range(0, whole.num_rows, 1024):
+                batch = whole.slice(at, 1024)
+                ids, ends = tokenizer.encode(batch.column("text"))
+                held.append(np.insert(ids, ends, end_id))
+                lengths.append(np.diff(ends, prepend=0) + 1)
+                doc_ids.append(batch.column("doc_id").to_numpy())
+                count += len(held[-1])
+                if count >= RUN_IDS:
                     yield written()
-                    before += held
-                    doc_ids, coded, held = [], [], 0
-        if coded:
+                    before += count
+                    doc_ids, lengths, held, count = [], [], [], 0
+        if count:
             yield written()
 
     (docs.select(F.col("doc_id").cast("long"), "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
@@ -91,12 +138,18 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, end_id: int, folder:
 
 def _read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for row in batch.to_pylist():
-            ids = decode_blocks(row["blocks"]).astype("<u4")
-            ends = np.cumsum([0] + row["lengths"])
-            yield pa.RecordBatch.from_arrays([
-                pa.array(row["doc_ids"], type=pa.int64()), pa.array(ends[:-1] + row["before"] + row["earlier"], type=pa.int64()),
-                pa.array([ids[a:b].tobytes() for a, b in zip(ends[:-1], ends[1:])], type=pa.binary())], names=["doc_id", "start", "ids"])
+        for at in range(batch.num_rows):
+            before, earlier, doc_ids, lengths, present, counted, blocks = (c[at] for c in batch.columns)
+            lengths, present = lengths.values.to_numpy(), present.values.to_numpy()
+            counts = np.zeros(present.max() + 1, dtype=np.int64)
+            counts[present] = counted.values.to_numpy()
+            data = decode_blocks(blocks.as_py(), counts).astype("<u4", copy=False)
+            ends = np.concatenate([[0], np.cumsum(lengths)])
+            starts = pa.array(ends[:-1] + before.as_py() + earlier.as_py(), type=pa.int64())
+            for i in range(0, len(lengths), 4096):
+                edges = ends[i:i + 4097]
+                texts = pa.array([data[a:b].tobytes() for a, b in zip(edges[:-1], edges[1:])], type=pa.binary())
+                yield pa.RecordBatch.from_arrays([doc_ids.values[i:i + 4096], starts[i:i + 4096], texts], names=["doc_id", "start", "ids"])
 
 
 def read_token_files(spark, folder: str) -> DataFrame:
@@ -105,7 +158,7 @@ def read_token_files(spark, folder: str) -> DataFrame:
     upto = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     parts = (runs.groupBy("part").agg(F.sum(F.aggregate("lengths", F.lit(0).cast("long"), lambda a, b: a + b)).alias("n"))
              .select("part", F.coalesce(F.sum("n").over(upto), F.lit(0)).alias("earlier")))
-    return runs.join(F.broadcast(parts), "part").select("before", "earlier", "doc_ids", "lengths", "blocks").mapInArrow(
+    return runs.join(F.broadcast(parts), "part").select("before", "earlier", "doc_ids", "lengths", "ids", "counts", "blocks").mapInArrow(
         _read, "doc_id long, start long, ids binary")
 
 

@@ -5,6 +5,7 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -13,7 +14,7 @@ from tempest.llm.durable import fresh_folder
 from tempest.llm.nearest import top_products
 from tempest.llm.pieces import PieceCodec, decode_ids, encode_texts
 from tempest.llm.range_coder import decode_blocks, encode_blocks
-from tempest.llm.token_files import read_token_files, write_token_files
+from tempest.llm.token_files import WordTokenizer, read_token_files, write_token_files
 from tempest.llm.url_filters import UrlRule, judge_urls
 from tempest.llm.vector_duplicates import near_duplicate_vectors
 
@@ -47,19 +48,53 @@ def test_piece_tables(make_docs, tokenizer_dir):
     assert encode_texts(make_docs(HARD).limit(0), path).count() == 0
 
 
-@pytest.mark.parametrize("n", [0, 1, 7, 4096, 4097, 30_000])
+@pytest.mark.parametrize("n", [0, 1, 7, 2048, 2049, 30_000])
 def test_range_coder_round_trip(n):
     ids = (np.random.default_rng(n).zipf(1.3, n) % 65_536).astype(np.uint32)
-    assert (decode_blocks(encode_blocks(ids)) == ids).all()
+    counts = np.bincount(ids)
+    blocks = encode_blocks(ids, counts)
+    assert (decode_blocks(blocks, counts) == ids).all()
+    assert (decode_blocks(blocks[-1:], counts) == ids[(len(blocks) - 1) * 2048:]).all()
+
+
+def test_range_coder_with_every_id_once():
+    ids = np.random.default_rng(3).permutation(65_536).astype(np.uint32)
+    counts = np.bincount(ids)
+    assert (decode_blocks(encode_blocks(ids, counts), counts) == ids).all()
 
 
 def test_range_coder_learns_and_detects_damage():
     ids = np.tile(np.random.default_rng(1).integers(0, 65_536, 50), 400).astype(np.uint32)
-    blocks = encode_blocks(ids)
+    counts = np.bincount(ids)
+    blocks = encode_blocks(ids, counts)
     assert sum(map(len, blocks)) < len(ids)
     damaged = blocks[1][:40] + bytes([blocks[1][40] ^ 1]) + blocks[1][41:]
     with pytest.raises(ValueError):
-        decode_blocks([blocks[0], damaged])
+        decode_blocks([blocks[0], damaged], counts)
+
+
+def test_coded_text_is_smaller_than_deflate(tokenizer_dir):
+    """Words made up from few syllables, as frequent words are."""
+    r = random.Random(4)
+    texts = [" ".join("".join(r.choice(["the", "on", "er", "wh", "ly", "tion", "a"]) for _ in range(r.randrange(1, 5))) for _ in range(500)) for _ in range(100)]
+    ids, _ = WordTokenizer(os.path.join(tokenizer_dir, "word_bpe_49k.json")).encode(pa.array(texts))
+    deflated = sum(len(zlib.compress(ids[i:i + 2048].astype("<u2").tobytes())) for i in range(0, len(ids), 2048))
+    assert sum(map(len, encode_blocks(ids, np.bincount(ids)))) < 0.9 * deflated
+
+
+def test_words_equal_the_library(tokenizer_dir, monkeypatch):
+    """Every letter of the Latin range in both cases, with marks, combining accents and special strings; also after forgetting words."""
+    from tokenizers import Tokenizer
+    path = os.path.join(tokenizer_dir, "word_bpe_49k.json")
+    letters = [chr(c) for c in range(0x21, 0x250)]
+    texts = [f"{c} {c}a. A{c}, {c}{c}.. {c.upper()}\u0331! {c}'s" for c in letters] + ["", " ", "H\u0331. İ. ΑΣ. <|endoftext|> x<|startoftext|>.", "\n\n"] + [t or "" for t in hard_texts()]
+    library = Tokenizer.from_file(path)
+    monkeypatch.setattr("tempest.llm.token_files.REMEMBERED_CHARACTERS", 500)
+    words = WordTokenizer(path)
+    for at in range(0, len(texts), 100):
+        own = texts[at:at + 100]
+        ids, ends = words.encode(pa.array(own))
+        assert [part.tolist() for part in np.split(ids, ends)[:-1]] == [library.encode(t, add_special_tokens=False).ids for t in own]
 
 
 def test_token_files_read_back(spark, make_docs, tokenizer_dir):
