@@ -16,7 +16,7 @@ import numpy as np
 BLOCK_IDS = 2048
 SHARES, FREQUENCIES = 6, 18
 DIGIT = 30
-SLOTS = 2048
+SLOTS = 512
 HEADER = struct.Struct("<4sIII")
 MARK = b"TID2"
 _U = np.uint64
@@ -24,6 +24,9 @@ _LOW_DIGIT = _U((1 << DIGIT) - 1)
 # Share of the range, out of 64, for a guess that held 0 to 7 times lately.
 TRUST_TWO = np.array([1, 8, 16, 26, 36, 44, 50, 54])
 TRUST_ONE = np.array([1, 1, 2, 3, 4, 5, 6, 8])
+# How often a guess held lately, after it failed (even places) or held (odd places) once more.
+NEXT_TWO = np.array([0, 1, 0, 2, 1, 3, 1, 4, 2, 5, 2, 6, 3, 7, 3, 7])
+NEXT_ONE = np.array([0, 1, 0, 2, 1, 3, 2, 4, 3, 5, 4, 6, 5, 7, 6, 7])
 
 
 class Frequencies:
@@ -66,13 +69,27 @@ class Contexts:
 
     def learn(self, ids: np.ndarray, two: np.ndarray, one: np.ndarray) -> None:
         """Take in the ids that came; ``two`` and ``one`` say whose guess held."""
-        self.held_two = np.minimum(self.held_two + 1, 7) * two + (self.held_two >> 1) * ~two
-        self.held_one = np.minimum(self.held_one + 1, 7) * one + (self.held_one - (self.held_one > 0)) * ~one
+        self.held_two = NEXT_TWO.take(self.held_two * 2 + two)
+        self.held_one = NEXT_ONE.take(self.held_one * 2 + one)
         self.after_one[self.slot_one] = ids
         self.after_two[self.slot_two] = ids
         self.last = ids
 
 
+def _pack(digits: np.ndarray) -> np.ndarray:
+    """Rows of 30-bit digits, a multiple of 16 in each, as rows of 32-bit words without gaps."""
+    d = digits.reshape(len(digits), -1, 16)
+    words = [d[:, :, k] << 2 + 2 * k | d[:, :, k + 1] >> 28 - 2 * k for k in range(15)]
+    return (np.stack(words, axis=2) & 0xFFFFFFFF).astype(">u4").reshape(len(digits), -1)
+
+
+def _unpack(words: np.ndarray) -> np.ndarray:
+    """The digits that ``_pack`` packed."""
+    w = words.astype(np.int64).reshape(len(words), -1, 15)
+    digits = [w[:, :, 0] >> 2, *[w[:, :, k - 1] << 30 - 2 * k | w[:, :, k] >> 2 + 2 * k for k in range(1, 15)], w[:, :, 14]]
+    return (np.stack(digits, axis=2) & int(_LOW_DIGIT)).reshape(len(words), -1)
+
+
 def encode_blocks(ids: np.ndarray, counts: np.ndarray) -> list[bytes]:
     """``ids`` as blocks of 2,048, the last one shorter. ``counts`` says how often each id occurs, by id;
     at most 2**18 ids may occur."""
@@ -85,7 +102,7 @@ def encode_blocks(ids: np.ndarray, counts: np.ndarray) -> list[bytes]:
     table = np.ascontiguousarray(table.reshape(blocks, steps).T)
     known, seen = Frequencies(counts), Contexts(blocks)
     low, width = np.zeros(blocks, dtype=_U), np.full(blocks, (1 << 2 * DIGIT) - 1, dtype=_U)
-    digits = np.zeros((steps + 4, blocks), dtype=np.int64)
+    digits = np.zeros((steps + 20, blocks), dtype=np.int64)
     used, row = np.ones(blocks, dtype=np.int64), np.arange(blocks)
     for now in table:
         seen.look()
@@ -113,14 +130,14 @@ def encode_blocks(ids: np.ndarray, counts: np.ndarray) -> list[bytes]:
     digits[used, row] = low >> _U(DIGIT)
     digits[used + 1, row] = low & _LOW_DIGIT
     used += 2
-    digits = np.ascontiguousarray(digits[:used.max()].T)
+    digits = np.ascontiguousarray(digits[:-(-used.max() // 16) * 16].T)
     while (digits >> DIGIT).any():
         carried = digits >> DIGIT
         digits &= int(_LOW_DIGIT)
         digits[:, :-1] += carried[:, 1:]
-    out = []
-    for i in range(blocks):
-        coded = np.packbits(np.unpackbits(digits[i, :used[i]].astype(">u4").view(np.uint8)).reshape(-1, 32)[:, 2:]).tobytes()
+    out, words = [], _pack(digits)
+    for i, n in enumerate((-(-used * DIGIT // 32)).tolist()):
+        coded = words[i, :n].tobytes()
         out.append(HEADER.pack(MARK, steps, min(steps, len(ids) - i * steps), zlib.crc32(coded)) + coded)
     return out
 
@@ -133,16 +150,12 @@ def decode_blocks(coded: list[bytes], counts: np.ndarray) -> np.ndarray:
     if any(h[0] != MARK or h[3] != zlib.crc32(c[HEADER.size:]) for h, c in zip(heads, coded)):
         raise ValueError("damaged block of token ids")
     steps, blocks = heads[0][1], len(coded)
-    streams = []
-    for c in coded:
-        raw = np.unpackbits(np.frombuffer(c, dtype=np.uint8, offset=HEADER.size))
-        whole = raw[:len(raw) // DIGIT * DIGIT].reshape(-1, DIGIT)
-        padded = np.zeros((len(whole), 32), dtype=np.uint8)
-        padded[:, 2:] = whole
-        streams.append(np.packbits(padded).view(">u4"))
-    digits = np.zeros((max(map(len, streams)) + 2, blocks), dtype=_U)
-    for i, s in enumerate(streams):
-        digits[:len(s), i] = s
+    longest = max(len(c) - HEADER.size for c in coded) // 4
+    words = np.zeros((blocks, (longest // 15 + 1) * 15), dtype=">u4")
+    for i, c in enumerate(coded):
+        own = np.frombuffer(c, dtype=">u4", offset=HEADER.size)
+        words[i, :len(own)] = own
+    digits = np.concatenate([np.ascontiguousarray(_unpack(words).T), np.zeros((2, blocks), dtype=np.int64)]).view(_U)
     known, seen = Frequencies(counts), Contexts(blocks)
     id_at = known.id_at()
     value = (digits[1] << _U(DIGIT)) | digits[2]
