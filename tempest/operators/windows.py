@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tempest.operators.scan import CHUNK, Chunking, trailing
+from tempest.sources.tables import deal
 
 KEY = "sensor_id"
 
@@ -108,23 +109,24 @@ def hourly_stats(kept: DataFrame) -> DataFrame:
         F.max("temperature").alias("max_temp"), F.avg("temperature").alias("avg_temp"))
 
 
-def session_count(kept: DataFrame, gap_s: int = 60, chunking: Chunking | None = None) -> DataFrame:
+def session_count(kept: DataFrame, gap_s: int = 60, chunking: Chunking | None = None, tasks: int | None = None) -> DataFrame:
     """Sessions of each sensor's readings in event-time order, split where the gap exceeds ``gap_s``.
 
     Readings exactly one gap apart stay in one session. A session runs from its
     first ts to its last ts plus the gap. A sensor cut into chunks gets the sessions
     of each chunk first. Of those only a chunk's first and last can continue in
     another chunk, so these alone meet per sensor and are joined where no gap parts them.
+    ``tasks`` sets the number of tasks that readings and sessions are dealt to.
     """
     d = kept.select(KEY, "ts", F.col("ts").alias("last_ts"), F.lit(1).alias("cnt"))
     if chunking is None or chunking.single:
-        merged = _merge_sessions(d, [KEY], gap_s)
+        merged = _merge_sessions(deal(d, tasks, KEY), [KEY], gap_s)
     else:
-        parts = _merge_sessions(chunking.add_to(d), [KEY, CHUNK], gap_s)
+        parts = _merge_sessions(deal(chunking.add_to(d), tasks, KEY, CHUNK), [KEY, CHUNK], gap_s)
         in_chunk = Window.partitionBy(KEY, CHUNK)
         edge = (F.col("ts") == F.min("ts").over(in_chunk)) | (F.col("ts") == F.max("ts").over(in_chunk))
         parts = parts.withColumn("__inner", F.when(~edge, F.col(CHUNK)))
-        merged = _merge_sessions(parts, [KEY, "__inner"], gap_s)
+        merged = _merge_sessions(deal(parts, tasks, KEY, "__inner"), [KEY, "__inner"], gap_s)
     return merged.select(KEY, F.timestamp_seconds("ts").alias("session_start"),
                          F.timestamp_seconds(F.col("last_ts") + gap_s).alias("session_end"), "cnt")
 

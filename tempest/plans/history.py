@@ -11,8 +11,9 @@ from pyspark.sql import Window
 
 from tempest.operators.clean import dedup_seq, plausible_clock, utc_day, valid_reading
 from tempest.plans.common import KEPT_READINGS_CTE, duckdb_parsed_lines, raw_readings
+from tempest.plans.common import kept as kept_readings
 from tempest.sources.lines import parse_reading_lines
-from tempest.sources.tables import read_table
+from tempest.sources.tables import read_table, reduce_tasks
 from tempest.streaming.carried import CarriedTable
 
 HOUR = 3600
@@ -27,7 +28,8 @@ def _hour(ts: str = "ts") -> Column:
 
 def _finite_readings(spark: SparkSession, base_dir: str) -> DataFrame:
     finite = valid_reading() & plausible_clock() & (F.abs("temperature") < _INFINITE)
-    return dedup_seq(raw_readings(spark, base_dir).where(finite).select("seq", KEY, "ts", "temperature"))
+    raw = raw_readings(spark, base_dir)
+    return dedup_seq(raw.where(finite).select("seq", KEY, "ts", "temperature"), tasks=reduce_tasks(raw))
 
 
 def hourly_series_filled(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -36,7 +38,7 @@ def hourly_series_filled(spark: SparkSession, base_dir: str) -> DataFrame:
     ``age_s`` tells how old the value was at the end of the hour. Gaps are filled from the hours that have readings, each of which
     also stands for the empty ones up to the next, so no reading meets another hour's.
     """
-    kept = dedup_seq(raw_readings(spark, base_dir).where(valid_reading() & plausible_clock()).select("seq", KEY, "ts", "temperature"))
+    kept = kept_readings(spark, base_dir, KEY, "ts", "temperature")
     last = F.max_by(F.struct("ts", "temperature"), F.struct("ts", "seq"))
     hours = kept.groupBy(KEY, _hour().alias("hour")).agg(F.count(F.lit(1)).alias("n"), last.alias("last"))
     following = F.lead("hour").over(Window.partitionBy(KEY).orderBy("hour"))

@@ -17,7 +17,7 @@ from tempest.operators.clean import dedup_seq, plausible_clock, utc_day, valid_r
 from tempest.operators.lateness import window_end_s, with_watermark
 from tempest.operators.scan import plan_chunking, running, trailing
 from tempest.sources.lines import parse_reading_lines
-from tempest.sources.tables import stream_table
+from tempest.sources.tables import reduce_tasks, stream_table
 from tempest.streaming.carried import Batch, CarriedTable, carried_tables, start_carried
 
 KEY = "sensor_id"
@@ -27,7 +27,7 @@ PROGRESS = ("last_seq long, last_ts long",)
 def new_readings(batch: Batch, which: Column, done: Row | None) -> DataFrame:
     """The batch's readings that fulfil ``which``, without repeated deliveries."""
     rows = batch.rows.where(which)
-    return dedup_seq(rows.where(F.col("seq") > done["last_seq"]) if done else rows)
+    return dedup_seq(rows.where(F.col("seq") > done["last_seq"]) if done else rows, tasks=reduce_tasks(batch.rows))
 
 
 def _progress(batch: Batch, rows: DataFrame, done: Row | None) -> Row:
