@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tempest.operators.clean import utc_day, utc_day_of
 from tempest.operators.lateness import LATE
+from tempest.sources.tables import deal
 
 KEY = "sensor_id"
 
@@ -28,17 +29,19 @@ def daily_fleet_summary(kept: DataFrame) -> DataFrame:
         F.count_if(F.col("class") == LATE).alias("late"))
 
 
-def readings_per_minute(raw: DataFrame) -> DataFrame:
+def readings_per_minute(raw: DataFrame, tasks: int | None = None) -> DataFrame:
     """Per arrival minute: distinct readings, distinct sensors, and replayed seq values.
 
-    Copies of a delivery share ``arrival_ts``, so they fall in one minute; the
-    first aggregation collapses them per (minute, seq).
+    Copies of a delivery share sensor and ``arrival_ts``, so one shuffle by sensor and
+    minute, over ``tasks`` tasks, brings together both them and the minute's readings of a sensor.
     """
-    minute = F.window("arrival_ts", "1 minute").start.alias("minute_start")
-    per_seq = raw.groupBy(minute, "seq", KEY).agg(F.count(F.lit(1)).alias("copies"))
-    return per_seq.groupBy("minute_start").agg(
-        F.count(F.lit(1)).alias("rows"), F.countDistinct(KEY).alias("sensors"),
-        F.count(F.when(F.col("copies") > 1, 1)).alias("replays"))
+    minute = F.window("arrival_ts", "1 minute").start
+    dealt = deal(raw.select("seq", KEY, minute.alias("minute_start")), tasks, "minute_start", KEY)
+    per_seq = dealt.groupBy("minute_start", KEY, "seq").agg(F.count(F.lit(1)).alias("copies"))
+    per_sensor = per_seq.groupBy("minute_start", KEY).agg(
+        F.count(F.lit(1)).alias("rows"), F.count_if(F.col("copies") > 1).alias("replays"))
+    return per_sensor.groupBy("minute_start").agg(
+        F.sum("rows").alias("rows"), F.count(KEY).alias("sensors"), F.sum("replays").alias("replays"))
 
 
 def alert_summary(jumps: DataFrame, rises: DataFrame) -> DataFrame:

@@ -23,6 +23,7 @@ def many_files(spark, tmp_path_factory):
 # The columns by which each query deals all readings, or what it makes of them, to tasks.
 DEALT = {
     readings.session_count: ["seq", "sensor_id"],
+    readings.readings_per_minute: ["minute_start, sensor_id"],
 }
 
 
@@ -39,3 +40,9 @@ def test_tasks_grow_with_the_table(spark, many_files, capsys, query):
 def test_sessions_of_many_files(spark, many_files):
     rows = readings.session_count(spark, many_files).collect()
     assert sorted((r["sensor_id"], r["cnt"]) for r in rows) == [("s0", 134), ("s1", 133), ("s2", 133)]
+
+
+def test_readings_per_minute_of_many_files(spark, many_files):
+    rows = readings.readings_per_minute(spark, many_files).orderBy("minute_start").collect()
+    assert [(r["rows"], r["sensors"], r["replays"]) for r in rows[:4]] == [(3, 3, 1), (3, 3, 0), (3, 3, 0), (3, 3, 1)]
+    assert sum(r["rows"] for r in rows) == 400 and sum(r["replays"] for r in rows) == 40
