@@ -24,6 +24,7 @@ def many_files(spark, tmp_path_factory):
 DEALT = {
     readings.session_count: ["seq", "sensor_id"],
     readings.readings_per_minute: ["minute_start, sensor_id"],
+    readings.sliding_window_avg: ["seq"],
 }
 
 
