@@ -25,6 +25,7 @@ DEALT = {
     readings.session_count: ["seq", "sensor_id"],
     readings.readings_per_minute: ["minute_start, sensor_id"],
     readings.sliding_window_avg: ["seq"],
+    readings.tumble_count: ["seq"],
 }
 
 
