@@ -26,6 +26,7 @@ DEALT = {
     readings.readings_per_minute: ["minute_start, sensor_id"],
     readings.sliding_window_avg: ["seq"],
     readings.tumble_count: ["seq"],
+    readings.tumble_apply: ["seq"],
 }
 
 
