@@ -27,6 +27,7 @@ DEALT = {
     readings.sliding_window_avg: ["seq"],
     readings.tumble_count: ["seq"],
     readings.tumble_apply: ["seq"],
+    readings.tumble_count_avg: ["seq"],
 }
 
 
