@@ -28,6 +28,7 @@ DEALT = {
     readings.tumble_count: ["seq"],
     readings.tumble_apply: ["seq"],
     readings.tumble_count_avg: ["seq"],
+    readings.mergeable_avg: ["seq"],
 }
 
 
