@@ -29,6 +29,7 @@ DEALT = {
     readings.tumble_apply: ["seq"],
     readings.tumble_count_avg: ["seq"],
     readings.mergeable_avg: ["seq"],
+    readings.hourly_sensor_stats: ["seq"],
 }
 
 
