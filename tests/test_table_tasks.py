@@ -5,7 +5,7 @@ from datetime import datetime, timedelta, timezone
 
 import pytest
 
-from tempest.plans import readings
+from tempest.plans import history, readings
 from tempest.sources.tables import READINGS_SCHEMA, TASKS_PER_SPLIT, read_table
 
 START = datetime(2025, 3, 1, tzinfo=timezone.utc)
@@ -30,6 +30,7 @@ DEALT = {
     readings.tumble_count_avg: ["seq"],
     readings.mergeable_avg: ["seq"],
     readings.hourly_sensor_stats: ["seq"],
+    history.hourly_series_filled: ["seq"],
 }
 
 
