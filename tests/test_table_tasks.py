@@ -31,6 +31,7 @@ DEALT = {
     readings.mergeable_avg: ["seq"],
     readings.hourly_sensor_stats: ["seq"],
     history.hourly_series_filled: ["seq"],
+    readings.count_window_avg: ["seq"],
 }
 
 
