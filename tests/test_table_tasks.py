@@ -32,6 +32,7 @@ DEALT = {
     readings.hourly_sensor_stats: ["seq"],
     history.hourly_series_filled: ["seq"],
     readings.count_window_avg: ["seq"],
+    readings.jump_alerts: ["seq"],
 }
 
 
