@@ -33,6 +33,7 @@ DEALT = {
     history.hourly_series_filled: ["seq"],
     readings.count_window_avg: ["seq"],
     readings.jump_alerts: ["seq"],
+    readings.retract_changelog: ["seq"],
 }
 
 
