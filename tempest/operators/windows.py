@@ -3,7 +3,10 @@
 Time windows are half-open ``[start, end)`` and aligned to the epoch; empty
 windows emit nothing. Grouped window aggregates use Spark's partial (map-side)
 aggregation, so a hot sensor contributes one partial row per input partition
-and window to the shuffle, never all of its rows.
+and window to the shuffle, never all of its rows. In a large table most windows
+hold few readings, so this saves little. ``tasks`` then deals the readings by sensor
+and window to as many tasks (see :func:`tempest.sources.tables.reduce_tasks`), each
+of which holds its own windows only.
 """
 
 from __future__ import annotations
@@ -11,7 +14,7 @@ from __future__ import annotations
 from typing import Callable
 
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -25,16 +28,23 @@ def _seconds(size: int | str) -> str:
     return f"{int(size)} seconds" if isinstance(size, int) else size
 
 
-def tumble_count(readings: DataFrame, time_col: str = "arrival_ts", size: int | str = 15) -> DataFrame:
+def _by_window(readings: DataFrame, window: Column, name: str, tasks: int | None) -> GroupedData:
+    """Readings grouped by sensor and ``window``, which gets ``name``."""
+    if tasks:
+        return deal(readings.withColumn(name, window), tasks, KEY, name).groupBy(KEY, name)
+    return readings.groupBy(KEY, window.alias(name))
+
+
+def tumble_count(readings: DataFrame, time_col: str = "arrival_ts", size: int | str = 15, tasks: int | None = None) -> DataFrame:
     """Rows per sensor and tumbling window of ``time_col``."""
-    return (readings.groupBy(KEY, F.window(time_col, _seconds(size)).alias("w"))
+    return (_by_window(readings, F.window(time_col, _seconds(size)), "w", tasks)
             .agg(F.count(F.lit(1)).alias("cnt"))
             .select(KEY, F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "cnt"))
 
 
 def tumble_apply(readings: DataFrame, time_col: str = "arrival_ts", size: int | str = 15,
                  fn: Callable[[pd.DataFrame], pd.DataFrame] | None = None,
-                 schema: str | T.StructType | None = None) -> DataFrame:
+                 schema: str | T.StructType | None = None, tasks: int | None = None) -> DataFrame:
     """A whole-window function per sensor and tumbling window.
 
     Without ``fn`` the built-in function returns ``(sensor_id, window_end_ms,
@@ -44,21 +54,21 @@ def tumble_apply(readings: DataFrame, time_col: str = "arrival_ts", size: int |
     """
     w = F.window(time_col, _seconds(size))
     if fn is None:
-        return (readings.groupBy(KEY, w.alias("w")).agg(F.count(F.lit(1)).alias("cnt"))
+        return (_by_window(readings, w, "w", tasks).agg(F.count(F.lit(1)).alias("cnt"))
                 .select(KEY, F.unix_millis(F.col("w.end")).alias("window_end_ms"), "cnt"))
     d = readings.withColumn("window_end_ms", F.unix_millis(w.end))
     return d.groupBy(KEY, "window_end_ms").applyInPandas(fn, schema)
 
 
-def tumble_sum(readings: DataFrame, time_col: str = "arrival_ts", size: int | str = 15) -> DataFrame:
+def tumble_sum(readings: DataFrame, time_col: str = "arrival_ts", size: int | str = 15, tasks: int | None = None) -> DataFrame:
     """Temperature sum per window; seq and ts come from the window's first reading."""
-    return (readings.groupBy(KEY, F.window(time_col, _seconds(size)).alias("w"))
+    return (_by_window(readings, F.window(time_col, _seconds(size)), "w", tasks)
             .agg(F.min("seq").alias("seq"), F.min_by("ts", "seq").alias("ts"), F.sum("temperature").alias("temperature"))
             .select(KEY, F.col("w.end").alias("window_end"), "seq", "ts", "temperature"))
 
 
 def mergeable_avg(readings: DataFrame, time_col: str = "arrival_ts", size: int | str = 15,
-                  shards: int = 0) -> DataFrame:
+                  shards: int = 0, tasks: int | None = None) -> DataFrame:
     """Count and mean per sensor and window from (count, sum) accumulators that merge.
 
     With ``shards`` > 0 the rows are first reduced per ``(sensor, window,
@@ -66,21 +76,21 @@ def mergeable_avg(readings: DataFrame, time_col: str = "arrival_ts", size: int |
     accumulators are merged per window. This is the salting form for a hot
     key; Spark's own partial aggregation does the same per input partition.
     """
-    w = F.window(time_col, _seconds(size)).end.alias("window_end")
+    w = F.window(time_col, _seconds(size)).end
     if shards and shards > 1:
-        partial = (readings.groupBy(KEY, w, F.pmod(F.xxhash64("seq"), F.lit(shards)).alias("shard"))
+        partial = (readings.groupBy(KEY, w.alias("window_end"), F.pmod(F.xxhash64("seq"), F.lit(shards)).alias("shard"))
                    .agg(F.count(F.lit(1)).alias("c"), F.sum("temperature").alias("s")))
         merged = partial.groupBy(KEY, "window_end").agg(F.sum("c").alias("cnt"), F.sum("s").alias("temp_sum"))
     else:
-        merged = readings.groupBy(KEY, w).agg(F.count(F.lit(1)).alias("cnt"),
-                                               F.sum("temperature").alias("temp_sum"))
+        merged = _by_window(readings, w, "window_end", tasks).agg(F.count(F.lit(1)).alias("cnt"),
+                                                                  F.sum("temperature").alias("temp_sum"))
     return merged.select(KEY, "window_end", F.col("cnt").cast("bigint"), "temp_sum",
                          (F.col("temp_sum") / F.col("cnt")).alias("avg_temp"))
 
 
-def tumble_count_avg(kept: DataFrame, size: int | str = 10) -> DataFrame:
+def tumble_count_avg(kept: DataFrame, size: int | str = 10, tasks: int | None = None) -> DataFrame:
     """Count and mean per sensor and event-time tumbling window."""
-    return (kept.groupBy(KEY, F.window(F.timestamp_seconds("ts"), _seconds(size)).end.alias("window_end"))
+    return (_by_window(kept, F.window(F.timestamp_seconds("ts"), _seconds(size)).end, "window_end", tasks)
             .agg(F.count(F.lit(1)).alias("cnt"), F.avg("temperature").alias("avg_temp")))
 
 
@@ -92,19 +102,26 @@ GROUP BY sensor_id, window(timestamp_seconds(ts), '{size} seconds')
 """
 
 
-def sliding_window_avg(kept: DataFrame, size: int | str = "1 hour", slide: int | str = "15 minutes") -> DataFrame:
-    """Count and mean per sensor over sliding event-time windows."""
+def sliding_window_avg(kept: DataFrame, size: int | str = "1 hour", slide: int | str = "15 minutes",
+                       tasks: int | None = None) -> DataFrame:
+    """Count and mean per sensor over sliding event-time windows.
+
+    Each reading counts in several windows, so these take as many times ``tasks``.
+    """
     w = F.window(F.timestamp_seconds("ts"), _seconds(size), _seconds(slide))
-    return (kept.groupBy(KEY, w.alias("w"))
+    if tasks:
+        length, step = (F.unix_seconds(F.timestamp_seconds(F.lit(0)) + F.expr(f"INTERVAL {_seconds(i)}")) for i in (size, slide))
+        tasks *= kept.sparkSession.range(1).select(F.ceil(length / step)).first()[0]
+    return (_by_window(kept, w, "w", tasks)
             .agg(F.count(F.lit(1)).alias("cnt"), F.avg("temperature").alias("avg_temp"))
             .select(KEY, F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
                     "cnt", "avg_temp"))
 
 
-def hourly_stats(kept: DataFrame) -> DataFrame:
+def hourly_stats(kept: DataFrame, tasks: int | None = None) -> DataFrame:
     """Count, min, max and mean per sensor and event-time hour."""
-    w = F.window(F.timestamp_seconds("ts"), "1 hour").start.alias("hour_start")
-    return kept.groupBy(KEY, w).agg(
+    w = F.window(F.timestamp_seconds("ts"), "1 hour").start
+    return _by_window(kept, w, "hour_start", tasks).agg(
         F.count(F.lit(1)).alias("cnt"), F.min("temperature").alias("min_temp"),
         F.max("temperature").alias("max_temp"), F.avg("temperature").alias("avg_temp"))
 

@@ -24,7 +24,7 @@ def many_files(spark, tmp_path_factory):
 DEALT = {
     readings.session_count: ["seq", "sensor_id"],
     readings.readings_per_minute: ["minute_start, sensor_id"],
-    readings.sliding_window_avg: ["seq"],
+    readings.sliding_window_avg: ["seq", "sensor_id, w"],
     readings.tumble_count: ["seq"],
     readings.tumble_apply: ["seq"],
     readings.tumble_count_avg: ["seq"],
@@ -36,6 +36,9 @@ DEALT = {
     readings.retract_changelog: ["seq"],
 }
 
+# An hour's window starts every 15 minutes, so each reading is dealt out four times.
+COPIES = {(readings.sliding_window_avg, "sensor_id, w"): 4}
+
 
 @pytest.mark.parametrize("query", DEALT, ids=lambda query: query.__name__)
 def test_tasks_grow_with_the_table(spark, many_files, capsys, query):
@@ -44,7 +47,8 @@ def test_tasks_grow_with_the_table(spark, many_files, capsys, query):
     assert tasks > int(spark.conf.get("spark.sql.shuffle.partitions"))
     query(spark, many_files).explain()
     found = re.findall(r"hashpartitioning\((.*), (\d+)\), REPARTITION_BY_NUM", capsys.readouterr().out)
-    assert {(re.sub(r"#\d+L?", "", columns), int(n)) for columns, n in found} == {(columns, tasks) for columns in DEALT[query]}
+    assert {(re.sub(r"#\d+L?", "", columns), int(n)) for columns, n in found} == {
+        (columns, tasks * COPIES.get((query, columns), 1)) for columns in DEALT[query]}
 
 
 def test_sessions_of_many_files(spark, many_files):
