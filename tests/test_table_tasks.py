@@ -26,7 +26,7 @@ DEALT = {
     readings.readings_per_minute: ["minute_start, sensor_id"],
     readings.sliding_window_avg: ["seq", "sensor_id, w"],
     readings.tumble_count: ["seq"],
-    readings.tumble_apply: ["seq"],
+    readings.tumble_apply: ["seq", "sensor_id, w"],
     readings.tumble_count_avg: ["seq"],
     readings.mergeable_avg: ["seq"],
     readings.hourly_sensor_stats: ["seq"],
