@@ -25,7 +25,7 @@ DEALT = {
     readings.session_count: ["seq", "sensor_id"],
     readings.readings_per_minute: ["minute_start, sensor_id"],
     readings.sliding_window_avg: ["seq", "sensor_id, w"],
-    readings.tumble_count: ["seq"],
+    readings.tumble_count: ["seq", "sensor_id, w"],
     readings.tumble_apply: ["seq", "sensor_id, w"],
     readings.tumble_count_avg: ["seq"],
     readings.mergeable_avg: ["seq"],
