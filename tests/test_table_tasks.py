@@ -27,7 +27,7 @@ DEALT = {
     readings.sliding_window_avg: ["seq", "sensor_id, w"],
     readings.tumble_count: ["seq", "sensor_id, w"],
     readings.tumble_apply: ["seq", "sensor_id, w"],
-    readings.tumble_count_avg: ["seq"],
+    readings.tumble_count_avg: ["seq", "sensor_id, window_end"],
     readings.mergeable_avg: ["seq"],
     readings.hourly_sensor_stats: ["seq"],
     history.hourly_series_filled: ["seq"],
