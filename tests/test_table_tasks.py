@@ -28,7 +28,7 @@ DEALT = {
     readings.tumble_count: ["seq", "sensor_id, w"],
     readings.tumble_apply: ["seq", "sensor_id, w"],
     readings.tumble_count_avg: ["seq", "sensor_id, window_end"],
-    readings.mergeable_avg: ["seq"],
+    readings.mergeable_avg: ["seq", "sensor_id, window_end"],
     readings.hourly_sensor_stats: ["seq"],
     history.hourly_series_filled: ["seq"],
     readings.count_window_avg: ["seq"],
