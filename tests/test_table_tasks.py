@@ -29,7 +29,7 @@ DEALT = {
     readings.tumble_apply: ["seq", "sensor_id, w"],
     readings.tumble_count_avg: ["seq", "sensor_id, window_end"],
     readings.mergeable_avg: ["seq", "sensor_id, window_end"],
-    readings.hourly_sensor_stats: ["seq"],
+    readings.hourly_sensor_stats: ["seq", "sensor_id, hour_start"],
     history.hourly_series_filled: ["seq"],
     readings.count_window_avg: ["seq"],
     readings.jump_alerts: ["seq"],
