@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import Window
 
 from tempest.operators.clean import dedup_seq, plausible_clock, utc_day, valid_reading
-from tempest.plans.common import KEPT_READINGS_CTE, duckdb_parsed_lines, raw_readings
+from tempest.plans.common import KEPT_READINGS_CTE, duckdb_parsed_lines, raw_readings, reading_tasks
 from tempest.plans.common import kept as kept_readings
 from tempest.sources.lines import parse_reading_lines
-from tempest.sources.tables import read_table, reduce_tasks
+from tempest.sources.tables import deal, read_table, reduce_tasks
 from tempest.streaming.carried import CarriedTable
 
 HOUR = 3600
@@ -40,7 +40,13 @@ def hourly_series_filled(spark: SparkSession, base_dir: str) -> DataFrame:
     """
     kept = kept_readings(spark, base_dir, KEY, "ts", "temperature")
     last = F.max_by(F.struct("ts", "temperature"), F.struct("ts", "seq"))
-    hours = kept.groupBy(KEY, _hour().alias("hour")).agg(F.count(F.lit(1)).alias("n"), last.alias("last"))
+    kept = kept.withColumn("hour", _hour())
+    tasks = reading_tasks(spark, base_dir)
+    if tasks:
+        kept = deal(kept, tasks, KEY, "hour")
+    hours = kept.groupBy(KEY, "hour").agg(F.count(F.lit(1)).alias("n"), last.alias("last"))
+    if tasks:
+        hours = deal(hours, tasks, KEY)
     following = F.lead("hour").over(Window.partitionBy(KEY).orderBy("hour"))
     until = F.coalesce(following - HOUR, F.col("hour"))
     filled = hours.withColumn("until", until).withColumn("at", F.explode(F.sequence("hour", "until", F.lit(HOUR).cast("long"))))

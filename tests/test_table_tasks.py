@@ -30,7 +30,7 @@ DEALT = {
     readings.tumble_count_avg: ["seq", "sensor_id, window_end"],
     readings.mergeable_avg: ["seq", "sensor_id, window_end"],
     readings.hourly_sensor_stats: ["seq", "sensor_id, hour_start"],
-    history.hourly_series_filled: ["seq"],
+    history.hourly_series_filled: ["seq", "sensor_id, hour", "sensor_id"],
     readings.count_window_avg: ["seq"],
     readings.jump_alerts: ["seq"],
     readings.retract_changelog: ["seq"],
