@@ -30,6 +30,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tempest.sources.tables import deal
+
 DEFAULT_ROWS_PER_CHUNK = 1_000_000
 CONF_ROWS_PER_CHUNK = "tempest.scan.rowsPerChunk"
 CHUNK = "__chunk"
@@ -53,12 +55,16 @@ class Chunking:
     ``width`` is in units of ``column`` and cuts every key alike. ``hot_keys``
     holds a ``(key, width)`` pair for each value of column ``key`` to be cut, and
     leaves every other key whole. With neither, there is a single chunk.
+
+    ``tasks`` is the number of tasks that chunks are dealt to, see
+    :func:`tempest.sources.tables.reduce_tasks`; by default the session's settings decide.
     """
 
     column: str
     width: int | None = None
     key: str | None = None
     hot_keys: tuple = ()
+    tasks: int | None = None
 
     @property
     def single(self) -> bool:
@@ -77,6 +83,11 @@ class Chunking:
                 .withColumn(CHUNK, F.when(F.col(_WIDTH).isNull(), F.lit(0).cast("bigint")).otherwise(cut)).drop(_WIDTH))
 
 
+def _dealt(df: DataFrame, chunking: Chunking | None, *columns: str) -> DataFrame:
+    """``df`` with its chunks dealt to as many tasks as ``chunking`` asks for."""
+    return deal(df, chunking.tasks, *columns) if chunking and chunking.tasks and columns else df
+
+
 def rows_per_chunk_setting(spark) -> int:
     return int(spark.conf.get(CONF_ROWS_PER_CHUNK, str(DEFAULT_ROWS_PER_CHUNK)))
 
@@ -176,7 +187,7 @@ def _combine(kind: str, within: Column, carry: Column, rn: Column) -> Column:
 
 def running(df: DataFrame, keys: list[str], order: list[Column | str],
             aggs: dict[str, tuple[str, Column | str]], chunking: Chunking | None = None,
-            inclusive: bool = True) -> DataFrame:
+            inclusive: bool = True, delivered: DataFrame | None = None) -> DataFrame:
     """Add one running-aggregate column per entry of ``aggs``.
 
     ``aggs`` maps an output name to ``(kind, value)`` with kind one of ``sum``,
@@ -187,7 +198,12 @@ def running(df: DataFrame, keys: list[str], order: list[Column | str],
     unique within a key and not null; its first column must be the chunking column.
     Rows with a null key are one group (every row's chunk has a carry row, so the
     carry join is an inner join, which lets both branches share one shuffle).
+
+    ``delivered`` may hold the same rows, some of them several times. Maxima and minima of chunks are then taken from
+    it, which spares removing the copies a second time. It needs the keys, the chunking column and the values.
     """
+    if delivered is not None and any(kind not in ("max", "min") for kind, _ in aggs.values()):
+        raise ValueError("copies of rows change all running aggregates but max and min")
     order_cols = _as_cols(order)
     specs = {name: (kind, F.col(v) if isinstance(v, str) else v) for name, (kind, v) in aggs.items()}
     end = CURRENT if inclusive else -1
@@ -196,7 +212,7 @@ def running(df: DataFrame, keys: list[str], order: list[Column | str],
         frame = w.rowsBetween(UNBOUNDED, end)
         first_frame = w.rowsBetween(UNBOUNDED, CURRENT)
         earlier = w.rowsBetween(UNBOUNDED, -1)
-        return df.withColumns({
+        return _dealt(df, chunking, *keys).withColumns({
             name: _frame_expr(_base(kind), v, w, first_frame if kind == "first" else earlier if kind == SUM_BEFORE else frame)
             for name, (kind, v) in specs.items()})
 
@@ -204,17 +220,17 @@ def running(df: DataFrame, keys: list[str], order: list[Column | str],
     # which null never is.
     if any(df.schema[k].nullable for k in keys):
         unkeyed = running(df.filter(~_all_not_null(keys)), keys, order, aggs, None, inclusive)
-        keyed = _chunked(df, keys, order_cols, specs, chunking, inclusive, end)
+        keyed = _chunked(df, keys, order_cols, specs, chunking, inclusive, end, delivered)
         return unkeyed.unionByName(keyed)
-    return _chunked(df, keys, order_cols, specs, chunking, inclusive, end)
+    return _chunked(df, keys, order_cols, specs, chunking, inclusive, end, delivered)
 
 
 def _chunked(df: DataFrame, keys: list[str], order_cols: list[Column], specs: dict[str, tuple[str, Column]],
-             chunking: Chunking, inclusive: bool, end: int) -> DataFrame:
+             chunking: Chunking, inclusive: bool, end: int, delivered: DataFrame | None) -> DataFrame:
     # Stating non-null keys and chunk up front gives both branches the same
     # filters, so the optimizer plans one shuffle for the two of them.
     d = chunking.add_to(df)
-    d = d.filter(F.col(CHUNK).isNotNull() & _all_not_null(keys))
+    d = _dealt(d.filter(F.col(CHUNK).isNotNull() & _all_not_null(keys)), chunking, *keys, CHUNK)
     wc = Window.partitionBy(*keys, CHUNK).orderBy(*order_cols)
     upto = wc.rowsBetween(UNBOUNDED, CURRENT)
     fc = wc.rowsBetween(UNBOUNDED, end)
@@ -238,6 +254,9 @@ def _chunked(df: DataFrame, keys: list[str], order_cols: list[Column], specs: di
     # shuffle as the scan above, so the input is scanned and deduplicated once.
     totals = d.filter(F.col(_RN) == F.col(_CNT)).select(
         *keys, CHUNK, *[F.col(f"__i_{name}").alias(f"__t_{name}") for name in specs])
+    if delivered is not None:
+        totals = chunking.add_to(delivered).filter(F.col(CHUNK).isNotNull() & _all_not_null(keys)).groupBy(*keys, CHUNK).agg(
+            *[(F.max if kind == "max" else F.min)(v).alias(f"__t_{name}") for name, (kind, v) in specs.items()])
     wk = Window.partitionBy(*keys).orderBy(CHUNK)
     fk = wk.rowsBetween(UNBOUNDED, -1)
     carry = totals.select(*keys, CHUNK, *[
@@ -266,7 +285,7 @@ def trailing(df: DataFrame, keys: list[str], order: list[Column | str], value: C
     if chunking is None or chunking.single:
         w = Window.partitionBy(*keys).orderBy(*order_cols)
         frame = w.rowsBetween(-k, CURRENT)
-        return df.withColumns({sum_name: F.sum(v).over(frame), count_name: F.count(F.lit(1)).over(frame),
+        return _dealt(df, chunking, *keys).withColumns({sum_name: F.sum(v).over(frame), count_name: F.count(F.lit(1)).over(frame),
                                number_name: F.count(F.lit(1)).over(w.rowsBetween(UNBOUNDED, CURRENT))})
 
     if any(df.schema[key].nullable for key in keys):
@@ -278,7 +297,7 @@ def trailing(df: DataFrame, keys: list[str], order: list[Column | str], value: C
 def _chunked_trailing(df: DataFrame, keys: list[str], order_cols: list[Column], v: Column, k: int,
                       chunking: Chunking, sum_name: str, count_name: str, number_name: str) -> DataFrame:
     d = chunking.add_to(df).withColumn("__v", v)
-    d = d.filter(F.col(CHUNK).isNotNull() & _all_not_null(keys))
+    d = _dealt(d.filter(F.col(CHUNK).isNotNull() & _all_not_null(keys)), chunking, *keys, CHUNK)
     wc = Window.partitionBy(*keys, CHUNK).orderBy(*order_cols)
     d = d.withColumns({
         "__ws": F.sum("__v").over(wc.rowsBetween(-k, CURRENT)),

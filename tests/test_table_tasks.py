@@ -31,9 +31,9 @@ DEALT = {
     readings.mergeable_avg: ["seq", "sensor_id, window_end"],
     readings.hourly_sensor_stats: ["seq", "sensor_id, hour_start"],
     history.hourly_series_filled: ["seq", "sensor_id, hour", "sensor_id"],
-    readings.count_window_avg: ["seq"],
-    readings.jump_alerts: ["seq"],
-    readings.retract_changelog: ["seq"],
+    readings.count_window_avg: ["seq", "sensor_id"],
+    readings.jump_alerts: ["seq", "sensor_id"],
+    readings.retract_changelog: ["seq", "sensor_id"],
 }
 
 # An hour's window starts every 15 minutes, so each reading is dealt out four times.
