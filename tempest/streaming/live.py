@@ -17,17 +17,22 @@ from tempest.operators.clean import dedup_seq, plausible_clock, utc_day, valid_r
 from tempest.operators.lateness import window_end_s, with_watermark
 from tempest.operators.scan import plan_chunking, running, trailing
 from tempest.sources.lines import parse_reading_lines
-from tempest.sources.tables import reduce_tasks, stream_table
+from tempest.sources.tables import deal, reduce_tasks, stream_table
 from tempest.streaming.carried import Batch, CarriedTable, carried_tables, start_carried
 
 KEY = "sensor_id"
 PROGRESS = ("last_seq long, last_ts long",)
 
 
+def _deliveries(batch: Batch, which: Column, done: Row | None) -> DataFrame:
+    """The batch's readings that fulfil ``which`` and came in no earlier batch; some may have come twice in this one."""
+    rows = batch.rows.where(which)
+    return rows.where(F.col("seq") > done["last_seq"]) if done else rows
+
+
 def new_readings(batch: Batch, which: Column, done: Row | None) -> DataFrame:
     """The batch's readings that fulfil ``which``, without repeated deliveries."""
-    rows = batch.rows.where(which)
-    return dedup_seq(rows.where(F.col("seq") > done["last_seq"]) if done else rows, tasks=reduce_tasks(batch.rows))
+    return dedup_seq(_deliveries(batch, which, done), tasks=reduce_tasks(batch.rows))
 
 
 def _progress(batch: Batch, rows: DataFrame, done: Row | None) -> Row:
@@ -127,17 +132,22 @@ def top_two_job(spark: SparkSession, source: str, output: str, checkpoint: str,
 
     The second highest is the highest of what each reading leaves behind: itself, or the record that it breaks. Both are thus
     running maxima. A sensor carries its two values, which start its next batch like two readings.
+
+    A temperature that a sensor has reported before changes nothing, so only the first reading with each is looked at. This
+    leaves out repeated deliveries, too.
     """
     tables = carried_tables(spark, checkpoint, {"progress": PROGRESS, "top": ("sensor_id string, first double, second double", (KEY,))})
 
     def step(batch: Batch) -> None:
         done = batch.carried_row("progress")
         # Adding zero makes -0.0 the same value as 0.0.
-        rows = batch.keep(new_readings(batch, valid_reading(), done).select("seq", KEY, "ts", (F.col("temperature") + 0.0).alias("temp")))
+        delivered = _deliveries(batch, valid_reading(), done)
+        temperatures = delivered.select("seq", KEY, (F.col("temperature") + 0.0).alias("temp"))
+        rows = batch.keep(deal(temperatures, reduce_tasks(batch.rows), KEY, "temp").groupBy(KEY, "temp").agg(F.min("seq").alias("seq")))
         known = batch.carried("top").join(rows.select(KEY).distinct(), KEY, "left_semi").select(KEY, F.posexplode(F.array("second", "first")))
         start = known.where("col is not null").select((F.col("pos") - 2).cast("long").alias("seq"), KEY, F.col("col").alias("temp"))
         chunking = plan_chunking(rows.select("seq", KEY), "seq", key=KEY)
-        both = running(rows.drop("ts").unionByName(start), [KEY], ["seq"], {"first_before": ("max", "temp")}, chunking, inclusive=False)
+        both = running(rows.unionByName(start), [KEY], ["seq"], {"first_before": ("max", "temp")}, chunking, inclusive=False)
         left = F.when(F.col("temp") != F.col("first_before"), F.least("temp", "first_before"))
         both = running(both.withColumn("left", left), [KEY], ["seq"], {"second_before": ("max", "left")}, chunking, inclusive=False)
         both = batch.keep(both.withColumns({"first": F.greatest("first_before", "temp"), "second": F.greatest("second_before", "left")}))
@@ -149,7 +159,7 @@ def top_two_job(spark: SparkSession, source: str, output: str, checkpoint: str,
         batch.write("changes", both.where("seq >= 0").select("seq", KEY, F.explode(F.array_compact(F.array(*changes))).alias("c"))
                     .select("seq", "c.is_add", KEY, "c.rank", "c.temp"))
         batch.carry("top", both.groupBy(KEY).agg(F.max("first").alias("first"), F.max("second").alias("second")))
-        _progress(batch, rows, done)
+        _progress(batch, delivered, done)
 
     return start_carried(stream_table(spark, source, "sensor_readings", files_per_batch), output, checkpoint, tables, step, **kw)
 

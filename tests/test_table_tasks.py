@@ -5,8 +5,10 @@ from datetime import datetime, timedelta, timezone
 
 import pytest
 
-from tempest.plans import history, readings
+from tempest.operators.scan import CONF_ROWS_PER_CHUNK, running
+from tempest.plans import history, live, readings
 from tempest.sources.tables import READINGS_SCHEMA, TASKS_PER_SPLIT, read_table
+from tempest.streaming import live as streaming_live
 
 START = datetime(2025, 3, 1, tzinfo=timezone.utc)
 
@@ -60,3 +62,21 @@ def test_readings_per_minute_of_many_files(spark, many_files):
     rows = readings.readings_per_minute(spark, many_files).orderBy("minute_start").collect()
     assert [(r["rows"], r["sensors"], r["replays"]) for r in rows[:4]] == [(3, 3, 1), (3, 3, 0), (3, 3, 0), (3, 3, 1)]
     assert sum(r["rows"] for r in rows) == 400 and sum(r["replays"] for r in rows) == 40
+
+
+def test_daily_summary_removes_copies_once(spark, many_files, capsys):
+    spark.conf.set(CONF_ROWS_PER_CHUNK, "200")
+    try:
+        readings.daily_fleet_summary(spark, many_files).explain()
+        assert len(re.findall(r"hashpartitioning\(seq#\d+L?, \d+\), REPARTITION_BY_NUM", capsys.readouterr().out)) == 1
+        (day,) = readings.daily_fleet_summary(spark, many_files).collect()
+    finally:
+        spark.conf.unset(CONF_ROWS_PER_CHUNK)
+    assert (day["readings"], day["sensors"], day["min_temp"], day["max_temp"], day["late"]) == (400, 3, 0.0, 6.0, 0)
+
+
+def test_top_two_looks_at_each_temperature_once(spark, many_files, monkeypatch):
+    scanned = []
+    monkeypatch.setattr(streaming_live, "running", lambda rows, *a, **kw: scanned.append(rows.count()) or running(rows, *a, **kw))
+    live.top2_changelog(spark, many_files)
+    assert scanned == [21, 21]
