@@ -13,7 +13,7 @@ Against a tumbling window ending at ``end`` (seconds), a reading is
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tempest.operators.clean import utc_day
@@ -24,9 +24,14 @@ ON_TIME, REFIRE, LATE = "on_time", "refire", "late"
 
 
 def with_watermark(kept: DataFrame, delay_s: int = 2, chunking: Chunking | None = None,
-                   name: str = "watermark") -> DataFrame:
-    """Add the watermark each reading sees (null for the first reading)."""
-    out = running(kept, [], ["seq"], {"__maxts": ("max", "ts")}, chunking, inclusive=False)
+                   name: str = "watermark", event_time: Column | str = "ts",
+                   delivered: DataFrame | None = None) -> DataFrame:
+    """Add the watermark each reading sees (null for the first reading).
+
+    A reading whose ``event_time`` is null doesn't move the watermark. ``delivered`` may hold the readings before
+    repeated deliveries were removed, see :func:`tempest.operators.scan.running`.
+    """
+    out = running(kept, [], ["seq"], {"__maxts": ("max", event_time)}, chunking, inclusive=False, delivered=delivered)
     return out.withColumn(name, F.col("__maxts") - F.lit(delay_s)).drop("__maxts")
 
 
@@ -36,9 +41,13 @@ def window_end_s(size_s: int, ts: str = "ts"):
 
 
 def classify(kept: DataFrame, size_s: int = 15, delay_s: int = 2, lateness_s: int = 60,
-             chunking: Chunking | None = None) -> DataFrame:
-    """Add ``window_end`` (timestamp), ``wm`` and ``class`` to each kept reading."""
-    d = with_watermark(kept, delay_s, chunking, name="wm")
+             chunking: Chunking | None = None, event_time: Column | str = "ts",
+             delivered: DataFrame | None = None) -> DataFrame:
+    """Add ``window_end`` (timestamp), ``wm`` and ``class`` to each kept reading.
+
+    ``event_time`` and ``delivered`` are those of :func:`with_watermark`.
+    """
+    d = with_watermark(kept, delay_s, chunking, "wm", event_time, delivered)
     end = window_end_s(size_s)
     cls = (F.when(F.col("wm").isNull() | (F.col("wm") < end), F.lit(ON_TIME))
            .when(F.col("wm") < end + F.lit(lateness_s), F.lit(REFIRE))
