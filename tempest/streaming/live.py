@@ -47,8 +47,9 @@ def _progress(batch: Batch, rows: DataFrame, done: Row | None) -> Row:
 
 def _judged(batch: Batch, done: Row | None, delay_s: int) -> DataFrame:
     """The batch's readings with a plausible clock, each with the watermark ``wm`` that it meets."""
-    rows = new_readings(batch, valid_reading() & plausible_clock(), done).select("seq", KEY, "ts", "temperature")
-    marked = with_watermark(rows, delay_s, plan_chunking(batch.rows.select("seq"), "seq"), "wm")
+    delivered = _deliveries(batch, valid_reading() & plausible_clock(), done).select("seq", KEY, "ts", "temperature")
+    rows = dedup_seq(delivered, tasks=reduce_tasks(batch.rows))
+    marked = with_watermark(rows, delay_s, plan_chunking(batch.rows.select("seq"), "seq"), "wm", delivered=delivered)
     return marked.withColumn("wm", F.greatest("wm", F.lit(done["last_ts"] - delay_s))) if done else marked
 
 
