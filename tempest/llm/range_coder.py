@@ -64,15 +64,16 @@ class Contexts:
         self.slot_two = (one + self.mixed >> 15 & SLOTS - 1) + self.base
         self.mixed = one >> 7
         self.one, self.two = self.after_one.take(self.slot_one), self.after_two.take(self.slot_two)
-        self.end_two = TRUST_TWO.take(self.held_two)
-        self.end_one = self.end_two + TRUST_ONE.take(self.held_one)
+        self.end_two = TRUST_TWO.take(self.held_two, mode="clip")
+        self.end_one = self.end_two + TRUST_ONE.take(self.held_one, mode="clip")
 
     def learn(self, ids: np.ndarray, two: np.ndarray, one: np.ndarray) -> None:
         """Take in the ids that came; ``two`` and ``one`` say whose guess held."""
-        self.held_two = NEXT_TWO.take(self.held_two * 2 + two)
-        self.held_one = NEXT_ONE.take(self.held_one * 2 + one)
-        self.after_one[self.slot_one] = ids
-        self.after_two[self.slot_two] = ids
+        self.held_two = NEXT_TWO.take(self.held_two * 2 + two, mode="clip")
+        self.held_one = NEXT_ONE.take(self.held_one * 2 + one, mode="clip")
+        short = ids.astype(np.int32)
+        self.after_one[self.slot_one] = short
+        self.after_two[self.slot_two] = short
         self.last = ids
 
 
@@ -109,8 +110,8 @@ def encode_blocks(ids: np.ndarray, counts: np.ndarray) -> list[bytes]:
         two = seen.two == now
         one = seen.one == now
         rest = (1 << SHARES) - seen.end_one
-        start = (seen.end_one << FREQUENCIES) + known.start.take(now) * rest
-        size = known.size.take(now) * rest
+        start = (seen.end_one << FREQUENCIES) + known.start.take(now, mode="clip") * rest
+        size = known.size.take(now, mode="clip") * rest
         guessed = np.flatnonzero(two | one)
         if len(guessed):
             by_two, end_two = two[guessed], seen.end_two[guessed]
@@ -167,9 +168,10 @@ def decode_blocks(coded: list[bytes], counts: np.ndarray) -> np.ndarray:
         part = width >> _U(SHARES + FREQUENCIES)
         at = np.minimum((value // part).view(np.int64), (1 << SHARES + FREQUENCIES) - 1)
         rest = (1 << SHARES) - seen.end_one
-        now = id_at.take((at - (seen.end_one << FREQUENCIES)) // rest, mode="clip").astype(np.int64)
-        start = (seen.end_one << FREQUENCIES) + known.start.take(now) * rest
-        size = known.size.take(now) * rest
+        # Both numbers are far below 2**53, so their quotient as a float has the right whole part, and is found sooner.
+        now = id_at.take(((at - (seen.end_one << FREQUENCIES)) / rest).astype(np.int64), mode="clip").astype(np.int64)
+        start = (seen.end_one << FREQUENCIES) + known.start.take(now, mode="clip") * rest
+        size = known.size.take(now, mode="clip") * rest
         share = at >> FREQUENCIES
         guessed = np.flatnonzero(share < seen.end_one)
         if len(guessed):

@@ -26,7 +26,8 @@ REMEMBERED_CHARACTERS = 16_000_000
 RUN = "part int, before long, doc_ids array<long>, lengths array<long>, ids array<int>, counts array<long>, blocks array<binary>"
 RUN_NAMES = [field.split()[0] for field in RUN.split(", ")]
 RUN_TYPES = [pa.int32(), pa.int64(), *[pa.list_(t) for t in (pa.int64(), pa.int64(), pa.int32(), pa.int64(), pa.binary())]]
-PLAIN_WORD = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?]?)")
+# Letters and the marks behind them; an apostrophe may belong to the letters next to it.
+PLAIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@\[-`{-~]*)")
 WORD_END = "</w>"
 
 
@@ -34,14 +35,19 @@ class WordTokenizer:
     """Encodes texts word by word and remembers words; exact because no token of the tokenizer spans a space.
 
     The tokenizer lowers letters and parts them from punctuation, so a word of Latin letters is encoded
-    once for all its forms: in lower case and without the mark behind it. Such words are encoded many at a time and
-    told apart by the tokens that end a word.
+    once for all its forms: in lower case and without the marks behind it. Such words are encoded many at a time and
+    told apart by the tokens that end a word. They need no normalizing and part at spaces, which spares most of
+    the tokenizer's work on the text before it forms tokens.
     """
 
     def __init__(self, tokenizer_file: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
+        from tokenizers.pre_tokenizers import ByteLevel, Sequence, Split
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
+        self.letters_tokenizer = Tokenizer.from_file(tokenizer_file)
+        self.letters_tokenizer.normalizer = None
+        self.letters_tokenizer.pre_tokenizer = Sequence([Split(" ", "removed"), ByteLevel(add_prefix_space=False, use_regex=False)])
         vocabulary = self.tokenizer.get_vocab()
         self.ends_word = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
         self.ends_word[[i for token, i in vocabulary.items() if token.endswith(WORD_END)]] = True
@@ -61,11 +67,11 @@ class WordTokenizer:
                 others.append(mark)
             if letters != word:
                 marked.append((word, letters, mark))
-        plain = sorted(set(plain).difference(self.known))
+        plain = list(set(plain).difference(self.known))
         for at in range(0, len(plain), 4096):
             words = plain[at:at + 4096]
             lines = [" ".join(words[i:i + 64]) for i in range(0, len(words), 64)]
-            ids = np.concatenate([np.array(line.ids, dtype="<u4") for line in self.tokenizer.encode_batch_fast(lines, add_special_tokens=False)])
+            ids = np.concatenate([np.array(line.ids, dtype="<u4") for line in self.letters_tokenizer.encode_batch_fast(lines, add_special_tokens=False)])
             data, ends = ids.tobytes(), ((np.flatnonzero(self.ends_word[ids]) + 1) * 4).tolist()
             for word, begin, end in zip(words, [0, *ends[:-1]], ends, strict=True):
                 self.known[word] = data[begin:end]
@@ -80,11 +86,14 @@ class WordTokenizer:
         """Ids of all texts one after another, and where each text ends in them; a null text has none."""
         split = pc.split_pattern(pc.replace_substring(texts.fill_null(""), "\n", " "), " ")
         words = split.flatten().dictionary_encode()
-        distinct = words.dictionary.to_pylist()
+        distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
         if self.characters > REMEMBERED_CHARACTERS:
             self.known, self.characters = {"": b""}, 0
-        self._remember([w for w in distinct if w not in self.known])
-        coded = [self.known[w] for w in distinct]
+        coded = list(map(self.known.get, distinct))
+        new = [i for i, ids in enumerate(coded) if ids is None]
+        self._remember([distinct[i] for i in new])
+        for i in new:
+            coded[i] = self.known[distinct[i]]
         size = np.fromiter(map(len, coded), dtype=np.int64, count=len(coded)) // 4
         pool = np.frombuffer(b"".join(coded), dtype="<u4")
         which = words.indices.to_numpy()

@@ -48,6 +48,20 @@ def test_piece_tables(make_docs, tokenizer_dir):
     assert encode_texts(make_docs(HARD).limit(0), path).count() == 0
 
 
+def test_words_with_marks_equal_the_library(tokenizer_dir):
+    from tokenizers import Tokenizer
+    path = os.path.join(tokenizer_dir, "word_bpe_49k.json")
+    words, library = WordTokenizer(path), Tokenizer.from_file(path)
+    r = random.Random(5)
+    # Words made up of letters, marks and the tokenizer's control strings.
+    parts = ["Straße", "ÉTÉ", "h\u0331", "the", "I", "'s", "'LL", "...", "%%%", "<|", "|>", "<|endoftext|>", "startoftext", "&", "7", "_", "-", "`", "ſ", "\t"]
+    texts = ["word... Word!!! WORD?!", *[" ".join("".join(r.choices(parts, k=r.randrange(1, 5))) for _ in range(8)) for _ in range(2000)]]
+    ids, ends = words.encode(pa.array(texts))
+    assert [part.tolist() for part in np.split(ids, ends[:-1])] == [coded.ids for coded in library.encode_batch(texts, add_special_tokens=False)]
+    # Words and the marks behind them are encoded apart, each once.
+    assert {"word", "...", "!!!", "?!"} <= set(words.known)
+
+
 @pytest.mark.parametrize("n", [0, 1, 7, 2048, 2049, 30_000])
 def test_range_coder_round_trip(n):
     ids = (np.random.default_rng(n).zipf(1.3, n) % 65_536).astype(np.uint32)
