@@ -92,6 +92,11 @@ class Batch:
     def carry(self, name: str, changed: DataFrame) -> None:
         self.tables[name].save(self.batch_id, changed)
 
+    def carry_row(self, name: str, row: DataFrame) -> Row | None:
+        """Saves a table that holds one row at most; returns the row as saved, so that it isn't computed again."""
+        self.carry(name, row)
+        return self.tables[name].before(self.batch_id + 1).first()
+
     def write(self, name: str, rows: DataFrame) -> None:
         rows.write.mode("overwrite").parquet(os.path.join(self.output, name, f"batch={self.batch_id:012d}"))
 

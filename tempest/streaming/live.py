@@ -40,9 +40,7 @@ def _progress(batch: Batch, rows: DataFrame, done: Row | None) -> Row:
     now = rows.agg(F.max("seq").alias("last_seq"), F.max("ts").alias("last_ts"))
     if done:
         now = now.select(*[F.greatest(F.col(c), F.lit(done[c]).cast("long")).alias(c) for c in ("last_seq", "last_ts")])
-    now = now.where("last_seq is not null")
-    batch.carry("progress", now)
-    return now.first()
+    return batch.carry_row("progress", now.where("last_seq is not null"))
 
 
 def _judged(batch: Batch, done: Row | None, delay_s: int) -> DataFrame:

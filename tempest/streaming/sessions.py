@@ -47,18 +47,21 @@ _TABLES = {"progress": PROGRESS, "open": (_SESSION,)}
 _FOUND = f"{_SESSION}, result double, seq long, temperature double"
 
 
-def _fold(accumulator: Accumulator, gap_s: int):
+def _fold(accumulator: Accumulator, gap_s: int, mark: int):
     """Merges readings into sessions, one stretch of a sensor's time line after the other.
 
     A stretch brings its open sessions first, then its readings as they arrived. Only sessions that are open at the
-    reading's watermark are held. Late readings come out with their ``seq``, sessions without one.
+    reading's watermark are held. Late readings come out with their ``seq``, sessions without one. Those that end by
+    ``mark``, the last watermark, have their result, all others the accumulated value to go on with.
     """
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = [c.split()[0] for c in _FOUND.split(", ")]
         stretch, open_, done = None, [], []
 
         def close(sessions: list) -> None:
-            done.extend((stretch[0], s[0], s[1], s[2], json.dumps(s[3]), accumulator.result(s[3]), None, None) for s in sessions)
+            for start, end, cnt, value in sessions:
+                held, result = (None, accumulator.result(value)) if end <= mark else (json.dumps(value), None)
+                done.append((stretch[0], start, end, cnt, held, result, None, None))
 
         for batch in batches:
             columns = (batch.column(c).to_pylist() for c in (KEY, "island", "seq", "start", "end", "temperature", "wm", "cnt", "held"))
@@ -115,6 +118,7 @@ def activity_sessions_job(spark: SparkSession, source: str, output: str, checkpo
         done = batch.carried_row("progress")
         judged = batch.keep(_judged(batch, done, delay_s))
         now = _progress(batch, judged, done)
+        mark = now["last_ts"] - delay_s if now else 0
         items = (judged.select(KEY, "seq", F.col("ts").alias("start"), (F.col("ts") + gap_s).alias("end"), "temperature", "wm")
                  .unionByName(batch.carried("open").withColumn("seq", F.lit(-1).cast("long")), allowMissingColumns=True))
         chunking = plan_chunking(judged.select(F.col("ts").alias("start"), KEY), "start", key=KEY)
@@ -123,10 +127,10 @@ def activity_sessions_job(spark: SparkSession, source: str, output: str, checkpo
         apart = F.coalesce(F.col("start") > F.col("reach"), F.lit(True)).cast("long")
         items = running(items.withColumn("apart", apart), [KEY], order, {"island": ("sum", "apart")}, chunking)
         found = batch.keep(items.select(KEY, "island", "seq", "start", "end", "temperature", "wm", "cnt", "held")
-                           .repartition(KEY, "island").sortWithinPartitions(KEY, "island", "seq", "start").mapInArrow(_fold(accumulator, gap_s), _FOUND))
+                           .repartition(KEY, "island").sortWithinPartitions(KEY, "island", "seq", "start").mapInArrow(_fold(accumulator, gap_s, mark), _FOUND))
         batch.write("late", found.where("seq is not null").select("seq", KEY, F.col("start").alias("ts"), "temperature"))
         # A session that the watermark passed within the batch has ended before the batch's last watermark, too.
-        closed = F.col("end") <= (now["last_ts"] - delay_s if now else 0)
+        closed = F.col("end") <= mark
         sessions = found.where("seq is null")
         batch.write("sessions", _session_rows(sessions.where(closed), result))
         batch.carry("open", sessions.where(~closed))

@@ -130,6 +130,30 @@ def test_a_late_reading_bridges_two_sessions(spark, tmp_dir):
     assert [r["seq"] for r in read_output(spark, output, "late").collect()] == [6]
 
 
+class Counted(Highest):
+    """Notes in a file each session whose result was asked for."""
+
+    def __init__(self, path):
+        self.path = path
+
+    def result(self, held):
+        with open(self.path, "a") as file:
+            file.write("x")
+        return held
+
+
+def test_only_closed_sessions_get_a_result_and_only_open_ones_a_value(spark, tmp_dir):
+    rows = [(1, "a", 1_741_000_000, 1.0), (2, "a", 1_741_000_030, -0.0), (3, "a", 1_741_001_000, 3.0), (3, "a", 1_741_001_000, 3.0), (4, "b", None, 4.0)]
+    table = spark.createDataFrame(rows, "seq long, sensor_id string, ts long, temperature double")
+    source, output, checkpoint, asked = (os.path.join(tmp_dir, x) for x in ("in", "out", "ckpt", "asked"))
+    table.withColumn("arrival_ts", F.timestamp_seconds(F.coalesce("ts", F.lit(1_741_001_000)))).coalesce(1).write.parquet(source)
+    _run(sessions.activity_sessions_job(spark, source, output, checkpoint, accumulator=Counted(asked), result="highest"))
+    assert [(r["cnt"], r["highest"]) for r in read_output(spark, output, "sessions").collect()] == [(2, 1.0)]
+    assert len(open(asked).read()) == 1
+    held = carried.carried_tables(spark, checkpoint, sessions._TABLES)["open"].latest().collect()
+    assert [(r["sensor_id"], r["cnt"], r["held"]) for r in held] == [("a", 1, "3.0")]
+
+
 class FolderStore:
     """A stand-in for a store that compares versions itself: one file per field, holding seq and value."""
 
