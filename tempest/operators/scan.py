sensor_online_status: read a batch twice, not five times

Symptom: The job read each batch five times and removed repeated deliveries three times for one list of changes. With busy sensors it also scanned all rows several times over.
Evidence: The progress came from the rows without copies, once to save it and once to use it. Chunks took two more passes, and the two scans for wake-ups and periods each went over all rows.
Fix: One pass counts rows per sensor, the other finds the periods, within chunks for busy sensors, so that only periods meet per sensor. The progress comes from the periods.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1234 -> 748 s, shuffle 6.30 -> 2.15 GB, spill 0.00 -> 0.00 GB, read 5.62 -> 2.75 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 472 -> 202 MB; at 6 GB of input CPU 5357 -> 2242 s, shuffle 39.97 -> 13.69 GB, spill 0.00 -> 0.00 GB, read 33.75 -> 16.59 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 671 -> 539 MB; with hot keys, at 1 GB of input CPU 1067 -> 685 s, shuffle 6.16 -> 2.14 GB, spill 0.00 -> 0.00 GB, read 5.61 -> 2.92 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 474 -> 235 MB.

@@ -92,8 +92,13 @@ def rows_per_chunk_setting(spark) -> int:
     return int(spark.conf.get(CONF_ROWS_PER_CHUNK, str(DEFAULT_ROWS_PER_CHUNK)))
 
 
+def sizes_of(column: str) -> list[Column]:
+    """Aggregates that :func:`plan_chunking` plans with: number of rows and range of ``column``."""
+    return [F.count(column).alias("n"), F.min(column).alias("lo"), F.max(column).alias("hi")]
+
+
 def plan_chunking(df: DataFrame, column: str, rows_per_chunk: int | None = None,
-                  min_chunks: int = 1, key: str | None = None) -> Chunking:
+                  min_chunks: int = 1, key: str | None = None, counted: bool = False) -> Chunking:
     """Choose chunk widths so that a chunk holds about ``rows_per_chunk`` rows.
 
     Runs one small aggregate (count, min, max of ``column``); pass the cheapest
@@ -104,10 +109,12 @@ def plan_chunking(df: DataFrame, column: str, rows_per_chunk: int | None = None,
     With ``key``, a second aggregate finds the keys holding more rows than a
     chunk. A chunk holds at least 1 in ``MAX_CHUNKS`` of all rows, so there are
     never more such keys than that, whatever the size of the data.
+
+    Both aggregates read ``df``. With ``counted`` it holds the :func:`sizes_of` each key instead of the rows themselves.
     """
     if rows_per_chunk is None:
         rows_per_chunk = rows_per_chunk_setting(df.sparkSession)
-    size = [F.count(column).alias("n"), F.min(column).alias("lo"), F.max(column).alias("hi")]
+    size = [F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.min("lo").alias("lo"), F.max("hi").alias("hi")] if counted else sizes_of(column)
     whole = df.agg(*size).first()
     rows_per_chunk = max(rows_per_chunk, -(-whole["n"] // MAX_CHUNKS))
     if whole["n"] <= rows_per_chunk and min_chunks <= 1 or not whole["n"]:

@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tempest.operators.clean import dedup_seq, plausible_clock, utc_day, valid_reading
 from tempest.operators.lateness import window_end_s, with_watermark
-from tempest.operators.scan import plan_chunking, running, trailing
+from tempest.operators.scan import CHUNK, Chunking, plan_chunking, running, sizes_of, trailing
 from tempest.sources.lines import parse_reading_lines
 from tempest.sources.tables import deal, reduce_tasks, stream_table
 from tempest.streaming.carried import Batch, CarriedTable, carried_tables, start_carried
@@ -296,32 +296,52 @@ def shard_counts_job(spark: SparkSession, source: str, output: str, checkpoint:
 _ONLINE_TABLES = {"progress": ("last_seq long, last_ts long, clock timestamp",), "online": ("sensor_id string, last_at timestamp, readings long",)}
 
 
+def _online_periods(parts: DataFrame, keys: list[str], timeout: Column, chunking: Chunking | None = None) -> DataFrame:
+    """Joins consecutive parts of a sensor's time online, which may be single rows, unless ``timeout`` passed between them.
+
+    A part begins with row ``seq`` at ``first_at`` and ends with one at ``end_at``; ``last_at`` is its latest time. A part with
+    a ``seq`` below 0 goes on from an earlier batch, so that its sensor doesn't come online with it.
+    """
+    parts = running(parts, keys, ["seq"], {"before": ("prev", "end_at")}, chunking)
+    wakes = (F.col("seq") >= 0) & (F.col("before").isNull() | (F.col("first_at") >= F.col("before") + timeout))
+    parts = running(parts.withColumn("wakes", wakes.cast("long")), keys, ["seq"], {"period": ("sum", "wakes")}, chunking)
+    return parts.groupBy(*keys, "period").agg(
+        F.min(F.when(F.col("wakes") == 1, F.col("first_at"))).alias("online_at"), F.min_by("first_at", "seq").alias("first_at"),
+        F.max_by("end_at", "seq").alias("end_at"), F.max("last_at").alias("last_at"), F.sum("readings").alias("readings"),
+        F.min("seq").alias("seq"), F.max("last_seq").alias("last_seq"))
+
+
 def online_status_job(spark: SparkSession, source: str, output: str, checkpoint: str, timeout_s: int = 86400,
                       files_per_batch: int | None = 1, **kw) -> StreamingQuery:
     """When each sensor came online and fell silent, to ``output/changes``, on the clock of arrivals.
 
-    Only sensors that are online are carried; one that is silent for ``timeout_s`` is reported and forgotten.
+    Only sensors that are online are carried; one that is silent for ``timeout_s`` is reported and forgotten. The rows of
+    a busy sensor are cut into chunks, and only the few periods found in each meet per sensor.
     """
     tables = carried_tables(spark, checkpoint, _ONLINE_TABLES)
     timeout = F.make_dt_interval(secs=F.lit(timeout_s))
 
     def step(batch: Batch) -> None:
         done = batch.carried_row("progress")
-        rows = new_readings(batch, F.lit(True), done).select("seq", KEY, "arrival_ts")
-        now = rows.agg(F.max("seq").alias("last_seq"), F.lit(0).cast("long").alias("last_ts"), F.max("arrival_ts").alias("clock"))
-        if done:
-            now = now.select(F.greatest("last_seq", F.lit(done["last_seq"])).alias("last_seq"), "last_ts", F.greatest("clock", F.lit(done["clock"])).alias("clock"))
-        batch.carry("progress", now.where("last_seq is not null"))
-        clock = now.first()["clock"]
+        rows = dedup_seq(_deliveries(batch, F.lit(True), done).select("seq", KEY, "arrival_ts"), tasks=reduce_tasks(batch.rows))
         start = batch.carried("online").select(F.lit(-1).cast("long").alias("seq"), KEY, F.col("last_at").alias("arrival_ts"), "readings")
         both = rows.withColumn("readings", F.lit(1).cast("long")).unionByName(start)
-        chunking = plan_chunking(batch.rows.select("seq", KEY), "seq", key=KEY)
-        both = running(both, [KEY], ["seq"], {"last_at": ("prev", "arrival_ts")}, chunking)
-        wakes = (F.col("seq") >= 0) & (F.col("last_at").isNull() | (F.col("arrival_ts") >= F.col("last_at") + timeout))
-        both = running(both.withColumn("wakes", wakes.cast("long")), [KEY], ["seq"], {"period": ("sum", "wakes")}, chunking)
-        periods = batch.keep(both.groupBy(KEY, "period").agg(F.min(F.when(F.col("wakes") == 1, F.col("arrival_ts"))).alias("online_at"),
-                                                             F.max("arrival_ts").alias("last_at"), F.sum("readings").alias("readings")))
-        over = F.col("last_at") + timeout <= F.lit(clock)
+        sizes = batch.keep(batch.rows.groupBy(KEY).agg(*sizes_of("seq")))
+        chunking = plan_chunking(sizes, "seq", key=KEY, counted=True)
+        keys = [KEY]
+        if not chunking.single:
+            keys, both = [KEY, CHUNK], chunking.add_to(both)
+        times = {c: F.col("arrival_ts") for c in ("first_at", "end_at", "last_at")}
+        periods = _online_periods(deal(both, None, *keys).withColumns({"last_seq": F.col("seq"), **times}), keys, timeout)
+        if not chunking.single:
+            parts = batch.keep(periods.drop(CHUNK, "period", "online_at"))
+            periods = _online_periods(parts, [KEY], timeout, chunking)
+        periods = batch.keep(periods.select(KEY, "online_at", "last_at", "readings", "last_seq"))
+        now = periods.agg(F.max("last_seq").alias("last_seq"), F.lit(0).cast("long").alias("last_ts"), F.max("last_at").alias("clock"))
+        if done:
+            now = now.select(F.greatest("last_seq", F.lit(done["last_seq"])).alias("last_seq"), "last_ts", F.greatest("clock", F.lit(done["clock"])).alias("clock"))
+        now = batch.carry_row("progress", now.where("last_seq is not null"))
+        over = F.col("last_at") + timeout <= F.lit(now["clock"] if now else None)
         online = periods.where("online_at is not null").select(KEY, F.col("online_at").alias("changed_at"), F.lit("online").alias("status"),
                                                                F.lit(None).cast("long").alias("readings"))
         offline = periods.where(over).select(KEY, (F.col("last_at") + timeout).alias("changed_at"), F.lit("offline").alias("status"), "readings")

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tempest import cli
+from tempest.operators.scan import CONF_ROWS_PER_CHUNK
 from tempest.plans import live as plans
 from tempest.sinks.guarded import hash_store, index_store
 from tempest.streaming import carried, live, serving, sessions
@@ -207,3 +208,25 @@ def test_carried_tables(spark, tmp_dir, monkeypatch):
         held = {k: n for k, n in (held | changed).items() if k != gone}
         assert dict(map(tuple, table.latest().collect())) == held
     assert dict(map(tuple, table.before(1).collect())) == {"k0": 0, "x0": 1}
+
+
+@pytest.mark.parametrize("rows_per_chunk", [1_000_000, 4])
+def test_online_status_on_written_out_rows(spark, tmp_dir, rows_per_chunk):
+    # Sensor a is silent for exactly the timeout after its sixth row, b comes once, and c has a row older than the one before.
+    hours = [("a", 0), ("a", 1), ("b", 1), ("a", 2), ("c", 5), ("c", 3), ("a", 20), ("a", 21), ("a", 22), ("a", 46), ("a", 47), ("c", 50)]
+    rows = [(seq, sensor, None, None, 1_741_000_000 + 3600 * hour) for seq, (sensor, hour) in enumerate(hours)]
+    table = spark.createDataFrame(rows + rows[:3], "seq long, sensor_id string, ts long, temperature double, at long")
+    source, output, checkpoint = (os.path.join(tmp_dir, x) for x in ("in", "out", "ckpt"))
+    table.select("seq", "sensor_id", "ts", "temperature", F.timestamp_seconds("at").alias("arrival_ts")).coalesce(1).write.parquet(source)
+    spark.conf.set(CONF_ROWS_PER_CHUNK, str(rows_per_chunk))
+    try:
+        query = live.online_status_job(spark, source, output, checkpoint)
+        _run(query)
+    finally:
+        spark.conf.unset(CONF_ROWS_PER_CHUNK)
+    changes = read_output(spark, output, "changes").withColumn("hour", (F.unix_seconds("changed_at") - 1_741_000_000) / 3600)
+    got = sorted((r["sensor_id"], r["hour"], r["status"], r["readings"]) for r in changes.collect())
+    assert got == [("a", 0, "online", None), ("a", 46, "offline", 6), ("a", 46, "online", None), ("b", 1, "online", None), ("b", 25, "offline", 1),
+                   ("c", 5, "online", None), ("c", 29, "offline", 2), ("c", 50, "online", None)]
+    # Once to find busy sensors, once for the rows themselves.
+    assert sum(p["numInputRows"] for p in query.recentProgress) == 2 * table.count()
