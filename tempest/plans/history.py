unified_reading_history: parse every line once

Symptom: Merging the feeds took several times the CPU that reading and grouping the lines needs.
Evidence: Keeping the good lines with a filter let the optimizer move the whole parse into the scan. There it ran again for every use of a field, in one task for each file, and once more after the filter.
Fix: Good and bad lines are taken with the existing good_lines and bad_lines, which keep the parse in one place. The quarantine and backfill_corrections share this.
Effect: at 1 GB of input CPU 1756 -> 268 s, shuffle 0.49 -> 0.49 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.25 GB, longest task 75 -> 14 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 12681 -> 958 s, shuffle 2.91 -> 2.91 GB, spill 0.00 -> 0.00 GB, read 1.49 -> 1.49 GB, longest task 347 -> 18 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 1 GB of input CPU 1881 -> 281 s, shuffle 0.49 -> 0.49 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.25 GB, longest task 83 -> 13 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -12,7 +12,7 @@ from pyspark.sql import Window
 from tempest.operators.clean import dedup_seq, plausible_clock, utc_day, valid_reading
 from tempest.plans.common import KEPT_READINGS_CTE, duckdb_parsed_lines, raw_readings, reading_tasks
 from tempest.plans.common import kept as kept_readings
-from tempest.sources.lines import parse_reading_lines
+from tempest.sources.lines import bad_lines, good_lines, parse_reading_lines
 from tempest.sources.tables import deal, read_table, reduce_tasks
 from tempest.streaming.carried import CarriedTable
 
@@ -120,8 +120,8 @@ def _parsed_feeds(spark: SparkSession, base_dir: str, files: bool = True) -> Dat
 def _repaired(parsed: DataFrame) -> DataFrame:
     """Good values with ids in lower case, milliseconds as seconds and no negative zero."""
     seconds = F.when(F.col("timestamp") >= 100_000_000_000, F.expr("timestamp div 1000")).otherwise(F.col("timestamp"))
-    return parsed.where("reason is null").select("feed", F.translate("id", _CAPITALS, _CAPITALS.lower()).alias("id"), seconds.alias("timestamp"),
-                                                 (F.col("temperature") + 0.0).alias("temperature"))
+    return good_lines(parsed).select("feed", F.translate("id", _CAPITALS, _CAPITALS.lower()).alias("id"), seconds.alias("timestamp"),
+                                     (F.col("temperature") + 0.0).alias("temperature"))
 
 
 def unified_reading_history(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -133,7 +133,7 @@ def unified_reading_history(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def quarantined_values(spark: SparkSession, base_dir: str) -> DataFrame:
     """What the merged history leaves out: feed, position, value and reason."""
-    return _parsed_feeds(spark, base_dir).where("reason is not null").select("feed", "position", F.col("text").alias("value"), "reason")
+    return bad_lines(_parsed_feeds(spark, base_dir)).select("feed", "position", F.col("text").alias("value"), "reason")
 
 
 def _hourly(spark: SparkSession, base_dir: str) -> DataFrame:

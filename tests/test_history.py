@@ -64,3 +64,24 @@ def test_current_value_audit_on_written_out_rows(spark, tmp_dir):
     spark.createDataFrame(stored, "id string, temp double").write.parquet(f"{tmp_dir}/sensor_temp.parquet")
     got = sorted(map(tuple, sensor_days.current_value_audit(spark, tmp_dir).collect()))
     assert got == [("a", 2.0, 2.5, "stale", 2), ("b", 8.0, 7.0, "foreign", None), ("c", None, 4.0, "foreign", None), ("d", 0.0, 0.0, "current", 0)]
+
+
+def test_merged_history_parses_each_value_once(spark, tmp_dir, capsys):
+    # Made-up lines, some of them broken on purpose.
+    values = ["S1,1741000000,-0.0", "s1 ,1741000000123,0.0", "s1,1741000000,0.0", "s2,1741000000,NaN", "s2,,1.0", "", None]
+    files = [(i, "f", i, value) for i, value in enumerate(values)]
+    spark.createDataFrame(files, "line_offset long, file_name string, line_no int, value string").write.parquet(f"{tmp_dir}/sensor_lines.parquet")
+    sent = [("sensor", values[0]), ("sensor", values[0]), ("sensor", None), ("sensor-backfill", values[3]), ("sensor-backfill", "s3,5,2.5"), ("other", values[0])]
+    messages = spark.createDataFrame([(topic, 0, i, value) for i, (topic, value) in enumerate(sent)], "topic string, kafka_partition int, kafka_offset long, value string")
+    messages.withColumn("value", F.col("value").cast("binary")).write.parquet(f"{tmp_dir}/sensor_messages.parquet")
+    merged = history.unified_reading_history(spark, tmp_dir).collect()
+    assert sorted(map(tuple, merged)) == [("s1", 1741000000, 0.0, 3, 2, 0), ("s3", 5, 2.5, 0, 0, 1)]
+    quarantined = history.quarantined_values(spark, tmp_dir).collect()
+    bad = sorted((r["feed"], r["position"], r["reason"]) for r in quarantined)
+    assert bad == [("in_backfill", "0:3", "no_finite_temperature"), ("in_files", "3", "no_finite_temperature"), ("in_files", "4", "bad_timestamp"),
+                   ("in_files", "5", "empty"), ("in_files", "6", "bad_timestamp")]
+    for query in (history.unified_reading_history, history.quarantined_values):
+        capsys.readouterr()
+        query(spark, tmp_dir).explain()
+        # A timestamp and a temperature, of the files and of the messages.
+        assert capsys.readouterr().out.count("try_cast") <= 4
